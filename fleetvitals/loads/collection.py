@@ -1,0 +1,162 @@
+"""Polling the fleet's live system views into the telemetry tables.
+
+Spark's JDBC source reads one database per DataFrame, which does not reach to thousands of them. Here
+the databases are rows, and the executors poll them side by side over DB-API connections that the
+caller knows how to open. Database clocks are taken to be on UTC.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing
+from datetime import datetime
+from functools import partial, reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fleetvitals.concurrency import run_together
+from fleetvitals.operators.common.groups import latest_polls
+from fleetvitals.operators.common.joins import lookup_join
+from fleetvitals.operators.hosts.inventory import listed_databases
+from fleetvitals.scratch import checkpointed, spilled
+from fleetvitals.sources.schemas import SCHEMAS
+
+# Opens a DB-API connection, given a host name and a database's unique name. It runs on the executors.
+Connect = Callable[[str, str], Any]
+
+FETCH_ROWS = 10_000
+
+# Per table, the statements that fill it. Result columns are matched by name; the others stay null.
+POLL_STATEMENTS = {
+    "session_samples": (
+        """SELECT s.inst_id, s.sid, s.serial# AS serial_no, c.name AS con_name, RAWTOHEX(s.saddr) AS saddr,
+            RAWTOHEX(s.paddr) AS paddr, s.username, s.status, s.wait_class, s.event, s.sql_id, s.sql_child_number,
+            s.command, s.program, s.module, s.machine, s.osuser, s.logon_time, s.last_call_et,
+            s.blocking_instance, s.blocking_session, s.seconds_in_wait, s.wait_time
+        FROM gv$session s LEFT JOIN v$containers c ON c.con_id = s.con_id""",
+    ),
+    "session_resources": (
+        "SELECT 'process' AS view_name, inst_id, RAWTOHEX(addr) AS addr, spid FROM gv$process",
+        """SELECT 'sesstat' AS view_name, inst_id, sid, statistic# AS statistic_no, value AS stat_value
+        FROM gv$sesstat WHERE statistic# IN (SELECT statistic# FROM v$statname WHERE name LIKE '%CPU%')""",
+        """SELECT 'transaction' AS view_name, inst_id, RAWTOHEX(ses_addr) AS addr, used_urec, used_ublk
+        FROM gv$transaction""",
+        """SELECT 'sort_usage' AS view_name, inst_id, RAWTOHEX(session_addr) AS addr,
+            tablespace AS tablespace_name, segtype, blocks
+        FROM gv$sort_usage""",
+        """SELECT 'px_session' AS view_name, inst_id, sid, serial# AS serial_no, qcinst_id, qcsid, server_set,
+            req_degree, degree
+        FROM gv$px_session""",
+    ),
+    "archived_logs": (
+        """SELECT thread# AS thread_no, sequence# AS sequence_no, dest_id, first_time, completion_time, archived,
+            applied, blocks * block_size AS log_bytes
+        FROM v$archived_log WHERE completion_time > SYSDATE - 1""",
+    ),
+    "job_runs": (
+        """SELECT c.name AS con_name, r.log_id, r.owner, r.job_name, r.status, SYS_EXTRACT_UTC(r.log_date) AS log_date,
+            ROUND((SYSDATE + r.run_duration - SYSDATE) * 86400) AS run_s, r.error# AS error_no, r.additional_info
+        FROM cdb_scheduler_job_run_details r JOIN v$containers c ON c.con_id = r.con_id
+        WHERE r.log_date > SYSTIMESTAMP - 1""",
+    ),
+}
+
+
+def _spread(calls: DataFrame) -> DataFrame:
+    """Rows that stand for network calls are tiny, so left alone Spark would give them all to one task."""
+    return calls.repartition(calls.sparkSession.sparkContext.defaultParallelism, *calls.columns)
+
+
+def reachable_databases(host_outputs: DataFrame, database_polls: DataFrame, connect: Connect) -> DataFrame:
+    """Every database in the hosts' registries once, with a `host_name` that answers for it or else an `error`.
+
+    A cluster is listed on all its nodes but must be polled through only one. A database that has never
+    been polled gets a `db_id` derived from its name.
+    """
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors = []
+            for listing in batch.to_pylist():
+                try:
+                    connect(listing["host_name"], listing["db_unique_name"]).close()
+                    errors.append(None)
+                except Exception as error:
+                    errors.append(repr(error))
+            yield batch.append_column("error", pa.array(errors, pa.string()))
+
+    listings = _spread(listed_databases(host_outputs).distinct())
+    answering = F.min(F.when(F.col("error").isNull(), F.col("host_name")))
+    databases = (
+        listings.mapInArrow(probe, "host_name string, db_unique_name string, error string")
+        .groupBy("db_unique_name")
+        .agg(answering.alias("host_name"), F.when(answering.isNull(), F.min("error")).alias("error"))
+    )
+    known = latest_polls(database_polls).groupBy(F.upper("db_unique_name").alias("db_unique_name"))
+    identified = databases.join(known.agg(F.min("db_id").alias("db_id")), "db_unique_name", "left")
+    return identified.withColumn("db_id", F.coalesce("db_id", F.shiftrightunsigned(F.xxhash64("db_unique_name"), 1)))
+
+
+def _fetched(targets: DataFrame, connect: Connect, table: str, statements: Sequence[str], now: datetime) -> DataFrame:
+    """The table's rows from every target, and one row with an `error` for each target that broke off."""
+    schema = StructType.fromDDL(f"{SCHEMAS[table]}, error string")
+    arrow_schema = to_arrow_schema(schema)
+    stamps = dict.fromkeys(("sample_ts", "polled_at", "collected_at", "shipped_at"), now)
+
+    def read(target: dict) -> Iterator[list[dict]]:
+        with closing(connect(target["host_name"], target["db_unique_name"])) as connection:
+            cursor = connection.cursor()
+            for statement in statements:
+                cursor.execute(statement)
+                names = [column[0].lower() for column in cursor.description]
+                while rows := cursor.fetchmany(FETCH_ROWS):
+                    yield [{"db_id": target["db_id"], **stamps, **dict(zip(names, row, strict=True))} for row in rows]
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for target in (target for batch in batches for target in batch.to_pylist()):
+            try:
+                yield from (pa.RecordBatch.from_pylist(rows, arrow_schema) for rows in read(target))
+            except Exception as error:
+                yield pa.RecordBatch.from_pylist([{"db_id": target["db_id"], "error": repr(error)}], arrow_schema)
+
+    return _spread(targets.select("db_id", "db_unique_name", "host_name")).mapInArrow(poll, schema)
+
+
+def collect_fleet(
+    host_outputs: DataFrame,
+    database_polls: DataFrame,
+    connect: Connect,
+    data_dir: str,
+    now: datetime,
+    statements: Mapping[str, Sequence[str]] = POLL_STATEMENTS,
+) -> DataFrame:
+    """Poll every listed database and append the rows, stamped `now`, to the tables in `data_dir`.
+
+    Returns one row per database and table, with the `outcome` 'collected', 'unreachable' or 'failed'.
+    One database's trouble never stops the others, and a poll that breaks off adds no rows.
+    """
+    targets = checkpointed(reachable_databases(host_outputs, database_polls, connect))
+
+    def collect(table: str) -> DataFrame:
+        # Live views never give the same answer twice, so it is stored before anything reads it.
+        fetched = spilled(_fetched(targets.filter(F.col("error").isNull()), connect, table, statements[table], now))
+        failed = fetched.filter(F.col("error").isNotNull()).select("db_id")
+        whole = lookup_join(fetched, failed, ["db_id"], fetched.columns, "left_anti").drop("error")
+        whole.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+        polls = fetched.groupBy("db_id").agg(F.count("*").alias("rows"), F.max("error").alias("failure"))
+        outcome = F.when(F.col("error").isNotNull(), "unreachable").when(F.col("failure").isNotNull(), "failed")
+        return targets.join(polls, "db_id", "left").select(
+            "db_id",
+            "db_unique_name",
+            "host_name",
+            F.lit(table).alias("table_name"),
+            outcome.otherwise("collected").alias("outcome"),
+            F.coalesce(F.when(F.col("failure").isNull(), F.col("rows")), F.lit(0)).alias("rows_appended"),
+            F.coalesce("error", "failure").alias("error"),
+        )
+
+    reports = run_together(host_outputs.sparkSession, (partial(collect, table) for table in statements))
+    return reduce(DataFrame.unionByName, reports)

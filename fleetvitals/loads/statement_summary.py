@@ -53,21 +53,26 @@ class StatementSummary:
         backlog.load(due, deliveries_per_step, lambda rows: self._merge(rows, snapshots))
 
     def _merge(self, deliveries: DataFrame, snapshots: DataFrame) -> None:
-        dated = deliveries.withColumn("delivery_date", F.col("shipped_at").cast("date"))
-
-        def set_aside() -> None:
-            orphans = dated.join(snapshots.select(*SNAPSHOT), list(SNAPSHOT), "left_anti").distinct()
-            self.quarantine.replace_days(orphans, distinct_days(dated, "delivery_date"))
-
-        run_together(deliveries.sparkSession, [set_aside, lambda: self._summarize(dated, snapshots)])
-
-    def _summarize(self, dated: DataFrame, snapshots: DataFrame) -> None:
-        contributed = checkpointed(
-            dated.distinct()
-            .join(snapshot_begins(snapshots), list(SNAPSHOT))
-            .groupBy(*HISTORY, activity_date(), "sql_id", "delivery_date")
+        delivery_date = F.col("shipped_at").cast("date").alias("delivery_date")
+        # A row without a snapshot forms a group of its own, so one pass yields the sums and the quarantine.
+        orphan = F.when(F.col("begin_interval_time").isNull(), F.struct(*deliveries.columns)).alias("orphan")
+        groups = checkpointed(
+            deliveries.distinct()
+            .join(snapshot_begins(snapshots), list(SNAPSHOT), "left")
+            .groupBy(*HISTORY, activity_date(), "sql_id", delivery_date, orphan)
             .agg(F.count("*").alias("source_rows"), *measure_totals(), F.max("shipped_at").alias("last_shipped_at"))
         )
+        contributed = groups.filter(F.col("orphan").isNull())
+        orphans = groups.filter(F.col("orphan").isNotNull()).select("orphan.*", "delivery_date")
+        run_together(
+            deliveries.sparkSession,
+            [
+                lambda: self.quarantine.replace_days(orphans, distinct_days(groups, "delivery_date")),
+                lambda: self._summarize(contributed),
+            ],
+        )
+
+    def _summarize(self, contributed: DataFrame) -> None:
         self.contributions.replace_days(contributed)
         touched = F.col("activity_date").isin(distinct_days(contributed, "activity_date"))
         sums = (F.sum(name).alias(name) for name in ("source_rows", *MEASURES))

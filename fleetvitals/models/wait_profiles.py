@@ -37,7 +37,9 @@ def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
     shares = F.array(*(or_zero(F.col("profile")[name]) for name in classes))
     points = profiles.withColumn("features", array_to_vector(shares))
-    fits = (partial(KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit, points) for seed in range(RESTARTS))
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    attempts = (KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no") for seed in range(RESTARTS))
+    fits = (partial(attempt.fit, points) for attempt in attempts)
     best = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.common.joins import fetch_join
 from fleetvitals.scratch import spilled
 
 # A pass joins the same table this often, which multiplies the distance covered by one more than that.
@@ -33,29 +32,36 @@ def _seen_from_behind(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
     return walks.select(*scope, F.struct(*rest).alias("ahead"), F.col("node").alias("target"))
 
 
+def _jumped(walks: DataFrame, ahead: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Extend each walk by the one that starts at its target. Where none does, the chain has ended."""
+    return walks.join(ahead, [*scope, "target"], "left").select(
+        *scope,
+        "node",
+        F.coalesce("ahead.target", "target").alias("target"),
+        (F.col("steps") + F.coalesce("ahead.steps", F.lit(0))).alias("steps"),
+        F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
+    )
+
+
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For every `node`, the `end` of its chain and the `steps` to it; both null if the chain never ends."""
-    walking = spilled(
-        links.select(*scope, "node", "target", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("ended"))
-    )
+    first_steps = spilled(links.withColumns({"steps": F.lit(1).cast("bigint"), "ended": F.lit(False)}))
+    # Most nodes are nobody's target. They sit out the passes and join the finished walks at the end.
+    targets = first_steps.select(*scope, F.col("target").alias("node")).distinct()
+    walking = first_steps.join(targets, [*scope, "node"], "left_semi")
     ended: list[DataFrame] = []
-    while True:
-        ahead = _seen_from_behind(reduce(DataFrame.unionByName, ended, walking), scope)
+    progressing = True
+    ahead = _seen_from_behind(walking, scope)
+    while progressing:
         for _ in range(JUMPS_PER_PASS):
-            walking = walking.join(ahead, [*scope, "target"], "left").select(
-                *scope,
-                "node",
-                F.coalesce("ahead.target", "target").alias("target"),
-                (F.col("steps") + F.coalesce("ahead.steps", F.lit(0))).alias("steps"),
-                F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
-            )
+            walking = _jumped(walking, ahead, scope)
         walks, counts = _spilled_with_counts(walking, ended=F.col("ended"), open=~F.col("ended"))
         ended.append(walks.filter("ended"))
         walking = walks.filter(~F.col("ended"))
+        ahead = _seen_from_behind(reduce(DataFrame.unionByName, ended, walking), scope)
         # A chain has a node at every distance from its end, so a pass that ends none leaves only cycles.
-        if not counts["open"] or not counts["ended"]:
-            break
-    return reduce(DataFrame.unionByName, ended, walking).select(
+        progressing = counts["open"] and counts["ended"]
+    return _jumped(first_steps, ahead, scope).select(
         *scope,
         "node",
         F.when(F.col("ended"), F.col("target")).alias("end"),
@@ -115,8 +121,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
 
     def moved(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        root_of = roots.select(F.col("node").alias(column), "end")
-        joined = fetch_join(rows, root_of, [column], rows.columns, "left")
+        joined = rows.join(roots.select(F.col("node").alias(column), "end"), column, "left")
         return joined.withColumn(column, F.coalesce("end", column)).drop("end")
 
     leaders = edges.select(F.col("a").alias("node"), F.col("b").alias("leader")).limit(0)
@@ -124,8 +129,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         edges, counts = _spilled_with_counts(downward.filter("a != b").distinct(), left=F.lit(True))
         if not counts["left"]:
-            return leaders
-        roots = follow_links(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target")))
+            return leaders.select("node", "leader")
+        roots = spilled(follow_links(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))))
         hooked = roots.select("node", F.col("end").alias("leader"))
-        leaders = spilled(moved(leaders, "leader", roots).unionByName(hooked))
+        leaders = moved(leaders, "leader", roots).unionByName(hooked)
         edges = moved(moved(edges, "a", roots), "b", roots)

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The largest group that is left to a single task.
+TASK_ROWS = 200_000
+
+
+def has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any group has more than `limit` rows. This runs a job, which reads only the keys."""
+    return rows.groupBy(*keys).count().filter(F.col("count") > limit).count() > 0
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import or_zero
 from fleetvitals.functions.times import slot_number
+from fleetvitals.operators.common.groups import TASK_ROWS, has_group_over
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.scratch import checkpointed
 
-# The largest group that is left to a single task.
-TASK_ROWS = 200_000
 # The width of a chunk along a counter, such as a sequence number.
 NUMBERS_PER_CHUNK = 1 << 14
 
@@ -68,10 +67,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str
     return fold_earlier(rows, keys, time, previous=Fold(F.max, F.struct(time, *columns)))
 
 
-def _has_group_over(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    return not rows.groupBy(*keys).count().filter(F.col("count") > limit).isEmpty()
-
-
 def _numbered_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -86,7 +81,7 @@ def numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """Number all rows of each group from 1: with a plain window if every group is small, else in ranges."""
-    if _has_group_over(rows, keys, task_rows):
+    if has_group_over(rows, keys, task_rows):
         return _numbered_in_ranges(rows, keys, order, name)
     return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
@@ -101,7 +96,7 @@ def with_median_and_spread(
     """
     rows = checkpointed(rows)
     distance = F.abs(F.col(value) - F.col("median"))
-    if not _has_group_over(rows, keys, task_rows):
+    if not has_group_over(rows, keys, task_rows):
         group = Window.partitionBy(*keys)
         centred = rows.withColumns({"size": F.count("*").over(group), "median": F.median(value).over(group)})
         return centred.withColumn("mad", F.median(distance).over(group))

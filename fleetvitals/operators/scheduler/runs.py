@@ -114,8 +114,7 @@ def failed_job_snapshot_context(
     roots = root_histories(database_polls).groupBy("db_id").agg(F.min("dbid").alias("dbid"))
     failures = job_runs.filter(has_failed()).select(*JOB_RUN, "job_name", "log_date").distinct()
     spans = snapshot_spans(lookup_join(snapshots, roots, HISTORY, ["snap_id"], "left_semi"))
-    leaders = dominant_statements(lookup_join(sqlstats, roots, HISTORY, ["snap_id", "sql_id"], "left_semi"))
-    ends = spans.join(leaders, [*HISTORY, "snap_id"], "left").select(
+    ends = spans.join(dominant_statements(sqlstats), [*HISTORY, "snap_id"], "left").select(
         "db_id",
         F.col("ended").alias("log_date"),
         F.struct("snap_id", "began", "top_sql_id", "top_elapsed_us").alias("snapshot"),

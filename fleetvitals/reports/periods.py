@@ -10,7 +10,7 @@ from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.statements.history import MEASURES, distinct_intervals
 from fleetvitals.operators.statements.snapshots import LABEL_INSTANCE, snapshot_ranges
 from fleetvitals.reports.arguments import check_interval
-from fleetvitals.sources.schemas import HISTORY
+from fleetvitals.sources.schemas import HISTORY, STATEMENT_INTERVAL
 from fleetvitals.sources.telemetry import narrowed
 
 REPORTED = (*HISTORY, "con_name")
@@ -49,7 +49,7 @@ def period_intervals(periods: DataFrame, sqlstats: DataFrame, *period_columns: s
     A delta belongs to the snapshot that ends its interval, so the begin snapshot's own stay out.
     """
     bounds = periods.filter(is_ready()).select(*HISTORY, "begin_snap", "end_snap", *period_columns)
-    within = lookup_join(sqlstats, bounds, HISTORY, ["snap_id", "sql_id"]).filter(
+    within = lookup_join(sqlstats, bounds, HISTORY, STATEMENT_INTERVAL).filter(
         (F.col("snap_id") > F.col("begin_snap")) & (F.col("snap_id") <= F.col("end_snap"))
     )
     return distinct_intervals(within, *MEASURES.values(), *period_columns)

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.common.groups import TASK_ROWS, has_group_over
 from fleetvitals.reports.rendering import Section, Style, page_pieces
 from fleetvitals.scratch import checkpointed
 from fleetvitals.sources import files
 from fleetvitals.sources.delimited import write_delimited
-from fleetvitals.sources.documents import safe_name, write_documents
+from fleetvitals.sources.documents import safe_name, sorted_blocks, write_documents
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,12 @@ class ReportKind:
         return F.concat_ws("/", F.lit(f"Reports/{self.folder}"), *database, safe_name(F.col("file_name"))).alias("path")
 
 
-def write_pages(pieces: DataFrame, output_dir: str) -> DataFrame:
-    return write_documents(pieces, output_dir, ["part", "place", "text"])
+def write_pages(pieces: DataFrame, output_dir: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Write rendered pieces to their paths. A page too long for one task is sorted by all executors first."""
+    order = ["part", "place", "text"]
+    if has_group_over(pieces, ["path"], task_rows):
+        pieces, order = sorted_blocks(pieces, order), ["block"]
+    return write_documents(pieces, output_dir, order)
 
 
 def list_missing(kind: ReportKind, missing: DataFrame, output_dir: str) -> None:

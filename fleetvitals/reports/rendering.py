@@ -60,9 +60,12 @@ class Html:
         return f"<h2>{section.title}</h2>\n<table>\n<tr>{headings}</tr>\n"
 
     def row(self, fields: Sequence[StructField]) -> Column:
-        layout = "".join('<td class="n">%s</td>' if _is_number(field) else "<td>%s</td>" for field in fields)
-        cells = (_cell(field) if _is_number(field) else replace_each(_cell(field), self._ENTITIES) for field in fields)
-        return F.format_string(f"<tr>{layout}</tr>\n", *cells)
+        return F.concat(F.lit("<tr>"), F.concat_ws("</td>", *map(self._opened_cell, fields)), F.lit("</td></tr>\n"))
+
+    def _opened_cell(self, field: StructField) -> Column:
+        if _is_number(field):
+            return F.concat(F.lit('<td class="n">'), _cell(field))
+        return F.concat(F.lit("<td>"), replace_each(_cell(field), self._ENTITIES))
 
 
 class PlainText:

@@ -1,13 +1,14 @@
 """A sink for files that people open by name, such as reports, which Spark's part files cannot be."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fleetvitals.scratch import checkpointed
 from fleetvitals.sources import files
 
 MAX_NAME_BYTES = 255
+_PIECE = "path string, text string"
 _UNSAFE_IN_NAMES = {"%": "%25", "/": "%2F", "\\": "%5C", ":": "%3A", "\0": "%00"}
 
 
@@ -27,7 +29,24 @@ def safe_name(name: Column) -> Column:
     return F.when(F.octet_length(escaped) <= MAX_NAME_BYTES, escaped).otherwise(shortened)
 
 
-def write_documents(pieces: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> DataFrame:
+def sorted_blocks(pieces: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the pieces of `text` on all executors, and join neighbours of one `path` into numbered blocks.
+
+    The task that writes a very long document is then left with copying a few large blocks.
+    """
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+            joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
+            yield pa.record_batch({"path": runs.values, "text": joined})
+
+    blocks = pieces.orderBy("path", *order).select("path", "text").mapInArrow(join_neighbours, _PIECE)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def write_documents(pieces: DataFrame, folder: str, order: Sequence[Column | str]) -> DataFrame:
     """Write each `path` under `folder` as its pieces of `text` in the given order; return `path`, `bytes`.
 
     Spark sorts the pieces and the executors stream them to disk, so no document is held in memory.
@@ -39,16 +58,18 @@ def write_documents(pieces: DataFrame, folder: str, order: Sequence[Column | str
         files.make_folder(spark, staging)
         staging_uri = re.sub("^s3a:", "s3:", files.uri(spark, staging))
 
-        def write_partition(batches):
+        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, staging_path = FileSystem.from_uri(staging_uri)
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+            sizes = {}
             for path, document in groupby(rows, key=itemgetter(0)):
                 draft, target = f"{staging_path}/{uuid4().hex}", f"{dirname(staging_path)}/{path}"
                 with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                    size = sum(stream.write(text.encode()) for _, text in document)
+                    sizes[path] = sum(stream.write(text.encode()) for _, text in document)
                 filesystem.create_dir(dirname(target))
                 filesystem.move(draft, target)
-                yield pa.record_batch({"path": [path], "bytes": [size]})
+            if sizes:
+                yield pa.record_batch({"path": list(sizes), "bytes": list(sizes.values())})
 
         in_order = pieces.repartition("path").sortWithinPartitions("path", *order).select("path", "text")
         return checkpointed(in_order.mapInArrow(write_partition, "path string, bytes bigint"))

@@ -33,8 +33,13 @@ def narrowed(rows: DataFrame, databases: Sequence[int] | None = None, container:
 
     This works on results as well as on tables: Spark pushes both filters down to the scans.
     """
+    conditions = {}
     if databases is not None:
-        rows = rows.filter(F.col("db_id").isin(list(databases)))
+        conditions["db_id"] = F.col("db_id").isin(list(databases))
     if container:
-        rows = rows.filter(F.upper("con_name") == F.upper(F.lit(container)))
+        conditions["con_name"] = F.upper("con_name") == F.upper(F.lit(container))
+    for column, condition in conditions.items():
+        if column not in rows.columns:
+            raise ValueError(f"these rows have no {column} to be narrowed by")
+        rows = rows.filter(condition)
     return rows

@@ -29,8 +29,12 @@ _starting = Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings for as long as it takes a starting query to copy them."""
+    defaults, context = dict(STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition opens state stores of its own, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _starting:
-        unset = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         for key, value in unset.items():
             spark.conf.set(key, value)
         try:
@@ -61,12 +65,15 @@ class StreamJob:
         return self.result()
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
-    """Let each key through once, with `time` as `event_time`; keys are forgotten after `late_limit`."""
+def with_event_time(rows: DataFrame, time: str, late_limit: str | None) -> DataFrame:
+    """Add `time` as `event_time`. With a `late_limit`, state that is keyed by it expires that much later."""
     timed = rows.withColumn(EVENT_TIME, to_instant(F.col(time)))
-    if late_limit is not None:
-        timed = timed.withWatermark(EVENT_TIME, late_limit)
-    return timed.dropDuplicates([EVENT_TIME, *(key for key in keys if key != time)])
+    return timed if late_limit is None else timed.withWatermark(EVENT_TIME, late_limit)
+
+
+def first_arrivals(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
+    """Let each key through once, with its `event_time`."""
+    return with_event_time(rows, time, late_limit).dropDuplicates([EVENT_TIME, *(key for key in keys if key != time)])
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:

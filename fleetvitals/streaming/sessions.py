@@ -13,7 +13,15 @@ from fleetvitals.operators.sessions.resources import INSTANCE_POLL, view_rows
 from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import SAMPLE, SESSION
 from fleetvitals.sources.tables import KeyedTable
-from fleetvitals.streaming.runtime import EVENT_TIME, StreamJob, appending, first_arrivals, merging, upserting
+from fleetvitals.streaming.runtime import (
+    EVENT_TIME,
+    StreamJob,
+    appending,
+    first_arrivals,
+    merging,
+    upserting,
+    with_event_time,
+)
 
 BLOCKER = ("db_id", "blocker_inst_id", "blocker_sid")
 EPISODE_PAUSE = timedelta(minutes=15)
@@ -93,11 +101,12 @@ def blocking_episodes(
 def undo_matches(samples: DataFrame, resources: DataFrame, folder: str, late_limit: str | None = None) -> StreamJob:
     """Samples matched with their open transactions, whichever of the two arrives first."""
     described, undo = ["serial_no", "username", "status", "sql_id"], ["used_urec", "used_ublk"]
-    sessions = first_arrivals(samples.select(*SAMPLE, "saddr", *described), SAMPLE, "sample_ts", late_limit)
+    sessions = with_event_time(samples.select(*SAMPLE, "saddr", *described), "sample_ts", late_limit)
     opened = view_rows(resources, "transaction").select(*INSTANCE_POLL, F.col("addr").alias("saddr"), *undo)
     transactions = first_arrivals(opened, opened.columns, "sample_ts", late_limit).drop("sample_ts")
     matches = sessions.join(transactions, [EVENT_TIME, "db_id", "inst_id", "saddr"])
-    return appending(matches.select(*SAMPLE, *undo, *described), folder)
+    # Repeated samples are dropped among the few matches, which spares a second copy of all samples in state.
+    return appending(matches.dropDuplicates([EVENT_TIME, *SAMPLE, *undo]).select(*SAMPLE, *undo, *described), folder)
 
 
 def session_registry(samples: DataFrame, folder: str) -> StreamJob:

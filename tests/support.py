@@ -80,8 +80,11 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Add one file with the given rows to each named table of a data folder."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        draft = folder / f"{name}.parquet" / "_draft"
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(name, rows), draft)
+        draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
     return str(folder)
 
 
@@ -124,6 +127,19 @@ def _same(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    """The content of every file by its relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,0 +1,48 @@
+"""The collector, against connections made up for the test."""
+
+from datetime import datetime
+from types import SimpleNamespace
+
+from fleetvitals.loads.collection import collect_fleet
+from fleetvitals.sources.telemetry import read_table
+from tests.support import rows_of, table
+
+NOW = datetime(2025, 3, 9, 2, 30)
+
+
+def test_each_database_is_polled_once_and_trouble_stays_local(spark, tmp_path):
+    def connect(host, database):
+        if host == "down" or database == "GONE":
+            raise ConnectionRefusedError(host)
+
+        def pages():
+            yield [(1, 10, host)]
+            if database == "FLAKY":
+                raise TimeoutError("lost in mid-fetch")
+            yield [(2, 10, None)]
+
+        results = iter(()) if database == "IDLE" else pages()
+        cursor = SimpleNamespace(
+            execute=lambda statement: None,
+            description=[("INST_ID",), ("SID",), ("MACHINE",)],
+            fetchmany=lambda size: next(results, []),
+        )
+        return SimpleNamespace(cursor=lambda: cursor, close=lambda: None)
+
+    registries = {"down": "shop:/h:Y", "node2": "SHOP:/h:Y\n+ASM:/g:N\nGONE:/h:N", "node3": "Shop:/h\nFLAKY:/h\nIDLE:/h"}
+    outputs = (dict(host_name=host, command="cat /etc/oratab", output_text=text) for host, text in registries.items())
+    polls = table(spark, "database_polls", dict(db_id=42, db_unique_name="shop"))
+    report = collect_fleet(
+        table(spark, "host_outputs", *outputs), polls, connect, str(tmp_path), NOW, {"session_samples": ["sessions"]}
+    )
+    assert rows_of(report, "db_unique_name", "host_name", "outcome", "rows_appended", "error") == [
+        ("FLAKY", "node3", "failed", 0, "TimeoutError('lost in mid-fetch')"),
+        ("GONE", None, "unreachable", 0, "ConnectionRefusedError('node2')"),
+        ("IDLE", "node3", "collected", 0, None),
+        ("SHOP", "node2", "collected", 2, None),
+    ]
+    stored = read_table(spark, str(tmp_path), "session_samples")
+    assert rows_of(stored, "db_id", "sample_ts", "inst_id", "machine", "shipped_at") == [
+        (42, NOW, 1, "node2", NOW),
+        (42, NOW, 2, None, NOW),
+    ]
