@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from importlib import import_module
 from pkgutil import iter_modules
 from types import NoneType, UnionType
@@ -48,6 +48,12 @@ def _arguments(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def utc_time(text: str) -> datetime:
+    """A time in ISO form, or the word 'now'."""
+    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _option_kind(annotation: object) -> dict[str, object]:
     origin, members = get_origin(annotation), get_args(annotation)
     if origin is UnionType:
@@ -58,7 +64,7 @@ def _option_kind(annotation: object) -> dict[str, object]:
         return {"choices": members}
     if annotation is bool:
         return {"action": "store_true"}
-    return {"type": datetime.fromisoformat if annotation is datetime else annotation}
+    return {"type": utc_time if annotation is datetime else annotation}
 
 
 def build_parser() -> argparse.ArgumentParser:

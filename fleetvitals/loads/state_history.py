@@ -24,7 +24,8 @@ class StateHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.observations = AppendTable(spark, f"{folder}/observations", StructType.fromDDL(_OBSERVATION))
-        self.periods = KeyedTable(spark, f"{folder}/periods", StructType.fromDDL(_PERIOD), ["db_id"])
+        # More polls never mean fewer periods, so every stored version is replaced by a new one.
+        self.periods = KeyedTable(spark, f"{folder}/periods", StructType.fromDDL(_PERIOD), ["db_id", "version"])
 
     def load(self, database_polls: DataFrame) -> None:
         """Merge polls of any age into the history."""

@@ -28,7 +28,8 @@ def timed_backups(backup_jobs: DataFrame) -> DataFrame:
     """The completed jobs that read something and took time, with their duration as `actual_s`."""
     usable = (F.col("status") == "COMPLETED") & (F.col("input_bytes") > 0) & (F.col("end_time") > F.col("start_time"))
     duration = seconds_between(F.col("start_time"), F.col("end_time")).alias("actual_s")
-    return current_jobs(backup_jobs).filter(usable).select(*BACKUP_JOB, "input_type", "input_bytes", "start_time", duration)
+    jobs = current_jobs(backup_jobs).filter(usable)
+    return jobs.select(*BACKUP_JOB, "input_type", "input_bytes", "start_time", duration)
 
 
 def _with_line(jobs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from fleetvitals.scratch import checkpointed
 
 # One run of k-means can stall in a poor grouping, so the best of several counts.
 RESTARTS = 6
+# There are about a dozen wait classes. Should there ever be more than this, the weightiest steer the
+# grouping; means and distances always use all of them.
+MAX_DIMENSIONS = 100
 
 
 def wait_profiles(samples: DataFrame) -> DataFrame:
-    """Per database: its active samples, its top wait class, and as `profile` a map of class to share.
-
-    Wait classes are a short fixed list in the database product, so a profile is small.
-    """
+    """Per database: its active samples, its top wait class, and as `profile` a map of class to share."""
     counts = distinct_samples(samples.filter(is_active()), "wait_class").groupBy("db_id", "wait_class").count()
     databases = counts.groupBy("db_id").agg(
         F.sum("count").alias("active_samples"),
@@ -32,7 +32,8 @@ def wait_profiles(samples: DataFrame) -> DataFrame:
 
 
 def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
-    classes = sorted(row[0] for row in profiles.select(F.explode(F.map_keys("profile"))).distinct().collect())
+    weights = profiles.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
+    classes = sorted(row.key for row in weights.orderBy(F.desc("weight"), "key").take(MAX_DIMENSIONS))
     if not classes:
         return profiles.withColumn("cluster_no", F.lit(0))
     shares = F.array(*(or_zero(F.col("profile")[name]) for name in classes))

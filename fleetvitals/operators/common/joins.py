@@ -38,7 +38,7 @@ def lookup_join(
 def fetch_join(
     rows: DataFrame, source: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join to the distinct rows of a `source` that is too large to copy.
+    """Inner, left or anti join to the distinct rows of a `source` that is too large to copy.
 
     A source row goes only to the salts that ask for it, and its repeats are dropped after that,
     when few rows are left.

@@ -32,7 +32,7 @@ def fold_preceding(
 ) -> DataFrame:
     """Add one column per fold, taken over the rows of the group before this one; null if there are none.
 
-    `chunk` must never fall along `order`.
+    `chunk` must never fall along `order`. `rows` is read twice.
     """
     valued = rows.withColumns({"_chunk": chunk, **{name: fold.value for name, fold in folds.items()}})
 
@@ -64,7 +64,16 @@ def fold_later(
 
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
     """Add the struct `previous` with the time and columns of the group's row before; times are distinct."""
-    return fold_earlier(rows, keys, time, previous=Fold(F.max, F.struct(time, *columns)))
+    this = F.struct(time, *columns)
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time)
+    before, after = F.lag(this).over(in_chunk), F.lead(time).over(in_chunk)
+    # The first and last row of every hour then meet in a chunk of their own, where each first finds its last.
+    return (
+        rows.withColumn("_chunk", slot_number(F.col(time)))
+        .withColumns({"previous": before, "_chunk": F.when(before.isNotNull() & after.isNotNull(), F.col("_chunk"))})
+        .withColumn("previous", F.coalesce("previous", before))
+        .drop("_chunk")
+    )
 
 
 def _numbered_in_ranges(

@@ -35,7 +35,8 @@ def line_fields(line: Column) -> Column:
 
 def fill_level(columns: Column) -> list[Column]:
     """`use_pct` and `mounted_on` from the columns of a line."""
-    return [F.substring_index(F.get(columns, 4), "%", 1).try_cast("int").alias("use_pct"), F.get(columns, 5).alias("mounted_on")]
+    percentage = F.substring_index(F.get(columns, 4), "%", 1).try_cast("int")
+    return [percentage.alias("use_pct"), F.get(columns, 5).alias("mounted_on")]
 
 
 def _file_systems(host_outputs: DataFrame, keep: Column) -> DataFrame:

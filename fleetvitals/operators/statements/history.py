@@ -92,12 +92,13 @@ def sql_latency_anomalies(sqlstats: DataFrame, min_score: float = 6.0, min_snaps
     `score` is the distance above the statement's median latency, in median absolute deviations.
     Unlike mean and standard deviation, these are not dragged along by the spikes themselves.
     """
-    latencies = timed_intervals(sqlstats).groupBy(*STATEMENT, "snap_id").agg(_seconds_per_execution().alias("latency_s"))
-    score = F.try_divide(F.col("latency_s") - F.col("median"), F.col("mad"))
+    per_snapshot = timed_intervals(sqlstats).groupBy(*STATEMENT, "snap_id")
+    latencies = per_snapshot.agg(_seconds_per_execution().alias("latency_s"))
     return (
         with_median_and_spread(latencies, STATEMENT, "latency_s", tie="snap_id")
-        .filter((F.col("size") >= min_snapshots) & (score > min_score))
-        .select(*latencies.columns, F.col("median").alias("median_s"), F.col("mad").alias("mad_s"), score.alias("score"))
+        .withColumn("score", F.try_divide(F.col("latency_s") - F.col("median"), F.col("mad")))
+        .filter((F.col("size") >= min_snapshots) & (F.col("score") > min_score))
+        .select(*latencies.columns, F.col("median").alias("median_s"), F.col("mad").alias("mad_s"), "score")
     )
 
 

@@ -93,10 +93,11 @@ def report_ranges(
     filed = snapshots.groupBy(*HISTORY, slot.alias("slot")).agg(F.min("snap_id").alias("snap_id"))
     by_slot = filed.groupBy(*HISTORY).agg(F.map_from_entries(F.collect_list(F.struct("slot", "snap_id"))).alias("ids"))
     schedule = by_slot.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last_slot))))
+    from_here_on = Window.partitionBy(*HISTORY).orderBy(F.desc("slot"))
     begins = schedule.select(
         *HISTORY,
         (moment(first) + F.lit(every) * F.col("slot")).alias("requested_at"),
-        F.min(F.col("ids")[F.col("slot")]).over(Window.partitionBy(*HISTORY).orderBy(F.desc("slot"))).alias("begin_snap"),
+        F.min(F.col("ids")[F.col("slot")]).over(from_here_on).alias("begin_snap"),
     )
     return _completed_ranges(begins, snapshots, interval, LABEL_INSTANCE).select(
         *begins.columns, "end_snap", "outcome", range_label(F.col("begin_time"), F.col("end_time")).alias("label")

@@ -71,7 +71,8 @@ class _Run(NamedTuple):
     def _on_their_hosts(self, rows: DataFrame) -> DataFrame:
         host = short_host(F.col("host_name")).alias("short_host")
         used = narrowed(catalog.database_overview(self.spark, self.data_dir), self.databases).select(host).distinct()
-        return lookup_join(rows.select("*", host), used, ["short_host"], ["captured_at"], "left_semi").drop("short_host")
+        listed = lookup_join(rows.select("*", host), used, ["short_host"], ["captured_at"], "left_semi")
+        return listed.select(*rows.columns)
 
 
 def storage_overview_run(

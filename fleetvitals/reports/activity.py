@@ -1,5 +1,6 @@
 """Active-session reports: what sessions waited on, and in which statements, during a time range."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple, Self
 
@@ -15,7 +16,7 @@ from fleetvitals.reports.publishing import Published, ReportKind, publish
 from fleetvitals.reports.rendering import style_of
 from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import CONTAINER
-from fleetvitals.sources.telemetry import narrowed, read_table
+from fleetvitals.sources.telemetry import narrowed, read_tables
 
 ACTIVITY_REPORT = ReportKind("ASH", "Active session report")
 WAIT = ("wait_class", "event", "sql_id")
@@ -83,9 +84,11 @@ def write_activity_reports(
     cluster_wide: bool = False,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write an active-session report per instance or, if `cluster_wide`, per container."""
     style, chosen = style_of(report_type), ActivityRange.parse(begin_time, end_time, container)
     summarize = cluster_activity if cluster_wide else instance_activity
-    rows = summarize(read_table(spark, data_dir, "session_samples"), chosen, style.extension)
+    (samples,) = read_tables(spark, data_dir, "session_samples", databases=databases)
+    rows = summarize(samples, chosen, style.extension)
     return publish(ACTIVITY_REPORT, rows, "samples", style, output_dir)

@@ -1,5 +1,6 @@
 """Export of the advisor findings that a database stores after each snapshot."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal, get_args
 
@@ -65,11 +66,13 @@ def write_advisor_reports(
     time: str,
     findings: Findings = "instances",
     container: str | None = None,
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write the stored advisor reports for a point in time, each unchanged in a text file of its own."""
     at = parse_time(time)
-    polls, snapshots = read_tables(spark, data_dir, "database_polls", "awr_snapshots")
-    tasks = checkpointed(with_stored_reports(spilled(wanted_tasks(polls, snapshots, at, findings, container)), snapshots))
+    polls, snapshots = read_tables(spark, data_dir, "database_polls", "awr_snapshots", databases=databases)
+    wanted = spilled(wanted_tasks(polls, snapshots, at, findings, container))
+    tasks = checkpointed(with_stored_reports(wanted, snapshots))
     found = tasks.filter(F.col("report").isNotNull())
     missing = tasks.filter(F.col("report").isNull()).drop("file_name", "report")
     written = write_documents(found.select(ADVISOR_REPORT.path(), F.col("report").alias("text")), output_dir, ["text"])

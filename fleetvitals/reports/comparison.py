@@ -1,5 +1,6 @@
 """Comparison reports: the statements of two periods side by side."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +12,14 @@ from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.statements.history import MEASURES
 from fleetvitals.operators.statements.snapshots import range_label
 from fleetvitals.reports.arguments import parse_instances, parse_time
-from fleetvitals.reports.periods import REPORTED, is_ready, period_intervals, report_periods, unreportable
+from fleetvitals.reports.periods import (
+    HISTORY_TABLES,
+    REPORTED,
+    is_ready,
+    period_intervals,
+    report_periods,
+    unreportable,
+)
 from fleetvitals.reports.publishing import Published, ReportKind, publish
 from fleetvitals.reports.rendering import style_of
 from fleetvitals.scratch import spilled
@@ -97,9 +105,9 @@ def compared_workload(
 
 
 def _write(
-    spark: SparkSession, data_dir: str, output_dir: str, comparison: Comparison, container: str | None, report_type: str
+    tables: Sequence[DataFrame], output_dir: str, comparison: Comparison, container: str | None, report_type: str
 ) -> Published:
-    polls, snapshots, sqlstats = read_tables(spark, data_dir, "database_polls", "awr_snapshots", "awr_sqlstats")
+    polls, snapshots, sqlstats = tables
     style, periods = style_of(report_type), spilled(compared_periods(polls, snapshots, comparison, container))
     kind = CLUSTER_COMPARISON if comparison.cluster_wide else INSTANCE_COMPARISON
     rows = compared_workload(periods, sqlstats, comparison, style.extension)
@@ -117,11 +125,13 @@ def write_comparison_reports(
     interval: int = 1,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write, per container, a comparison of two periods on one instance each; by default the same one."""
     first = Side(parse_time(first_time), (first_instance,))
     second = Side(parse_time(second_time), first.instances if second_instance is None else (second_instance,))
-    return _write(spark, data_dir, output_dir, Comparison(first, second, interval), container, report_type)
+    tables = read_tables(spark, data_dir, *HISTORY_TABLES, databases=databases)
+    return _write(tables, output_dir, Comparison(first, second, interval), container, report_type)
 
 
 def write_cluster_comparison_reports(
@@ -135,9 +145,11 @@ def write_cluster_comparison_reports(
     interval: int = 1,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write, per container, a comparison of two periods over lists of instances such as 1,2; empty means all."""
     first = Side(parse_time(first_time), parse_instances(first_instances))
     second = Side(parse_time(second_time), parse_instances(second_instances))
     comparison = Comparison(first, second, interval, cluster_wide=True)
-    return _write(spark, data_dir, output_dir, comparison, container, report_type)
+    tables = read_tables(spark, data_dir, *HISTORY_TABLES, databases=databases)
+    return _write(tables, output_dir, comparison, container, report_type)

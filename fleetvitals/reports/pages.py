@@ -69,13 +69,14 @@ def _period_waits(pages: DataFrame, samples: DataFrame) -> DataFrame:
     scopes = pages.select(
         *PAGE, "begin_time", "end_time", F.col("instance_number").alias("inst_id"), F.col("con_name").alias("reported")
     )
-    per_poll = distinct_samples(samples.filter(is_active()), "con_name", *wait).groupBy(*POLL, "inst_id", "con_name", *wait)
+    active = distinct_samples(samples.filter(is_active()), "con_name", *wait)
+    per_poll = active.groupBy(*POLL, "inst_id", "con_name", *wait).agg(F.count("*").alias("samples"))
     covered = (
         (F.col("sample_ts") > F.col("begin_time"))
         & (F.col("sample_ts") <= F.col("end_time"))
         & F.col("reported").isin(ROOT_CONTAINER, F.col("con_name"))
     )
-    waits = lookup_join(per_poll.agg(F.count("*").alias("samples")), scopes, ["db_id", "inst_id"], ["sample_ts"])
+    waits = lookup_join(per_poll, scopes, ["db_id", "inst_id"], ["sample_ts"])
     return _totals(waits.filter(covered), [*PAGE, *wait], ["samples"])
 
 
@@ -127,8 +128,8 @@ def comparison_sections(
     measures = [f"{measure}_{side}" for measure in comparison.COMPARED_MEASURES for side in compared.sides()]
     pages = _totals(rows, [*REPORTED, "file_name"], measures)
     pairs = (
-        F.struct(F.lit(measure).alias("measure"), F.col(f"{measure}_1").alias("first"), F.col(f"{measure}_2").alias("second"))
-        for measure in comparison.COMPARED_MEASURES
+        F.struct(F.lit(name).alias("measure"), F.col(f"{name}_1").alias("first"), F.col(f"{name}_2").alias("second"))
+        for name in comparison.COMPARED_MEASURES
     )
     load = pages.select(*PAGE, F.inline(F.array(*pairs))).withColumn(
         "change_pct", percent(F.col("second") - F.col("first"), F.col("first"))
@@ -203,6 +204,7 @@ def write_report_pages(
     interval: int = 1,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write complete workload, comparison, statement and activity pages, and return one row per page.
 
@@ -212,7 +214,7 @@ def write_report_pages(
     style, chosen = style_of(report_type), activity.ActivityRange.parse(begin_time, end_time, container)
     baseline, current = comparison.Side(parse_time(baseline_time), ()), comparison.Side(chosen.begin, ())
     compared = comparison.Comparison(baseline, current, check_interval(interval), cluster_wide=True)
-    sources = Sources(*read_tables(spark, data_dir, *Sources._fields))
+    sources = Sources(*read_tables(spark, data_dir, *Sources._fields, databases=databases))
     catalog = (sources.database_polls, sources.awr_snapshots)
 
     def periods(length: int) -> DataFrame:

@@ -13,6 +13,7 @@ from fleetvitals.reports.arguments import check_interval
 from fleetvitals.sources.schemas import HISTORY, STATEMENT_INTERVAL
 from fleetvitals.sources.telemetry import narrowed
 
+HISTORY_TABLES = ("database_polls", "awr_snapshots", "awr_sqlstats")
 REPORTED = (*HISTORY, "con_name")
 
 

@@ -118,7 +118,9 @@ def page_pieces(title: str, sections: Sequence[Section], style: Style) -> DataFr
         *(F.lit(style.section_closing + following) for following in (*openings[1:], style.page_closing)),
     ]
     pages = sections[0].rows.select(*page).distinct()
-    frame = pages.select(*page, F.posexplode(F.array(*frames)).alias("part", "text")).withColumn("part", 2 * F.col("part"))
+    # The text around the tables takes the even parts, and their rows the odd ones between.
+    numbered = pages.select(*page, F.posexplode(F.array(*frames)).alias("part", "text"))
+    frame = numbered.withColumn("part", 2 * F.col("part"))
     bodies = (
         section.rows.select(
             *page,

@@ -1,6 +1,6 @@
 """Writing a set of screens as delimited text, one folder each, so that a stopped run can be finished."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from hashlib import sha256
 

@@ -1,5 +1,7 @@
 """Workload reports: what each statement did between two snapshots."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,12 @@ from fleetvitals.operators.common.joins import lookup_join, with_percent_of_tota
 from fleetvitals.operators.statements.history import MEASURES, measure_totals
 from fleetvitals.operators.statements.snapshots import range_label
 from fleetvitals.reports.arguments import parse_time
-from fleetvitals.reports.periods import REPORTED, period_intervals, report_periods, unreportable
+from fleetvitals.reports.periods import HISTORY_TABLES, REPORTED, period_intervals, report_periods, unreportable
 from fleetvitals.reports.publishing import Published, ReportKind, publish
 from fleetvitals.reports.rendering import style_of
 from fleetvitals.scratch import checkpointed, spilled
 from fleetvitals.sources.schemas import HISTORY
-from fleetvitals.sources.telemetry import read_table, read_tables
+from fleetvitals.sources.telemetry import read_tables
 
 INSTANCE_REPORT = ReportKind("AWR", "Workload report", named_by_database=True)
 CLUSTER_REPORT = ReportKind("AWR_GLOBAL", "Cluster workload report", named_by_database=True)
@@ -90,10 +92,18 @@ def cluster_workload(periods: DataFrame, sqlstats: DataFrame, extension: str = "
     )
 
 
-def _periods(spark: SparkSession, data_dir: str, begin_time: str, interval: int, container: str | None) -> DataFrame:
+def _inputs(
+    spark: SparkSession,
+    data_dir: str,
+    begin_time: str,
+    interval: int,
+    container: str | None,
+    databases: Sequence[int] | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The periods to report on, stored because several steps read them, and the statement history."""
     begin = parse_time(begin_time)
-    polls, snapshots = read_tables(spark, data_dir, "database_polls", "awr_snapshots")
-    return spilled(report_periods(polls, snapshots, begin, interval, container))
+    polls, snapshots, sqlstats = read_tables(spark, data_dir, *HISTORY_TABLES, databases=databases)
+    return spilled(report_periods(polls, snapshots, begin, interval, container)), sqlstats
 
 
 def write_workload_reports(
@@ -104,10 +114,12 @@ def write_workload_reports(
     interval: int = 1,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write a workload report on `interval` snapshots for every instance of every chosen container."""
-    style, periods = style_of(report_type), _periods(spark, data_dir, begin_time, interval, container)
-    rows = instance_workload(periods, read_table(spark, data_dir, "awr_sqlstats"), style.extension)
+    style = style_of(report_type)
+    periods, sqlstats = _inputs(spark, data_dir, begin_time, interval, container, databases)
+    rows = instance_workload(periods, sqlstats, style.extension)
     return publish(INSTANCE_REPORT, rows, "elapsed_us", style, output_dir, unreportable(periods))
 
 
@@ -119,10 +131,12 @@ def write_cluster_workload_reports(
     interval: int = 1,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write one workload report over all instances for every chosen container."""
-    style, periods = style_of(report_type), _periods(spark, data_dir, begin_time, interval, container)
-    rows = cluster_workload(periods, read_table(spark, data_dir, "awr_sqlstats"), style.extension)
+    style = style_of(report_type)
+    periods, sqlstats = _inputs(spark, data_dir, begin_time, interval, container, databases)
+    rows = cluster_workload(periods, sqlstats, style.extension)
     return publish(CLUSTER_REPORT, rows, "elapsed_us", style, output_dir, unreportable(periods))
 
 
@@ -134,8 +148,10 @@ def write_statement_reports(
     sql_id: str,
     container: str | None = None,
     report_type: str = "HTML",
+    databases: Sequence[int] | None = None,
 ) -> Published:
     """Write a report on one statement in one snapshot interval for every instance on which it ran."""
-    style, periods = style_of(report_type), _periods(spark, data_dir, begin_time, 1, container)
-    rows = statement_workload(periods, read_table(spark, data_dir, "awr_sqlstats"), sql_id, style.extension)
+    style = style_of(report_type)
+    periods, sqlstats = _inputs(spark, data_dir, begin_time, 1, container, databases)
+    rows = statement_workload(periods, sqlstats, sql_id, style.extension)
     return publish(STATEMENT_REPORT, rows, "elapsed_us", style, output_dir, unreportable(periods))

@@ -1,5 +1,7 @@
 """'|'-separated text with a header, quoted so that any value survives the trip there and back."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,5 +26,7 @@ def write_delimited(rows: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read such files back; a damaged record is an error. Empty text comes back as null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read such files back; a damaged record is an error."""
+    # A blank field is null whatever `nullValue` is, but with the default a quoted empty text would be too.
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid4().hex)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")

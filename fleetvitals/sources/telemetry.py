@@ -15,8 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str =
     return spark.read.schema(SCHEMAS[name]).format(file_format).load(f"{data_dir}/{name}.{file_format}")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, databases: Sequence[int] | None = None
+) -> list[DataFrame]:
+    """Several Parquet tables, of the whole fleet or of the chosen databases."""
+    return [narrowed(read_table(spark, data_dir, name), databases) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -31,7 +34,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def narrowed(rows: DataFrame, databases: Sequence[int] | None = None, container: str | None = None) -> DataFrame:
     """Keep the chosen databases and the container of that name, in any case.
 
-    This works on results as well as on tables: Spark pushes both filters down to the scans.
+    This works on results as well as on tables. Spark pushes the choice of databases down to the scans,
+    unless the job has had to store an intermediate result.
     """
     conditions = {}
     if databases is not None:

@@ -27,7 +27,9 @@ BLOCKER = ("db_id", "blocker_inst_id", "blocker_sid")
 EPISODE_PAUSE = timedelta(minutes=15)
 
 
-def wait_windows(samples: DataFrame, folder: str, late_limit: str | None = None, length: str = "5 minutes") -> StreamJob:
+def wait_windows(
+    samples: DataFrame, folder: str, late_limit: str | None = None, length: str = "5 minutes"
+) -> StreamJob:
     """Totals of non-idle waits per window, instance and event. A late sample corrects its own window."""
     wait = ["db_id", "inst_id", "event", "wait_class"]
     waits = samples.filter(is_not_idle()).select(*SAMPLE, "event", "wait_class", "seconds_in_wait", "wait_time")

@@ -21,7 +21,7 @@ TIMES = [datetime(2025, 3, 1, 23, 59, 59), SKIPPED_HOUR, at(days=2), *(e + n * T
 TEXTS = ["", " ", "a", "A", "b ", "x (P003)", 'p|"q"\r\nr\\', "<Größe & 😀>" * 9, "\uff5e", "\U0001f600", "#1\r"]
 NUMBERS = [-3, 0, 0, 1, 2, 7, 8, 5_000, 15_000, 524_288, 1_005_000, 3_145_728, 90_000_001]
 FLAGS = ["YES", "YES", "NO", "NO", "yes"]
-CONTAINERS = ["CDB$ROOT", "APP", "APP", "ä|/x "]
+CONTAINERS = ["CDB$ROOT", "APP", "APP", "APP", "ä|/x ", ""]
 HOSTS = ["alpha", "Alpha.lab", "alpha.lab.example", "beta", ".lab", "gamma", "delta", "épsilon", "zeta", "eta"]
 
 POOLS = {
@@ -93,7 +93,9 @@ OUTPUT_LINES = {
         *("Database instances: s1, s2,,s4", "Database instance: solo", "Database instances: ", "Database instances:x"),
         *("Configured nodes: alpha, Alpha ,,beta,eta", "Configured nodes: ", "Configured nodes: beta"),
     ],
-    "lscpu": ["CPU(s):\t 8", "CPU(s):8", "CPU(s): many", "NUMA CPU(s): 3", "Thread(s) per core:  2", "Thread(s) per core"],
+    "lscpu": [
+        "CPU(s):\t 8", "CPU(s):8", "CPU(s): many", "NUMA CPU(s): 3", "Thread(s) per core:  2", "Thread(s) per core"
+    ],
     "free -h": ["  total used", "Mem:  32Gi 1Gi", "Mem:", " Mem: 1G"],
     "uptime": [" 10:00 up 3 days, 2 users", "\tno comma ", ""],
     **dict.fromkeys(["hostname -i", "uname -o", "uname -r", "other"], [" 192.0.2.1\t", "", "\x0bx"]),

@@ -16,7 +16,9 @@ def points(spark):
     """Groups of even and odd size with many equal values; one holds most rows."""
     rng = random.Random(7)
     sizes = {"hot": 400, "odd": 11, "pair": 2, "lone": 1}
-    rows = [(key, place, rng.randrange(20) / 4) for key, size in sizes.items() for place in rng.sample(range(999), size)]
+    rows = [
+        (key, place, rng.randrange(20) / 4) for key, size in sizes.items() for place in rng.sample(range(999), size)
+    ]
     return sorted(rows), spark.createDataFrame(rows, "key string, place int, value double")
 
 
@@ -126,7 +128,9 @@ def test_cycle_members_are_found_in_order(links):
 def test_connected_groups_join_long_zigzags(spark):
     rng = random.Random(5)
     path = rng.sample(range(200), 200)
-    edges = [*zip(path, path[1:], strict=False), *((rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120))]
+    edges = [
+        *zip(path, path[1:], strict=False), *((rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120))
+    ]
     groups = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])

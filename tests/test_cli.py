@@ -9,8 +9,8 @@ from tests.support import files_under, rows_of
 
 
 def test_options_follow_the_jobs_parameters():
-    line = "container_overview_run --data-dir d --as-of 2025-03-01T06:00 --databases 1 2 --sections wait_state --ordered"
-    options = cli.build_parser().parse_args(line.split())
+    line = "container_overview_run --data-dir d --as-of 2025-03-01T08:00+02 --databases 1 2 --sections wait_state"
+    options = cli.build_parser().parse_args([*line.split(), "--ordered"])
     assert (options.as_of, options.databases, options.sections) == (datetime(2025, 3, 1, 6), [1, 2], ["wait_state"])
     assert options.ordered and options.container is None
 
@@ -24,7 +24,9 @@ def test_a_result_is_narrowed_and_saved(spark, odd_data, tmp_path):
 
 def test_a_report_is_written_and_its_rows_are_printed(spark, small_fleet, tmp_path, capsys):
     period = ["--begin-time", "2025/03/09 00.00", "--end-time", "2025/03/11 00.00"]
-    cli.main(["write_activity_reports", "--data-dir", small_fleet, "--output-dir", str(tmp_path), *period, "--cluster-wide"])
+    cli.main(
+        ["write_activity_reports", "--data-dir", small_fleet, "--output-dir", str(tmp_path), *period, "--cluster-wide"]
+    )
     assert "pct_activity" in capsys.readouterr().out
     assert {path.rpartition("/")[2][:14] for path in files_under(tmp_path)} == {"ashrpt_global_"}
 

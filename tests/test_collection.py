@@ -29,7 +29,9 @@ def test_each_database_is_polled_once_and_trouble_stays_local(spark, tmp_path):
         )
         return SimpleNamespace(cursor=lambda: cursor, close=lambda: None)
 
-    registries = {"down": "shop:/h:Y", "node2": "SHOP:/h:Y\n+ASM:/g:N\nGONE:/h:N", "node3": "Shop:/h\nFLAKY:/h\nIDLE:/h"}
+    registries = {
+        "down": "shop:/h:Y", "node2": "SHOP:/h:Y\n+ASM:/g:N\nGONE:/h:N", "node3": "Shop:/h\nFLAKY:/h\nIDLE:/h"
+    }
     outputs = (dict(host_name=host, command="cat /etc/oratab", output_text=text) for host, text in registries.items())
     polls = table(spark, "database_polls", dict(db_id=42, db_unique_name="shop"))
     report = collect_fleet(

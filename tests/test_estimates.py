@@ -75,4 +75,6 @@ def test_heavy_statements_among_more_than_the_sketch_can_track(spark):
         "'Commit' AS wait_class",
         "CASE WHEN id < 2100 THEN 'heavy' WHEN id < 3600 THEN 'light' ELSE string(id) END AS sql_id",
     )
-    assert_heavy(heavy_statements(samples), {"heavy": 2100, "light": 1500} | dict.fromkeys(map(str, range(3600, 400_000)), 1))
+    assert_heavy(
+        heavy_statements(samples), {"heavy": 2100, "light": 1500} | dict.fromkeys(map(str, range(3600, 400_000)), 1)
+    )

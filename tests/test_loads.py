@@ -28,7 +28,9 @@ LOADS = {
 
 
 @pytest.mark.parametrize("load", LOADS)
-def test_a_stopped_load_resumes_over_grown_input_and_then_has_nothing_to_do(spark, odd_rows, tmp_path, monkeypatch, load):
+def test_a_stopped_load_resumes_over_grown_input_and_then_has_nothing_to_do(
+    spark, odd_rows, tmp_path, monkeypatch, load
+):
     name, stored = LOADS[load], tmp_path / "stored"
     fleet = write_tables(tmp_path, {name: odd_rows[name][::2], "awr_snapshots": odd_rows["awr_snapshots"]})
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -51,17 +53,20 @@ def test_the_lake_holds_every_sample_once_and_unchanged(spark, odd_data, tmp_pat
     stored = sound.unionByName(set_aside, allowMissingColumns=True)
     assert rows_of(stored, *samples.columns) == rows_of(samples.distinct())
     assert stored.filter("sample_date != to_date(sample_ts)").isEmpty()
-    assert rows_of(set_aside.select("reason").distinct()) == [("half_blocker",), ("logon_after_sample",), ("negative_seconds",)]
+    reasons = rows_of(set_aside.select("reason").distinct())
+    assert reasons == [("half_blocker",), ("logon_after_sample",), ("negative_seconds",)]
 
 
 def test_quarantined_history_is_merged_once_its_snapshot_arrives(spark, tmp_path):
     tables = StatementSummary(spark, str(tmp_path))
     sqlstats = table(spark, "awr_sqlstats", dict(snap_id=1, executions_delta=1), dict(snap_id=2, executions_delta=10))
     tables.catch_up(sqlstats, table(spark, "awr_snapshots", dict(snap_id=1)))
-    assert (rows_of(tables.summary.read(), "executions"), rows_of(tables.quarantine.read(), "snap_id")) == ([(1,)], [(2,)])
+    assert rows_of(tables.summary.read(), "executions") == [(1,)]
+    assert rows_of(tables.quarantine.read(), "snap_id") == [(2,)]
     snapshots = table(spark, "awr_snapshots", dict(snap_id=1), dict(snap_id=2))
     tables.catch_up(sqlstats, snapshots)
-    assert (rows_of(tables.summary.read(), "executions"), rows_of(tables.quarantine.read())) == ([(11,)], [])
+    assert rows_of(tables.summary.read(), "executions") == [(11,)]
+    assert rows_of(tables.quarantine.read()) == []
     stray_repeat = sqlstats.filter("snap_id = 1")
     tables.catch_up(stray_repeat, snapshots)
     assert rows_of(tables.summary.read(), "executions") == [(11,)]
@@ -151,4 +156,6 @@ def test_catalog_exports_survive_the_trip_and_a_stop(spark, odd_rows, odd_data,
         assert rows_of(stored.read()) == rows_of(polls.select("db_id", "polled_at", entries))
     own = ("db_id", "polled_at", "db_name", "open_mode", "recovery_dest.*")
     assert rows_of(imported.polls.read(), *own) == rows_of(polls, *own)
-    assert rows_of(imported.quarantine.read()) == list(zip(damaged, ["malformed", "no polled_at", "no db_id"], strict=True))
+    assert rows_of(imported.quarantine.read()) == list(
+        zip(damaged, ["malformed", "no polled_at", "no db_id"], strict=True)
+    )

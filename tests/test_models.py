@@ -70,8 +70,12 @@ def test_backups_of_unseen_databases_and_types_get_a_duration(spark, tmp_path, p
         ended = dict(status="COMPLETED", start_time=start, end_time=start + timedelta(seconds=60))
         return dict(session_recid=number, input_bytes=10**number, **ended, **more)
 
-    jobs = [job(1, at(days=-5), input_type="DB FULL")] * past_jobs + [job(18, at(), db_id=7, input_type="NEW"), job(0, at())]
-    predicted = rows_of(models.backup_duration_model(spark, write_tables(tmp_path, {"backup_jobs": jobs})), "predicted_s")
+    jobs = [job(1, at(days=-5), input_type="DB FULL")] * past_jobs + [
+        job(18, at(), db_id=7, input_type="NEW"), job(0, at())
+    ]
+    predicted = rows_of(
+        models.backup_duration_model(spark, write_tables(tmp_path, {"backup_jobs": jobs})), "predicted_s"
+    )
     assert predicted == [(pytest.approx(60 if past_jobs else 1),)] * 2
 
 

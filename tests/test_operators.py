@@ -33,7 +33,9 @@ def test_an_equal_address_on_another_instance_is_no_match(spark):
 def test_the_first_instance_fills_the_elapsed_list_unless_each_gets_its_own(spark):
     running = dict(con_name="APP", username="u", sql_id="q1", sql_child_number=0)
     samples = table(spark, "session_samples", *(running | dict(inst_id=i, sid=s) for i in (1, 2) for s in (1, 2, 3)))
-    cursors = table(spark, "sql_cursors", *(dict(inst_id=i, child_number=0, executions=0, elapsed_time=1_005_000) for i in (1, 2)))
+    cursors = table(
+        spark, "sql_cursors", *(dict(inst_id=i, child_number=0, executions=0, elapsed_time=1_005_000) for i in (1, 2))
+    )
     inputs = (samples, cursors, table(spark, "session_resources"))
     shown = ("inst_id", "list_rank", "elapsed_s_per_exec", "command_name")
     assert rows_of(resources.high_elapsed_sql(*inputs, 2), *shown) == [(1, 1, 1.01, ": Other"), (1, 2, 1.01, ": Other")]
@@ -49,7 +51,9 @@ def test_a_deadlock_across_instances(spark):
 
 def test_plans_come_from_history_only_once_a_statement_has_left_the_cache(spark):
     stored = dict(plan_source="HISTORY", plan_lines=[dict(line_no=0, operation="SELECT STATEMENT")])
-    cursors = table(spark, "sql_cursors", dict(plan_lines=[]), stored, stored | dict(sql_id="q2"), stored | dict(sql_id="q3"))
+    cursors = table(
+        spark, "sql_cursors", dict(plan_lines=[]), stored, stored | dict(sql_id="q2"), stored | dict(sql_id="q3")
+    )
     assert rows_of(cache.plan_lookup(cursors), "sql_id") == [("q2",), ("q3",)]
     assert rows_of(cache.plan_lookup(cursors, "q2"), "sql_id", "plan_source") == [("q2", "HISTORY")]
 
@@ -76,9 +80,13 @@ def test_a_schedule_of_any_step_resolves_to_snapshots(spark):
 
 def test_tablespaces_count_growth_and_temporary_blocks(spark):
     files = [dict(bytes=10 * MB, maxbytes=40 * MB, autoextensible="YES"), dict(bytes=10 * MB, maxbytes=0)]
-    temporary = dict(tablespace_name="TEMP", contents="TEMPORARY", temp_files=files, sort_segments=[dict(used_blocks=640)])
+    temporary = dict(
+        tablespace_name="TEMP", contents="TEMPORARY", temp_files=files, sort_segments=[dict(used_blocks=640)]
+    )
     polled = table(spark, "tablespace_polls", dict(data_files=files, free_extents=[5 * MB, 5 * MB]), temporary)
-    sizes = rows_of(tablespaces.tablespace_utilization(polled), "is_temporary", "used_mb", "used_pct", "used_pct_of_max")
+    sizes = rows_of(
+        tablespaces.tablespace_utilization(polled), "is_temporary", "used_mb", "used_pct", "used_pct_of_max"
+    )
     assert sizes == [(False, 10, 50, 20), (True, 5, 25, 10)]
 
 
@@ -94,9 +102,13 @@ def test_alerts_begin_at_the_threshold(spark):
 
 def test_backups_look_back_to_midnight_and_log_switches_to_the_hour(spark):
     times = [datetime(2025, 3, 9), datetime(2025, 3, 9, 0, 1), at(days=-1)]
-    jobs = table(spark, "backup_jobs", *(dict(session_recid=n, input_type="DB FULL", start_time=t) for n, t in enumerate(times)))
+    jobs = table(
+        spark, "backup_jobs", *(dict(session_recid=n, input_type="DB FULL", start_time=t) for n, t in enumerate(times))
+    )
     logs = table(spark, "archived_logs", *(dict(sequence_no=n, first_time=t) for n, t in enumerate(times)))
-    assert rows_of(backups.backup_status(jobs, at(), days=1), "session_recid", "weekday") == [(1, "Sunday"), (2, "Sunday")]
+    assert rows_of(backups.backup_status(jobs, at(), days=1), "session_recid", "weekday") == [
+        (1, "Sunday"), (2, "Sunday")
+    ]
     assert rows_of(redo.archive_hourly(logs, at(), days=1), "total", "h0", "h8", "avg_per_hour") == [(1, 0, 1, 0.04)]
 
 
@@ -127,7 +139,9 @@ def test_hidden_parameter_patterns(spark):
 
 def test_table_statistics_can_be_narrowed_to_names(spark):
     rows = [("ORDERS", None), ("ORDERS", 2), ("ORDERS", 1), ("ITEMS", 1)]
-    listed = (dict(object_id=n, object_name=t, partition_position=p, object_type="TABLE") for n, (t, p) in enumerate(rows))
+    listed = (
+        dict(object_id=n, object_name=t, partition_position=p, object_type="TABLE") for n, (t, p) in enumerate(rows)
+    )
     catalog = table(spark, "schema_objects", *listed)
     assert rows_of(objects.table_statistics(catalog, ["ORDERS"]), "list_rank", "object_id") == [(1, 2), (2, 1), (3, 0)]
     assert rows_of(objects.table_statistics(catalog, [])) == []

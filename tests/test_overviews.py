@@ -17,7 +17,9 @@ def records(folder):
 def test_any_csv_reader_gets_the_values_back(spark, odd_data, tmp_path):
     overviews.container_overview_run(spark, odd_data, str(tmp_path), sections=["failed_job_runs"], container="app")
     failed = scheduler.failed_job_runs(spark, odd_data).filter("con_name = 'APP'").fillna("")
-    written = [(int(row["log_id"]), row["owner"], row["additional_info"]) for row in records(tmp_path / "failed_job_runs")]
+    written = [
+        (int(row["log_id"]), row["owner"], row["additional_info"]) for row in records(tmp_path / "failed_job_runs")
+    ]
     assert written and sorted(written) == rows_of(failed, "log_id", "owner", "additional_info")
 
 
@@ -56,12 +58,18 @@ def test_choosing_databases_also_chooses_their_hosts(spark, tmp_path):
     polls = [dict(db_id=n, control_files=["c"], instances=[dict(host_name=f"Host{n}.lab")]) for n in (1, 2)]
     listings = [dict(host_name=f"host{n}", output_text="/dev/a 1G 1G 0 99% /a") for n in (1, 2)]
     fleet = write_tables(tmp_path / "data", {"database_polls": polls, "host_outputs": listings})
-    counts = overviews.storage_overview_run(spark, fleet, str(tmp_path), ["mount_point_usage", "control_file_list"], [2])
+    counts = overviews.storage_overview_run(
+        spark, fleet, str(tmp_path), ["mount_point_usage", "control_file_list"], [2]
+    )
     assert rows_of(counts) == [("control_file_list", 2, 1), ("mount_point_usage", None, 1)]
     assert [row["host_name"] for row in records(tmp_path / "mount_point_usage")] == ["host2"]
 
 
 def test_ordered_screens_put_the_fullest_tablespace_first(spark, small_fleet, tmp_path):
-    overviews.database_overview_run(spark, small_fleet, str(tmp_path), sections=["tablespace_utilization"], ordered=True)
-    rows = [(r["db_id"], r["polled_at"], -float(r["used_pct_of_max"])) for r in records(tmp_path / "tablespace_utilization")]
+    overviews.database_overview_run(
+        spark, small_fleet, str(tmp_path), sections=["tablespace_utilization"], ordered=True
+    )
+    rows = [
+        (r["db_id"], r["polled_at"], -float(r["used_pct_of_max"])) for r in records(tmp_path / "tablespace_utilization")
+    ]
     assert len(rows) > 10 and rows == sorted(rows)

@@ -12,6 +12,7 @@ from fleetvitals.plans import reports as standing
 from fleetvitals.reports import activity, advisor, comparison, pages, publishing, workload
 from fleetvitals.sources.delimited import read_delimited
 from fleetvitals.sources.documents import safe_name, write_documents
+from fleetvitals.sources.telemetry import read_table
 from tests.support import at, files_under, rows_of, settings, write_tables
 
 EIGHT, NINE, NOON = "2025/03/10 08.00", "2025/03/10 09.00", "2025/03/10 12.00"
@@ -35,7 +36,9 @@ def fleet(spark, tmp_path_factory):
             for sql_id, elapsed in (("q1", 100), ("q2", 700))
         ],
         "session_samples": [waiting, waiting | dict(sid=2, con_name="NEW"), waiting | dict(inst_id=2)],
-        "sql_cursors": [dict(sql_fulltext=LONG_STATEMENT, plan_lines=[dict(line_no=n, operation=f"OP{n}") for n in (10, 9)])],
+        "sql_cursors": [
+            dict(sql_fulltext=LONG_STATEMENT, plan_lines=[dict(line_no=n, operation=f"OP{n}") for n in (10, 9)])
+        ],
     }
     return write_tables(tmp_path_factory.mktemp("fleet"), tables)
 
@@ -84,6 +87,22 @@ def test_workload_reports_rank_statements_and_list_what_is_missing(spark, fleet,
     assert rows_of(listed, "con_name", "outcome") == [("NEW", "no_snapshot")]
 
 
+@pytest.mark.parametrize(
+    ("write", "times"),
+    [
+        (workload.write_workload_reports, [EIGHT]),
+        (comparison.write_cluster_comparison_reports, [EIGHT, NINE]),
+        (activity.write_activity_reports, ["2025/03/09 00.00", NOON]),
+        (advisor.write_advisor_reports, [EIGHT]),
+    ],
+)
+def test_reports_can_be_limited_to_chosen_databases(spark, small_fleet, tmp_path, write, times):
+    first = read_table(spark, small_fleet, "database_polls").agg(F.min("db_id")).first()[0]
+    done = write(spark, small_fleet, str(tmp_path), *times, databases=[first])
+    assert set(rows_of(done.rows, "db_id")) == {(first,)}
+    assert len(files_under(tmp_path / "Reports")) == len(set(rows_of(done.rows, "file_name")))
+
+
 def test_a_rerun_replaces_the_same_files(spark, fleet, tmp_path):
     def run():
         workload.write_cluster_workload_reports(spark, fleet, str(tmp_path), EIGHT, 2, "aPP", "anything")
@@ -193,6 +212,8 @@ def test_a_failed_task_leaves_the_old_file_and_no_partial_one(spark, tmp_path):
 
 def test_names_from_data_stay_inside_the_folder(spark, tmp_path):
     names = ["a_../../up.txt", "a_..%2F..%2Fup.txt", "😀" * 200 + "1" + "x" * 40, "😀" * 200 + "2" + "x" * 40]
-    pieces = spark.createDataFrame([(name,) for name in names], "text string").withColumn("path", safe_name(F.col("text")))
+    pieces = spark.createDataFrame([(name,) for name in names], "text string").withColumn(
+        "path", safe_name(F.col("text"))
+    )
     write_documents(pieces, str(tmp_path), ["text"])
     assert sorted(path.read_text() for path in tmp_path.iterdir()) == sorted(names)

@@ -36,8 +36,10 @@ def test_tables_can_be_read_from_other_formats(spark, small_fleet, tmp_path, fil
 
 
 def test_delimited_text_keeps_awkward_values(spark, tmp_path):
-    texts = [*(text for text in TEXTS if text), '"', '""', "\r", "\n", "\\", "text|time", None]
-    rows = spark.createDataFrame([(text, SKIPPED_HOUR, text) for text in texts], "text string, time timestamp_ntz, last string")
+    texts = [*TEXTS, '"', '""', "\r", "\n", "\\", "text|time", None]
+    rows = spark.createDataFrame(
+        [(text, SKIPPED_HOUR, text) for text in texts], "text string, time timestamp_ntz, last string"
+    )
     write_delimited(rows, f"{tmp_path}/out")
     assert rows_of(read_delimited(spark, f"{tmp_path}/out", rows.schema)) == rows_of(rows)
 
@@ -80,8 +82,11 @@ def test_days_are_replaced_whole_or_emptied(spark, frame, tmp_path):
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_an_error():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert scratch.fresh_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "x").startswith("hdfs:///shared/x-")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.fresh_folder(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))

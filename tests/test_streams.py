@@ -53,7 +53,9 @@ def test_a_batch_that_is_cut_off_counts_once(spark, odd_rows, tmp_path, monkeypa
 
 def test_a_late_sample_joins_two_episodes(spark, tmp_path):
     def episodes_after(*minutes):
-        fleet = write_tables(tmp_path, {"session_samples": [dict(sample_ts=at(m), blocking_session=9) for m in minutes]})
+        fleet = write_tables(
+            tmp_path, {"session_samples": [dict(sample_ts=at(m), blocking_session=9) for m in minutes]}
+        )
         episodes = streams.stream_blocking_episodes(spark, fleet, f"{tmp_path}/out")
         return rows_of(episodes, "episode_start", "episode_end", "waiter_samples")
 
