@@ -5,14 +5,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from importlib import import_module
-from pkgutil import iter_modules
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame
-
-from fleetvitals import plans
+from fleetvitals.plans import all_jobs
 from fleetvitals.reports import activity, advisor, comparison, pages, workload
 from fleetvitals.reports.publishing import Published
 from fleetvitals.reports.screens import in_reading_order
@@ -32,17 +28,6 @@ REPORT_WRITERS = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the modules in `fleetvitals.plans`, by name."""
-    modules = (import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__))
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _arguments(job: Callable) -> list[inspect.Parameter]:
     """A job's parameters after the session."""
     return list(inspect.signature(job).parameters.values())[1:]

@@ -3,3 +3,21 @@
 Jobs that store something take an `output_dir`. Without one they use a new folder under
 `spark.checkpoint.dir`; give the same one again to resume a job or to bring it up to date.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__))
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

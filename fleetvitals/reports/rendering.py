@@ -78,23 +78,26 @@ class PlainText:
     _NUMBER_WIDTH = 14
     _TEXT_WIDTH = 30
 
-    def _layout(self, fields: Sequence[StructField]) -> str:
-        slots = (
-            f"%{max(len(field.name), self._NUMBER_WIDTH)}s" if _is_number(field) else f"%-{self._TEXT_WIDTH}s"
-            for field in fields
-        )
-        return " ".join(slots) + "\n"
+    def _width(self, field: StructField) -> int:
+        return max(len(field.name), self._NUMBER_WIDTH if _is_number(field) else self._TEXT_WIDTH)
 
     def page_opening(self, title: Column) -> Column:
         return F.format_string("%s\n%s\n", title, F.repeat(F.lit("="), F.length(title)))
 
     def section_opening(self, section: Section) -> str:
-        heading = self._layout(section.fields) % tuple(section.columns)
-        return f"\n{section.title}\n\n{heading}{'-' * (len(heading) - 1)}\n"
+        heading = " ".join(
+            field.name.rjust(self._width(field)) if _is_number(field) else field.name.ljust(self._width(field))
+            for field in section.fields
+        )
+        return f"\n{section.title}\n\n{heading.rstrip()}\n{'-' * len(heading)}\n"
 
     def row(self, fields: Sequence[StructField]) -> Column:
-        cells = (_cell(field) if _is_number(field) else F.translate(_cell(field), "\r\n", "  ") for field in fields)
-        return F.format_string(self._layout(fields), *cells)
+        line = F.rtrim(F.concat_ws(" ", *map(self._padded_cell, fields)))
+        return F.concat(replace_each(line, {"\r": " ", "\n": " "}), F.lit("\n"))
+
+    def _padded_cell(self, field: StructField) -> Column:
+        cell, pad = _cell(field), F.lpad if _is_number(field) else F.rpad
+        return pad(cell, F.greatest(F.length(cell), F.lit(self._width(field))), " ")
 
 
 Style = Html | PlainText

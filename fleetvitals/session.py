@@ -1,8 +1,14 @@
 """A Spark session with the settings that suit these jobs. Results never depend on them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows plan building down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
@@ -12,14 +18,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str = "fleetvitals", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. SQL settings made by the cluster or in `settings` win over the defaults."""
-    conf = SparkConf().setAppName(name)
-    conf.setIfMissing("spark.ui.enabled", "false")
-    conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    # Recording a Python call site for every column expression slows plan building several times.
-    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` win over everything, and the cluster's over `SQL_DEFAULTS`."""
+    spark = SparkSession.builder.appName(name).config(map=START_SETTINGS | (settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

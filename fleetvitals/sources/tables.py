@@ -85,12 +85,13 @@ class AppendTable(BatchedTable):
 class KeyedTable(BatchedTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    An upsert writes only its own rows. Once the upserts outweigh the last full copy of the table,
-    the next one writes a new full copy, so reading and writing both stay linear in the table's size.
+    An upsert writes only its own rows. Once the upserts outweigh the last full copy of the table, or
+    have become very many, the next one writes a new full copy. That keeps both reads and writes cheap.
     """
 
     FULL_COPY_MARKER = "_FULL_COPY"
     MIN_BATCHES_PER_COPY = 8
+    MAX_BATCHES_PER_COPY = 500
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -132,7 +133,7 @@ class KeyedTable(BatchedTable):
         if len(folders) < self.MIN_BATCHES_PER_COPY:
             return False
         copy, *upserts = (files.size(self.spark, folder) for folder in folders)
-        return sum(upserts) >= copy
+        return sum(upserts) >= copy or len(folders) >= self.MAX_BATCHES_PER_COPY
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))

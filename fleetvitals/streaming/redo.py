@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.numbers import sum_or_zero
 from fleetvitals.functions.times import slot_start
 from fleetvitals.operators.protection.redo import thread_progress
+from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import REDO_LOG, REDO_THREAD
-from fleetvitals.sources.tables import AppendTable, KeyedTable, distinct_days
+from fleetvitals.sources.tables import KeyedTable, distinct_days
 from fleetvitals.streaming.runtime import StreamJob, merging, upserting
 
 THREAD_HOUR = (*REDO_THREAD, "hour_start")
@@ -32,15 +33,16 @@ def hourly_redo(archived_logs: DataFrame, folder: str) -> StreamJob:
     records = archived_logs.filter(switched.isNotNull()).select(
         *REDO_LOG, switched, slot_start(switched).alias("hour_start"), switched.cast("date").alias("day"), "log_bytes"
     )
-    logs = AppendTable(spark, f"{folder}/logs", records.schema, "day")
     hours = KeyedTable(spark, f"{folder}/table", _hourly_totals(records).schema, THREAD_HOUR)
-
-    def changed_hours(batch: DataFrame, number: int) -> DataFrame:
-        if not logs.has_batch(number):
-            logs.append(_sized_logs(batch), number)
-        arrived = logs.read(number)
-        totals = _hourly_totals(logs.read().filter(F.col("day").isin(distinct_days(arrived, "day"))))
-        return totals.join(arrived.select(*THREAD_HOUR).distinct(), list(THREAD_HOUR))
+    logs = f"{folder}/logs"
+
+    def changed_hours(batch: DataFrame) -> DataFrame:
+        arrived = checkpointed(_sized_logs(batch))
+        # A plain append is enough: if a restart repeats it, a log's greatest size stays the same.
+        arrived.write.mode("append").partitionBy("day").parquet(logs)
+        days = (f"{logs}/day={day}" for day in distinct_days(arrived, "day"))
+        stored = spark.read.schema(records.schema).option("basePath", logs).parquet(*days)
+        return _hourly_totals(stored).join(arrived.select(*THREAD_HOUR).distinct(), list(THREAD_HOUR))
 
     return merging(records, hours, folder, changed_hours)
 

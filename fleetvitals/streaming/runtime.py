@@ -83,17 +83,17 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def merging(
-    updates: DataFrame, table: KeyedTable, folder: str, changes: Callable[[DataFrame, int], DataFrame]
-) -> StreamJob:
-    """Upsert into `table` the `changes` that each numbered batch of `updates` causes."""
+def merging(updates: DataFrame, table: KeyedTable, folder: str, changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """Upsert into `table` the `changes` that each batch of `updates` causes."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
+        if table.has_batch(number + 1):
+            raise RuntimeError(f"{table.path} is ahead of the stream's saved progress; start again in a new folder")
         if table.has_batch(number):
             # The last run stopped after storing this batch. Only Spark's own state has yet to see it.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes(batch, number), number)
+            table.upsert(changes(batch), number)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return StreamJob(updates.sparkSession, folder, writer, table.read)
@@ -102,4 +102,4 @@ def merging(
 def upserting(updates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep the latest update of each key of a streaming aggregate in a table."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    return merging(updates, table, folder, lambda batch, _: batch)
+    return merging(updates, table, folder, lambda batch: batch)

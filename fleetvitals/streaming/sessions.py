@@ -93,7 +93,7 @@ def blocking_episodes(
     )
     table = KeyedTable(samples.sparkSession, f"{folder}/table", _episode_fragments(blocked, pause).schema, BLOCKER)
 
-    def changed_episodes(waiters: DataFrame, _: int) -> DataFrame:
+    def changed_episodes(waiters: DataFrame) -> DataFrame:
         fragments = checkpointed(_episode_fragments(waiters, pause))
         return _joined_episodes(table.read(matching=fragments).unionByName(fragments), pause)
 

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from fleetvitals import cli
-from fleetvitals.plans import scheduler
+from fleetvitals.plans import all_jobs, scheduler
 from fleetvitals.reports.screens import READING_ORDER, in_reading_order
 from tests.support import files_under, rows_of
 
@@ -43,5 +43,5 @@ def test_a_bad_argument_is_a_usage_error(spark, small_fleet, capsys, arguments,
 
 @pytest.mark.parametrize("name", READING_ORDER)
 def test_reading_orders_name_real_columns(spark, small_fleet, name):
-    rows = cli.all_jobs()[name](spark, small_fleet)
+    rows = all_jobs()[name](spark, small_fleet)
     assert in_reading_order(name, rows).schema == rows.schema

@@ -5,8 +5,7 @@ import re
 
 import pytest
 
-from fleetvitals.cli import all_jobs
-from fleetvitals.plans import catalog, scheduler, sessions, statements
+from fleetvitals.plans import all_jobs, catalog, scheduler, sessions, statements
 from fleetvitals.sources.telemetry import narrowed
 from tests.support import settings
 

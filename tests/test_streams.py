@@ -1,5 +1,7 @@
 """Streams give the result of one pass over all rows, however the rows arrive."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,7 @@ from fleetvitals.sources.telemetry import stream_table
 from fleetvitals.specifications import specification
 from fleetvitals.streaming import redo
 from fleetvitals.streaming.runtime import STATE_DEFAULTS
-from tests.support import Stopped, assert_matches_sql, at, rows_of, write_tables
+from tests.support import Stopped, assert_matches_sql, at, rows_of, settings, write_tables
 
 STREAMED = {
     streams.stream_wait_state: ["session_samples"],
@@ -23,6 +25,12 @@ STREAMED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize("stream", STREAMED)
 def test_rows_may_come_late_and_again_across_restarts(spark, odd_rows, tmp_path, stream):
     fleet = write_tables(tmp_path, {"database_polls": odd_rows["database_polls"]})
@@ -51,6 +59,25 @@ def test_a_batch_that_is_cut_off_counts_once(spark, odd_rows, tmp_path, monkeypa
     assert_matches_sql(arrive_and_run(1), str(tmp_path), specification(stream.__name__))
 
 
+def test_a_table_that_is_ahead_of_the_saved_progress_is_an_error(spark, tmp_path):
+    for sequence in (1, 2):
+        fleet = write_tables(tmp_path, {"archived_logs": [dict(sequence_no=sequence)]})
+        job = redo.standby_gaps(stream_table(spark, fleet, "archived_logs"), f"{tmp_path}/out")
+        job.run()
+    with pytest.raises(StreamingQueryException, match="ahead"):
+        replace(job, folder=f"{tmp_path}/without-progress").run()
+
+
+def test_a_later_record_corrects_a_logs_size(spark, tmp_path):
+    def hours_after(*records):
+        fleet = write_tables(tmp_path, {"archived_logs": list(records)})
+        return rows_of(streams.stream_archive_hourly(spark, fleet, f"{tmp_path}/out"), "switches", "redo_bytes")
+
+    assert hours_after(dict(first_time=None)) == []
+    assert hours_after(dict(first_time=at(5), log_bytes=10), dict(sequence_no=2, first_time=at(59))) == [(2, 10)]
+    assert hours_after(dict(first_time=at(5), log_bytes=25, dest_id=2)) == [(2, 25)]
+
+
 def test_a_late_sample_joins_two_episodes(spark, tmp_path):
     def episodes_after(*minutes):
         fleet = write_tables(
