@@ -75,6 +75,21 @@ def test_salted_joins_spread_a_hot_key_and_lose_nothing(spark, join):
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
+def test_a_lookup_join_lets_spark_split_even_a_flood_of_equal_rows(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 20 > 0, 0, id % 99) AS key")
+    lookup = spark.range(99).groupBy(F.col("id").alias("key")).count()
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, scaled_down):
+        joined = joins.lookup_join(rows, lookup, ["key"], spread_by=["key"])
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id"), F.sum("count")).collect()
+    assert sum(task[1] for task in per_task) == 200_000 and max(task[1] for task in per_task) < 200_000 / 4
+
+
 def wait_graphs():
     rng = random.Random(3)
     chain = {node: node + 1 for node in range(300)}

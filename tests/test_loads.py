@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,12 +151,17 @@ def test_catalog_exports_survive_the_trip_and_a_stop(spark, odd_rows, odd_data,
         imported.load(f"{tmp_path}/export")
     for _ in range(2):
         loads.import_catalog_exports(spark, f"{tmp_path}/export", f"{tmp_path}/stored")
-    polls = read_table(spark, odd_data, "database_polls").distinct()
-    for view, stored in imported.views.items():
-        entries = F.explode(view) if view == "control_files" else F.inline(view)
-        assert rows_of(stored.read()) == rows_of(polls.select("db_id", "polled_at", entries))
+    polls = {(poll["db_id"], poll["polled_at"]): poll for poll in odd_rows["database_polls"]}
+    for view in imported.views:
+        stored = pq.read_table(tmp_path / "stored" / view).drop_columns("batch").to_pylist()
+        assert Counter(tuple(record.values()) for record in stored) == Counter(
+            (*key, *(entry.values() if isinstance(entry, dict) else [entry]))
+            for key, poll in polls.items()
+            for entry in poll[view] or []
+        )
     own = ("db_id", "polled_at", "db_name", "open_mode", "recovery_dest.*")
-    assert rows_of(imported.polls.read(), *own) == rows_of(polls, *own)
+    exported = read_table(spark, odd_data, "database_polls")
+    assert rows_of(imported.polls.read(), *own) == rows_of(exported.select(*own).distinct())
     assert rows_of(imported.quarantine.read()) == list(
         zip(damaged, ["malformed", "no polled_at", "no db_id"], strict=True)
     )
