@@ -44,7 +44,9 @@ def fetch_join(
     when few rows are left.
     """
     salted = _salted(rows, spread_by, FETCH_SALTS)
-    fetched = salted.select(*keys, _SALT).distinct().join(source, list(keys)).distinct()
+    matches = salted.select(*keys, _SALT).distinct().join(source, list(keys))
+    # As one struct the rows get a shuffle of their own, which leaves Spark free to split a flood of repeats.
+    fetched = matches.select(F.struct("*").alias("row")).distinct().select("row.*")
     return salted.join(fetched, [*keys, _SALT], how).drop(_SALT)
 
 
