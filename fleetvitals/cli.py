@@ -63,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
             has_default = argument.default is not argument.empty
             use = {"default": argument.default, "help": "default: %(default)s"} if has_default else {"required": True}
             command.add_argument(f"--{argument.name.replace('_', '-')}", **_option_kind(argument.annotation), **use)
-        result = command.add_argument_group("result")
+        result = command.add_argument_group("result", "These act on the returned rows, not on what the job stores.")
         result.add_argument("--only-databases", nargs="+", type=int, metavar="DB_ID", help="keep these databases")
         result.add_argument("--only-container", metavar="NAME", help="keep this container")
         result.add_argument("--save", metavar="PATH", help="write all rows to this new folder instead of printing")

@@ -44,5 +44,5 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 
 
 def rounded_minutes(seconds: Column) -> Column:
-    """Whole seconds as minutes with two decimals."""
-    return F.round(seconds / 60, 2)
+    """Whole seconds as minutes with two decimals. Halves cannot occur, so the cheap `rint` is exact."""
+    return F.rint(seconds / 60 * 100) / 100

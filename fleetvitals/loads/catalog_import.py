@@ -59,8 +59,10 @@ class CatalogImport:
         # A columnar copy lets each view read its own list only.
         new = spilled(sound.join(self.polls.read(), list(CATALOG_POLL), "left_anti"))
         broken = parsed.filter(F.col("problem").isNotNull()).select("line", "problem").distinct()
-        splits = [partial(self._split_off, new, name) for name in self.views]
-        run_together(self.spark, [partial(self.quarantine.append_missing, broken, ["line"]), *splits])
+        self.quarantine.append_missing(broken, ["line"])
+        if new.isEmpty():
+            return
+        run_together(self.spark, (partial(self._split_off, new, name) for name in self.views))
         # A poll enters `polls` last, so that a stop before then leaves it to be loaded again.
         collected = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in self.views)))
         self.polls.append(new.withColumn("collected_views", collected))

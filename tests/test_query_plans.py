@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from fleetvitals.plans import all_jobs, catalog, scheduler, sessions, statements
+from fleetvitals.plans import all_jobs, catalog, protection, scheduler, sessions, statements, storage
 from fleetvitals.sources.telemetry import narrowed
 from tests.support import settings
 
@@ -48,3 +48,18 @@ def test_time_ranges_reach_the_scan(spark, small_fleet, explained):
 def test_a_view_of_the_catalog_reads_only_its_own_list(spark, small_fleet, explained):
     (columns,) = re.findall("ReadSchema: (.*)", explained(catalog.component_status(spark, small_fleet)))
     assert re.findall(r"(\w+):array", columns) == ["components"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        storage.tablespace_utilization,
+        storage.temp_usage,
+        storage.undo_usage,
+        storage.tablespace_growth_forecast,
+        protection.backup_report,
+    ],
+)
+def test_long_text_inside_lists_is_not_read_for_sums(spark, small_fleet, explained, job):
+    scans = re.findall("ReadSchema: (.*)", explained(job(spark, small_fleet)))
+    assert scans and not re.search(r"\b(file_name|line):", " ".join(scans))
