@@ -13,7 +13,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny plans once each, so quick compiling and small pages beat peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
