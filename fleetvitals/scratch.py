@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetvitals-"))
     return context.getCheckpointDir()
@@ -35,15 +36,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table, and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spilled(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table that lasts as long as the application, and read them back.
 
     Unlike a checkpoint, a table tells the optimizer its true size. Loops of joins need that,
     because estimated sizes multiply with every pass.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "spill")
-    rows.write.parquet(path)
-    filesystem, written = files.locate(spark, path)
-    filesystem.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = fresh_folder(rows.sparkSession, "spill")
+    table = written(rows, path)
+    filesystem, location = files.locate(rows.sparkSession, path)
+    filesystem.deleteOnExit(location)
+    return table
