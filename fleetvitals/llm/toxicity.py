@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from fleetvitals.llm.common.corpus import labelled_sample, texts_of
 from fleetvitals.llm.common.tasks import ROW_BITS, Batches, Columns, map_batches, map_texts, text_slices, workspace
 from fleetvitals.llm.common.words import BYTE_MASKS, Words, bare_words
 from fleetvitals.llm.deobfuscation import fit_character_model, restore
+from fleetvitals.llm.jaccard_join import band_hashes
 
 MAX_EXAMPLES = 20_000
 MAX_CUES = 1024
@@ -34,6 +36,13 @@ PREFIX_BYTES = range(4, 9)
 # The G statistic at which a cue pays an L1 penalty of 1. Stronger cues pay less, as in the adaptive lasso.
 _PAR_EVIDENCE = 16
 _MIN_PENALTY = 0.02
+# Insults come in company, so the regression needs only some of them to explain its examples. A cue with
+# this much evidence, nearly all of whose texts are toxic, keeps enough weight to count on its own.
+_SURE_EVIDENCE = 21
+_SURE_PRECISION = 0.98
+_SURE_LOGIT = 1.0
+# Examples that agree in any of so many MinHashes are near copies, and count as one.
+_LIKENESS_HASHES = 4
 _SWEEPS = 40
 _ROW_MASK = np.uint64((1 << ROW_BITS) - 1)
 _SIEVE_BITS = 18
@@ -94,10 +103,19 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> tuple[Cues, np.ndarray]:
-    """The features that go most clearly with toxic examples, and the G statistic of each."""
-    total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-    prior = (toxic + 0.5) / (total + 1)
+def _independent(examples: DataFrame) -> pd.DataFrame:
+    """The `doc_id` and `label` of the examples that are no near copy of an earlier one with the same label.
+
+    Every rare word of a much copied toxic text would otherwise look like an insult.
+    """
+    sample = examples.drop("text").toArrow().sort_by("doc_id")
+    kept = sample.select(["doc_id", "label"]).to_pandas()
+    hashes = from_lists(sample["likeness"].combine_chunks())[0].reshape(-1, _LIKENESS_HASHES)
+    return kept[~np.any([kept.assign(hash=column).duplicated(["label", "hash"]) for column in hashes.T], axis=0)]
+
+
+def _select_cues(examples: DataFrame, prior: float, max_cues: int) -> tuple[Cues, np.ndarray, np.ndarray]:
+    """The features that go most clearly with toxic examples, the G statistic of each, and its precision."""
 
     def excess(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (share * F.col("texts")))).otherwise(0)
@@ -108,13 +126,14 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[Cues, np.ndarray]:
         counted.groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .filter((F.col("toxic") >= 2) & (F.col("toxic") > prior * F.col("texts")))
-        .select("feature", evidence.alias("evidence"))
+        .select("feature", evidence.alias("evidence"), (F.col("toxic") / F.col("texts")).alias("precision"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_cues)
         .toArrow()
     )
-    hashes = strongest["feature"].to_numpy().view(np.uint64)
-    return Cues(np.sort(hashes)), strongest["evidence"].to_numpy()[np.argsort(hashes)]
+    hashes, *statistics = (column.to_numpy() for column in strongest.columns)
+    order = np.argsort(hashes.view(np.uint64))
+    return Cues(hashes.view(np.uint64)[order]), *(values[order] for values in statistics)
 
 
 def _fit_weights(holders: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
@@ -141,7 +160,7 @@ def fit_toxicity(
     """Learn the character model from all texts, and the cues from `labels.toxic` (0 or 1, by `doc_id`).
 
     The classifier sees at most `max_examples` labelled documents and weighs at most `max_cues` cues.
-    Null labels are ignored, a document labelled both ways is toxic, and equal texts with equal labels
+    Null labels are ignored, a document labelled both ways is toxic, and near copies with equal labels
     count once. Without toxic examples no text is predicted toxic.
     """
     spark = documents.sparkSession
@@ -149,21 +168,30 @@ def fit_toxicity(
     shared = spark.sparkContext.broadcast(characters)
 
     def restored(batch: pa.RecordBatch) -> Columns:
-        return {"label": batch["label"], "text": restore(batch["text"], shared.value)}
+        texts = restore(batch["text"], shared.value)
+        shingles, counts = bare_words(texts).ngrams(3)
+        likeness = np.zeros((len(batch), _LIKENESS_HASHES), np.uint64)
+        likeness[counts > 0] = band_hashes(shingles, counts, _LIKENESS_HASHES, rows=2)
+        lists = as_lists(likeness.ravel(), np.full(len(batch), _LIKENESS_HASHES))
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "text": texts, "likeness": lists}
 
     def observed(batch: pa.RecordBatch) -> Columns:
         texts, found = cues.found_in(batch["text"])
         return {"label": batch["label"], "cues": as_lists(found, np.bincount(texts, minlength=len(batch)))}
 
     with workspace(spark) as store:
-        sample = labelled_sample(documents, labels, "toxic", max_examples).select("label", "text").distinct()
-        examples = store(map_texts(sample, restored, "label boolean, text string"))
-        cues, evidence = _select_cues(examples, max_cues)
+        sample = labelled_sample(documents, labels, "toxic", max_examples)
+        sample = store(map_texts(sample, restored, "doc_id bigint, label boolean, text string, likeness array<bigint>"))
+        chosen = _independent(sample)
+        examples = sample.join(F.broadcast(spark.createDataFrame(pa.table({"doc_id": chosen["doc_id"]}))), "doc_id")
+        cues, evidence, precision = _select_cues(examples, (chosen["label"].sum() + 0.5) / (len(chosen) + 1), max_cues)
         seen = map_texts(examples, observed, "label boolean, cues array<int>").toArrow()
     found, counts = from_lists(seen["cues"].combine_chunks())
     by_cue = owners_of(counts)[np.argsort(found)]
     holders = np.split(by_cue, np.cumsum(np.bincount(found, minlength=len(evidence))))[:-1]
     weights, bias = _fit_weights(holders, seen["label"].to_numpy().astype(float), evidence)
+    sure = (evidence >= _SURE_EVIDENCE) & (precision >= _SURE_PRECISION)
+    weights[sure] = np.maximum(weights[sure], _SURE_LOGIT - bias)
     return ToxicityModel(characters, Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)
 
 
