@@ -43,16 +43,21 @@ def slot_start(time: Column, length: timedelta = HOUR) -> Column:
     return moment(EPOCH) + F.lit(length) * slot_number(time, length)
 
 
+def to_micros(time: Column) -> Column:
+    """`time` as whole microseconds since 1970."""
+    return (exact_seconds(moment(EPOCH), time) * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """Inverse of `to_micros`."""
+    return moment(EPOCH) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def to_instant(time: Column) -> Column:
     """The same time as a zoned timestamp, which is what watermarks need."""
     return F.timestamp_seconds(exact_seconds(moment(EPOCH), time))
 
 
-def from_instant(instant: Column) -> Column:
-    """Inverse of `to_instant`."""
-    return moment(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
-
-
 def format_time(time: Column, pattern: str) -> Column:
     """`time` as text; `pattern` may use yyyy, yy, MM, dd, HH, mm and ss."""
     layout = re.sub("|".join(_PART_GROUPS), lambda part: _PART_GROUPS[part[0]], pattern)

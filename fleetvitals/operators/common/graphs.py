@@ -10,22 +10,15 @@ target that very many nodes point to.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.scratch import spilled
+from fleetvitals.scratch import spilled, spilled_with
 
 # A pass joins the same table this often, which multiplies the distance covered by one more than that.
 JUMPS_PER_PASS = 3
 
 
-def _spilled_with_counts(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Write `rows` and count those that meet each condition on the way."""
-    counts = Observation()
-    observed = rows.observe(counts, *(F.count_if(test).alias(name) for name, test in conditions.items()))
-    return spilled(observed), counts.get
-
-
 def _seen_from_behind(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each walk as the struct `ahead`, keyed so that the walks that end at its start join it."""
     rest = [name for name in walks.columns if name not in (*scope, "node")]
@@ -55,7 +48,7 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     while progressing:
         for _ in range(JUMPS_PER_PASS):
             walking = _jumped(walking, ahead, scope)
-        walks, counts = _spilled_with_counts(walking, ended=F.col("ended"), open=~F.col("ended"))
+        walks, counts = spilled_with(walking, ended=F.count_if("ended"), open=F.count_if(~F.col("ended")))
         ended.append(walks.filter("ended"))
         walking = walks.filter(~F.col("ended"))
         ahead = _seen_from_behind(reduce(DataFrame.unionByName, ended, walking), scope)
@@ -127,7 +120,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     leaders = edges.select(F.col("a").alias("node"), F.col("b").alias("leader")).limit(0)
     while True:
         downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        edges, counts = _spilled_with_counts(downward.filter("a != b").distinct(), left=F.lit(True))
+        edges, counts = spilled_with(downward.filter("a != b").distinct(), left=F.count("*"))
         if not counts["left"]:
             return leaders.select("node", "leader")
         roots = spilled(follow_links(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))))

@@ -2,9 +2,10 @@
 
 import re
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetvitals.sources import files
 
@@ -53,3 +54,10 @@ def spilled(rows: DataFrame) -> DataFrame:
     filesystem, location = files.locate(rows.sparkSession, path)
     filesystem.deleteOnExit(location)
     return table
+
+
+def spilled_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Spill `rows`, and take some aggregates of them on the way instead of in a job of their own."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return spilled(observed), observation.get

@@ -1,5 +1,6 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -37,6 +38,20 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Numbers that change when files under `path` are added, removed or replaced; none if it does not exist."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return ()
+    content = filesystem.getContentSummary(location)
+    return content.getFileCount(), content.getLength(), filesystem.getFileStatus(location).getModificationTime()
+
+
+def literal_path(path: str) -> str:
+    """`path` with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries; none if the folder does not exist yet."""
     filesystem, location = locate(spark, folder)
@@ -72,13 +87,19 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its name with one rename. An existing folder is never replaced."""
+    filesystem, target = locate(spark, path)
+    if filesystem.exists(target):
+        raise FileExistsError(f"{path} was written by another run")
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(locate(spark, draft)[1], target):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
 @contextmanager
 def published_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """A path to fill, which one rename then turns into `parent/name`. An existing folder is never replaced."""
+    """A path to fill, which is then published as `parent/name`."""
     with staging_folder(spark, parent) as staging:
         yield staging
-        filesystem, target = locate(spark, f"{parent}/{name}")
-        if filesystem.exists(target):
-            raise FileExistsError(f"{parent}/{name} was written by another run")
-        if not filesystem.rename(locate(spark, staging)[1], target):
-            raise OSError(f"could not rename {staging} to {parent}/{name}")
+        publish(spark, staging, f"{parent}/{name}")

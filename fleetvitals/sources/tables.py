@@ -74,6 +74,10 @@ class AppendTable(BatchedTable):
         with self._publishing(rows, batch):
             pass
 
+    def adopt(self, folder: str) -> None:
+        """Publish a folder that was written in this table's layout as the next batch."""
+        files.publish(self.spark, folder, self._folder(self._next_batch()))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str], days: Iterable[date] | None = None) -> None:
         """Append the rows whose key is not stored yet, looking only at the given days."""
         stored = self.read()
@@ -143,14 +147,26 @@ class KeyedTable(BatchedTable):
 class DailyTable(BatchedTable):
     """A table partitioned by day, in which a batch replaces whole days."""
 
-    def read(self) -> DataFrame:
-        newest = {
-            name: f"{folder}/{name}"
+    def _day_folders(self) -> list[tuple[str, str]]:
+        """The name and path of every version of every day, oldest first."""
+        return [
+            (name, f"{folder}/{name}")
             for folder in map(self._folder, self.batches())
             for name in files.names_in(self.spark, folder)
             if name.startswith(f"{self.day_column}=")
-        }
-        return self._scan(list(newest.values())).drop(BATCH)
+        ]
+
+    def read(self) -> DataFrame:
+        return self._scan(list(dict(self._day_folders()).values())).drop(BATCH)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        return self.read().filter(F.col(self.day_column).isin(list(days)))
+
+    def superseded_folders(self) -> list[str]:
+        """Versions of days that no new reader needs. Expiring them is left to the storage's retention rules."""
+        versions = self._day_folders()
+        newest = dict(versions)
+        return [path for name, path in versions if path != newest[name]]
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days that `rows` has. The named `days` are replaced even if it has none of theirs."""

@@ -1,6 +1,5 @@
 """The telemetry tables of a data folder. Each is `<name>.<format>`, a single file or a folder of files."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern for it alone.
-        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir) + f"/{name}[.]parquet"
+        path = f"{files.literal_path(data_dir)}/{name}[.]parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

@@ -50,7 +50,8 @@ def test_times_in_the_session_zones_skipped_hour_stay_put(spark):
         lambda time: times.format_time(time, "yyyy yyMMdd_HHmm:ss"): "2025 250309_0234:56",
         lambda time: times.slot_start(time, timedelta(minutes=5)): datetime(2025, 3, 9, 2, 30),
         lambda time: times.seconds_between(times.moment(datetime(2025, 3, 9, 1, 34, 56)), time): 3600.000789,
-        lambda time: times.from_instant(times.to_instant(time)): skipped,
+        lambda time: times.from_micros(F.unix_micros(times.to_instant(time))): skipped,
+        lambda time: times.from_micros(times.to_micros(time)): skipped,
         lambda time: F.unix_seconds(times.to_instant(time)): int(skipped.replace(tzinfo=UTC).timestamp()),
     }
     for function, wanted in expected.items():
