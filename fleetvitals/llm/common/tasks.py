@@ -3,11 +3,8 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from io import BytesIO
 from itertools import chain, count
-from pathlib import Path
 from typing import Any
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import fleetvitals
 from fleetvitals.llm.common.arrays import chunks, run_starts
-from fleetvitals.scratch import fresh_folder, shared_folder, written
+from fleetvitals.scratch import shared_folder, written
+from fleetvitals.shipping import ship_library
 from fleetvitals.sources import files
 
 Batches = Iterator[pa.RecordBatch]
@@ -30,30 +27,12 @@ SLICE_BYTES = 1 << 19
 ROW_BITS = 13
 
 _SUM_PARTS = 512
-_ARCHIVE_NAME = "fleetvitals-tasks.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came as an archive that Spark already ships."""
-    package = Path(fleetvitals.__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE_NAME) for name in spark.sparkContext.listFiles):
-        return
-    content = BytesIO()
-    with ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    filesystem, location = files.locate(spark, f"{fresh_folder(spark, 'library')}/{_ARCHIVE_NAME}")
-    stream = filesystem.create(location)
-    stream.write(content.getvalue())
-    stream.close()
-    filesystem.deleteOnExit(location.getParent())
-    spark.sparkContext.addPyFile(location.toString())
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn each partition's Arrow batches into dictionaries of the columns in `schema`."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
