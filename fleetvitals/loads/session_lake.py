@@ -1,15 +1,14 @@
 """The session lake: every sample once, filed under its day, with impossible samples set aside."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetvitals.concurrency import run_together
-from fleetvitals.loads.deliveries import Backlog
+from fleetvitals.loads.arrivals import FILES_PER_STEP, Arrivals
 from fleetvitals.operators.sessions.activity import sample_date
+from fleetvitals.sources import files
 from fleetvitals.sources.schemas import SAMPLE, SCHEMAS
 from fleetvitals.sources.tables import AppendTable, distinct_days
 
@@ -36,28 +35,38 @@ class SessionLake:
             spark, f"{folder}/quarantine", StructType.fromDDL(f"{columns}, reason string"), "sample_date"
         )
 
+    def unstored(self, samples: DataFrame) -> DataFrame:
+        """Each sample that neither table holds, once, with its `reason` for quarantine if it has one.
+
+        Repeats are dropped and stored keys matched on the same partitioning, so samples are shuffled
+        once. Only the keys of the days that they belong to are read back.
+        """
+        new = samples.dropDuplicates(list(SAMPLE))
+        if self.samples.batches() or self.quarantine.batches():
+            days = F.col("sample_date").isin(distinct_days(samples.select(sample_date()), "sample_date"))
+            new = new.join(self._stored().filter(days), list(SAMPLE), "left_anti")
+        return new.select(*samples.columns, sample_date(), _defect().alias("reason"))
+
     def load(self, samples: DataFrame) -> None:
-        """Add the samples that are not stored yet. Only the keys of the days they belong to are read back."""
-        checked = samples.select("*", sample_date(), _defect().alias("reason"))
-        days = distinct_days(checked, "sample_date")
-        sound = F.col("reason").isNull()
-        run_together(
-            samples.sparkSession,
-            [
-                partial(self.samples.append_missing, checked.filter(sound).distinct(), SAMPLE, days),
-                partial(self.quarantine.append_missing, checked.filter(~sound).distinct(), SAMPLE, days),
-            ],
-        )
+        """Add the samples that are not stored yet, writing both tables in one pass."""
+        tables = {"samples": self.samples, "quarantine": self.quarantine}
+        routed = self.unstored(samples).withColumn("table", F.nvl2("reason", F.lit("quarantine"), F.lit("samples")))
+        with files.staging_folder(samples.sparkSession, self.folder) as staging:
+            routed.write.parquet(staging, partitionBy=["table", "sample_date"])
+            for name, table in tables.items():
+                if files.exists(samples.sparkSession, f"{staging}/table={name}"):
+                    table.adopt(f"{staging}/table={name}")
+
+    def catch_up(self, data_dir: str, files_per_step: int = FILES_PER_STEP) -> None:
+        """Load every file of the folder's session samples that has not been loaded."""
+        Arrivals(self.samples.spark, data_dir, "session_samples", self.folder).load(self.load, files_per_step)
 
-    def catch_up(self, samples: DataFrame, deliveries_per_step: int = 3) -> None:
-        """Load every delivery in `samples` that has not been loaded."""
-        backlog = Backlog(samples, "shipped_at", SAMPLE, self.folder)
-        backlog.load(backlog.pending(), deliveries_per_step, self.load)
+    def _stored(self) -> DataFrame:
+        return self.samples.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def contents(self) -> DataFrame:
         """Per day and outcome: the samples stored, the databases they come from, and how many came late."""
-        stored = self.samples.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return stored.groupBy("sample_date", F.coalesce("reason", F.lit("loaded")).alias("outcome")).agg(
+        return self._stored().groupBy("sample_date", F.coalesce("reason", F.lit("loaded")).alias("outcome")).agg(
             F.count("*").alias("samples"),
             F.count_distinct("db_id").alias("database_count"),
             F.count_if(F.col("shipped_at") - F.col("sample_ts") > LATE_AFTER).alias("late_samples"),

@@ -1,20 +1,15 @@
 """A daily summary of every statement, kept up to date as workload history arrives."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetvitals.concurrency import run_together
 from fleetvitals.loads.deliveries import Backlog
-from fleetvitals.operators.statements.history import MEASURES, measure_totals
+from fleetvitals.operators.statements.history import measure_totals
 from fleetvitals.operators.statements.snapshots import activity_date, snapshot_begins
-from fleetvitals.scratch import checkpointed
+from fleetvitals.scratch import spilled_with
 from fleetvitals.sources.schemas import HISTORY, SCHEMAS, SNAPSHOT, STATEMENT_INTERVAL
-from fleetvitals.sources.tables import DailyTable, distinct_days
-
-log = logging.getLogger(__name__)
+from fleetvitals.sources.tables import AppendTable, DailyTable
 
 STATEMENT_DAY = (*HISTORY, "activity_date", "sql_id")
 _SUMMARY = """db_id bigint, dbid bigint, activity_date date, sql_id string, source_rows bigint, executions bigint,
@@ -22,59 +17,42 @@ _SUMMARY = """db_id bigint, dbid bigint, activity_date date, sql_id string, sour
 
 
 class StatementSummary:
-    """The tables `summary`, `contributions` and `quarantine` in one folder.
+    """The tables `summary`, `intervals` and `quarantine` in one folder.
 
-    Sums cannot be added twice, so nothing is ever added to the summary. A delivery replaces its own
-    earlier contribution, and the days that it touches are summed again from the contributions.
+    Sums cannot be added twice, so nothing is ever added to the summary. Each merged row is kept once
+    in `intervals`, and the days that new rows touch are summed again from there. A delivery may
+    therefore come in any parts, in any order and any number of times.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def by_delivery(name: str, columns: str) -> DailyTable:
-            schema = StructType.fromDDL(f"{columns}, delivery_date date")
-            return DailyTable(spark, f"{folder}/{name}", schema, "delivery_date")
+        def rows_by(day: str) -> tuple[StructType, str]:
+            return StructType.fromDDL(f"{SCHEMAS['awr_sqlstats']}, {day} date"), day
 
         self.folder = folder
         self.summary = DailyTable(spark, f"{folder}/summary", StructType.fromDDL(_SUMMARY), "activity_date")
-        self.contributions = by_delivery("contributions", _SUMMARY)
-        self.quarantine = by_delivery("quarantine", SCHEMAS["awr_sqlstats"])
+        self.intervals = AppendTable(spark, f"{folder}/intervals", *rows_by("activity_date"))
+        self.quarantine = DailyTable(spark, f"{folder}/quarantine", *rows_by("delivery_date"))
 
     def catch_up(self, sqlstats: DataFrame, snapshots: DataFrame, deliveries_per_step: int = 3) -> None:
-        """Merge, oldest first, the deliveries that are new, have grown, or whose missing snapshots have come."""
+        """Merge the quarantined rows whose snapshots have come, then the new deliveries, oldest first."""
+        released = self.quarantine.read().join(snapshots, list(SNAPSHOT), "left_semi")
+        if not released.isEmpty():
+            self.merge(released.drop("delivery_date"), snapshots)
         backlog = Backlog(sqlstats, "shipped_at", STATEMENT_INTERVAL, self.folder)
-        merged = backlog.loaded()
-        largest = {delivery.day: delivery.rows for delivery in sorted(merged)}
-        resolved = distinct_days(self.quarantine.read().join(snapshots, list(SNAPSHOT), "left_semi"), "delivery_date")
-        due = []
-        for delivery in backlog.delivered():
-            if delivery.rows < largest.get(delivery.day, 0):
-                log.warning("skipped a part of the delivery of %s, which was merged whole before", delivery.day)
-            elif delivery not in merged or delivery.day in resolved:
-                due.append(delivery)
-        backlog.load(due, deliveries_per_step, lambda rows: self._merge(rows, snapshots))
-
-    def _merge(self, deliveries: DataFrame, snapshots: DataFrame) -> None:
-        delivery_date = F.col("shipped_at").cast("date").alias("delivery_date")
-        # A row without a snapshot forms a group of its own, so one pass yields the sums and the quarantine.
-        orphan = F.when(F.col("begin_interval_time").isNull(), F.struct(*deliveries.columns)).alias("orphan")
-        groups = checkpointed(
-            deliveries.distinct()
-            .join(snapshot_begins(snapshots), list(SNAPSHOT), "left")
-            .groupBy(*HISTORY, activity_date(), "sql_id", delivery_date, orphan)
-            .agg(F.count("*").alias("source_rows"), *measure_totals(), F.max("shipped_at").alias("last_shipped_at"))
+        backlog.load(backlog.pending(), deliveries_per_step, lambda rows: self.merge(rows, snapshots))
+
+    def merge(self, sqlstats: DataFrame, snapshots: DataFrame) -> None:
+        """Merge any rows. They leave the quarantine last, so a stop at any point loses none."""
+        dated = sqlstats.distinct().join(snapshot_begins(snapshots), list(SNAPSHOT), "left")
+        rows, days = spilled_with(
+            dated.select(*sqlstats.columns, activity_date(), F.col("shipped_at").cast("date").alias("delivery_date")),
+            activity=F.collect_set("activity_date"),
+            delivery=F.collect_set("delivery_date"),
         )
-        contributed = groups.filter(F.col("orphan").isNull())
-        orphans = groups.filter(F.col("orphan").isNotNull()).select("orphan.*", "delivery_date")
-        run_together(
-            deliveries.sparkSession,
-            [
-                lambda: self.quarantine.replace_days(orphans, distinct_days(groups, "delivery_date")),
-                lambda: self._summarize(contributed),
-            ],
-        )
-
-    def _summarize(self, contributed: DataFrame) -> None:
-        self.contributions.replace_days(contributed)
-        touched = F.col("activity_date").isin(distinct_days(contributed, "activity_date"))
-        sums = (F.sum(name).alias(name) for name in ("source_rows", *MEASURES))
-        days = self.contributions.read().filter(touched).groupBy(*STATEMENT_DAY)
-        self.summary.replace_days(days.agg(*sums, F.max("last_shipped_at").alias("last_shipped_at")))
+        orphaned = F.col("activity_date").isNull()
+        self.intervals.append_missing(rows.filter(~orphaned), STATEMENT_INTERVAL, days["activity"])
+        touched = self.intervals.read().filter(F.col("activity_date").isin(days["activity"])).groupBy(*STATEMENT_DAY)
+        last_shipped = F.max("shipped_at").alias("last_shipped_at")
+        self.summary.replace_days(touched.agg(F.count("*").alias("source_rows"), *measure_totals(), last_shipped))
+        waiting = self.quarantine.read_days(days["delivery"]).join(rows, list(STATEMENT_INTERVAL), "left_anti")
+        self.quarantine.replace_days(rows.filter(orphaned).drop("activity_date").unionByName(waiting), days["delivery"])

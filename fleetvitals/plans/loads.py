@@ -15,7 +15,7 @@ from fleetvitals.sources.telemetry import read_table, read_tables
 def session_lake_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load session samples into a table by day, without repeats, setting impossible ones aside."""
     lake = SessionLake(spark, output_dir or fresh_folder(spark, "session-lake"))
-    lake.catch_up(read_table(spark, data_dir, "session_samples"))
+    lake.catch_up(data_dir)
     return lake.contents()
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals.loads.arrivals import Arrivals
 from fleetvitals.loads.backup_register import BackupRegister
 from fleetvitals.loads.catalog_import import CatalogImport
 from fleetvitals.loads.session_lake import SessionLake
@@ -37,6 +38,7 @@ def test_a_stopped_load_resumes_over_grown_input_and_then_has_nothing_to_do(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         # The first step is stored, but not recorded.
         patch.setattr(files, "make_marker", stop)
+        patch.setattr(Arrivals, "record", stop)
         load(spark, fleet, str(stored))
     load(spark, fleet, str(stored))
     write_tables(tmp_path, {name: odd_rows[name][1::2]})
@@ -73,7 +75,40 @@ def test_quarantined_history_is_merged_once_its_snapshot_arrives(spark, tmp_path
     assert rows_of(tables.summary.read(), "executions") == [(11,)]
 
 
-def test_a_stop_between_contribution_and_summary_counts_nothing_twice(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("parts", [("ab", "c", "de"), ("de", "ec", "de", "b", "a")])
+def test_a_delivery_may_come_in_any_parts(spark, tmp_path, monkeypatch, parts):
+    def deliver(statements):
+        rows = (dict(sql_id=name, snap_id=snap, executions_delta=3) for name in statements for snap in (1, 1, 2))
+        tables.catch_up(table(spark, "awr_sqlstats", *rows), table(spark, "awr_snapshots", dict(snap_id=1)))
+
+    tables = StatementSummary(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables.quarantine, "replace_days", stop)
+        deliver(parts[1])
+    for part in parts:
+        deliver(part)
+    assert rows_of(tables.summary.read(), "sql_id", "source_rows", "executions") == [(name, 1, 3) for name in "abcde"]
+    assert rows_of(tables.quarantine.read(), "sql_id", "snap_id") == [(name, 2) for name in "abcde"]
+    tables.catch_up(table(spark, "awr_sqlstats"), table(spark, "awr_snapshots", dict(snap_id=2)))
+    assert rows_of(tables.summary.read(), "executions") == [(6,)] * 5 and tables.quarantine.read().isEmpty()
+
+
+def test_only_new_or_replaced_files_are_opened(spark, tmp_path):
+    def arrived():
+        steps = []
+        Arrivals(spark, str(tmp_path), "session_samples", f"{tmp_path}/lake").load(steps.append, per_step=2)
+        return [rows.count() for rows in steps]
+
+    for sid in range(3):
+        write_tables(tmp_path, {"session_samples": [dict(sid=sid)]})
+    assert (arrived(), arrived()) == ([2, 1], [])
+    everything = pq.read_table(tmp_path / "session_samples.parquet")
+    for rows in (2, 3):
+        pq.write_table(everything[:rows], tmp_path / "session_samples.parquet" / "late [1] 100%.parquet")
+        assert arrived() == [rows]
+
+
+def test_a_stop_between_rows_and_summary_counts_nothing_twice(spark, tmp_path, monkeypatch):
     tables = StatementSummary(spark, str(tmp_path))
     late = (dict(plan_hash_value=day, executions_delta=1, shipped_at=at(days=day)) for day in (0, 1))
     inputs = table(spark, "awr_sqlstats", *late), table(spark, "awr_snapshots", {})
