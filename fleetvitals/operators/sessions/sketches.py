@@ -42,6 +42,11 @@ def daily_distinct_sketches(samples: DataFrame) -> DataFrame:
     return samples.groupBy(sample_date()).agg(*(sketch(columns).alias(name) for name, columns in _COUNTED.items()))
 
 
+def merged_sketches(daily_sketches: DataFrame) -> DataFrame:
+    """One row of sketches per day. What several of them have seen counts once, so merging is safe to repeat."""
+    return daily_sketches.groupBy("sample_date").agg(*(F.hll_union_agg(name).alias(name) for name in _COUNTED))
+
+
 def distinct_estimates(daily_sketches: DataFrame) -> DataFrame:
     """The estimates of each day, and under a null date those of all days together."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED]

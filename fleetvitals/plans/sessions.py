@@ -1,9 +1,10 @@
 """Jobs on sessions: activity, resources, blocking and fleet-wide estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.operators.sessions import activity, blocking, resources, sketches
-from fleetvitals.scratch import fresh_folder
+from fleetvitals.scratch import fresh_folder, spilled_with
 from fleetvitals.sources.tables import DailyTable
 from fleetvitals.sources.telemetry import read_table, read_tables
 
@@ -93,9 +94,10 @@ def approx_heavy_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct sessions, statements and machines per day and overall, from sketches stored by day.
 
-    The sketches outlive the samples: a later run replaces only the days that its input has.
+    The sketches outlive the samples: a later run adds its samples to the days that are stored.
     """
-    daily = sketches.daily_distinct_sketches(read_table(spark, data_dir, "session_samples"))
+    arrived = sketches.daily_distinct_sketches(read_table(spark, data_dir, "session_samples"))
+    daily, seen = spilled_with(arrived, days=F.collect_set("sample_date"))
     stored = DailyTable(spark, output_dir or fresh_folder(spark, "activity-sketches"), daily.schema, "sample_date")
-    stored.replace_days(daily)
+    stored.replace_days(sketches.merged_sketches(daily.unionByName(stored.read_days(seen["days"]))))
     return sketches.distinct_estimates(stored.read())

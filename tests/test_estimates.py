@@ -52,6 +52,15 @@ def test_stored_sketches_still_count_when_their_samples_are_gone(spark, tmp_path
     assert rows_of(estimates) == [(at().date(), 2, 0, 1), (at(days=1).date(), 2, 0, 1), (None, 3, 0, 1)]
 
 
+def test_a_late_sample_adds_to_its_days_sketch_however_often_it_comes(spark, tmp_path):
+    def sessions_after(name, sids):
+        fleet = write_tables(tmp_path / name, {"session_samples": [dict(sid=sid) for sid in sids]})
+        return rows_of(sessions.approx_distinct_activity(spark, fleet, f"{tmp_path}/sketches"), "sessions")
+
+    assert sessions_after("on time", range(100)) == [(100,)] * 2
+    assert sessions_after("late", [100]) == sessions_after("again", [100, 5]) == [(101,)] * 2
+
+
 def assert_heavy(result, counts):
     total, found = sum(counts.values()), rows_of(result)
     assert {name for name, count in counts.items() if count > 0.005 * total} <= {row[0] for row in found}
