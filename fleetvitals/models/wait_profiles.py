@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetvitals.concurrency import run_together
 from fleetvitals.functions.numbers import or_zero
@@ -15,9 +16,6 @@ from fleetvitals.scratch import checkpointed
 
 # One run of k-means can stall in a poor grouping, so the best of several counts.
 RESTARTS = 6
-# There are about a dozen wait classes. Should there ever be more than this, the weightiest steer the
-# grouping; means and distances always use all of them.
-MAX_DIMENSIONS = 100
 
 
 def wait_profiles(samples: DataFrame) -> DataFrame:
@@ -31,13 +29,21 @@ def wait_profiles(samples: DataFrame) -> DataFrame:
     return databases.withColumn("profile", F.transform_values("profile", lambda _, n: n / F.col("active_samples")))
 
 
+def _sparse_shares(classes: list[str]) -> Column:
+    """The profile as a sparse vector with a place for each of the sorted `classes`."""
+    entries = F.sort_array(F.map_entries("profile"))
+    places = F.transform(entries["key"], lambda name: F.array_position(F.lit(classes), name) - 1)
+    parts = {"type": F.lit(0), "size": F.lit(len(classes)), "indices": places, "values": entries["value"]}
+    # No Spark function makes a sparse vector, but its JSON reader does, from the vector's stored form.
+    stored = F.to_json(F.struct(F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")))
+    return F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _assigned(profiles: DataFrame, clusters: int) -> DataFrame:
-    weights = profiles.select(F.explode("profile")).groupBy("key").agg(F.sum("value").alias("weight"))
-    classes = sorted(row.key for row in weights.orderBy(F.desc("weight"), "key").take(MAX_DIMENSIONS))
+    classes = sorted(name for (name,) in profiles.select(F.explode(F.map_keys("profile"))).distinct().collect())
     if not classes:
         return profiles.withColumn("cluster_no", F.lit(0))
-    shares = F.array(*(or_zero(F.col("profile")[name]) for name in classes))
-    points = profiles.withColumn("features", array_to_vector(shares))
+    points = profiles.withColumn("features", _sparse_shares(classes))
     # The block solver fails when there are fewer distinct profiles than clusters.
     attempts = (KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_no") for seed in range(RESTARTS))
     fits = (partial(attempt.fit, points) for attempt in attempts)

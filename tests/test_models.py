@@ -104,3 +104,10 @@ def test_equal_profiles_share_a_group(spark, tmp_path):
     samples = [dict(db_id=db, sid=sid, wait_class="Commit") for db in (1, 2, 3) for sid in range(db)]
     found = models.workload_clusters(spark, write_tables(tmp_path, {"session_samples": samples}))
     assert rows_of(found, "cluster_no", "distance") == [(0, 0.0)] * 3
+
+
+def test_light_wait_classes_count_however_many_heavier_ones_there_are(spark, tmp_path):
+    # All databases wait alike in 100 classes, and differ only in three that weigh less.
+    waits = [(db, name) for db in range(30) for name in (*map(str, range(100)), *[f"light {db % 3}"] * 2)]
+    samples = [dict(db_id=db, sid=sid, wait_class=name) for sid, (db, name) in enumerate(waits)]
+    assert clustered_profiles(spark, write_tables(tmp_path, {"session_samples": samples}), tmp_path / "out") <= 0.35
