@@ -28,7 +28,7 @@ def mount_alerts(
         .select(*LISTING, "mounted_on", F.array_max(same_mount["use_pct"]).alias("use_pct"))
     )
     once = first_arrivals(alerts, [*LISTING, "mounted_on"], "captured_at", late_limit)
-    return appending(once.select(*alerts.columns), folder)
+    return appending(once, folder)
 
 
 def failed_job_alerts(

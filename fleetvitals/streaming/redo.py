@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.numbers import sum_or_zero
 from fleetvitals.functions.times import slot_start
 from fleetvitals.operators.protection.redo import thread_progress
-from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import REDO_LOG, REDO_THREAD
-from fleetvitals.sources.tables import KeyedTable, distinct_days
-from fleetvitals.streaming.runtime import StreamJob, merging, upserting
+from fleetvitals.sources.tables import BATCH, KeyedTable
+from fleetvitals.streaming.runtime import StreamJob, batchwise, kept_by_day, upserting
 
 THREAD_HOUR = (*REDO_THREAD, "hour_start")
 
 
 def _sized_logs(records: DataFrame) -> DataFrame:
-    return records.groupBy(*REDO_LOG, "first_time", "hour_start", "day").agg(F.max("log_bytes").alias("log_bytes"))
+    return records.groupBy(*REDO_LOG, "first_time", "hour_start").agg(F.max("log_bytes").alias("log_bytes"))
 
 
 def _hourly_totals(records: DataFrame) -> DataFrame:
@@ -31,20 +30,16 @@ def hourly_redo(archived_logs: DataFrame, folder: str) -> StreamJob:
     """
     spark, switched = archived_logs.sparkSession, F.col("first_time")
     records = archived_logs.filter(switched.isNotNull()).select(
-        *REDO_LOG, switched, slot_start(switched).alias("hour_start"), switched.cast("date").alias("day"), "log_bytes"
+        *REDO_LOG, switched, slot_start(switched).alias("hour_start"), "log_bytes"
     )
     hours = KeyedTable(spark, f"{folder}/table", _hourly_totals(records).schema, THREAD_HOUR)
-    logs = f"{folder}/logs"
 
-    def changed_hours(batch: DataFrame) -> DataFrame:
-        arrived = checkpointed(_sized_logs(batch))
-        # A plain append is enough: if a restart repeats it, a log's greatest size stays the same.
-        arrived.write.mode("append").partitionBy("day").parquet(logs)
-        days = (f"{logs}/day={day}" for day in distinct_days(arrived, "day"))
-        stored = spark.read.schema(records.schema).option("basePath", logs).parquet(*days)
-        return _hourly_totals(stored).join(arrived.select(*THREAD_HOUR).distinct(), list(THREAD_HOUR))
+    def store(batch: DataFrame, number: int) -> None:
+        logs = kept_by_day(_sized_logs(batch), number, f"{folder}/logs", "hour_start")
+        touched = logs.filter(F.col(BATCH) == number).select(*THREAD_HOUR).distinct()
+        hours.upsert(_hourly_totals(logs).join(touched, list(THREAD_HOUR)), number)
 
-    return merging(records, hours, folder, changed_hours)
+    return batchwise(records, hours, folder, store)
 
 
 def standby_gaps(archived_logs: DataFrame, folder: str) -> StreamJob:

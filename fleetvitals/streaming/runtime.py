@@ -5,14 +5,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetvitals.functions.times import to_instant
-from fleetvitals.sources.tables import KeyedTable
+from fleetvitals.functions.times import from_micros, to_instant, to_micros
+from fleetvitals.sources.tables import BATCH, AppendTable, KeyedTable
 
-EVENT_TIME = "event_time"
+Table = AppendTable | KeyedTable
+
+_EVENT_TIME = "event_time"
 
 # State lives on disk rather than on the heap, and a batch uploads only its changes.
 STATE_DEFAULTS = {
@@ -65,15 +67,12 @@ class StreamJob:
         return self.result()
 
 
-def with_event_time(rows: DataFrame, time: str, late_limit: str | None) -> DataFrame:
-    """Add `time` as `event_time`. With a `late_limit`, state that is keyed by it expires that much later."""
-    timed = rows.withColumn(EVENT_TIME, to_instant(F.col(time)))
-    return timed if late_limit is None else timed.withWatermark(EVENT_TIME, late_limit)
-
-
 def first_arrivals(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
-    """Let each key through once, with its `event_time`."""
-    return with_event_time(rows, time, late_limit).dropDuplicates([EVENT_TIME, *(key for key in keys if key != time)])
+    """Let each key through once. With a `late_limit`, a key is forgotten that much after its `time`."""
+    timed = rows.withColumn(_EVENT_TIME, to_instant(F.col(time)))
+    if late_limit is not None:
+        timed = timed.withWatermark(_EVENT_TIME, late_limit)
+    return timed.dropDuplicates([_EVENT_TIME, *(key for key in keys if key != time)]).drop(_EVENT_TIME)
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
@@ -83,8 +82,27 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def merging(updates: DataFrame, table: KeyedTable, folder: str, changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """Upsert into `table` the `changes` that each batch of `updates` causes."""
+def kept_by_day(batch: DataFrame, number: int, path: str, time: str) -> DataFrame:
+    """File a batch's rows under their days, and return all filed rows within the batch's span of `time`.
+
+    Rows kept like this need no stream state, however late their partners or repeats come, and a batch
+    reads only the days that it touches. Each row has the number of the `batch` that brought it. A
+    batch that is run again files its rows twice, so what is computed from them must ignore repeats.
+    """
+    spark, seen = batch.sparkSession, Observation()
+    rows = batch.withColumns({BATCH: F.lit(number).cast("bigint"), "day": F.col(time).cast("date")})
+    micros = to_micros(F.col(time))
+    span = F.collect_set("day").alias("days"), F.min(micros).alias("first"), F.max(micros).alias("last")
+    rows.observe(seen, *span).write.mode("append").partitionBy("day").parquet(path)
+    days = [f"{path}/day={day}" for day in seen.get["days"]]
+    if not days:
+        return rows.limit(0)
+    stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*days)
+    return stored.filter(F.col(time).between(*(from_micros(F.lit(seen.get[end])) for end in ("first", "last"))))
+
+
+def batchwise(updates: DataFrame, table: Table, folder: str, store: Callable[[DataFrame, int], None]) -> StreamJob:
+    """Let `store` turn each batch of `updates` into the batch of `table` with the same number, exactly once."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if table.has_batch(number + 1):
@@ -93,7 +111,7 @@ def merging(updates: DataFrame, table: KeyedTable, folder: str, changes: Callabl
             # The last run stopped after storing this batch. Only Spark's own state has yet to see it.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes(batch), number)
+            store(batch, number)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return StreamJob(updates.sparkSession, folder, writer, table.read)
@@ -102,4 +120,4 @@ def merging(updates: DataFrame, table: KeyedTable, folder: str, changes: Callabl
 def upserting(updates: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep the latest update of each key of a streaming aggregate in a table."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    return merging(updates, table, folder, lambda batch: batch)
+    return batchwise(updates, table, folder, table.upsert)

@@ -6,40 +6,48 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.times import from_instant, slot_number
+from fleetvitals.functions.times import slot_number, slot_start
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.sessions.activity import blocker_instance, is_blocked, is_not_idle, wait_totals
 from fleetvitals.operators.sessions.resources import INSTANCE_POLL, view_rows
 from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import SAMPLE, SESSION
-from fleetvitals.sources.tables import KeyedTable
-from fleetvitals.streaming.runtime import (
-    EVENT_TIME,
-    StreamJob,
-    appending,
-    first_arrivals,
-    merging,
-    upserting,
-    with_event_time,
-)
+from fleetvitals.sources.tables import BATCH, AppendTable, KeyedTable
+from fleetvitals.streaming.runtime import StreamJob, batchwise, first_arrivals, kept_by_day, upserting
 
+WAIT_WINDOW = ("window_start", "db_id", "inst_id", "event", "wait_class")
 BLOCKER = ("db_id", "blocker_inst_id", "blocker_sid")
 EPISODE_PAUSE = timedelta(minutes=15)
 
 
+def _not_too_late(rows: DataFrame, late_limit: str | None) -> DataFrame:
+    """Without a limit, all rows and no stream state. With one, the state expires after it."""
+    return rows if late_limit is None else first_arrivals(rows, rows.columns, "sample_ts", late_limit)
+
+
+def _window_totals(waits: DataFrame) -> DataFrame:
+    return waits.distinct().groupBy(*WAIT_WINDOW).agg(F.count("*").alias("samples"), *wait_totals())
+
+
 def wait_windows(
-    samples: DataFrame, folder: str, late_limit: str | None = None, length: str = "5 minutes"
+    samples: DataFrame, folder: str, late_limit: str | None = None, length: timedelta = timedelta(minutes=5)
 ) -> StreamJob:
-    """Totals of non-idle waits per window, instance and event. A late sample corrects its own window."""
-    wait = ["db_id", "inst_id", "event", "wait_class"]
-    waits = samples.filter(is_not_idle()).select(*SAMPLE, "event", "wait_class", "seconds_in_wait", "wait_time")
-    totals = (
-        first_arrivals(waits, SAMPLE, "sample_ts", late_limit)
-        .groupBy(F.window(EVENT_TIME, length), *wait)
-        .agg(F.count("*").alias("samples"), *wait_totals())
+    """Totals of non-idle waits per window, instance and event. A late sample corrects its own window.
+
+    The waits are kept in a table by day, and a batch sums the windows that it touches again.
+    """
+    window_start = slot_start(F.col("sample_ts"), length).alias("window_start")
+    waits = samples.filter(is_not_idle()).select(
+        *SAMPLE, window_start, "event", "wait_class", "seconds_in_wait", "wait_time"
     )
-    windows = totals.select(from_instant(F.col("window.start")).alias("window_start"), "*").drop("window")
-    return upserting(windows, ["window_start", *wait], folder)
+    windows = KeyedTable(samples.sparkSession, f"{folder}/table", _window_totals(waits).schema, WAIT_WINDOW)
+
+    def store(batch: DataFrame, number: int) -> None:
+        kept = kept_by_day(batch, number, f"{folder}/waits", "window_start")
+        touched = kept.filter(F.col(BATCH) == number).select("window_start", "db_id").distinct()
+        windows.upsert(_window_totals(kept.select(*waits.columns)).join(touched, touched.columns), number)
+
+    return batchwise(_not_too_late(waits, late_limit), windows, folder, store)
 
 
 def _episode_fragments(waiters: DataFrame, pause: timedelta) -> DataFrame:
@@ -93,22 +101,32 @@ def blocking_episodes(
     )
     table = KeyedTable(samples.sparkSession, f"{folder}/table", _episode_fragments(blocked, pause).schema, BLOCKER)
 
-    def changed_episodes(waiters: DataFrame) -> DataFrame:
+    def store(waiters: DataFrame, number: int) -> None:
         fragments = checkpointed(_episode_fragments(waiters, pause))
-        return _joined_episodes(table.read(matching=fragments).unionByName(fragments), pause)
+        table.upsert(_joined_episodes(table.read(matching=fragments).unionByName(fragments), pause), number)
 
-    return merging(first_arrivals(blocked, SAMPLE, "sample_ts", late_limit), table, folder, changed_episodes)
+    return batchwise(first_arrivals(blocked, SAMPLE, "sample_ts", late_limit), table, folder, store)
 
 
 def undo_matches(samples: DataFrame, resources: DataFrame, folder: str, late_limit: str | None = None) -> StreamJob:
-    """Samples matched with their open transactions, whichever of the two arrives first."""
+    """Samples matched with their open transactions, whichever of the two arrives first.
+
+    Both are kept in a table by day. A match belongs to the first batch by which both had arrived.
+    """
     described, undo = ["serial_no", "username", "status", "sql_id"], ["used_urec", "used_ublk"]
-    sessions = with_event_time(samples.select(*SAMPLE, "saddr", *described), "sample_ts", late_limit)
+    sessions = samples.select(*SAMPLE, "saddr", *described)
     opened = view_rows(resources, "transaction").select(*INSTANCE_POLL, F.col("addr").alias("saddr"), *undo)
-    transactions = first_arrivals(opened, opened.columns, "sample_ts", late_limit).drop("sample_ts")
-    matches = sessions.join(transactions, [EVENT_TIME, "db_id", "inst_id", "saddr"])
-    # Repeated samples are dropped among the few matches, which spares a second copy of all samples in state.
-    return appending(matches.dropDuplicates([EVENT_TIME, *SAMPLE, *undo]).select(*SAMPLE, *undo, *described), folder)
+    arrivals = sessions.unionByName(opened, allowMissingColumns=True)
+    matches = AppendTable(samples.sparkSession, f"{folder}/table", arrivals.select(*SAMPLE, *undo, *described).schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        kept, is_sample = kept_by_day(batch, number, f"{folder}/arrivals", "sample_ts"), F.col("sid").isNotNull()
+        transactions = kept.filter(~is_sample).groupBy(*opened.columns).agg(F.min(BATCH).alias("opened_in"))
+        pairs = kept.filter(is_sample).select(*sessions.columns, BATCH).join(transactions, [*INSTANCE_POLL, "saddr"])
+        dated = pairs.groupBy(*matches.schema.names).agg(F.min(F.greatest(BATCH, "opened_in")).alias(BATCH))
+        matches.append(dated.filter(F.col(BATCH) == number), number)
+
+    return batchwise(_not_too_late(arrivals, late_limit), matches, folder, store)
 
 
 def session_registry(samples: DataFrame, folder: str) -> StreamJob:

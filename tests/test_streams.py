@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetvitals.plans import streams
-from fleetvitals.sources.tables import KeyedTable
+from fleetvitals.sources.tables import AppendTable, KeyedTable
 from fleetvitals.sources.telemetry import stream_table
 from fleetvitals.specifications import specification
-from fleetvitals.streaming import redo
+from fleetvitals.streaming import redo, sessions
 from fleetvitals.streaming.runtime import STATE_DEFAULTS
 from tests.support import Stopped, assert_matches_sql, at, rows_of, settings, write_tables
 
@@ -41,24 +41,51 @@ def test_rows_may_come_late_and_again_across_restarts(spark, odd_rows, tmp_path,
 
 @pytest.mark.parametrize("stored", [False, True], ids=["before storing", "after storing"])
 @pytest.mark.parametrize(
-    "stream", [streams.stream_wait_state, streams.stream_blocking_episodes, streams.stream_archive_hourly]
+    ("stream", "kind", "write"),
+    [
+        (streams.stream_wait_state, KeyedTable, "upsert"),
+        (streams.stream_blocking_episodes, KeyedTable, "upsert"),
+        (streams.stream_archive_hourly, KeyedTable, "upsert"),
+        (streams.stream_undo_sessions, AppendTable, "append"),
+    ],
 )
-def test_a_batch_that_is_cut_off_counts_once(spark, odd_rows, tmp_path, monkeypatch, stream, stored):
+def test_a_batch_that_is_cut_off_counts_once(spark, odd_rows, tmp_path, monkeypatch, stream, kind, write, stored):
     def arrive_and_run(part):
         fleet = write_tables(tmp_path, {name: odd_rows[name][part::2] for name in STREAMED[stream]})
         return stream(spark, fleet, f"{tmp_path}/out")
 
-    def cut_off(table, rows, batch, upsert=KeyedTable.upsert):
+    def cut_off(table, rows, batch, store=getattr(kind, write)):
         if stored:
-            upsert(table, rows, batch)
+            store(table, rows, batch)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", cut_off)
+        patch.setattr(kind, write, cut_off)
         arrive_and_run(0)
     assert_matches_sql(arrive_and_run(1), str(tmp_path), specification(stream.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "tables", "kept"),
+    [
+        (sessions.wait_windows, ["session_samples"], "waits"),
+        (sessions.undo_matches, ["session_samples", "session_resources"], "arrivals"),
+    ],
+)
+def test_old_samples_take_no_stream_state_and_are_not_read_again(spark, tmp_path, job, tables, kept):
+    for day in (0, 1):
+        sample, opened = dict(wait_class="Commit"), dict(view_name="transaction", addr="A1")
+        rows = {"session_samples": sample, "session_resources": opened}
+        fleet = write_tables(tmp_path, {name: [rows[name] | dict(sample_ts=at(days=day))] for name in tables})
+        stream = job(*(stream_table(spark, fleet, name) for name in tables), f"{tmp_path}/out")
+        query = stream.start()
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == len(tables) and not query.lastProgress.stateOperators
+        assert stream.result().count() == day + 1
+        # Reading this day again would now fail.
+        (tmp_path / "out" / kept / f"day={at(days=day).date()}" / "damaged.parquet").write_text("made up")
+
+
 def test_a_table_that_is_ahead_of_the_saved_progress_is_an_error(spark, tmp_path):
     for sequence in (1, 2):
         fleet = write_tables(tmp_path, {"archived_logs": [dict(sequence_no=sequence)]})
