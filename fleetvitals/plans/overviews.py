@@ -17,7 +17,8 @@ from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.plans import catalog, defaults, hosts, protection, scheduler, sessions, statements, storage
 from fleetvitals.reports.screens import in_reading_order, write_screens
 from fleetvitals.scratch import fresh_folder
-from fleetvitals.sources.schemas import ROOT_CONTAINER
+from fleetvitals.sources import files
+from fleetvitals.sources.schemas import ROOT_CONTAINER, SCHEMAS
 from fleetvitals.sources.telemetry import narrowed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -58,7 +59,8 @@ class _Run(NamedTuple):
         if unknown := [name for name in chosen if name not in menu]:
             raise ValueError(f"unknown sections {unknown}; choose from {list(menu)}")
         screens = {name: partial(self._screen, name, menu[name]) for name in chosen}
-        identity = (list(menu), self.data_dir, self.databases and sorted(self.databases), self.ordered, arguments)
+        data = self.data_dir, [files.fingerprint(self.spark, f"{self.data_dir}/{name}.parquet") for name in SCHEMAS]
+        identity = (list(menu), data, self.databases and sorted(self.databases), self.ordered, arguments)
         folder = self.output_dir or fresh_folder(self.spark, "overview")
         return write_screens(self.spark, screens, folder, identity, counted_by)
 

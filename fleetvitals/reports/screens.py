@@ -39,10 +39,10 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _claim(spark: SparkSession, output_dir: str, arguments: object) -> None:
-    """Tie the folder to these arguments, so that sections made with others are never taken as finished."""
+    """Tie the folder to these arguments and inputs, so that sections made with others are never taken as finished."""
     marker = _RUN_MARKER + sha256(repr(arguments).encode()).hexdigest()[:16]
     if any(name.startswith(_RUN_MARKER) and name != marker for name in files.names_in(spark, output_dir)):
-        raise ValueError(f"{output_dir} holds the screens of a run with other arguments; choose a new folder")
+        raise ValueError(f"{output_dir} holds the screens of other arguments or older data; choose a new folder")
     files.make_marker(spark, f"{output_dir}/{marker}")
 
 

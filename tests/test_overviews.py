@@ -54,6 +54,16 @@ def test_a_folder_is_not_reused_for_other_arguments(spark, small_fleet, tmp_path
         overviews.performance_hub_run(spark, small_fleet, str(tmp_path), ["temp_usage"], container="APP")
 
 
+def test_a_folder_is_not_taken_as_finished_once_new_data_has_come(spark, tmp_path):
+    def run_after(mount):
+        fleet = write_tables(tmp_path / "data", {"host_outputs": [dict(output_text=f"/dev/a 1G 1G 0 99% {mount}")]})
+        overviews.storage_overview_run(spark, fleet, f"{tmp_path}/out", ["mount_point_alerts"])
+
+    run_after("/a")
+    with pytest.raises(ValueError, match="older data"):
+        run_after("/b")
+
+
 def test_choosing_databases_also_chooses_their_hosts(spark, tmp_path):
     polls = [dict(db_id=n, control_files=["c"], instances=[dict(host_name=f"Host{n}.lab")]) for n in (1, 2)]
     listings = [dict(host_name=f"host{n}", output_text="/dev/a 1G 1G 0 99% /a") for n in (1, 2)]
