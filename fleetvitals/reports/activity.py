@@ -48,6 +48,9 @@ class ActivityRange(NamedTuple):
         subject = F.concat_ws("_", F.lit("inst"), "inst_id", F.lit((self.container or "").upper()))
         return self.file_name(subject, extension)
 
+    def cluster_file_name(self, extension: str) -> Column:
+        return self.file_name(F.concat(F.lit("global_"), "con_name"), extension)
+
 
 def instance_activity(samples: DataFrame, chosen: ActivityRange, extension: str = ".html") -> DataFrame:
     """Active samples and sessions per instance, wait and statement, with their share of the instance's."""
@@ -72,7 +75,7 @@ def cluster_activity(samples: DataFrame, chosen: ActivityRange, extension: str =
         F.sum("samples").alias("samples"), F.count("*").alias("instance_count"), F.sum("sessions").alias("sessions")
     )
     shares = with_percent_of_total(checkpointed(waits), CONTAINER, "samples", "pct_activity", WAIT)
-    return shares.select("*", chosen.file_name(F.concat(F.lit("global_"), "con_name"), extension))
+    return shares.select("*", chosen.cluster_file_name(extension))
 
 
 def write_activity_reports(

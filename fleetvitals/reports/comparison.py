@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import percent, sum_or_zero
-from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.statements.history import MEASURES
 from fleetvitals.operators.statements.snapshots import range_label
 from fleetvitals.reports.arguments import parse_instances, parse_time
@@ -23,7 +22,6 @@ from fleetvitals.reports.periods import (
 from fleetvitals.reports.publishing import Published, ReportKind, publish
 from fleetvitals.reports.rendering import style_of
 from fleetvitals.scratch import spilled
-from fleetvitals.sources.schemas import HISTORY
 from fleetvitals.sources.telemetry import read_tables
 
 INSTANCE_COMPARISON = ReportKind("AWR_DIFF", "Workload comparison")
@@ -78,27 +76,27 @@ def compared_workload(
 
     The history is read once for both periods, which may overlap.
     """
+    label = F.concat_ws("_", "instances", range_label(F.col("begin_time"), F.col("end_time"), clock="HH"))
+    first, second = (F.max(F.when(F.col("side") == n, label)).over(Window.partitionBy(*REPORTED)) for n in (1, 2))
+    prefix = "awrdiff_global_rac_" if comparison.cluster_wide else "awrdiff_"
+    file_name = F.concat(F.lit(prefix), "con_name", F.lit("_"), first, F.lit("_"), second, F.lit(extension))
+    both_ready = periods.filter(is_ready()).withColumn("file_name", file_name).dropna(subset="file_name")
     on_side = {n: (F.col("side") == n) & side.covers_instance() for n, side in comparison.sides().items()}
+    sums = {
+        f"{measure}_{number}": sum_or_zero(F.when(counts, F.col(MEASURES[measure])))
+        for measure in COMPARED_MEASURES
+        for number, counts in on_side.items()
+    }
     totals = (
-        period_intervals(periods, sqlstats, "side")
+        period_intervals(both_ready, sqlstats, "con_name", "file_name", "side")
         .filter(on_side[1] | on_side[2])
-        .groupBy(*HISTORY, "sql_id")
-        .agg(
-            *(
-                sum_or_zero(F.when(counts, F.col(MEASURES[measure]))).alias(f"{measure}_{number}")
-                for measure in COMPARED_MEASURES
-                for number, counts in on_side.items()
-            )
-        )
+        .groupBy(*REPORTED, "file_name", "sql_id")
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    label = F.concat_ws("_", "instances", range_label(F.col("begin_time"), F.col("end_time"), clock="HH"))
-    second_label = F.lead(label).over(Window.partitionBy(*REPORTED).orderBy("side"))
-    prefix = "awrdiff_global_rac_" if comparison.cluster_wide else "awrdiff_"
-    file_name = F.concat(F.lit(prefix), "con_name", F.lit("_"), label, F.lit("_"), second_label, F.lit(extension))
-    both_ready = periods.filter(is_ready()).select(*REPORTED, file_name.alias("file_name")).dropna()
-    return lookup_join(totals, both_ready, HISTORY, ["sql_id"]).select(
+    return totals.select(
         *REPORTED,
-        *(name for name in totals.columns if name not in HISTORY),
+        "sql_id",
+        *sums,
         percent(F.col("elapsed_us_2") - F.col("elapsed_us_1"), F.col("elapsed_us_1")).alias("elapsed_change_pct"),
         "file_name",
     )

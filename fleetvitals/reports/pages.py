@@ -1,11 +1,11 @@
 """Complete report pages, with all the sections that a reader expects.
 
 The plain reports list every row in one table. These pages are for reading: they add context, rank
-the statements and waits in several ways, and give the whole text of each statement that they name.
+all statements and waits in several ways, and give the whole text of each statement. Nothing is cut.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,49 +13,48 @@ from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
 from fleetvitals.functions.numbers import percent
-from fleetvitals.functions.times import seconds_between, slot_start
-from fleetvitals.operators.common.groups import latest_polls, top_per_group
-from fleetvitals.operators.common.joins import fetch_join, lookup_join, with_percent_of_total
+from fleetvitals.functions.times import moment, seconds_between, slot_number, slot_start
+from fleetvitals.operators.common.groups import latest_polls
+from fleetvitals.operators.common.joins import fetch_join, with_percent_of_total
 from fleetvitals.operators.sessions.activity import blocker_instance, distinct_samples, is_active
 from fleetvitals.operators.statements.cache import plan_lookup, statement_texts
 from fleetvitals.operators.statements.history import MEASURES
 from fleetvitals.reports import activity, comparison, workload
 from fleetvitals.reports.arguments import check_interval, parse_time
-from fleetvitals.reports.periods import REPORTED, report_periods
-from fleetvitals.reports.publishing import ReportKind, write_pages
+from fleetvitals.reports.periods import REPORTED, report_periods, unreportable
+from fleetvitals.reports.publishing import ReportKind, list_missing, write_pages
 from fleetvitals.reports.rendering import Section, Style, page_pieces, style_of
-from fleetvitals.scratch import checkpointed, spilled
+from fleetvitals.scratch import spilled, spilled_with
 from fleetvitals.sources.schemas import POLL, ROOT_CONTAINER
 from fleetvitals.sources.telemetry import read_tables
 
 PAGE = ("db_id", "file_name")
-TOP_ROWS = 15
+CLUSTER_ACTIVITY = ReportKind("ASH_GLOBAL", "Cluster active session report")
 _PERIOD = ("con_name", "dbid", "begin_snap", "begin_time", "end_snap", "end_time")
 
 
 class Sources(NamedTuple):
-    """The tables that pages draw on, under their own names."""
+    """The tables that pages draw on, and what all kinds of page look up in them."""
 
-    database_polls: DataFrame
-    awr_snapshots: DataFrame
     awr_sqlstats: DataFrame
     session_samples: DataFrame
     sql_cursors: DataFrame
+    databases: DataFrame
+    texts: DataFrame
 
 
 def _database(rows: DataFrame, sources: Sources) -> Section:
-    facts = ["db_id", "db_name", "db_unique_name", "database_role", "open_mode", "log_mode"]
-    databases = latest_polls(sources.database_polls).select(*facts)
-    return Section("Database", rows.select(*PAGE).distinct().join(databases, "db_id", "left"), facts)
+    pages = rows.select(*PAGE).distinct()
+    return Section("Database", pages.join(sources.databases, "db_id", "left"), sources.databases.columns)
 
 
-def _top(title: str, rows: DataFrame, weight: Column, columns: Sequence[str]) -> Section:
-    return Section(title, top_per_group(rows, PAGE, [weight.desc(), *columns], TOP_ROWS, "rank"), columns, ["rank"])
+def _ranking(title: str, rows: DataFrame, weight: Column, columns: Sequence[str]) -> Section:
+    return Section(title, rows, columns, [-weight])
 
 
-def _texts(listings: Sequence[DataFrame], sources: Sources) -> Section:
-    named = reduce(DataFrame.unionByName, (rows.select(*PAGE, "sql_id") for rows in listings)).dropna().distinct()
-    texts = fetch_join(named, statement_texts(sources.sql_cursors), ["sql_id"], PAGE, "left")
+def _texts(rows: DataFrame, sources: Sources) -> Section:
+    named = rows.select(*PAGE, "sql_id").dropna().distinct()
+    texts = fetch_join(named, sources.texts, ["sql_id"], PAGE, "left")
     return Section("Statement texts", texts, ["sql_id", "sql_fulltext"])
 
 
@@ -63,49 +62,56 @@ def _totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Da
     return rows.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
-def _period_waits(pages: DataFrame, samples: DataFrame) -> DataFrame:
-    """Active samples per page and event, within the page's own period; the root's page covers all containers."""
-    wait = ["wait_class", "event"]
-    scopes = pages.select(
-        *PAGE, "begin_time", "end_time", F.col("instance_number").alias("inst_id"), F.col("con_name").alias("reported")
-    )
-    active = distinct_samples(samples.filter(is_active()), "con_name", *wait)
-    per_poll = active.groupBy(*POLL, "inst_id", "con_name", *wait).agg(F.count("*").alias("samples"))
-    covered = (
-        (F.col("sample_ts") > F.col("begin_time"))
-        & (F.col("sample_ts") <= F.col("end_time"))
-        & F.col("reported").isin(ROOT_CONTAINER, F.col("con_name"))
+def period_waits(pages: DataFrame, samples: DataFrame) -> DataFrame:
+    """Active samples per page and event, within the page's own period; the root's page covers all containers.
+
+    Pages with an `instance_number` count that instance only. The span of all periods goes to the
+    scan, and a poll meets only the pages of its own container and hour.
+    """
+    first, last = pages.agg(F.min("begin_time"), F.max("end_time")).first()
+    within = F.lit(False) if first is None else F.col("sample_ts").between(moment(first), moment(last))
+    wait, instance = ["wait_class", "event"], [name for name in pages.columns if name == "instance_number"]
+    polls = (
+        distinct_samples(samples.filter(within & is_active()), "con_name", *wait)
+        .withColumnRenamed("inst_id", "instance_number")
+        .withColumn("con_name", F.explode(F.array_distinct(F.array(F.lit(ROOT_CONTAINER), "con_name"))))
+        .groupBy(*POLL, *instance, "con_name", *wait)
+        .agg(F.count("*").alias("samples"))
+        .withColumn("hour", slot_number(F.col("sample_ts")))
     )
-    waits = lookup_join(per_poll, scopes, ["db_id", "inst_id"], ["sample_ts"])
+    hours = F.explode(F.sequence(slot_number(F.col("begin_time")), slot_number(F.col("end_time"))))
+    waits = polls.join(pages.withColumn("hour", hours), ["db_id", *instance, "con_name", "hour"])
+    covered = (F.col("sample_ts") > F.col("begin_time")) & (F.col("sample_ts") <= F.col("end_time"))
     return _totals(waits.filter(covered), [*PAGE, *wait], ["samples"])
 
 
-def workload_sections(sources: Sources, periods: DataFrame, style: Style) -> list[Section]:
-    """A page per instance: its load, its waits and its heaviest statements by each measure."""
-    rows = checkpointed(workload.instance_workload(periods, sources.awr_sqlstats, style.extension))
-    pages = checkpointed(
-        _totals(rows, [*REPORTED, "instance_number", "file_name"], list(MEASURES)).join(periods, list(REPORTED))
-    )
+def workload_sections(sources: Sources, periods: DataFrame, style: Style, cluster_wide: bool = False) -> list[Section]:
+    """A page per instance or for all together: its load, its waits and its statements by each measure."""
+    if cluster_wide:
+        summarize, instance, details = workload.cluster_workload, [], ["instance_count", "plan_count", "pct_elapsed"]
+    else:
+        summarize, instance = workload.instance_workload, ["instance_number"]
+        details = ["plan_hash_value", "elapsed_s_per_exec"]
+    rows = spilled(summarize(periods, sources.awr_sqlstats, style.extension))
+    pages = spilled(_totals(rows, [*REPORTED, *instance, "file_name"], list(MEASURES)).join(periods, list(REPORTED)))
     load = pages.unpivot([*PAGE, "begin_time", "end_time"], list(MEASURES), "measure", "total").withColumn(
         "per_second", F.try_divide("total", seconds_between(F.col("begin_time"), F.col("end_time")))
     )
-    shown = ["sql_id", "plan_hash_value", *MEASURES, "elapsed_s_per_exec"]
-    rankings = [_top(f"Statements ordered by {measure}", rows, F.col(measure), shown) for measure in MEASURES]
-    waits = _period_waits(pages, sources.session_samples)
+    shown, waits = ["sql_id", *MEASURES, *details], period_waits(pages, sources.session_samples)
     return [
         _database(pages, sources),
-        Section("Period", pages, ["instance_number", *_PERIOD]),
+        Section("Period", pages, [*instance, *_PERIOD]),
         Section("Load profile", load, ["measure", "total", "per_second"]),
-        _top("Top wait events", waits, F.col("samples"), ["wait_class", "event", "samples"]),
-        *rankings,
-        _texts([ranking.rows for ranking in rankings], sources),
+        _ranking("Wait events", waits, F.col("samples"), ["wait_class", "event", "samples"]),
+        *(_ranking(f"Statements ordered by {measure}", rows, F.col(measure), shown) for measure in MEASURES),
+        _texts(rows, sources),
     ]
 
 
-def statement_sections(sources: Sources, periods: DataFrame, sql_id: str, style: Style) -> list[Section]:
+def statement_sections(sources: Sources, periods: DataFrame, style: Style, sql_id: str) -> list[Section]:
     """A page per instance on one statement: what each of its plans cost, the plans themselves, and its text."""
     totals = workload.statement_workload(periods, sources.awr_sqlstats, sql_id, style.extension)
-    rows = checkpointed(totals.withColumn("sql_id", F.lit(sql_id)))
+    rows = spilled(totals.withColumn("sql_id", F.lit(sql_id)))
     pages = rows.select(*REPORTED, "instance_number", "file_name").distinct().join(periods, list(REPORTED))
     step = ["plan_hash_value", "line_no", "operation", "object_owner", "object_name"]
     plan_lines = plan_lookup(sources.sql_cursors, sql_id).select("db_id", *step).distinct()
@@ -113,18 +119,18 @@ def statement_sections(sources: Sources, periods: DataFrame, sql_id: str, style:
     return [
         _database(rows, sources),
         Section("Period", pages, ["instance_number", *_PERIOD]),
-        Section("Plan statistics", rows, costs, [-F.col("elapsed_us")]),
+        _ranking("Plan statistics", rows, F.col("elapsed_us"), costs),
         Section("Execution plans", rows.join(plan_lines, ["db_id", "plan_hash_value"]), step, step[:2]),
-        _texts([rows], sources),
+        _texts(rows, sources),
     ]
 
 
 def comparison_sections(
-    sources: Sources, periods: DataFrame, compared: comparison.Comparison, style: Style
+    sources: Sources, periods: DataFrame, style: Style, compared: comparison.Comparison
 ) -> list[Section]:
-    """A page per container: how its load changed between two periods, and the statements that changed most."""
+    """A page per container: how its load changed between two periods, and how each statement did."""
     statements = comparison.compared_workload(periods, sources.awr_sqlstats, compared, style.extension)
-    rows = checkpointed(statements.withColumn("change_us", F.col("elapsed_us_2") - F.col("elapsed_us_1")))
+    rows = spilled(statements.withColumn("change_us", F.col("elapsed_us_2") - F.col("elapsed_us_1")))
     measures = [f"{measure}_{side}" for measure in comparison.COMPARED_MEASURES for side in compared.sides()]
     pages = _totals(rows, [*REPORTED, "file_name"], measures)
     pairs = (
@@ -135,61 +141,61 @@ def comparison_sections(
         "change_pct", percent(F.col("second") - F.col("first"), F.col("first"))
     )
     shown, change = ["sql_id", *measures, "change_us", "elapsed_change_pct"], F.col("change_us")
-    rankings = [
-        _top("Statements that took more time", rows.filter(change > 0), change, shown),
-        _top("Statements that took less time", rows.filter(change < 0), -change, shown),
-    ]
     return [
         _database(rows, sources),
         Section("Periods", pages.join(periods, list(REPORTED)), ["side", "instances", *_PERIOD], ["side"]),
         Section("Load profile", load, ["measure", "first", "second", "change_pct"]),
-        *rankings,
-        _texts([ranking.rows for ranking in rankings], sources),
+        _ranking("Statements that took more time", rows.filter(change > 0), change, shown),
+        _ranking("Statements that took less time", rows.filter(change < 0), -change, shown),
+        Section("Statements that took the same time", rows.filter(change == 0), shown),
+        _texts(rows, sources),
     ]
 
 
-def activity_sections(sources: Sources, chosen: activity.ActivityRange, style: Style) -> list[Section]:
-    """A page per instance: its active samples broken down in several ways, all in one pass over them."""
+def activity_sections(
+    sources: Sources, chosen: activity.ActivityRange, style: Style, cluster_wide: bool = False
+) -> list[Section]:
+    """A page per instance, or per container over all instances: its active samples broken down in one pass."""
+    scope, across = ("con_name", "inst_id") if cluster_wide else ("inst_id", "con_name")
     breakdowns = {
         "wait_class": F.col("wait_class"),
         "event": F.col("event"),
         "sql_id": F.col("sql_id"),
         "module": F.col("module"),
-        "session": F.concat_ws(" ", F.concat_ws(",", "sid", "serial_no"), "username"),
+        "session": F.concat_ws(" ", F.format_string("%d:%d,%d", "inst_id", "sid", "serial_no"), "username"),
         "blocker": F.concat(blocker_instance(), F.lit(":"), "blocking_session"),
+        "instance" if cluster_wide else "container": F.col(across).cast("string"),
         "hour": slot_start(F.col("sample_ts")).cast("string"),
     }
-    active = distinct_samples(chosen.active(sources.session_samples), *(v.alias(k) for k, v in breakdowns.items()))
+    named = (value.alias(name) for name, value in breakdowns.items())
     counts = (
-        active.unpivot(["db_id", "inst_id"], list(breakdowns), "breakdown", "value")
-        .groupBy("db_id", "inst_id", "breakdown", "value")
+        distinct_samples(chosen.active(sources.session_samples).dropna(subset=scope), "con_name", *named)
+        .unpivot(["db_id", scope], list(breakdowns), "breakdown", "value")
+        .groupBy("db_id", scope, "breakdown", "value")
         .agg(F.count("*").alias("samples"))
     )
-    shares = with_percent_of_total(checkpointed(counts), ["db_id", "inst_id", "breakdown"], "samples", "pct", ["value"])
-    rows = checkpointed(shares.select("*", chosen.instance_file_name(style.extension)))
+    shares = with_percent_of_total(spilled(counts), ["db_id", scope, "breakdown"], "samples", "pct", ["value"])
+    file_name = chosen.cluster_file_name if cluster_wide else chosen.instance_file_name
+    rows = spilled(shares.select("*", file_name(style.extension)).dropna(subset="value"))
 
     def by(name: str) -> DataFrame:
-        return rows.filter((F.col("breakdown") == name) & F.col("value").isNotNull()).withColumnRenamed("value", name)
+        return rows.filter(F.col("breakdown") == name).withColumnRenamed("value", name)
 
-    rankings = {
-        name: _top(f"Activity by {name}", by(name), F.col("samples"), [name, "samples", "pct"])
-        for name in breakdowns
-        if name != "hour"
-    }
+    ranked = [name for name in breakdowns if name != "hour"]
     return [
         _database(rows, sources),
-        *rankings.values(),
+        *(_ranking(f"Activity by {name}", by(name), F.col("samples"), [name, "samples", "pct"]) for name in ranked),
         Section("Activity over time", by("hour"), ["hour", "samples", "pct"]),
-        _texts([rankings["sql_id"].rows], sources),
+        _texts(by("sql_id"), sources),
     ]
 
 
 def _write_kind(kind: ReportKind, sections: Sequence[Section], style: Style, output_dir: str) -> DataFrame:
-    path = ReportKind(f"PAGES/{kind.folder}", kind.title).path()
-    pieces = checkpointed(page_pieces(kind.title, sections, style).select("*", path))
+    rendered = page_pieces(kind.title, sections, style, PAGE).select("*", kind.path())
+    pieces, size = spilled_with(rendered, rows=F.count("place"))
     pages = pieces.groupBy(*PAGE, "path").agg(F.count("place").alias("table_rows"))
-    return pages.join(write_pages(pieces, output_dir), "path").select(
-        F.lit(kind.folder).alias("kind"), *PAGE, "path", F.lit(len(sections)).alias("sections"), "table_rows", "bytes"
+    return pages.join(write_pages(pieces, output_dir, size["rows"]), "path").select(
+        *PAGE, "path", F.lit(len(sections)).alias("sections"), "table_rows", "bytes"
     )
 
 
@@ -202,31 +208,49 @@ def write_report_pages(
     baseline_time: str,
     sql_id: str,
     interval: int = 1,
+    baseline_instance: int = 1,
+    instance: int | None = None,
     container: str | None = None,
     report_type: str = "HTML",
     databases: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write complete workload, comparison, statement and activity pages, and return one row per page.
 
-    The workload pages cover `interval` snapshots from `begin_time` and are compared with as many from
-    `baseline_time`. The activity pages run up to `end_time`.
+    Each kind but the statement pages is written per instance and for the whole cluster. The workload
+    pages cover `interval` snapshots from `begin_time` and are compared with as many from `baseline_time`:
+    over all instances, and `baseline_instance` against `instance`, by default the same. The activity
+    pages run up to `end_time`. Containers that lack a snapshot are listed under `Missing/PAGES`.
     """
     style, chosen = style_of(report_type), activity.ActivityRange.parse(begin_time, end_time, container)
-    baseline, current = comparison.Side(parse_time(baseline_time), ()), comparison.Side(chosen.begin, ())
-    compared = comparison.Comparison(baseline, current, check_interval(interval), cluster_wide=True)
-    sources = Sources(*read_tables(spark, data_dir, *Sources._fields, databases=databases))
-    catalog = (sources.database_polls, sources.awr_snapshots)
-
-    def periods(length: int) -> DataFrame:
-        return spilled(report_periods(*catalog, chosen.begin, length, container))
-
-    builders = {
-        workload.INSTANCE_REPORT: lambda: workload_sections(sources, periods(interval), style),
-        workload.STATEMENT_REPORT: lambda: statement_sections(sources, periods(1), sql_id, style),
-        comparison.CLUSTER_COMPARISON: lambda: comparison_sections(
-            sources, spilled(comparison.compared_periods(*catalog, compared, container)), compared, style
-        ),
-        activity.ACTIVITY_REPORT: lambda: activity_sections(sources, chosen, style),
-    }
-    writes = (lambda kind=kind: _write_kind(kind, builders[kind](), style, output_dir) for kind in builders)
-    return reduce(DataFrame.unionByName, run_together(spark, writes))
+    begins, length = (parse_time(baseline_time), chosen.begin), check_interval(interval)
+    pair = (baseline_instance,), (baseline_instance if instance is None else instance,)
+    by_instance = comparison.Comparison(*map(comparison.Side, begins, pair), length)
+    by_cluster = comparison.Comparison(*(comparison.Side(begin, ()) for begin in begins), length, cluster_wide=True)
+    names = ("database_polls", "awr_snapshots", "awr_sqlstats", "session_samples", "sql_cursors")
+    polls, snapshots, sqlstats, samples, cursors = read_tables(spark, data_dir, *names, databases=databases)
+    shared = (
+        latest_polls(polls).select("db_id", "db_name", "db_unique_name", "database_role", "open_mode", "log_mode"),
+        statement_texts(cursors),
+        *(report_periods(polls, snapshots, chosen.begin, snaps, container) for snaps in (length, 1)),
+        *(comparison.compared_periods(polls, snapshots, sides, container) for sides in (by_instance, by_cluster)),
+    )
+    facts, texts, whole, opening, paired, clustered = run_together(spark, (partial(spilled, rows) for rows in shared))
+    sources = Sources(sqlstats, samples, cursors, facts, texts)
+
+    def write(plain: ReportKind, sections_of: Callable, covered: DataFrame | activity.ActivityRange) -> DataFrame:
+        kind = ReportKind(f"PAGES/{plain.folder}", plain.title)
+        if isinstance(covered, DataFrame):
+            list_missing(kind, unreportable(covered), output_dir)
+        written = _write_kind(kind, sections_of(sources, covered, style), style, output_dir)
+        return written.select(F.lit(plain.folder).alias("kind"), "*")
+
+    kinds = (
+        (workload.INSTANCE_REPORT, workload_sections, whole),
+        (workload.CLUSTER_REPORT, partial(workload_sections, cluster_wide=True), whole),
+        (workload.STATEMENT_REPORT, partial(statement_sections, sql_id=sql_id), opening),
+        (comparison.INSTANCE_COMPARISON, partial(comparison_sections, compared=by_instance), paired),
+        (comparison.CLUSTER_COMPARISON, partial(comparison_sections, compared=by_cluster), clustered),
+        (activity.ACTIVITY_REPORT, activity_sections, chosen),
+        (CLUSTER_ACTIVITY, partial(activity_sections, cluster_wide=True), chosen),
+    )
+    return reduce(DataFrame.unionByName, run_together(spark, (partial(write, *kind) for kind in kinds)))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.catalog.databases import reporting_containers
-from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.statements.history import MEASURES, distinct_intervals
 from fleetvitals.operators.statements.snapshots import LABEL_INSTANCE, snapshot_ranges
 from fleetvitals.reports.arguments import check_interval
+from fleetvitals.scratch import spilled_with
 from fleetvitals.sources.schemas import HISTORY, STATEMENT_INTERVAL
 from fleetvitals.sources.telemetry import narrowed
 
@@ -45,12 +45,19 @@ def unreportable(periods: DataFrame) -> DataFrame:
 
 
 def period_intervals(periods: DataFrame, sqlstats: DataFrame, *period_columns: str) -> DataFrame:
-    """The distinct rows of the history within a ready period.
+    """The distinct rows of the history within a ready period, with the named columns of that period.
 
     A delta belongs to the snapshot that ends its interval, so the begin snapshot's own stay out.
+    Most of a history lies outside the period, and is dropped before any shuffle: the overall range
+    of snapshots goes to the scan, and the list of snapshots is broadcast or becomes a Bloom filter.
     """
-    bounds = periods.filter(is_ready()).select(*HISTORY, "begin_snap", "end_snap", *period_columns)
-    within = lookup_join(sqlstats, bounds, HISTORY, STATEMENT_INTERVAL).filter(
-        (F.col("snap_id") > F.col("begin_snap")) & (F.col("snap_id") <= F.col("end_snap"))
+    snap_id = F.explode(F.sequence(F.col("begin_snap") + 1, "end_snap")).alias("snap_id")
+    listed = periods.filter(is_ready()).select(*HISTORY, snap_id, *period_columns)
+    wanted, ids = spilled_with(listed, least=F.min("snap_id"), greatest=F.max("snap_id"))
+    # Spark makes one filter per join column. Only a column that stands for all three tells snapshots apart.
+    key = [*HISTORY, "snap_id"]
+    rows, snapshots = (
+        side.filter(F.col("snap_id").between(ids["least"], ids["greatest"])).withColumn("snapshot", F.xxhash64(*key))
+        for side in (sqlstats, wanted)
     )
-    return distinct_intervals(within, *MEASURES.values(), *period_columns)
+    return distinct_intervals(rows.join(snapshots, ["snapshot", *key]), *MEASURES.values(), *period_columns)

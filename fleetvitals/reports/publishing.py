@@ -2,14 +2,16 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.common.groups import TASK_ROWS, has_group_over
+from fleetvitals.concurrency import run_together
+from fleetvitals.operators.common.groups import TASK_ROWS
 from fleetvitals.reports.rendering import Section, Style, page_pieces
-from fleetvitals.scratch import checkpointed
+from fleetvitals.scratch import spilled_with
 from fleetvitals.sources import files
 from fleetvitals.sources.delimited import write_delimited
 from fleetvitals.sources.documents import safe_name, sorted_blocks, write_documents
@@ -33,15 +35,23 @@ class ReportKind:
     title: str
     named_by_database: bool = False
 
+    @property
+    def page(self) -> list[str]:
+        """The columns that tell its files apart. Databases of one name share a file, and so a page."""
+        return ["file_name"] if self.named_by_database else ["db_id", "file_name"]
+
     def path(self) -> Column:
-        database = [] if self.named_by_database else [F.col("db_id")]
-        return F.concat_ws("/", F.lit(f"Reports/{self.folder}"), *database, safe_name(F.col("file_name"))).alias("path")
+        *folders, name = self.page
+        return F.concat_ws("/", F.lit(f"Reports/{self.folder}"), *folders, safe_name(F.col(name))).alias("path")
+
 
+def write_pages(pieces: DataFrame, output_dir: str, table_rows: int) -> DataFrame:
+    """Write rendered pieces, which hold `table_rows` rows in all, to their paths.
 
-def write_pages(pieces: DataFrame, output_dir: str, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Write rendered pieces to their paths. A page too long for one task is sorted by all executors first."""
+    If that could make a page too long for one task to sort, all executors sort the pieces first.
+    """
     order = ["part", "place", "text"]
-    if has_group_over(pieces, ["path"], task_rows):
+    if table_rows > TASK_ROWS:
         pieces, order = sorted_blocks(pieces, order), ["block"]
     return write_documents(pieces, output_dir, order)
 
@@ -58,11 +68,13 @@ def publish(
     kind: ReportKind, rows: DataFrame, ranked_by: str, style: Style, output_dir: str, missing: DataFrame | None = None
 ) -> Published:
     """Write each `file_name` as a table of its rows, those with the greatest `ranked_by` first."""
-    rows = checkpointed(rows)
+    rows, size = spilled_with(rows, rows=F.count("*"))
     shown = [name for name in rows.columns if name != "file_name"]
     table = Section(f"Ordered by {ranked_by}", rows, shown, [-F.col(ranked_by)])
-    written = write_pages(page_pieces(kind.title, [table], style).select("*", kind.path()), output_dir)
-    log.info("%s: written under %s/Reports/%s", kind.title, output_dir, kind.folder)
+    pieces = page_pieces(kind.title, [table], style, kind.page).select("*", kind.path())
+    writes = [partial(write_pages, pieces, output_dir, size["rows"])]
     if missing is not None:
-        list_missing(kind, missing, output_dir)
+        writes.append(partial(list_missing, kind, missing, output_dir))
+    written, *_ = run_together(rows.sparkSession, writes)
+    log.info("%s: written under %s/Reports/%s", kind.title, output_dir, kind.folder)
     return Published(rows, written, missing)

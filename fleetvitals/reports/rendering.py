@@ -108,12 +108,11 @@ def style_of(report_type: str) -> Style:
     return Html() if report_type.upper() in ("HTML", "") else PlainText()
 
 
-def page_pieces(title: str, sections: Sequence[Section], style: Style) -> DataFrame:
-    """The `text` of all pages in pieces that sort by `part`, `place` and `text`.
+def page_pieces(title: str, sections: Sequence[Section], style: Style, page: Sequence[str]) -> DataFrame:
+    """The `text` of all pages in pieces that sort by `part`, `place` and `text`; the columns `page` name a page.
 
     The first section decides which pages there are; the others must have rows for no other page.
     """
-    page = ["db_id", "file_name"]
     openings = [style.section_opening(section) for section in sections]
     heading = style.page_opening(F.concat(F.lit(f"{title}: "), "file_name"))
     frames = [

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import MICROS_PER_SECOND
-from fleetvitals.operators.common.joins import lookup_join, with_percent_of_total
+from fleetvitals.operators.common.joins import with_percent_of_total
 from fleetvitals.operators.statements.history import MEASURES, measure_totals
 from fleetvitals.operators.statements.snapshots import range_label
 from fleetvitals.reports.arguments import parse_time
@@ -21,6 +21,9 @@ INSTANCE_REPORT = ReportKind("AWR", "Workload report", named_by_database=True)
 CLUSTER_REPORT = ReportKind("AWR_GLOBAL", "Cluster workload report", named_by_database=True)
 STATEMENT_REPORT = ReportKind("SQLRPT", "Statement report")
 
+# What a period gives to each of its rows.
+_LABELS = ("con_name", "db_unique_name", "begin_snap", "end_snap", "begin_time", "end_time")
+
 
 def _file_name(prefix: str, parts: list[str], extension: str) -> Column:
     label = range_label(F.col("begin_time"), F.col("end_time"))
@@ -28,8 +31,9 @@ def _file_name(prefix: str, parts: list[str], extension: str) -> Column:
 
 
 def _plan_totals(periods: DataFrame, sqlstats: DataFrame) -> DataFrame:
-    plans = period_intervals(periods, sqlstats).groupBy(*HISTORY, "instance_number", "sql_id", "plan_hash_value")
-    return lookup_join(plans.agg(*measure_totals()), periods, HISTORY, ["sql_id", "plan_hash_value"]).withColumns(
+    plan = [*HISTORY, *_LABELS, "instance_number", "sql_id", "plan_hash_value"]
+    totals = period_intervals(periods, sqlstats, *_LABELS).groupBy(*plan).agg(*measure_totals())
+    return totals.withColumns(
         {
             "elapsed_s_per_exec": F.try_divide(F.col("elapsed_us") / MICROS_PER_SECOND, "executions"),
             "gets_per_exec": F.try_divide("buffer_gets", "executions"),
@@ -70,16 +74,16 @@ def statement_workload(periods: DataFrame, sqlstats: DataFrame, sql_id: str, ext
 def cluster_workload(periods: DataFrame, sqlstats: DataFrame, extension: str = ".html") -> DataFrame:
     """Totals per container and statement over all instances, with the statement's share of the time."""
     statements = (
-        period_intervals(periods, sqlstats)
-        .groupBy(*HISTORY, "sql_id")
+        period_intervals(periods, sqlstats, *_LABELS)
+        .groupBy(*HISTORY, *_LABELS, "sql_id")
         .agg(
             F.count_distinct("instance_number").alias("instance_count"),
             F.count_distinct("plan_hash_value").alias("plan_count"),
             *measure_totals(),
         )
     )
-    shares = with_percent_of_total(checkpointed(statements), HISTORY, "elapsed_us", "pct_elapsed", ["sql_id"])
-    return lookup_join(shares, periods, HISTORY, ["sql_id"]).select(
+    shares = with_percent_of_total(checkpointed(statements), REPORTED, "elapsed_us", "pct_elapsed", ["sql_id"])
+    return shares.select(
         *REPORTED,
         "sql_id",
         "begin_snap",

@@ -13,6 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a side that is too large to broadcast still send a Bloom filter, whose own size Spark caps, to the other.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
 from posixpath import dirname
 from uuid import uuid4
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import replace_each
 from fleetvitals.scratch import checkpointed
+from fleetvitals.shipping import ship_library
 from fleetvitals.sources import files
 
 MAX_NAME_BYTES = 255
@@ -29,20 +29,21 @@ def safe_name(name: Column) -> Column:
     return F.when(F.octet_length(escaped) <= MAX_NAME_BYTES, escaped).otherwise(shortened)
 
 
+def _joined_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each batch's consecutive pieces of one `path` into one."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        yield pa.record_batch({"path": runs.values, "text": pc.binary_join(texts, pa.scalar("", batch["text"].type))})
+
+
 def sorted_blocks(pieces: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the pieces of `text` on all executors, and join neighbours of one `path` into numbered blocks.
 
     The task that writes a very long document is then left with copying a few large blocks.
     """
-
-    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-            joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
-            yield pa.record_batch({"path": runs.values, "text": joined})
-
-    blocks = pieces.orderBy("path", *order).select("path", "text").mapInArrow(join_neighbours, _PIECE)
+    ship_library(pieces.sparkSession)
+    blocks = pieces.orderBy("path", *order).select("path", "text").mapInArrow(_joined_neighbours, _PIECE)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -54,18 +55,19 @@ def write_documents(pieces: DataFrame, folder: str, order: Sequence[Column | str
     retried tasks and repeated runs harmless.
     """
     spark = pieces.sparkSession
+    ship_library(spark)
     with files.staging_folder(spark, folder) as staging:
         files.make_folder(spark, staging)
         staging_uri = re.sub("^s3a:", "s3:", files.uri(spark, staging))
 
         def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, staging_path = FileSystem.from_uri(staging_uri)
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+            blocks = (block for batch in _joined_neighbours(batches) for block in zip(*batch.columns, strict=True))
             sizes = {}
-            for path, document in groupby(rows, key=itemgetter(0)):
+            for path, document in groupby(blocks, key=lambda block: block[0].as_py()):
                 draft, target = f"{staging_path}/{uuid4().hex}", f"{dirname(staging_path)}/{path}"
                 with filesystem.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                    sizes[path] = sum(stream.write(text.encode()) for _, text in document)
+                    sizes[path] = sum(stream.write(text.as_buffer()) for _, text in document)
                 filesystem.create_dir(dirname(target))
                 filesystem.move(draft, target)
             if sizes:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from shutil import copytree
 
 import pytest
 from pyspark.errors import PySparkException
@@ -165,29 +166,74 @@ def test_other_bad_arguments_are_rejected(spark, fleet, tmp_path):
         activity.write_activity_reports(spark, fleet, str(tmp_path), NOON, EIGHT)
 
 
+PAGE_COUNTS = dict(AWR=2, AWR_GLOBAL=1, SQLRPT=2, AWR_DIFF=1, AWR_DIFF_GLOBAL=1, ASH=2, ASH_GLOBAL=2)
+
+
+def pages_under(folder):
+    return {path: page for path, page in sorted(files_under(folder).items()) if path.startswith("Reports/")}
+
+
 def test_complete_pages_have_all_their_sections(spark, fleet, tmp_path):
-    listed = pages.write_report_pages(spark, fleet, str(tmp_path), EIGHT, NOON, baseline_time=NINE, sql_id="q1")
-    written = {path: tables_in(page) for path, page in sorted(files_under(tmp_path).items())}
+    listed = pages.write_report_pages(spark, fleet, str(tmp_path), EIGHT, NOON, NINE, "q1", instance=2)
+    written = {path: tables_in(page) for path, page in pages_under(tmp_path).items()}
     assert rows_of(listed, "path", "sections", "table_rows") == [
         (path, len(tables), sum(map(len, tables.values()))) for path, tables in written.items()
     ]
+    assert Counter(path.split("/")[2] for path in written) == PAGE_COUNTS
 
     def column(kind, title, name):
         tables = next(tables for path, tables in written.items() if f"/{kind}/" in path)
         return [row[name] for row in tables[title]]
 
     assert column("AWR", "Statements ordered by elapsed_us", "sql_id") == ["q2", "q1"]
-    assert column("AWR", "Top wait events", "samples") == ["1"]
+    assert column("AWR", "Wait events", "samples") == ["1"]
     assert column("AWR", "Statement texts", "sql_fulltext") == [LONG_STATEMENT, ""]
+    assert column("AWR_GLOBAL", "Statements ordered by elapsed_us", "elapsed_us") == ["2800", "400"]
+    assert column("AWR_GLOBAL", "Wait events", "samples") == ["2"]
     assert column("SQLRPT", "Execution plans", "operation") == ["OP9", "OP10"]
+    assert column("AWR_DIFF", "Statements that took less time", "change_us") == ["-700", "-100"]
+    assert column("AWR_DIFF", "Periods", "instances") == ["1", "2"]
     assert column("AWR_DIFF_GLOBAL", "Statements that took less time", "change_us") == ["-1400", "-200"]
     assert column("AWR_DIFF_GLOBAL", "Statements that took more time", "sql_id") == []
     assert column("ASH", "Activity by session", "pct") == ["50.000000", "50.000000"]
+    assert column("ASH_GLOBAL", "Activity by session", "session") == ["1:1,1", "2:1,1"]
+    missing = spark.read.csv(f"{tmp_path}/Missing/PAGES/AWR_GLOBAL/*", sep="|", header=True)
+    assert rows_of(missing, "con_name", "outcome") == [("NEW", "no_snapshot")]
+
+
+def test_text_pages_of_every_kind_show_all_of_forty_statements(spark, fleet, tmp_path):
+    names = [f"s{number:02}" for number in range(40)]
+    more = {
+        "awr_sqlstats": [dict(snap_id=2, sql_id=name, elapsed_time_delta=1) for name in names],
+        "session_samples": [dict(sid=9 + n, sql_id=s, con_name="App", wait_class="Commit") for n, s in enumerate(names)],
+        "sql_cursors": [dict(sql_id=name, sql_fulltext=f"text of {name}") for name in names],
+    }
+    busy = write_tables(copytree(fleet, tmp_path / "data"), more)
+    pages.write_report_pages(spark, busy, str(tmp_path), EIGHT, NOON, NINE, "q1", report_type="text")
+    written = pages_under(tmp_path)
+    assert Counter(path.split("/")[2] for path in written) == PAGE_COUNTS
+    assert all(path.endswith(".txt") and page.endswith(b"End of report\n") for path, page in written.items())
+    for kind in PAGE_COUNTS.keys() - {"SQLRPT"}:
+        page = next(page for path, page in written.items() if f"/{kind}/" in path).decode()
+        assert re.findall(r"text of (\w+)", page) == names and all(page.count(f"\n{name} ") > 1 for name in names)
+
+
+def test_databases_of_one_name_share_one_whole_page(spark, tmp_path):
+    tables = {
+        "database_polls": [dict(containers=[dict(con_id=3, dbid=10, name="App")])],
+        "awr_snapshots": [dict(snap_id=1), dict(snap_id=2, end_interval_time=at(60))],
+        "awr_sqlstats": [dict(snap_id=2)],
+    }
+    twins = {name: [row | dict(db_id=db_id) for row in rows for db_id in (1, 2)] for name, rows in tables.items()}
+    workload.write_workload_reports(spark, write_tables(tmp_path, twins), str(tmp_path), EIGHT)
+    (page,) = pages_under(tmp_path).values()
+    (rows,) = tables_in(page).values()
+    assert page.count(b"<!DOCTYPE") == page.count(b"</html>") == 1 and [row["db_id"] for row in rows] == ["1", "2"]
 
 
 def test_pages_of_odd_rows_are_whole(spark, odd_data, tmp_path):
     listed = standing.report_page_rendering(spark, odd_data, str(tmp_path))
-    written = sorted((path, len(tables_in(page)), len(page)) for path, page in files_under(tmp_path).items())
+    written = sorted((path, len(tables_in(page)), len(page)) for path, page in pages_under(tmp_path).items())
     assert written and rows_of(listed, "path", "sections", "bytes") == written
 
 
@@ -197,7 +243,7 @@ def test_a_page_too_long_for_one_task_keeps_its_order(spark, tmp_path):
     )
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
     with settings(spark, small_batches | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        publishing.write_pages(pieces, str(tmp_path), task_rows=100)
+        publishing.write_pages(pieces, str(tmp_path), table_rows=10**9)
     assert list(map(int, (tmp_path / "long").read_text().split())) == [n for n in range(4999, 0, -1) if n % 100]
     assert list(map(int, (tmp_path / "short").read_text().split())) == list(range(4900, -1, -100))
 
