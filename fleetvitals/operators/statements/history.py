@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import MICROS_PER_SECOND, or_zero, percent, sum_or_zero
+from fleetvitals.functions.text import clipped
 from fleetvitals.operators.common.groups import top_per_group
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.common.series import with_median_and_spread
@@ -125,7 +126,9 @@ def fleet_top_sql(
         .withColumn("pct_of_day", percent(F.col("elapsed_us"), day_total))
         .filter(F.col("place") > 1)
     )
-    return leaders.join(statement_texts(cursors), "sql_id", "left").select(
+    # The least of the beginnings is the beginning of the least text, so whole texts are never shuffled.
+    beginnings = statement_texts(cursors.select("sql_id", clipped("sql_fulltext", 75)))
+    return leaders.join(beginnings, "sql_id", "left").select(
         "activity_date",
         (F.col("place") - 1).alias("day_rank"),
         "sql_id",
@@ -133,7 +136,7 @@ def fleet_top_sql(
         "executions",
         "database_count",
         "pct_of_day",
-        F.substring("sql_fulltext", 1, 75).alias("sql_text"),
+        F.col("sql_fulltext").alias("sql_text"),
     )
 
 

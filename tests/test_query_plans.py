@@ -5,9 +5,12 @@ import re
 
 import pytest
 
+from fleetvitals.loads.session_lake import SessionLake
 from fleetvitals.plans import all_jobs, catalog, protection, scheduler, sessions, statements, storage
-from fleetvitals.sources.telemetry import narrowed
-from tests.support import settings
+from fleetvitals.reports import pages, workload
+from fleetvitals.reports.periods import HISTORY_TABLES, report_periods
+from fleetvitals.sources.telemetry import narrowed, read_table, read_tables
+from tests.support import MORNING, settings
 
 READ_ONLY = {name: job for name, job in all_jobs().items() if "output_dir" not in inspect.signature(job).parameters}
 
@@ -45,6 +48,41 @@ def test_time_ranges_reach_the_scan(spark, small_fleet, explained):
     assert "GreaterThan(log_date,2025-03-08T12:00" in explained(scheduler.failed_job_runs(spark, small_fleet))
 
 
+def test_reports_drop_the_rest_of_the_history_before_their_only_join(spark, small_fleet, explained):
+    polls, snapshots, sqlstats = read_tables(spark, small_fleet, *HISTORY_TABLES)
+    rows = workload.instance_workload(report_periods(polls, snapshots, MORNING, 8), sqlstats)
+    with settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}):
+        plan = explained(rows)
+    assert re.search(r"awr_sqlstats.*\n.*GreaterThanOrEqual\(snap_id,\d+\), LessThanOrEqual\(snap_id", plan)
+    assert re.search(r"might_contain\(.*?xxhash64\(xxhash64\(db_id#\d+L, dbid#\d+L, snap_id", plan)
+    assert plan.count("Join type") == 1
+
+
+def test_pages_read_only_the_samples_of_their_periods(spark, small_fleet, explained):
+    polls, snapshots, samples = read_tables(spark, small_fleet, "database_polls", "awr_snapshots", "session_samples")
+    periods = report_periods(polls, snapshots, MORNING, 8).withColumnRenamed("outcome", "file_name")
+    bounds = r"GreaterThanOrEqual\(sample_ts,2025-03-10T0.*LessThanOrEqual\(sample_ts,2025-03-10T1"
+    assert re.search(bounds, explained(pages.period_waits(periods, samples)))
+
+
+def shuffles_of(plan, column):
+    """The partitioning of each shuffle that carries the column, from the scan upwards."""
+    return re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: (.*)", plan)
+
+
+def test_the_elapsed_list_is_cut_after_one_shuffle_of_the_samples(spark, small_fleet, explained):
+    plan = explained(sessions.high_elapsed_sql(spark, small_fleet))
+    before_the_cut, _ = re.split(r"dense_rank\(.*\), 20, Partial", plan)
+    assert len(shuffles_of(before_the_cut, "username")) == 1
+
+
+def test_the_lake_shuffles_new_samples_once(spark, small_fleet, explained, tmp_path):
+    lake = SessionLake(spark, str(tmp_path))
+    lake.catch_up(small_fleet)
+    plan = explained(lake.unstored(read_table(spark, small_fleet, "session_samples")))
+    assert "LeftAnti" in plan and len(shuffles_of(plan, "sid")) == 2
+
+
 def test_a_view_of_the_catalog_reads_only_its_own_list(spark, small_fleet, explained):
     (columns,) = re.findall("ReadSchema: (.*)", explained(catalog.component_status(spark, small_fleet)))
     assert re.findall(r"(\w+):array", columns) == ["components"]
