@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
-from fleetvitals.plans import all_jobs
+from fleetvitals.plans import all_jobs, defaults
 from fleetvitals.reports import activity, advisor, comparison, pages, workload
 from fleetvitals.reports.publishing import Published
 from fleetvitals.reports.screens import in_reading_order
@@ -33,6 +33,12 @@ def _arguments(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
+def _is_required(argument: inspect.Parameter) -> bool:
+    """Whether it has no default, or only an example time or statement, which would silently mislead."""
+    is_example = isinstance(argument.default, str | datetime) and argument.default in vars(defaults).values()
+    return argument.default is argument.empty or is_example
+
+
 def utc_time(text: str) -> datetime:
     """A time in ISO form, or the word 'now'."""
     time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -52,16 +58,17 @@ def _option_kind(annotation: object) -> dict[str, object]:
     return {"type": utc_time if annotation is datetime else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetvitals", description="Jobs over the telemetry of a database fleet.")
+def build_parser(jobs: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """A command for each of the `jobs`; by default for those over the telemetry of a database fleet."""
+    parser = argparse.ArgumentParser(prog="fleetvitals", description="Run one job over a data folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*all_jobs().values(), *REPORT_WRITERS):
+    for job in jobs or (*all_jobs().values(), *REPORT_WRITERS):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for argument in _arguments(job):
-            has_default = argument.default is not argument.empty
-            use = {"default": argument.default, "help": "default: %(default)s"} if has_default else {"required": True}
+            optional = {"default": argument.default, "help": "default: %(default)s"}
+            use = {"required": True} if _is_required(argument) else optional
             command.add_argument(f"--{argument.name.replace('_', '-')}", **_option_kind(argument.annotation), **use)
         result = command.add_argument_group("result", "These act on the returned rows, not on what the job stores.")
         result.add_argument("--only-databases", nargs="+", type=int, metavar="DB_ID", help="keep these databases")
@@ -72,8 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
+    parser = build_parser(jobs)
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -1,11 +1,14 @@
-"""The times and the statement that the ready-made jobs use when the caller names none.
+"""A worked example of every time and statement that a ready-made job must be told.
 
-No job reads the clock, so a result can always be reproduced.
+They fit the sample fleet, so that each job can be tried on it as `job(spark, data_dir)`. For any
+other fleet, pass your own; the command line insists on that. No job reads the clock by itself.
 """
 
 from datetime import datetime
 
 AS_OF = datetime(2025, 3, 11, 12)
+YESTERDAY = datetime(2025, 3, 10, 12)
+PURGE_TIME = datetime(2025, 3, 18)
 
 SCHEDULE_START = datetime(2025, 3, 8)
 JOB_TRAINING_END = datetime(2025, 3, 8, 12)
@@ -18,6 +21,6 @@ WORKING_DAY_SNAPSHOTS = 8
 AFTERNOON = "2025/03/10 14.00"
 AFTERNOON_SNAPSHOTS = 4
 DAY_BEFORE = "2025/03/09 08.00"
-SERVICE_HOURS = ("2025/03/10 06.00", "2025/03/10 22.00")
-LAST_THREE_DAYS = ("2025/03/08 12.00", "2025/03/11 12.00")
+SERVICE_BEGIN, SERVICE_END = "2025/03/10 06.00", "2025/03/10 22.00"
+THREE_DAYS_AGO, NOW = "2025/03/08 12.00", "2025/03/11 12.00"
 WATCHED_STATEMENT = "21fyzwpj6gkjm"

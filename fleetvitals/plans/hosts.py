@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.operators.hosts import inventory, mounts
+from fleetvitals.operators.hosts import inventory, memory, mounts
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -26,6 +26,11 @@ def host_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.host_overview(read_table(spark, data_dir, "host_outputs"))
 
 
+def host_memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, used and free memory and swap of every host listing."""
+    return memory.host_memory_usage(read_table(spark, data_dir, "host_outputs"))
+
+
 def database_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The databases and software homes in every host's registry."""
     return inventory.database_inventory(read_table(spark, data_dir, "host_outputs"))

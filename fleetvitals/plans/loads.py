@@ -1,6 +1,9 @@
 """Jobs that bring a stored table up to date with the data folder and return what it then holds."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.loads.backup_register import BackupRegister
 from fleetvitals.loads.catalog_import import CatalogImport
@@ -8,7 +11,11 @@ from fleetvitals.loads.session_lake import SessionLake
 from fleetvitals.loads.spool_import import SpoolImport
 from fleetvitals.loads.state_history import StateHistory
 from fleetvitals.loads.statement_summary import StatementSummary
+from fleetvitals.loads.workload_history import WorkloadHistory, retentions
+from fleetvitals.operators.health import usage
+from fleetvitals.plans import defaults
 from fleetvitals.scratch import fresh_folder
+from fleetvitals.sources.tables import DailyTable
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -40,6 +47,32 @@ def database_state_history(spark: SparkSession, data_dir: str, output_dir: str |
     return history.periods.read()
 
 
+def container_daily_usage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Keep a daily table of what each container uses of its database, to share out costs.
+
+    Days are computed anew from the data folder, which must hold all their rows, late ones included.
+    With `since`, earlier days stay as they are stored, so their telemetry may have been expired.
+    """
+    names = ("database_polls", "awr_snapshots", "awr_sqlstats", "session_samples", "job_runs", "tablespace_polls")
+    days = usage.container_daily_usage(*read_tables(spark, data_dir, *names))
+    stored = DailyTable(spark, output_dir or fresh_folder(spark, "container-usage"), days.schema, "usage_date")
+    stored.replace_days(days if since is None else days.filter(F.col("usage_date") >= since.date()))
+    return stored.read()
+
+
+def history_retention_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.PURGE_TIME
+) -> DataFrame:
+    """Store the workload history in `output_dir`, and purge there what has outlived its container's retention."""
+    polls, *rows = read_tables(spark, data_dir, "database_polls", "awr_snapshots", "awr_sqlstats")
+    history = WorkloadHistory(spark, output_dir or fresh_folder(spark, "workload-history"))
+    history.add(*rows)
+    limits = history.purge(polls, as_of)
+    return history.account(*rows, retentions(polls), limits)
+
+
 def import_spool_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import a folder of saved scheduler-run screens into a typed table."""
     imported = SpoolImport(spark, output_dir or fresh_folder(spark, "spool-import"))

@@ -1,7 +1,7 @@
 """Overviews: whole menus of screens for the fleet, written as '|'-separated text in one call.
 
-Each returns the number of records per section and database, read back from the files. `sections` and
-`databases` narrow a run, and `ordered` sorts every screen for reading at the cost of a shuffle.
+Each `*_run` returns the number of records per section and database, read back from the files. `sections`
+and `databases` narrow a run, and `ordered` sorts every screen for reading at the cost of a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,14 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.concurrency import run_together
 from fleetvitals.functions.text import short_host
 from fleetvitals.operators.common.joins import lookup_join
+from fleetvitals.operators.sessions import activity, resources
+from fleetvitals.operators.sessions.combined import session_lines
+from fleetvitals.operators.sessions.polls import PollChoice
 from fleetvitals.plans import catalog, defaults, hosts, protection, scheduler, sessions, statements, storage
-from fleetvitals.reports.screens import in_reading_order, write_screens
-from fleetvitals.scratch import fresh_folder
+from fleetvitals.reports.screens import in_reading_order, replace_screens, write_screens
+from fleetvitals.scratch import fresh_folder, spilled
 from fleetvitals.sources import files
 from fleetvitals.sources.schemas import ROOT_CONTAINER, SCHEMAS
-from fleetvitals.sources.telemetry import narrowed
+from fleetvitals.sources.telemetry import narrowed, read_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -178,3 +182,37 @@ def performance_hub_run(
     )
     menu = _by_name(statements.sql_exec_history, catalog.component_status, catalog.hidden_parameters) | per_container
     return _Run(spark, data_dir, output_dir, sections, databases, ordered).write(menu, _PER_CONTAINER, container)
+
+
+def current_session_screens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = defaults.AS_OF,
+    since: datetime | None = None,
+    databases: Sequence[int] | None = None,
+    container: str | None = None,
+) -> DataFrame:
+    """Replace the session screens with those of each database's newest poll; return one line per session.
+
+    With `since`, all polls from then to `as_of` are shown instead. The large tables are read once for all screens.
+    """
+    names = ("session_samples", "session_resources", "sql_cursors", "database_polls")
+    *polled, cursors, polls = read_tables(spark, data_dir, *names, databases=databases)
+    chosen = PollChoice(since, as_of, latest=since is None).rows(*polled)
+    samples, used = run_together(spark, (partial(spilled, rows) for rows in chosen))
+    menu = {
+        "active_sessions": activity.active_sessions(samples),
+        "blocking_sessions": activity.blocking_sessions(samples),
+        "wait_state": activity.wait_state(samples),
+        "top_cpu_sessions": resources.top_cpu_sessions(samples, used, polls),
+        "temp_sessions": resources.temp_sessions(samples, used, polls),
+        "undo_sessions": resources.undo_sessions(samples, used),
+        "high_elapsed_sql": resources.high_elapsed_sql(samples, cursors, used),
+        "parallel_sessions": resources.parallel_sessions(samples, used),
+    }
+    shown = {name: narrowed(rows, container=container) for name, rows in menu.items()}
+    screens = replace_screens(spark, shown, output_dir or fresh_folder(spark, "session-screens"))
+    # A session may hold up those of other containers.
+    screens["blocking_sessions"] = menu["blocking_sessions"]
+    return session_lines(narrowed(samples, container=container), screens, as_of)

@@ -1,4 +1,4 @@
-"""The standing reports for the whole fleet. For other periods, call the writers in `fleetvitals.reports`."""
+"""The standing reports for the whole fleet. For single containers, call the writers in `fleetvitals.reports`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,76 +11,104 @@ from fleetvitals.reports.workload import write_cluster_workload_reports, write_s
 from fleetvitals.scratch import fresh_folder
 
 
-def awr_instance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The working day's workload, one file per instance of every container."""
-    folder = output_dir or fresh_folder(spark, "reports")
-    return write_workload_reports(spark, data_dir, folder, defaults.WORKING_DAY, defaults.WORKING_DAY_SNAPSHOTS).rows
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or fresh_folder(spark, "reports")
 
 
-def awr_global_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The working day's workload over all instances, one file per container."""
-    folder = output_dir or fresh_folder(spark, "reports")
-    return write_cluster_workload_reports(
-        spark, data_dir, folder, defaults.WORKING_DAY, defaults.WORKING_DAY_SNAPSHOTS
-    ).rows
+def awr_instance_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, begin_time: str = defaults.WORKING_DAY
+) -> DataFrame:
+    """A working day's workload, one file per instance of every container."""
+    folder = _folder(spark, output_dir)
+    return write_workload_reports(spark, data_dir, folder, begin_time, defaults.WORKING_DAY_SNAPSHOTS).rows
+
 
+def awr_global_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, begin_time: str = defaults.WORKING_DAY
+) -> DataFrame:
+    """A working day's workload over all instances, one file per container."""
+    folder = _folder(spark, output_dir)
+    return write_cluster_workload_reports(spark, data_dir, folder, begin_time, defaults.WORKING_DAY_SNAPSHOTS).rows
 
-def awr_diff_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The morning of the day before against the working day's afternoon, on the first instance."""
-    folder = output_dir or fresh_folder(spark, "reports")
+
+def awr_diff_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_time: str = defaults.DAY_BEFORE,
+    second_time: str = defaults.AFTERNOON,
+) -> DataFrame:
+    """Two half days against each other, on the first instance."""
     return write_comparison_reports(
-        spark, data_dir, folder, defaults.DAY_BEFORE, defaults.AFTERNOON, interval=defaults.AFTERNOON_SNAPSHOTS
+        spark, data_dir, _folder(spark, output_dir), first_time, second_time, interval=defaults.AFTERNOON_SNAPSHOTS
     ).rows
 
 
-def awr_global_diff_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The day before on all instances against the working day on the first two."""
+def awr_global_diff_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_time: str = defaults.DAY_BEFORE,
+    second_time: str = defaults.WORKING_DAY,
+) -> DataFrame:
+    """One working day on all instances against another on the first two."""
+    folder, interval = _folder(spark, output_dir), defaults.WORKING_DAY_SNAPSHOTS
     return write_cluster_comparison_reports(
-        spark,
-        data_dir,
-        output_dir or fresh_folder(spark, "reports"),
-        defaults.DAY_BEFORE,
-        defaults.WORKING_DAY,
-        second_instances="1,2",
-        interval=defaults.WORKING_DAY_SNAPSHOTS,
+        spark, data_dir, folder, first_time, second_time, second_instances="1,2", interval=interval
     ).rows
 
 
-def awr_sql_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The watched statement in the working day's first interval, wherever it ran."""
-    folder = output_dir or fresh_folder(spark, "reports")
-    return write_statement_reports(spark, data_dir, folder, defaults.WORKING_DAY, defaults.WATCHED_STATEMENT).rows
-
-
-def ash_instance_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What each instance's sessions waited on during service hours."""
-    folder = output_dir or fresh_folder(spark, "reports")
-    return write_activity_reports(spark, data_dir, folder, *defaults.SERVICE_HOURS).rows
-
-
-def ash_global_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What each container's sessions waited on in the last three days, as text."""
-    folder = output_dir or fresh_folder(spark, "reports")
+def awr_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    begin_time: str = defaults.WORKING_DAY,
+    sql_id: str = defaults.WATCHED_STATEMENT,
+) -> DataFrame:
+    """One statement in one snapshot interval, wherever it ran."""
+    return write_statement_reports(spark, data_dir, _folder(spark, output_dir), begin_time, sql_id).rows
+
+
+def ash_instance_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    begin_time: str = defaults.SERVICE_BEGIN,
+    end_time: str = defaults.SERVICE_END,
+) -> DataFrame:
+    """What each instance's sessions waited on in a time range."""
+    return write_activity_reports(spark, data_dir, _folder(spark, output_dir), begin_time, end_time).rows
+
+
+def ash_global_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    begin_time: str = defaults.THREE_DAYS_AGO,
+    end_time: str = defaults.NOW,
+) -> DataFrame:
+    """What each container's sessions waited on in a time range, over all instances and as text."""
     return write_activity_reports(
-        spark, data_dir, folder, *defaults.LAST_THREE_DAYS, cluster_wide=True, report_type="text"
+        spark, data_dir, _folder(spark, output_dir), begin_time, end_time, cluster_wide=True, report_type="text"
     ).rows
 
 
-def addm_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The advisor's findings at the start of the working day, per instance and for all together."""
-    folder = output_dir or fresh_folder(spark, "reports")
-    return write_advisor_reports(spark, data_dir, folder, defaults.WORKING_DAY, findings="both").rows
-
-
-def report_page_rendering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Complete workload, comparison, statement and activity pages on the working day; one row per page."""
-    return write_report_pages(
-        spark,
-        data_dir,
-        output_dir or fresh_folder(spark, "reports"),
-        begin_time=defaults.WORKING_DAY,
-        end_time=defaults.WORKING_DAY_END,
-        baseline_time=defaults.DAY_BEFORE,
-        sql_id=defaults.WATCHED_STATEMENT,
-        interval=defaults.WORKING_DAY_SNAPSHOTS,
-    )
+def addm_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, time: str = defaults.WORKING_DAY
+) -> DataFrame:
+    """The advisor's findings at a point in time, per instance and for all together."""
+    return write_advisor_reports(spark, data_dir, _folder(spark, output_dir), time, findings="both").rows
+
+
+def report_page_rendering(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    begin_time: str = defaults.WORKING_DAY,
+    end_time: str = defaults.WORKING_DAY_END,
+    baseline_time: str = defaults.DAY_BEFORE,
+    sql_id: str = defaults.WATCHED_STATEMENT,
+) -> DataFrame:
+    """Complete workload, comparison, statement and activity pages on a working day; one row per page."""
+    folder, interval = _folder(spark, output_dir), defaults.WORKING_DAY_SNAPSHOTS
+    return write_report_pages(spark, data_dir, folder, begin_time, end_time, baseline_time, sql_id, interval)

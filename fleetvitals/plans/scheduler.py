@@ -4,8 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.operators.scheduler import runs
+from fleetvitals.operators.scheduler import calendars, runs
 from fleetvitals.plans import defaults
+from fleetvitals.scratch import fresh_folder
+from fleetvitals.sources import files
+from fleetvitals.sources.delimited import write_delimited
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -35,3 +38,14 @@ def failed_job_snapshot_context(spark: SparkSession, data_dir: str) -> DataFrame
     """The snapshot that covers each failed run, and the statement that dominated it."""
     tables = read_tables(spark, data_dir, "job_runs", "database_polls", "awr_snapshots", "awr_sqlstats")
     return runs.failed_job_snapshot_context(*tables)
+
+
+def scheduler_missed_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
+    """Runs that were due and never happened. Calendars that cannot be checked are listed under `Unchecked`."""
+    polls, job_runs = read_tables(spark, data_dir, "database_polls", "job_runs")
+    folder = output_dir or fresh_folder(spark, "calendars")
+    with files.published_folder(spark, f"{folder}/Unchecked", files.run_name()) as listing:
+        write_delimited(calendars.unchecked_calendars(polls), listing)
+    return calendars.scheduler_missed_runs(polls, job_runs, as_of)

@@ -1,68 +1,108 @@
-"""Jobs on sessions: activity, resources, blocking and fleet-wide estimates."""
+"""Jobs on sessions: activity, resources, blocking and fleet-wide estimates.
+
+The screens show every poll, or those from `since` to `until`. With `latest` they show only each
+database's last one, which is what is happening right now.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.sessions import activity, blocking, resources, sketches
+from fleetvitals.operators.sessions.polls import PollChoice
 from fleetvitals.scratch import fresh_folder, spilled_with
 from fleetvitals.sources.tables import DailyTable
 from fleetvitals.sources.telemetry import read_table, read_tables
 
+Bound = datetime | None
 
-def active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working user sessions of every poll."""
-    return activity.active_sessions(read_table(spark, data_dir, "session_samples"))
 
+def _polled(spark: SparkSession, data_dir: str, choice: PollChoice, *others: str) -> list[DataFrame]:
+    return choice.rows(*read_tables(spark, data_dir, "session_samples", *others))
 
-def blocking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of every poll that wait for another session."""
-    return activity.blocking_sessions(read_table(spark, data_dir, "session_samples"))
 
+def active_sessions(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
+    """The working user sessions of the chosen polls."""
+    return activity.active_sessions(*_polled(spark, data_dir, PollChoice(since, until, latest)))
 
-def wait_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-idle waits of every poll by container, instance and event."""
-    return activity.wait_state(read_table(spark, data_dir, "session_samples"))
 
-
-def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity totals from the whole fleet down to day, database, container and wait class."""
-    return activity.activity_rollup(read_table(spark, data_dir, "session_samples"))
+def blocking_sessions(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
+    """The sessions of the chosen polls that wait for another session."""
+    return activity.blocking_sessions(*_polled(spark, data_dir, PollChoice(since, until, latest)))
 
 
-def top_cpu_sessions(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
-    """The sessions with the most CPU time per poll, container and instance."""
-    tables = read_tables(spark, data_dir, "session_samples", "session_resources", "database_polls")
-    return resources.top_cpu_sessions(*tables, limit)
+def wait_state(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
+    """The non-idle waits of the chosen polls by container, instance and event."""
+    return activity.wait_state(*_polled(spark, data_dir, PollChoice(since, until, latest)))
 
 
-def session_cpu_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CPU that each session used between two polls."""
-    tables = read_tables(spark, data_dir, "session_samples", "session_resources", "database_polls")
-    return resources.session_cpu_rates(*tables)
+def top_cpu_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 15,
+    since: Bound = None,
+    until: Bound = None,
+    latest: bool = False,
+) -> DataFrame:
+    """The sessions with the most CPU time per poll, container and instance."""
+    samples, used = _polled(spark, data_dir, PollChoice(since, until, latest), "session_resources")
+    return resources.top_cpu_sessions(samples, used, read_table(spark, data_dir, "database_polls"), limit)
 
 
-def temp_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def temp_sessions(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
     """Active sessions that hold temporary space."""
-    tables = read_tables(spark, data_dir, "session_samples", "session_resources", "database_polls")
-    return resources.temp_sessions(*tables)
+    samples, used = _polled(spark, data_dir, PollChoice(since, until, latest), "session_resources")
+    return resources.temp_sessions(samples, used, read_table(spark, data_dir, "database_polls"))
 
 
-def undo_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def undo_sessions(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
     """Sessions with an open transaction and the undo that it has written."""
-    tables = read_tables(spark, data_dir, "session_samples", "session_resources")
-    return resources.undo_sessions(*tables)
+    samples, used = _polled(spark, data_dir, PollChoice(since, until, latest), "session_resources")
+    return resources.undo_sessions(samples, used)
 
 
-def parallel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def parallel_sessions(
+    spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None, latest: bool = False
+) -> DataFrame:
     """Coordinators and workers of parallel queries."""
-    tables = read_tables(spark, data_dir, "session_samples", "session_resources")
-    return resources.parallel_sessions(*tables)
+    samples, used = _polled(spark, data_dir, PollChoice(since, until, latest), "session_resources")
+    return resources.parallel_sessions(samples, used)
+
+
+def high_elapsed_sql(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 20,
+    per_instance: bool = False,
+    since: Bound = None,
+    until: Bound = None,
+    latest: bool = False,
+) -> DataFrame:
+    """The sessions of each poll whose statements take longest per execution."""
+    samples, used = _polled(spark, data_dir, PollChoice(since, until, latest), "session_resources")
+    return resources.high_elapsed_sql(samples, read_table(spark, data_dir, "sql_cursors"), used, limit, per_instance)
 
 
-def high_elapsed_sql(spark: SparkSession, data_dir: str, limit: int = 20, per_instance: bool = False) -> DataFrame:
-    """The sessions of every poll whose statements take longest per execution."""
-    tables = read_tables(spark, data_dir, "session_samples", "sql_cursors", "session_resources")
-    return resources.high_elapsed_sql(*tables, limit, per_instance)
+def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity totals from the whole fleet down to day, database, container and wait class."""
+    return activity.activity_rollup(read_table(spark, data_dir, "session_samples"))
+
+
+def session_cpu_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU that each session used between two polls."""
+    tables = read_tables(spark, data_dir, "session_samples", "session_resources", "database_polls")
+    return resources.session_cpu_rates(*tables)
 
 
 def blocker_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs on statements: cached plans, workload history and its snapshots."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.operators.statements import cache, history, snapshots
+from fleetvitals.operators.statements import cache, findings, history, snapshots
 from fleetvitals.plans import defaults
+from fleetvitals.scratch import fresh_folder
+from fleetvitals.sources.tables import AppendTable
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -59,7 +61,7 @@ def instance_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_ranges(
-    spark: SparkSession, data_dir: str, at: datetime = defaults.AS_OF - timedelta(days=1), interval: int = 1
+    spark: SparkSession, data_dir: str, at: datetime = defaults.YESTERDAY, interval: int = 1
 ) -> DataFrame:
     """The snapshots on which a report from one time would begin and end, per history."""
     return snapshots.snapshot_ranges(read_table(spark, data_dir, "awr_snapshots"), at, interval)
@@ -70,3 +72,11 @@ def report_ranges(
 ) -> DataFrame:
     """The snapshot range and file label for every hour of a report schedule."""
     return snapshots.report_ranges(read_table(spark, data_dir, "awr_snapshots"), first, last)
+
+
+def advisor_recurring_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The advisor's findings that keep coming back, from a table of mentions that outlives the reports."""
+    mentions = findings.mentions(read_table(spark, data_dir, "awr_snapshots"))
+    stored = AppendTable(spark, output_dir or fresh_folder(spark, "advisor-mentions"), mentions.schema)
+    stored.append_missing(mentions, findings.MENTION)
+    return findings.recurring_findings(stored.read())

@@ -1,5 +1,6 @@
-"""Writing a set of screens as delimited text, one folder each, so that a stopped run can be finished."""
+"""Writing a set of screens as delimited text, one folder each: once and resumably, or again and again."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from hashlib import sha256
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
+from fleetvitals.scratch import spilled_with
 from fleetvitals.sources import files
-from fleetvitals.sources.delimited import read_delimited, write_delimited
+from fleetvitals.sources.delimited import RECORDS_PER_FILE, header_line, read_delimited, record_line, write_delimited
+from fleetvitals.sources.documents import write_documents
 
 _RUN_MARKER = "_RUN_"
+_PART = re.compile(r"part-([0-9]+)\.csv")
 
 # Screens are read by database or host, then by poll and container.
 _LEADING = ("db_id", "host_name", "captured_at", "sample_ts", "polled_at", "con_name")
@@ -73,3 +77,24 @@ def write_screens(
 
     records = reduce(DataFrame.unionByName, run_together(spark, (partial(finish, name) for name in screens)))
     return records.groupBy("section", *counted_by).agg(F.count("*").alias("row_count"))
+
+
+def replace_screens(spark: SparkSession, screens: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
+    """Replace the files of each screen in `output_dir`, and return the screens as they were computed.
+
+    Files have fixed names, and a screen is dealt over at least as many as it had before. So each
+    old file is replaced by a whole new one, and none is left over or has to be deleted.
+    """
+
+    def computed(name: str) -> tuple[DataFrame, DataFrame]:
+        rows, size = spilled_with(screens[name], rows=F.count("*"))
+        before = filter(None, map(_PART.fullmatch, files.names_in(spark, f"{output_dir}/{name}")))
+        parts = max(1, -(-size["rows"] // RECORDS_PER_FILE), *(int(part[1]) + 1 for part in before))
+        headers = spark.range(parts, numPartitions=1).select("id", F.lit(0), F.lit(header_line(rows)))
+        records = rows.select(F.pmod(F.hash("*"), F.lit(parts)), F.lit(1), record_line())
+        pieces = headers.union(records).toDF("part", "place", "text")
+        return rows, pieces.withColumn("path", F.format_string(f"{name}/part-%05d.csv", "part"))
+
+    results, pieces = zip(*run_together(spark, (partial(computed, name) for name in screens)), strict=True)
+    write_documents(reduce(DataFrame.union, pieces), output_dir, ["place", "text"])
+    return dict(zip(screens, results, strict=True))

@@ -2,7 +2,8 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A file whose values may hold line breaks is read by one task, so files are kept moderate.
@@ -25,6 +26,16 @@ def write_delimited(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
+def header_line(rows: DataFrame) -> str:
+    return _DIALECT["sep"].join(rows.columns) + _DIALECT["lineSep"]
+
+
+def record_line() -> Column:
+    """All columns of a row as one record of such a file."""
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+    return F.concat(F.to_csv(F.struct("*"), options), F.lit(_DIALECT["lineSep"]))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read such files back; a damaged record is an error."""
     # A blank field is null whatever `nullValue` is, but with the default a quoted empty text would be too.

@@ -74,6 +74,18 @@ POOLS = {
     "job_runs.status": ["FAILED", "FAILED", "FAILED", "SUCCEEDED", "STOPPED"],
     "schema_objects.status": ["VALID", "INVALID", "invalid"],
     "additional_info": ["ORA-00001: a|b\r\nORA-06512 ORA-00001", " xORA-06512\n", "ORA-123456 ora-00001", *TEXTS[:3]],
+    "repeat_interval": [
+        *("FREQ=MINUTELY;INTERVAL=999", "FREQ=HOURLY", "FREQ=HOURLY;INTERVAL=12", "FREQ=DAILY", "FREQ=WEEKLY"),
+        *("FREQ=MINUTELY", "FREQ=HOURLY;INTERVAL=01", "FREQ=DAILY\n", "freq=daily", "FREQ=DAILY;BYHOUR=2", ""),
+    ],
+    "report": [
+        "Finding 1 (40% of activity)\r\n  Statement 0123456789abc is slow \r\n Advice: tune <it>\r\n" * 2,
+        "Finding 2 (007% of activity)\nstatement 0123456789abcd, statement ABCDEFGHIJKLM\nAdvice: ",
+        " Finding 1 (5% of activity)\nFinding 2 (6% of activity)\nGröße\nAdvice:  😀",
+        "Finding 3 (9% of activity)\nGröße\nAdvice:  \uff5e\nFinding 4 (1% of activity)",
+        *("Finding 1 (5% of activity)\n \nlate", "\tFinding 1 (5% of activity)\nx", "Finding 1 (1234567890% of activity)\nx"),
+        *TEXTS[:4],
+    ],
     "sql_fulltext": [
         *("SELECT 1 FROM t1 WHERE a = 'x''y'", " select\t23 from T1 where a = ''\n", "ÄB :1 $2 #3 _4 5.6 'a'7 'open"),
         *("äb :1 $2 #3 _4 5.6 'a'7 'open", "''" * 4000, "😀" * 80),
@@ -96,7 +108,7 @@ OUTPUT_LINES = {
     "lscpu": [
         "CPU(s):\t 8", "CPU(s):8", "CPU(s): many", "NUMA CPU(s): 3", "Thread(s) per core:  2", "Thread(s) per core"
     ],
-    "free -h": ["  total used", "Mem:  32Gi 1Gi", "Mem:", " Mem: 1G"],
+    "free -h": ["Swap:\t0B 1.5K 7i", "Mem:  32Gi 1Gi 512", "Mem:\nSwap: 2Mi 1GB 3B", " Mem: 1G"],
     "uptime": [" 10:00 up 3 days, 2 users", "\tno comma ", ""],
     **dict.fromkeys(["hostname -i", "uname -o", "uname -r", "other"], [" 192.0.2.1\t", "", "\x0bx"]),
 }

@@ -17,7 +17,8 @@ def test_options_follow_the_jobs_parameters():
 
 def test_a_result_is_narrowed_and_saved(spark, odd_data, tmp_path):
     narrowing = ["--only-databases", "1", "--only-container", "app"]
-    cli.main(["failed_job_runs", "--data-dir", odd_data, "--days", "9", *narrowing, "--save", f"{tmp_path}/out"])
+    period = ["--as-of", "2025-03-11T12:00", "--days", "9"]
+    cli.main(["failed_job_runs", "--data-dir", odd_data, *period, *narrowing, "--save", f"{tmp_path}/out"])
     expected = rows_of(scheduler.failed_job_runs(spark, odd_data, days=9).filter("db_id = 1 AND con_name = 'APP'"))
     assert expected and rows_of(spark.read.parquet(f"{tmp_path}/out")) == expected
 
@@ -33,7 +34,12 @@ def test_a_report_is_written_and_its_rows_are_printed(spark, small_fleet, tmp_pa
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["hidden_parameters", "--pattern", "open"], "underscore"), (["host_overview", "--only-databases", "1"], "db_id")],
+    [
+        (["hidden_parameters", "--pattern", "open"], "underscore"),
+        (["host_overview", "--only-databases", "1"], "db_id"),
+        (["failed_job_runs"], "required: --as-of"),
+        (["awr_sql_report"], "required: --begin-time, --sql-id"),
+    ],
 )
 def test_a_bad_argument_is_a_usage_error(spark, small_fleet, capsys, arguments, message):
     with pytest.raises(SystemExit):

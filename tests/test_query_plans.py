@@ -48,6 +48,13 @@ def test_time_ranges_reach_the_scan(spark, small_fleet, explained):
     assert "GreaterThan(log_date,2025-03-08T12:00" in explained(scheduler.failed_job_runs(spark, small_fleet))
 
 
+def test_the_choice_of_polls_reaches_both_session_scans(spark, small_fleet, explained):
+    plan = explained(sessions.undo_sessions(spark, small_fleet, since=MORNING))
+    assert plan.count("GreaterThanOrEqual(sample_ts,2025-03-10T08:00") == 2
+    plan = explained(sessions.undo_sessions(spark, small_fleet, latest=True))
+    assert len(re.findall(r"session_\w+.parquet.*\n.*GreaterThanOrEqual\(sample_ts", plan)) == 2
+
+
 def test_reports_drop_the_rest_of_the_history_before_their_only_join(spark, small_fleet, explained):
     polls, snapshots, sqlstats = read_tables(spark, small_fleet, *HISTORY_TABLES)
     rows = workload.instance_workload(report_periods(polls, snapshots, MORNING, 8), sqlstats)
