@@ -8,16 +8,20 @@ from collections.abc import Callable
 from importlib import import_module
 from inspect import isfunction
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of this package's modules, by name."""
-    modules = (import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__))
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules, by name."""
     return {
         name: job
         for module in modules
         for name, job in vars(module).items()
         if isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    return jobs_of(*(import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)))

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -35,6 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +64,27 @@ def odd_rows(spark):
 @pytest.fixture(scope="session")
 def odd_data(odd_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
+
+
+@pytest.fixture
+def lost_shuffles(spark):
+    """Report the only worker as lost whenever one of a few coming shuffles has output, and list those."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, first = context.env().mapOutputTracker(), context.newShuffleId() + 1
+    host = context.env().blockManager().blockManagerId().host()
+    finished, lost = Event(), []
+
+    def lose():
+        # Spark gives up on a stage after four losses in a row.
+        for shuffle in range(first, first + 6, 2):
+            while not tracker.getNumAvailableOutputs(shuffle):
+                if finished.wait(0.002):
+                    return
+            context.dagScheduler().workerRemoved("worker", host, "lost in a test")
+            lost.append(shuffle)
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield lost
+    finished.set()
+    thread.join()

@@ -1,6 +1,5 @@
 """What losing an executor does to a job, brought about on one machine: tasks die and shuffle output vanishes."""
 
-from threading import Event, Thread
 from uuid import uuid4
 
 import pytest
@@ -12,30 +11,6 @@ from fleetvitals.specifications import specification
 from tests.support import assert_matches_sql, files_under
 
 
-@pytest.fixture
-def lost_shuffles(spark):
-    """Report the only worker as lost whenever one of a few coming shuffles has output, and list those."""
-    context = spark.sparkContext._jsc.sc()
-    tracker, first = context.env().mapOutputTracker(), context.newShuffleId() + 1
-    host = context.env().blockManager().blockManagerId().host()
-    finished, lost = Event(), []
-
-    def lose():
-        # Spark gives up on a stage after four losses in a row.
-        for shuffle in range(first, first + 6, 2):
-            while not tracker.getNumAvailableOutputs(shuffle):
-                if finished.wait(0.002):
-                    return
-            context.dagScheduler().workerRemoved("worker", host, "lost in a test")
-            lost.append(shuffle)
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield lost
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "job",
     [
