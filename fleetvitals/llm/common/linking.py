@@ -4,9 +4,15 @@ Exact copies are merged first. The least id in a bucket leads it, and all bucket
 form a neighbourhood. Similar items share many buckets but few leaders, so their content is
 shuffled once or twice instead of once per bucket. A pair that meets under several leaders is
 counted under the least.
+
+A very large neighbourhood is usually a crowd of near copies. Those within half the threshold
+distance of its centre form its core. By the triangle inequality they are all linked with each
+other, so their links are counted without comparing them; only the rest is compared in tiles.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +21,9 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import from_lists
 from fleetvitals.llm.common.tasks import Batches, Columns, Store, map_batches, whole_groups, workspace
-from fleetvitals.llm.common.tiles import facing, large_groups, overlaps, tiled, unite
+from fleetvitals.llm.common.tiles import block_share, facing, in_tiles, large_groups, overlaps, tiled, unite
 from fleetvitals.operators.common.graphs import connected_groups
+from fleetvitals.operators.common.groups import top_per_group
 from fleetvitals.scratch import spilled
 
 SIGNATURE = "id bigint, fingerprint binary, bytes bigint, buckets array<bigint>"
@@ -26,32 +33,76 @@ BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 # Small tiles are compared several at a time.
 _PANEL_ROWS = 32
+_CENTRE_SAMPLE = 15
+
+
+class Similarity(Protocol):
+    """A metric with a threshold, applied to the contents of some items."""
+
+    def linked(self, contents: pa.Array) -> np.ndarray:
+        """The matrix of which items are within the threshold distance of which."""
 
-Verifier = Callable[[pa.Array], np.ndarray]
+    def central(self, contents: pa.Array, sample: pa.Array) -> np.ndarray:
+        """Which items are within half that distance of a point that depends on the `sample` alone."""
 
 
-def _seats(originals: DataFrame, block_rows: int, store: Store) -> DataFrame:
-    """One row per item and tile, with the `earlier` leaders under which the item also appears."""
+def _leaders(originals: DataFrame, store: Store) -> DataFrame:
+    """The items that share a bucket with another, with the ascending `leaders` of such buckets."""
     entries = originals.select("id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
     # Read back from a table, both sides of the join are plain shuffles, whose hot keys Spark splits.
     shared = store(buckets.filter("members > 1").drop("members"))
     leaders = entries.join(shared, "bucket").groupBy("id").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    members = (
-        store(leaders.join(originals.select("id", "copies", "bytes"), "id"))
-        .select("*", F.posexplode("leaders").alias("place", "leader"))
-        .select("id", "copies", "bytes", "leader", F.slice("leaders", 1, F.col("place")).alias("earlier"))
+    return leaders.join(originals.select("id", "copies", "bytes"), "id")
+
+
+def _members(items: DataFrame) -> DataFrame:
+    """One row per item and `leader`, with the `earlier` leaders under which the item also appears."""
+    members = items.select("*", F.posexplode("leaders").alias("place", "leader"))
+    more = {"earlier": F.slice("leaders", 1, F.col("place")), "settled": F.lit(False)}
+    return members.withColumns(more).drop("leaders", "place")
+
+
+def _cores(members: DataFrame, large: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The items near the centre of their first large neighbourhood, whose leader names their `core`."""
+
+    def select(batches: Batches) -> Iterator[Columns]:
+        for tile in whole_groups(batches, "tile", 1):
+            items, sample = tile.filter(tile["draw"].is_null()), tile.filter(tile["draw"].is_valid())
+            if len(items):
+                near = items.filter(similarity.central(items["content"], sample["content"]))
+                yield {"id": near["id"], "copies": near["copies"], "core": near["leader"]}
+
+    crowd = top_per_group(members.select("id", "copies", "leader").join(large, "leader"), ["id"], ["leader"], 1, "rank")
+    # Every block of a crowd gets the same sample, and so finds the same centre.
+    sample = top_per_group(crowd, ["leader"], [F.xxhash64("id")], _CENTRE_SAMPLE, "draw")
+    seats = crowd.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).unionByName(
+        sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), allowMissingColumns=True
     )
-    share = F.least(F.lit(0.5), F.greatest(F.lit(1 / block_rows), F.col("bytes") / BLOCK_BYTES))
-    return tiled(members.drop("bytes"), store(large_groups(members, "leader", share)), "leader", ["id"])
+    tiles = seats.select("id", "copies", "leader", "draw", F.xxhash64("leader", "block").alias("tile"))
+    return map_batches(in_tiles(tiles.join(contents, "id"), "id"), select, "id bigint, copies bigint, core bigint")
+
+
+def _with_cores_settled(items: DataFrame, cores: DataFrame, store: Store) -> DataFrame:
+    """The members again. In each neighbourhood, those of its largest core are settled."""
+    members = _members(items.join(cores.drop("copies"), "id", "left"))
+    largest = store(members.dropna(subset="core").groupBy("leader").agg(F.mode("core").alias("largest")))
+    # A core also acts as an earlier leader, so that no tile counts its pairs again.
+    mark = F.array_compact(F.array(F.when(F.col("core").isNotNull(), F.xxhash64("core"))))
+    settled = (F.col("core") == F.col("largest")).eqNullSafe(True)
+    marked = members.join(largest, "leader", "left")
+    return marked.withColumns({"earlier": F.concat("earlier", mark), "settled": settled})
 
 
-def _verified(seats: DataFrame, verify: Verifier) -> DataFrame:
-    """Per item and tile: its `links` there, counting copies, and the `least` id that they connect it with."""
+def _core_links(cores: DataFrame, store: Store) -> DataFrame:
+    totals = store(cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("least")))
+    return cores.join(totals, "core").select("id", (F.col("total") - F.col("copies")).alias("links"), "least")
 
+
+def _tile_links(seats: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Batches) -> Iterator[Columns]:
         for panel in whole_groups(batches, "tile", _PANEL_ROWS):
-            similar = facing(panel) & verify(panel["content"])
+            similar = facing(panel) & similarity.linked(panel["content"])
             counted = similar & (overlaps(*from_lists(panel["earlier"])) == 0)
             linked = counted.any(axis=1)
             if linked.any():
@@ -60,16 +111,28 @@ def _verified(seats: DataFrame, verify: Verifier) -> DataFrame:
                 links = counted[linked] @ panel["copies"].to_numpy()
                 yield {"id": ids[linked], "links": links, "least": ids[roots[linked]]}
 
-    in_tiles = seats.repartition("tile").sortWithinPartitions("tile", "id")
-    return map_batches(in_tiles, compare, "id bigint, links bigint, least bigint")
+    filled = seats.select("id", "copies", "earlier", "tile", "side").join(contents, "id")
+    return map_batches(in_tiles(filled, "id"), compare, "id bigint, links bigint, least bigint")
+
+
+def _links(items: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int, store: Store) -> DataFrame:
+    """Per item and tile or core: its `links` there, counting copies, and the `least` id that they connect it with."""
+    members, share, parts = _members(items), block_share("bytes", block_rows, BLOCK_BYTES), []
+    large = store(large_groups(members, "leader", share))
+    if not large.isEmpty():
+        cores = store(_cores(members, large, contents, similarity))
+        parts.append(_core_links(cores, store))
+        members = _with_cores_settled(items, cores, store)
+        large = store(large_groups(members, "leader", share))
+    return reduce(DataFrame.union, parts, _tile_links(tiled(members, large, "leader", ["id"]), contents, similarity))
 
 
-def link_classes(signatures: DataFrame, contents: DataFrame, verify: Verifier, block_rows: int) -> DataFrame:
+def link_classes(signatures: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """Return `id`, `n_links` and `class_id`, the least id that links lead to, for every row of `signatures`.
 
     `signatures` has the columns of `SIGNATURE`. Items with equal fingerprints are copies, linked
     with each other; an item without one links with nothing. `contents` holds each `id` once, with
-    its `content`. Given the contents of some items, `verify` returns the matrix of those that are similar.
+    its `content`.
     """
     with workspace(signatures.sparkSession) as store:
         signatures = store(signatures)
@@ -82,7 +145,7 @@ def link_classes(signatures: DataFrame, contents: DataFrame, verify: Verifier, b
                 F.first("buckets").alias("buckets"),
             )
         )
-        found = store(_verified(_seats(originals, block_rows, store).join(contents, "id"), verify))
+        found = store(_links(store(_leaders(originals, store)), contents, similarity, block_rows, store))
         classes = connected_groups(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
         outcomes = (
             originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

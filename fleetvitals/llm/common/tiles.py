@@ -2,6 +2,9 @@
 
 A large group is cut into blocks, and each pair of blocks is a tile that one task compares as a
 matrix. Tasks return a row per member at most, so pairs never leave the task that finds them.
+
+Members that are `settled` need no comparing with each other. They get blocks of their own, between
+which there are no tiles, so a group that is nearly all settled costs only in proportion to its size.
 """
 
 import numpy as np
@@ -17,27 +20,45 @@ TOLERANCE = 1e-9
 _MATRIX_CELLS = 1 << 22
 
 
-def large_groups(members: DataFrame, group: str, block_share: Column) -> DataFrame:
-    """The number of `blocks` of each group that needs several; a member fills `block_share` of one."""
-    return members.groupBy(group).agg(F.ceil(F.sum(block_share)).alias("blocks")).filter("blocks > 1")
+def block_share(size: str, block_rows: int, block_size: int) -> Column:
+    """How much of a block a member fills, by its number or by its `size`."""
+    return F.least(F.lit(0.5), F.greatest(F.lit(1 / block_rows), F.col(size) / block_size))
+
+
+def large_groups(members: DataFrame, group: str, share: Column) -> DataFrame:
+    """For each group that overfills one block, its `blocks` and how many of them are `open_blocks`."""
+    filled = members.groupBy(group).agg(
+        F.sum(F.when(F.col("settled"), 0).otherwise(share)).alias("open"),
+        F.sum(F.when(F.col("settled"), share).otherwise(0)).alias("closed"),
+    )
+    blocks = (F.ceil("open") + F.ceil("closed")).alias("blocks")
+    return filled.filter("open + closed > 1").select(group, blocks, F.ceil("open").alias("open_blocks"))
 
 
 def tiled(members: DataFrame, large: DataFrame, group: str, identity: list[str]) -> DataFrame:
     """Replace `group` by one row per `tile` that the member lies in, with its `side` there.
 
-    Two members of a group meet, with sides that add up to 0, in exactly one tile. Blocks follow
-    from the `identity` columns, so a retried task makes the same ones.
+    Unless both are settled, two members of a group meet in exactly one tile with sides that add up
+    to 0. Blocks follow from the `identity` columns, so a retried task makes the same ones.
     """
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64(*identity), blocks), F.col("other_block")
-    seats = members.join(large, group, "left").withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return seats.select(
+    apart = F.col("settled") & F.col("blocks").isNotNull()
+    blocks, open_blocks = (F.coalesce(name, F.lit(1)) for name in ("blocks", "open_blocks"))
+    lot, other = F.xxhash64(*identity), F.col("other_block")
+    own = F.when(apart, open_blocks + F.pmod(lot, blocks - open_blocks)).otherwise(F.pmod(lot, open_blocks))
+    others = F.when(apart, open_blocks).otherwise(blocks)
+    seats = members.join(large, group, "left").filter(others > 0)
+    return seats.withColumn("other_block", F.explode(F.sequence(F.lit(0), others - 1))).select(
         *(name for name in members.columns if name != group),
         F.xxhash64(group, F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("tinyint").alias("side"),
     )
 
 
+def in_tiles(seats: DataFrame, *order: str) -> DataFrame:
+    """Bring the rows of each tile together, in the given order."""
+    return seats.repartition("tile").sortWithinPartitions("tile", *order)
+
+
 def facing(panel: pa.RecordBatch) -> np.ndarray:
     """Which rows of some whole tiles are to be compared with which."""
     tiles, sides = panel["tile"].to_numpy(), panel["side"].to_numpy()

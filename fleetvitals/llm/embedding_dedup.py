@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found by cross-polytope hashing (Andoni et al., 2015).
 
-Three rounds of random signs and a fast Hadamard transform rotate a vector, and its largest
+Random signs and a fast Hadamard transform, three times over, rotate a vector, and its largest
 coordinate with its sign names the nearest vertex of the cross-polytope. A table's bucket is the
 vertices under several rotations. A vector also probes the buckets that it only just missed.
 """
@@ -20,6 +20,7 @@ from fleetvitals.llm.common.arrays import GOLDEN_RATIO, as_lists, chunks, from_l
 from fleetvitals.llm.common.corpus import one_per_id
 from fleetvitals.llm.common.linking import BLOCK_ROWS, SIGNATURE, link_classes
 from fleetvitals.llm.common.tasks import Batches, Columns, map_batches
+from fleetvitals.llm.common.tiles import TOLERANCE
 
 # Shorter vectors are padded to this width, because few coordinates rotate poorly.
 MIN_WIDTH = 64
@@ -103,6 +104,22 @@ def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+@dataclass(frozen=True)
+class _Cosine:
+    """The cosine in double precision, whose distance is the angle. A sample's centre is its mean direction."""
+
+    threshold: float
+
+    def linked(self, contents: pa.Array) -> np.ndarray:
+        matrix = _matrix(contents)
+        products = matrix @ matrix.T
+        return products / np.sqrt(np.outer(products.diagonal(), products.diagonal())) >= self.threshold
+
+    def central(self, contents: pa.Array, sample: pa.Array) -> np.ndarray:
+        centre, half_angle = _unit_rows(_matrix(sample)).sum(axis=0), math.acos(self.threshold) / 2
+        return _unit_rows(_matrix(contents)) @ centre > (math.cos(half_angle) + TOLERANCE) * np.linalg.norm(centre)
+
+
 def _signatures(vectors: DataFrame, plans: dict[int, CrossPolytopeHash]) -> DataFrame:
     def sign(part: pa.RecordBatch, plan: CrossPolytopeHash) -> Columns:
         matrix, scopes = _matrix(part["content"], plan.width), part["scope"].to_numpy().view(np.uint64)
@@ -156,13 +173,7 @@ def embedding_classes(
     )
     counts = vectors.groupBy("width").count().collect()
     plans = {width: plan_hash(width, count, threshold, recall, probes) for width, count in counts}
-
-    def verify(contents: pa.Array) -> np.ndarray:
-        matrix = _matrix(contents)
-        products = matrix @ matrix.T
-        return products / np.sqrt(np.outer(products.diagonal(), products.diagonal())) >= threshold
-
     signatures = _signatures(vectors, plans).unionByName(rows.filter(~usable).select("id"), allowMissingColumns=True)
-    classes = link_classes(signatures, rows.select("id", "content"), verify, block_rows)
+    classes = link_classes(signatures, rows.select("id", "content"), _Cosine(threshold), block_rows)
     named = classes.toDF("vec_id", "n_links", "component_id")
     return named.withColumn("kept", F.col("vec_id") == F.col("component_id"))

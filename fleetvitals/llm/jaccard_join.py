@@ -1,15 +1,17 @@
 """Joining documents by the Jaccard similarity of their word n-grams, with MinHash bands as candidates."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import GOLDEN_RATIO, as_lists, mixed, offsets_of
+from fleetvitals.llm.common.arrays import GOLDEN_RATIO, as_lists, mixed, offsets_of, owners_of
 from fleetvitals.llm.common.corpus import one_per_id, texts_of
 from fleetvitals.llm.common.linking import BLOCK_ROWS, SIGNATURE, link_classes
 from fleetvitals.llm.common.tasks import Columns, map_texts
@@ -46,6 +48,27 @@ def band_hashes(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int)
     return hashes
 
 
+@dataclass(frozen=True)
+class _ShingleJaccard:
+    """Jaccard similarity on full sets of n-grams. A sample's centre is the n-grams that most of it has."""
+
+    ngram: int
+    threshold: float
+
+    def linked(self, contents: pa.Array) -> np.ndarray:
+        return jaccard_reaches(*lower_words(contents).ngrams(self.ngram), self.threshold)
+
+    def _sets(self, contents: pa.Array) -> pd.DataFrame:
+        shingles, counts = lower_words(contents).ngrams(self.ngram)
+        return pd.DataFrame({"text": owners_of(counts), "shingle": shingles}).drop_duplicates()
+
+    def central(self, contents: pa.Array, sample: pa.Array) -> np.ndarray:
+        holders, sets = self._sets(sample)["shingle"].value_counts(), self._sets(contents)
+        centre = holders.index[2 * holders > len(sample)]
+        shared = np.bincount(sets["text"], sets["shingle"].isin(centre))
+        return 2 * shared >= (1 + self.threshold) * (np.bincount(sets["text"]) + len(centre) - shared)
+
+
 def jaccard_classes(
     documents: DataFrame,
     ngram: int = 5,
@@ -79,9 +102,6 @@ def jaccard_classes(
             "buckets": as_lists(band_hashes(shingles, counts, bands, rows).ravel(), bands * (counts > 0)),
         }
 
-    def verify(texts: pa.Array) -> np.ndarray:
-        return jaccard_reaches(*lower_words(texts).ngrams(ngram), threshold)
-
-    texts = one_per_id(texts_of(documents))
-    classes = link_classes(map_texts(texts, sign, SIGNATURE), texts.toDF("id", "content"), verify, block_rows)
+    texts, similarity = one_per_id(texts_of(documents)), _ShingleJaccard(ngram, threshold)
+    classes = link_classes(map_texts(texts, sign, SIGNATURE), texts.toDF("id", "content"), similarity, block_rows)
     return classes.toDF("doc_id", "n_links", "class_id").withColumn("kept", F.col("doc_id") == F.col("class_id"))

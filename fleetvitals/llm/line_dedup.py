@@ -4,6 +4,10 @@ A line is the set of its words, ordered from rare to common in the whole corpus.
 must share a word within the first few of each, so only those prefixes are shuffled. Lines that meet
 on a word pass a length filter, a positional filter and a bitmap filter, none of which can reject
 a true match. The few that are left are fetched in full, and their Jaccard similarity is computed.
+
+A word in very many prefixes usually marks a crowd of near copies. Its lines are first compared
+only in small parts, which already finds an earlier match for nearly all of them. A second pass
+compares the rest with the whole crowd, so the result is exact without trying all its pairs.
 """
 
 from collections.abc import Iterator
@@ -34,7 +38,16 @@ from fleetvitals.llm.common.tasks import (
     whole_groups,
     workspace,
 )
-from fleetvitals.llm.common.tiles import TOLERANCE, facing, jaccard_reaches, large_groups, tiled, unite
+from fleetvitals.llm.common.tiles import (
+    TOLERANCE,
+    block_share,
+    facing,
+    in_tiles,
+    jaccard_reaches,
+    large_groups,
+    tiled,
+    unite,
+)
 from fleetvitals.llm.common.words import COUNTERS, count_words, counter_of, lower_words
 from fleetvitals.operators.common.groups import top_per_group
 from fleetvitals.scratch import spilled
@@ -42,7 +55,8 @@ from fleetvitals.scratch import spilled
 # The lines that are verified as one block, and the words in them. Filtering takes larger blocks.
 BLOCK_LINES = 1024
 BLOCK_WORDS = 1 << 19
-_FILTER_BLOCKS = 8
+_FILTER_BLOCKS = 4
+_PARTS_PER_BLOCK = 16
 
 # A token is a word's frequency level followed by bits of its hash, so tokens sort from rare to common.
 _LEVEL_BITS = 7
@@ -95,9 +109,11 @@ def _first_occurrences(profiles: DataFrame) -> DataFrame:
 def _filtered_pairs(entries: dict[str, np.ndarray], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of entries, sorted by `key` (tile, then size), that may be similar lines.
 
-    At the first token that two lines share, they overlap by at most what is left of either.
+    At the first token that two lines share, they overlap by at most what is left of either. A
+    pair whose later line is `settled`, that is known to go, is of no interest.
     """
     keys, sizes, sides = entries["key"], entries["size"].astype(np.int64), entries["side"]
+    docs, lines = (entries[name] for name in _LINE)
     remaining, share = sizes - entries["position"], threshold / (1 + threshold)
     # Length and position of the shorter line bound the length of its partners.
     slack = np.floor(remaining / share + TOLERANCE).astype(np.int64) - 2 * sizes
@@ -113,18 +129,20 @@ def _filtered_pairs(entries: dict[str, np.ndarray], threshold: float) -> Iterato
         close = np.flatnonzero(flipped <= (1 - 2 * share) * total + TOLERANCE)
         left, right = left[close], right[close]
         possible = (remaining[right] >= share * total[close] - TOLERANCE) & (sides[left] == -sides[right])
-        yield left[possible], right[possible]
+        left_first = (docs[left] < docs[right]) | (docs[left] == docs[right]) & (lines[left] < lines[right])
+        wanted = possible & ~entries["settled"][np.where(left_first, right, left)]
+        yield left[wanted], right[wanted]
 
 
-def _candidates(lines: DataFrame, threshold: float, block_lines: int, store: Store) -> DataFrame:
-    """Lines with a `group`, such that any two similar lines have one in common."""
+def _candidates(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Lines with a `group`, such that any two that pass the filters in a tile have one in common."""
 
     def group(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile", 1 << 13):
             tiles = owners_of(np.diff(run_starts(batch["tile"].to_numpy()), append=len(batch)))
             keys = tiles << 40 | batch["size"].to_numpy()
             order = np.argsort(keys)
-            entries = {name: batch[name].to_numpy()[order] for name in batch.column_names} | {"key": keys[order]}
+            entries = {name: np.asarray(batch[name])[order] for name in batch.column_names} | {"key": keys[order]}
             roots = np.arange(len(batch))
             for left, right in _filtered_pairs(entries, threshold):
                 unite(roots, left, right)
@@ -133,21 +151,13 @@ def _candidates(lines: DataFrame, threshold: float, block_lines: int, store: Sto
             names = np.full(len(batch), np.iinfo(np.int64).max)
             own_names = mixed(entries["doc_id"][paired]).view(np.int64) + entries["line_no"][paired]
             np.minimum.at(names, roots[paired], own_names)
-            yield {name: entries[name][paired] for name in (*_LINE, "size")} | {"group": names[roots[paired]]}
+            yield {"group": names[roots[paired]]} | {name: values[paired] for name, values in entries.items()}
 
-    postings = lines.select(*_LINE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token"))
-    block = block_lines * _FILTER_BLOCKS
-    # A word that is rarer than a block is long cannot fill one, so it need not be counted again.
-    frequent = postings.filter(F.col("token") >= int(_level(block)) << _HASH_BITS)
-    seats = tiled(postings, store(large_groups(frequent, "token", F.lit(1 / block))), "token", _LINE)
-    in_tiles = seats.repartition("tile").sortWithinPartitions("tile")
-    return map_batches(in_tiles, group, "doc_id long, line_no int, size int, group long").distinct()
+    return map_batches(tiles, group, "doc_id long, line_no int, size int, settled boolean, group long").distinct()
 
 
-def _later_matches(
-    candidates: DataFrame, texts: DataFrame, threshold: float, block_lines: int, store: Store
-) -> DataFrame:
-    """The candidates that are similar to an earlier line of their group; one may be named several times."""
+def _later_matches(tiles: DataFrame, texts: DataFrame, threshold: float, block_lines: int, store: Store) -> DataFrame:
+    """The lines that are similar to an earlier one whose prefix they meet in a tile."""
 
     def verify(batches: Batches) -> Iterator[Columns]:
         for panel in whole_groups(batches, "tile", 64):
@@ -156,7 +166,7 @@ def _later_matches(
             later = np.tril(similar).any(axis=1)
             yield {name: panel[name].to_numpy()[later] for name in _LINE}
 
-    share = F.least(F.lit(0.5), F.greatest(F.lit(1 / block_lines), F.col("size") / BLOCK_WORDS))
+    candidates, share = store(_candidates(tiles, threshold)), block_share("size", block_lines, BLOCK_WORDS)
     seats = tiled(candidates, store(large_groups(candidates, "group", share)), "group", _LINE)
     wanted = seats.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "tile", "side")).alias("seats"))
     fetched = (
@@ -165,16 +175,32 @@ def _later_matches(
         .select("doc_id", "lines", F.inline("seats"))
         .select(*_LINE, "tile", "side", F.get("lines", "line_no").alias("text"))
     )
-    in_tiles = fetched.repartition("tile").sortWithinPartitions("tile", *_LINE)
-    return map_batches(in_tiles, verify, "doc_id long, line_no int")
+    return map_batches(in_tiles(fetched, *_LINE), verify, "doc_id long, line_no int").distinct()
+
+
+def _all_matches(lines: DataFrame, texts: DataFrame, threshold: float, block_lines: int, store: Store) -> DataFrame:
+    """Every line that is similar to an earlier one; it may be named twice."""
+    postings = lines.select(*_LINE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token"))
+    block, unsettled = block_lines * _FILTER_BLOCKS, {"settled": F.lit(False), "side": F.lit(0)}
+    # A word that is rarer than a block is long cannot fill one, so it need not be counted again.
+    frequent = postings.filter(F.col("token") >= int(_level(block)) << _HASH_BITS)
+    crowds = store(large_groups(frequent.withColumns(unsettled), "token", F.lit(1 / block)))
+    part = F.pmod(F.xxhash64("token", *_LINE), _PARTS_PER_BLOCK * F.col("blocks"))
+    parts = postings.join(crowds, "token", "left").withColumn("tile", F.xxhash64("token", part)).drop(*crowds.columns)
+    matched = store(_later_matches(in_tiles(parts).withColumns(unsettled), texts, threshold, block_lines, store))
+    if crowds.isEmpty():
+        return matched
+    crowded = frequent.join(crowds, "token", "left_semi")
+    marked = store(crowded.join(matched.withColumn("settled", F.lit(True)), _LINE, "left").fillna({"settled": False}))
+    tiles = tiled(marked, store(large_groups(marked, "token", F.lit(1 / block))), "token", _LINE)
+    return matched.union(_later_matches(in_tiles(tiles), texts, threshold, block_lines, store))
 
 
 def _kept_lines(texts: DataFrame, threshold: float, counters: int, block_lines: int) -> DataFrame:
     """`doc_id` and the ascending numbers of the lines `kept`, for documents that keep or nearly keep any."""
     with workspace(texts.sparkSession) as store:
         lines = store(_first_occurrences(_profiles(texts, threshold, counters)))
-        candidates = store(_candidates(lines, threshold, block_lines, store))
-        matched = _later_matches(candidates, texts, threshold, block_lines, store)
+        matched = _all_matches(lines, texts, threshold, block_lines, store)
         both = lines.select(*_LINE).unionByName(matched.toDF("doc_id", "matched"), allowMissingColumns=True)
         kept = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_set("matched")))
         return spilled(both.groupBy("doc_id").agg(kept.alias("kept")))

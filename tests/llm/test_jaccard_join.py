@@ -5,7 +5,9 @@ from fractions import Fraction
 import pytest
 
 from fleetvitals.llm import queries
+from fleetvitals.llm.common import linking
 from fleetvitals.llm.jaccard_join import choose_banding, jaccard_classes
+from fleetvitals.specifications import specification
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -16,8 +18,8 @@ from tests.llm.support import (
     prose,
     reaches,
     shingles,
-    table,
 )
+from tests.support import assert_matches_sql
 
 
 def all_pairs(texts):
@@ -51,10 +53,21 @@ def test_links_and_classes_equal_those_of_all_pairs_also_where_groups_are_cut_in
     assert outcome(jaccard_classes(frame(spark, rows), block_rows=8)) == expected
 
 
-def test_the_sample_corpus_equals_all_pairs(spark, small_corpus):
-    expected = all_pairs({row["doc_id"]: row["text"] for row in table(small_corpus, "documents")})
-    assert any(links for links, _ in expected.values())
-    assert outcome(queries.near_duplicate_documents(spark, small_corpus)) == expected
+def test_the_sample_corpus_matches_its_specification(spark, medium_corpus):
+    classes = queries.near_duplicate_documents(spark, medium_corpus)
+    assert_matches_sql(classes, medium_corpus, specification("near_duplicate_documents"))
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counted_tiles(*arguments, tiled=linking.tiled):
+        seats.append(tiled(*arguments).count())
+        return tiled(*arguments)
+
+    seats, crowd, text = [], 5000, prose(1, 100, 10**6)
+    monkeypatch.setattr(linking, "tiled", counted_tiles)
+    rows = [*((number, f"{text} visitor {number}") for number in range(crowd)), (crowd, f"{text} {prose(2, 15)}")]
+    assert set(outcome(jaccard_classes(frame(spark, rows), block_rows=64)).values()) == {(crowd, 0)}
+    assert seats[0] < 4 * crowd
 
 
 def test_no_documents_give_no_rows(spark):

@@ -5,9 +5,11 @@ from fractions import Fraction
 
 import pytest
 
-from fleetvitals.llm import queries
+from fleetvitals.llm import line_dedup, queries
 from fleetvitals.llm.line_dedup import remove_repeated_lines
-from tests.llm.support import CLASHING, ODD_TEXTS, by_id, edited, frame, least_text_per_id, prose, reaches, table
+from fleetvitals.specifications import specification
+from tests.llm.support import CLASHING, ODD_TEXTS, by_id, edited, frame, least_text_per_id, prose, reaches
+from tests.support import assert_matches_sql
 
 
 def all_pairs(texts, fraction):
@@ -48,9 +50,21 @@ def test_exactly_the_later_matches_go_also_where_groups_are_cut_into_blocks(spar
     assert {row[name] for row in found.values() for name in CLASHING} == {"extra"}
 
 
-def test_the_sample_corpus_equals_all_pairs(spark, small_corpus):
-    expected = all_pairs({row["doc_id"]: row["text"] for row in table(small_corpus, "documents")}, Fraction(4, 5))
-    assert outcome(by_id(queries.deduplicated_lines(spark, small_corpus))) == expected
+def test_the_sample_corpus_matches_its_specification(spark, medium_corpus):
+    cleaned = queries.deduplicated_lines(spark, medium_corpus)
+    assert_matches_sql(cleaned, medium_corpus, specification("deduplicated_lines"))
+
+
+def test_a_crowd_of_near_copies_goes_without_comparing_its_pairs(spark, monkeypatch):
+    def counted_tiles(*arguments, tiled=line_dedup.tiled):
+        seats.append(tiled(*arguments).count())
+        return tiled(*arguments)
+
+    seats, crowd = [], 20_000
+    monkeypatch.setattr(line_dedup, "tiled", counted_tiles)
+    rows = [(number, f"this page was last seen by our dear visitor number {number}") for number in range(crowd)]
+    cleaned = remove_repeated_lines(frame(spark, rows), block_lines=256)
+    assert list(by_id(cleaned.filter("n_removed = 0"))) == [0] and len(seats) == 3 and max(seats) < 3 * crowd
 
 
 def test_no_documents_give_no_rows(spark):
