@@ -3,7 +3,8 @@
 Every token of the training texts is counted exactly, in a table that grows with the corpus. The
 commonest tokens are symbols of the network. Any other is represented by the symbol of its ending,
 and shares that symbol's probability by its count. Each task trains on its own partition from the
-same parameters, and the results are averaged (McDonald, Hall and Mann, 2010).
+same parameters, and the results are averaged (McDonald, Hall and Mann, 2010). Copies that set out
+from random parameters drift apart and average badly, so they set out from a briefly trained model.
 """
 
 from collections.abc import Iterator
@@ -132,13 +133,15 @@ def fit_language_model(
     width: int = 16,
     classes: int = 64,
     epochs: int = 1,
+    warm_up_tokens: int = 1_000_000,
     broadcast_tokens: int = 1 << 20,
 ) -> LanguageModel:
     """Count and train on every whole `text`. Null is empty, and repeated rows count each time.
 
     Up to `words` tokens that occur `min_count` times get vectors of their own, `width` wide. The
     counts of at most `broadcast_tokens` tokens are sent to the executors; the rest stay in a table
-    that scoring joins. Without rows, every token is unseen.
+    that scoring joins. About `warm_up_tokens` tokens set the point from which the `epochs` over all
+    texts start. Without rows, every token is unseen.
     """
     texts = texts_of(documents).select("text")
     partial = map_batches(texts, _count_tokens, "token bigint, count bigint")
@@ -154,10 +157,11 @@ def fit_language_model(
     rare = level <= int(max(from_the_top.index[from_the_top > broadcast_tokens], default=-1))
     vocabulary, masses = _vocabulary(counts.filter(~rare).toArrow(), spectrum, words, min_count)
     network = LogBilinear(masses, context, width, classes)
-    for _ in range(epochs):
-        _train_epoch(texts, vocabulary, network)
-    sizes = int(spectrum["total"].sum()), int(spectrum["tokens"].sum())
-    return LanguageModel(network, vocabulary, counts.filter(rare), *sizes)
+    total, distinct = int(spectrum["total"].sum()), int(spectrum["tokens"].sum())
+    warm_up = texts.sample(min(1.0, warm_up_tokens / max(total, 1)), seed=0).repartition(1)
+    for rows in (warm_up.sortWithinPartitions(F.xxhash64("text")), *[texts] * epochs):
+        _train_epoch(rows, vocabulary, network)
+    return LanguageModel(network, vocabulary, counts.filter(rare), total, distinct)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
