@@ -24,6 +24,8 @@ from fleetvitals.scratch import spilled
 
 # Alignment scores per word.
 MATCH, MISMATCH, GAP = 2, -1, -1
+# An alignment reaches this many item words beyond its outermost seeds, so a chance seed in a long item is cheap.
+EXTENSION = 128
 
 # Where in a seed's hash the bits lie that it sets in its word of the Bloom filter.
 _FILTER_SHIFTS = (40, 46, 52, 58)
@@ -127,20 +129,30 @@ def _passages(texts: DataFrame, bloom: np.ndarray, n: int, reach: int) -> DataFr
 
 
 def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item beside each `window` of text where its seeds say that it would lie, give or take half its length."""
+    """The `words` of an item around some seeds, beside the `window` of text where those say that it lies.
+
+    Seeds go together if they put the item in about the same place, give or take half its length.
+    """
     hits = passages.select("doc_id", "passage_begin", F.inline(F.arrays_zip("places", "grams")).alias("place", "gram"))
+    band = F.floor((F.col("place") - F.col("first")) / F.least("item_words", F.lit(4 * EXTENSION)))
     windows = (
         hits.join(seeds, "gram")
-        .groupBy("doc_id", "passage_begin", "item_id", F.expr("floor((place - first) / item_words)"))
+        .groupBy("doc_id", "passage_begin", "item_id", band)
         .agg(
             F.expr("greatest(passage_begin, int(min(place - last - item_words DIV 2)))").alias("begin"),
             F.expr("int(max(place - first + item_words + item_words DIV 2))").alias("end"),
+            F.greatest(F.min("first") - EXTENSION, F.lit(0)).alias("item_begin"),
+            (F.max("last") + EXTENSION).alias("item_end"),
         )
     )
     window = F.slice("passage", F.col("begin") - F.col("passage_begin") + 1, F.col("end") - F.col("begin"))
-    placed = windows.join(passages, ["doc_id", "passage_begin"])
-    cut = placed.select("doc_id", "item_id", "begin", window.alias("window"))
-    return cut.join(items.select("item_id", "words"), "item_id")
+    words = F.slice("words", F.col("item_begin") + 1, F.col("item_end") - F.col("item_begin"))
+    return (
+        windows.join(passages, ["doc_id", "passage_begin"])
+        .select("doc_id", "item_id", "item_begin", "item_end", "begin", window.alias("window"))
+        .join(items, "item_id")
+        .select("doc_id", "item_id", "begin", "window", F.size("words").alias("item_words"), words.alias("words"))
+    )
 
 
 def smith_waterman(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +187,7 @@ def _align(batches: Batches) -> Iterator[Columns]:
             yield {
                 "doc_id": pairs["doc_id"],
                 "item_id": pairs["item_id"],
-                "item_words": items[1],
+                "item_words": pairs["item_words"],
                 "score": scores,
                 "begin_word": pairs["begin"].to_numpy() + begins,
                 "end_word": pairs["begin"].to_numpy() + ends,
@@ -206,8 +218,8 @@ def find_leaks(
     with workspace(documents.sparkSession) as store:
         items = store(_items(benchmark, texts, seeding.words))
         seeds = store(_seeds(items, seeding))
-        longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-        passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, longest * 3 // 2))
+        reach = min(items.agg(F.max(F.size("words"))).first()[0] or 0, EXTENSION) * 3 // 2
+        passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
         schema = "doc_id long, item_id long, item_words long, score long, begin_word long, end_word long"
         aligned = map_batches(_pairs(passages, seeds, items), _align, schema)
         length = F.col("item_words")

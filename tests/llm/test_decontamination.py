@@ -75,6 +75,14 @@ def test_exact_edited_and_partial_copies_score_as_a_full_alignment_does(spark):
     assert len(verdicts) == len(texts) + 5 and verdicts[len(texts)]["item_id"] is None
 
 
+def test_a_very_long_item_is_found_whole_or_in_part(spark):
+    item = prose(1, 5000, 10**6).split()
+    texts = [item, item[3000:3030], item[100:104] + item[4000:4004]]
+    documents = frame(spark, [(number, " ".join(["before", *text, "after"])) for number, text in enumerate(texts)])
+    leaks = by_id(find_leaks(documents, frame(spark, [(1, " ".join(item))], "item_id")))
+    assert {doc_id: (row["score"], row["begin_word"]) for doc_id, row in leaks.items()} == {0: (10_000, 1), 1: (60, 1)}
+
+
 def test_the_sample_corpus_loses_exactly_the_documents_that_hold_an_item(spark, medium_corpus):
     items = [" ".join(words(row["text"])) for row in table(medium_corpus, "benchmark")]
     texts = {row["doc_id"]: " ".join(words(row["text"])) for row in table(medium_corpus, "documents")}
