@@ -140,16 +140,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """One row per `sequence_id`, with its `ids` padded to `capacity` and the `doc_ids` and `lengths` of its pieces."""
+    """One row per `sequence_id`, with its `ids` and the `doc_ids` and `lengths` of its pieces.
+
+    The ids are padded to `capacity`, unless they are a power of two, which batches well as it is.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.when(F.bit_count("filled") == 1, F.col("filled")).otherwise(capacity) * ID_TYPE.itemsize
     return (
         packed.groupBy("sequence_id")
-        .agg(pieces.alias("pieces"))
+        .agg(pieces.alias("pieces"), F.sum("length").cast("int").alias("filled"))
         .select(
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
+            F.rpad(joined, padded, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
         )
     )

@@ -56,10 +56,17 @@ def test_every_id_lies_in_exactly_one_place_of_one_sequence(spark, vocabulary_fi
     assert len(assembled) == len(sequences)
     for row in assembled:
         content = b"".join(piece["ids"] for piece in sequences[row["sequence_id"]])
-        assert row["ids"] == content + b"\x09\0\0\0" * (64 - sum(row["lengths"]))
+        assert row["ids"].startswith(content)
         assert row["doc_ids"] == [piece["doc_id"] for piece in sequences[row["sequence_id"]]]
 
 
+def test_sequences_are_padded_unless_they_are_a_power_of_two(spark):
+    pieces = [(length, 0, 7, length, b"abcd" * length) for length in (3, 4, 8)]
+    packed = spark.createDataFrame(pieces, "sequence_id long, offset long, doc_id long, length long, ids binary")
+    padded = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed, pad_id=9, capacity=8))}
+    assert padded == {3: b"abcd" * 3 + b"\x09\0\0\0" * 5, 4: b"abcd" * 4, 8: b"abcd" * 8}
+
+
 def test_the_sample_corpus_needs_little_padding(spark, small_corpus, token_ids):
     pieces = records(queries.sequence_packing(spark, small_corpus))
     ids = {row["doc_id"]: np.array([*token_ids(row["text"]), 1], "<u4") for row in table(small_corpus, "documents")}
