@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.operators.common.groups import has_group_over, top_per_group
 from fleetvitals.scratch import spilled
+from fleetvitals.sources import files
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -13,11 +14,22 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_DEALT_BYTES = 2 << 20
+_MAX_DEALT_TASKS = 128
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. One small file may be a single row group, which one task would get, so it is dealt out."""
+    documents, path = read_table(spark, data_dir, "documents"), f"{data_dir}/documents.parquet"
+    tasks = -(-files.size(spark, path) // _DEALT_BYTES) if files.is_file(spark, path) else 1
+    cores = spark.sparkContext.defaultParallelism
+    return documents.repartition(min(tasks, cores), "doc_id") if 1 < tasks <= _MAX_DEALT_TASKS else documents
+
+
 def texts_of(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Only the id and the `text`, so that no other column can clash with an operator's own."""
     return rows.select(F.col(key).cast("bigint").alias(key), F.col("text").cast("string").alias("text"))

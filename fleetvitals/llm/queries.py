@@ -15,7 +15,7 @@ from fleetvitals.llm import (
     token_files,
     toxicity,
 )
-from fleetvitals.llm.common.corpus import in_fold, read_table
+from fleetvitals.llm.common.corpus import in_fold, read_documents, read_table
 from fleetvitals.llm.common.tokenizing import ID_TYPE, tokenizer_path
 from fleetvitals.scratch import fresh_folder
 
@@ -36,7 +36,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: flo
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, disguised words included. A fifth of the labels is held out."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    documents, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
     return _with_held_out(toxicity.score_toxicity(documents, model), held_out)
 
@@ -46,7 +46,7 @@ def token_file_export(
 ) -> DataFrame:
     """Write all documents as randomly accessible token files, and read back each one's place and checksum."""
     folder = output_dir or fresh_folder(spark, "token-files")
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     token_files.write_token_files(documents, folder, tokenizer_path(VOCABULARY, tokenizer_dir), FILE_END_ID)
     n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("bigint")
     written = token_files.read_token_files(spark, folder)
@@ -55,14 +55,14 @@ def token_file_export(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document copies a benchmark item, exactly or with edits, and which one most closely."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
     return decontamination.contamination_by_document(documents, leaks)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a model of the corpus. A tenth of the texts is held out."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(10, 0)
+    documents, held_out = read_documents(spark, data_dir), in_fold(10, 0)
     model = language_model.fit_language_model(documents.filter(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     scores = language_model.score_documents(documents, model)
@@ -72,7 +72,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     pieces = packing.cut_into_pieces(documents, tokenizer_path(VOCABULARY, tokenizer_dir), SEQUENCE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -80,13 +80,13 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return line_dedup.remove_repeated_lines(documents, threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good every document is, from pairs of labelled ones. A third of the labels is held out."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    documents, held_out = read_documents(spark, data_dir), in_fold(3, 1)
     model = quality.fit_from_labels(documents, read_table(spark, data_dir, "labels").filter(~held_out))
     return _with_held_out(quality.score_quality(documents, model), held_out)
 
@@ -100,7 +100,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     findings = secret_scan.find_secrets(documents, owner="source", repository="doc_id")
     return secret_scan.secret_spans(documents, findings).select(
         "doc_id",
@@ -114,4 +114,4 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Every document with the number of its near copies by five-word shingles, and the one that stands for them."""
-    return jaccard_join.jaccard_classes(read_table(spark, data_dir, "documents"), threshold=threshold)
+    return jaccard_join.jaccard_classes(read_documents(spark, data_dir), threshold=threshold)
