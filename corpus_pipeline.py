@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from fleetvitals.llm.common.corpus import one_per_id, read_table
+from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table
 from fleetvitals.llm.common.tokenizing import tokenizer_path
 from fleetvitals.llm.queries import SEQUENCE_END_ID, VOCABULARY
 from fleetvitals.scratch import fresh_folder, spilled
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, as do rows without an id. Rows that share an id go together.
     """
-    model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = toxicity.fit_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return _without(docs, toxicity.score_toxicity(docs, model).filter("predicted = 1"))
 
 
@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     A stage's folder appears only when it is whole. Give the same `output_dir` again to resume a run.
     """
     folder = output_dir or fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         result = f"{number}-{name}"
         if not files.exists(spark, f"{folder}/{result}"):
