@@ -60,7 +60,8 @@ def due_slots(database_polls: DataFrame, as_of: datetime) -> DataFrame:
         .join(with_next, list(CATALOG_POLL))
         .withColumns(bounds)
         .filter("first <= last")
-        .select(*SCHEDULER_JOB, period, "last", F.explode(F.sequence("first", "last", period * _STRETCH)).alias("first"))
+        .withColumn("first", F.explode(F.sequence("first", "last", period * _STRETCH)))
+        .select(*SCHEDULER_JOB, "period", "first", "last")
         .distinct()
     )
     starts = F.sequence("first", F.least("last", F.col("first") + period * (_STRETCH - 1)), period)

@@ -11,7 +11,7 @@ from fleetvitals.functions.times import moment, seconds_between
 from fleetvitals.operators.sessions.activity import blocker_instance, distinct_samples
 from fleetvitals.sources.schemas import POLL, SAMPLE, SESSION
 
-_STATE = ("con_name", "username", "status", "sql_id", "event", "seconds_in_wait", "blocking_instance", "blocking_session")
+_STATE = "con_name username status sql_id event seconds_in_wait blocking_instance blocking_session".split()
 
 
 def session_lines(samples: DataFrame, screens: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:

@@ -83,8 +83,8 @@ POOLS = {
         "Finding 2 (007% of activity)\nstatement 0123456789abcd, statement ABCDEFGHIJKLM\nAdvice: ",
         " Finding 1 (5% of activity)\nFinding 2 (6% of activity)\nGröße\nAdvice:  😀",
         "Finding 3 (9% of activity)\nGröße\nAdvice:  \uff5e\nFinding 4 (1% of activity)",
-        *("Finding 1 (5% of activity)\n \nlate", "\tFinding 1 (5% of activity)\nx", "Finding 1 (1234567890% of activity)\nx"),
-        *TEXTS[:4],
+        *("Finding 1 (5% of activity)\n \nlate", "\tFinding 1 (5% of activity)\nx"),
+        *("Finding 1 (1234567890% of activity)\nx", *TEXTS[:4]),
     ],
     "sql_fulltext": [
         *("SELECT 1 FROM t1 WHERE a = 'x''y'", " select\t23 from T1 where a = ''\n", "ÄB :1 $2 #3 _4 5.6 'a'7 'open"),

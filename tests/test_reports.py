@@ -205,7 +205,7 @@ def test_text_pages_of_every_kind_show_all_of_forty_statements(spark, fleet, tmp
     names = [f"s{number:02}" for number in range(40)]
     more = {
         "awr_sqlstats": [dict(snap_id=2, sql_id=name, elapsed_time_delta=1) for name in names],
-        "session_samples": [dict(sid=9 + n, sql_id=s, con_name="App", wait_class="Commit") for n, s in enumerate(names)],
+        "session_samples": [dict(sid=n, sql_id=s, con_name="App", wait_class="CPU") for n, s in enumerate(names, 9)],
         "sql_cursors": [dict(sql_id=name, sql_fulltext=f"text of {name}") for name in names],
     }
     busy = write_tables(copytree(fleet, tmp_path / "data"), more)

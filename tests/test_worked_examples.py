@@ -6,7 +6,18 @@ from datetime import timedelta
 import pytest
 
 from fleetvitals.loads.workload_history import WorkloadHistory
-from fleetvitals.plans import catalog, health, hosts, loads, overviews, protection, scheduler, sessions, statements, storage
+from fleetvitals.plans import (
+    catalog,
+    health,
+    hosts,
+    loads,
+    overviews,
+    protection,
+    scheduler,
+    sessions,
+    statements,
+    storage,
+)
 from fleetvitals.sources.schemas import SCHEMAS
 from fleetvitals.sources.telemetry import read_tables
 from tests.support import Stopped, at, rows_of, stop, write_tables
@@ -166,7 +177,7 @@ def test_failed_job_snapshot_context(spark, fleet):
 
 
 def test_waits_during_backups(spark, fleet):
-    waits = [(at(0), 1, "Commit"), (at(0), 2, "Commit"), (at(0), 3, "Commit"), (at(5), 1, "Idle"), (at(10), 1, "Commit")]
+    waits = [*((at(0), sid, "Commit") for sid in (1, 2, 3)), (at(5), 1, "Idle"), (at(10), 1, "Commit")]
     data = fleet(
         session_samples=named("sample_ts sid wait_class", *waits),
         backup_jobs=named("session_recid start_time end_time", (1, at(0), at(10)), (2, at(-5), at(6)), (3, None, None)),
@@ -215,7 +226,8 @@ def test_tablespace_growth_forecast(spark, fleet):
 def test_mount_point_forecast(spark, fleet):
     # Listings made up for the test. A tenth of the size is reserved, so only 90M can be filled.
     listings = [(at(hours=12 * n), f"/dev/a 100M {40 + 5 * n}M {50 - 5 * n}M 50% /a") for n in range(3)]
-    forecast = rows_of(hosts.mount_point_forecast(spark, fleet(host_outputs=named("captured_at output_text", *listings))))
+    data = fleet(host_outputs=named("captured_at output_text", *listings))
+    forecast = rows_of(hosts.mount_point_forecast(spark, data))
     assert forecast == [("alpha", "/a", 3, 50.0, 90.0, pytest.approx(10), pytest.approx(4))]
 
 
@@ -234,7 +246,7 @@ def test_scheduler_missed_runs(spark, fleet, tmp_path):
     hourly = job | dict(state="SCHEDULED", repeat_interval="FREQ=HOURLY", next_run_date=at(-30))
     other = hourly | dict(job_name="OTHER", repeat_interval="FREQ=YEARLY")
     # Slots start at minutes 30, 90 and 150; from the second poll on the job is disabled.
-    polls = [dict(scheduler_jobs=[hourly, other]), dict(polled_at=at(210), scheduler_jobs=[job | dict(state="DISABLED")])]
+    polls = named("polled_at scheduler_jobs", (at(0), [hourly, other]), (at(210), [job | dict(state="DISABLED")]))
     data = fleet(database_polls=polls, job_runs=[job | dict(log_id=n, log_date=at(n)) for n in (29, 90, 210)])
     missed = scheduler.scheduler_missed_runs(spark, data, f"{tmp_path}/out", as_of=at(600))
     assert rows_of(missed) == [(1, "APP", "SHOP", "SYNC", 3, 2, at(30), at(150))]
@@ -269,14 +281,17 @@ def test_container_daily_usage_is_corrected_by_late_rows(spark, fleet, tmp_path)
     )
     loads.container_daily_usage(spark, data, f"{tmp_path}/out")
     usage = loads.container_daily_usage(spark, fleet(job_runs=[dict(run_s=7)]), f"{tmp_path}/out", since=at())
-    assert rows_of(usage) == [(1, at().date(), "APP", 30, 0, 1, 7, 2.0, 75.0), (1, at().date(), None, 10, 0, 0, 0, None, 25.0)]
+    assert rows_of(usage) == [
+        (1, at().date(), "APP", 30, 0, 1, 7, 2.0, 75.0),
+        (1, at().date(), None, 10, 0, 0, 0, None, 25.0),
+    ]
 
 
 def test_a_purge_that_stops_half_way_is_completed_by_the_next(spark, fleet, tmp_path, monkeypatch):
     control = dict(con_id=1, retention_s=int(timedelta(days=2).total_seconds()))
     data = fleet(
         database_polls=[dict(containers=[ROOT], snapshot_controls=[control])],
-        awr_snapshots=[dict(dbid=dbid, snap_id=n, end_interval_time=at(days=n)) for dbid in (10, 11) for n in (1, 3, 4)],
+        awr_snapshots=[dict(dbid=d, snap_id=n, end_interval_time=at(days=n)) for d in (10, 11) for n in (1, 3, 4)],
         awr_sqlstats=[dict(snap_id=n) for n in range(1, 6)],
     )
     polls, *rows = read_tables(spark, data, "database_polls", "awr_snapshots", "awr_sqlstats")
@@ -303,9 +318,11 @@ def test_current_screens_show_the_newest_poll_and_are_replaced_by_the_next(spark
         return rows_of(shown, "sid", "age_s", "waiters", "is_working", "undo_records")
 
     waiter = dict(sid=2, saddr="A2", blocking_session=1, username="ann", wait_class="Commit", module=' a|"b"\nc ')
+    holder = [dict(sample_ts=at(minute), con_name="APP") for minute in (0, 1, 9)]
+    undo = (at(0), 99), (at(1), 3), (at(1), 4)
     data = fleet(
-        session_samples=[dict(sample_ts=at(minute), con_name="APP") for minute in (0, 1, 9)] + [waiter | dict(sample_ts=at(1))],
-        session_resources=named("sample_ts used_urec", (at(0), 99), (at(1), 3), (at(1), 4), view_name="transaction", addr="A1"),
+        session_samples=[*holder, waiter | dict(sample_ts=at(1))],
+        session_resources=named("sample_ts used_urec", *undo, view_name="transaction", addr="A1"),
     )
     assert lines(data) == [(1, 120.0, 1, False, 7), (2, 120.0, 0, True, None)]
     assert blocked_on_screen() == [("2", ' a|"b"\nc ')]
