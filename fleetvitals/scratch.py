@@ -13,14 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. On a single machine, else one that ends with the application."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetvitals-"))
+    filesystem, temporary = files.locate(spark, "file:" + tempfile.mkdtemp(prefix="fleetvitals-"))
+    filesystem.deleteOnExit(temporary)
+    context.setCheckpointDir(temporary.toString())
     return context.getCheckpointDir()
 
 
