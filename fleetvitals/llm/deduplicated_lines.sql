@@ -13,7 +13,8 @@ WITH lines AS (
     GROUP BY a.place, b.place, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)
 )
 SELECT doc_id,
-       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), ''), NULL) AS text,
+       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), ''), NULL)
+           AS text,
        count(line) AS n_lines, count(removed) AS n_removed
 FROM (SELECT doc_id FROM documents) LEFT JOIN lines USING (doc_id) LEFT JOIN repeats USING (place)
 GROUP BY doc_id

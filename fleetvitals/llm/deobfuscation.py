@@ -47,7 +47,8 @@ _LETTER, _DIGIT, _SYMBOL, _FINAL, _JOINER, _SPACE = (1 << bit for bit in range(6
 _DROPPED = 0x110000
 # Longer runs of characters are no words, and are decoded in pieces of this length.
 _MAX_SPAN = 96
-_LATTICE_POSITIONS = 1 << 17
+_STRETCH = 1 << 20
+_PATHS_AT_ONCE = 1 << 19
 
 
 @cache
@@ -171,6 +172,8 @@ def _lattice(codes: np.ndarray) -> _Lattice:
         DROP_JOINER,
     )
     choices = np.count_nonzero(emissions, axis=1).take(codes[places], mode="clip")
+    # No letter comes three times in a row, so from the third equal symbol on there are no more readings.
+    choices[third[places]] = 1
     costs = np.stack([keep, drop, np.full(len(places), READ_LOOKALIKE)])
     return _Lattice(lengths[order], places, codes[places], 1 + choices * doubtful[places], costs)
 
@@ -215,14 +218,22 @@ def _viterbi(lattice: _Lattice, firsts: np.ndarray, lengths: np.ndarray, model:
         trail = parents[best]
 
 
+def _restore_in_place(codes: np.ndarray, model: np.ndarray) -> None:
+    lattice = _lattice(np.append(codes, np.uint32(ord("\n"))))
+    firsts = offsets_of(lattice.lengths)[:-1]
+    # Many readings in a row keep many paths alive, so such words are decoded fewer at a time.
+    for begin, end in chunks(np.add.reduceat(lattice.arcs**3, firsts), _PATHS_AT_ONCE):
+        _viterbi(lattice, firsts[begin:end], lattice.lengths[begin:end], model, codes)
+
+
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     """The likeliest undisguised form of each text, in lower case. Null is empty."""
     codes, offsets = _code_points(texts)
-    lattice, restored = _lattice(codes), codes.copy()
-    firsts = offsets_of(lattice.lengths)[:-1]
-    # Many readings in a row keep many paths alive, so such words are decoded fewer at a time.
-    for begin, end in chunks(np.add.reduceat(lattice.arcs**3, firsts), 4 * _LATTICE_POSITIONS):
-        _viterbi(lattice, firsts[begin:end], lattice.lengths[begin:end], model, restored)
+    restored = codes.copy()
+    # A very long text is decoded in stretches, each of which ends at a line end nearby or else at a space.
+    cuts = [near + codes[near : near + 4096].argmin() for near in range(_STRETCH, len(codes), _STRETCH)]
+    for stretch in np.split(restored, cuts):
+        _restore_in_place(stretch, model)
     spoken = restored != _DROPPED
     offsets = offsets - np.searchsorted(np.flatnonzero(~spoken), offsets)
     joined = restored[spoken].tobytes().decode("utf-32-le")

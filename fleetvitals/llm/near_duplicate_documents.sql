@@ -1,6 +1,7 @@
 -- Every document's links by the Jaccard similarity of five-word shingles, and the least id that they lead to.
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[first:first + 4] FOR first IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([words[first:first + 4] FOR first IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM (SELECT doc_id, regexp_extract_all(lower(text), '[^ \t-\r]+') AS words FROM documents)
     WHERE len(words) > 0
 ), sized AS (

@@ -19,7 +19,8 @@ from fleetvitals.sources import files
 from tests.llm.support import ODD_TEXTS, frame, linked_classes, prose, records, shingles
 
 examples = settings(deadline=None, database=None, derandomize=True)
-some_texts = st.lists(st.none() | st.text("ab\0é漢 \t\n\r.", max_size=40) | st.text(max_size=20), min_size=1, max_size=8)
+any_text = st.none() | st.text("ab\0é漢 \t\n\r.", max_size=40) | st.text(max_size=20)
+some_texts = st.lists(any_text, min_size=1, max_size=8)
 
 
 def array(texts):

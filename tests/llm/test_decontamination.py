@@ -54,7 +54,7 @@ def test_exact_edited_and_partial_copies_score_as_a_full_alignment_does(spark):
         " ".join(items[1].split()[:6]),
         template,
     ]
-    texts = [f"{prose(100 + n, 10 * (n % 3))} {insert} {prose(200 + n, 30 * (n % 2))}" for n, insert in enumerate(inserts)]
+    texts = [f"{prose(100 + n, 10 * (n % 3))} {text} {prose(200 + n, 30 * (n % 2))}" for n, text in enumerate(inserts)]
     expected = {}
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(map(words, items)):

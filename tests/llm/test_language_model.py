@@ -56,7 +56,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_likelihood(network):
         return total
 
     for direction in np.random.default_rng(2).standard_normal((5, *network.parameters.shape)):
-        slope = (likelihood(network.parameters + 1e-5 * direction) - likelihood(network.parameters - 1e-5 * direction)) / 2e-5
+        slope = sum(likelihood(network.parameters + step * direction) / (2 * step) for step in (1e-5, -1e-5))
         assert (network.gradient(stream, noise) * direction).sum() == pytest.approx(slope, rel=1e-3, abs=1e-3)
 
 

@@ -47,7 +47,7 @@ def test_every_id_lies_in_exactly_one_place_of_one_sequence(spark, vocabulary_fi
     pieces, expected = records(packed), Counter()
     for doc_id, text in rows:
         ids = np.array([*token_ids(text), 1], "<u4")
-        expected.update((doc_id, start, len(ids), ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64))
+        expected.update((doc_id, at, len(ids), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64))
     assert Counter((row["doc_id"], row["start"], row["doc_tokens"], row["ids"]) for row in pieces) == expected
     assert {row["rank"] for row in pieces} == {"extra"}
 

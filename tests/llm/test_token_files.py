@@ -13,9 +13,11 @@ from fleetvitals.llm.addressable_codes import WIDTHS, Codes, Cursor, encode
 from fleetvitals.llm.token_files import read_token_files, tokens_at, write_token_files
 from tests.llm.support import ODD_TEXTS, frame, prose, records, table
 
+EDGE_COUNTS = [0, 1, 63, 64, 65, 256, 257, 1024, 3001]
+
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.sampled_from([0, 1, 63, 64, 65, 256, 257, 1024, 3001]), st.integers(0, 32), st.integers(0, 999), st.booleans())
+@given(st.sampled_from(EDGE_COUNTS), st.integers(0, 32), st.integers(0, 999), st.booleans())
 def test_any_value_and_any_range_can_be_read_back(count, bits, seed, narrow):
     random = np.random.default_rng(seed)
     values = (random.integers(1 << bits, size=count) >> random.integers(bits + 1, size=count)).astype(np.uint32)

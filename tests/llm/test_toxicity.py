@@ -63,7 +63,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 
 
 def test_disguise_and_length_hide_nothing_and_odd_rows_are_scored(spark, model):
-    toxic = ["the idiot and the stupid moron", "the 1d10t and the stuuupid m o r o n", "of the " * 100_000 + "clown moron"]
+    # Insults made up for the test, some deliberately disguised.
+    toxic = ["the idiot and the stupid moron", "the 1d10t and the stuuupid m o r o n"]
+    toxic.append("of the " * 400_000 + "cl0wn m0ron")
     rows = [*enumerate([*toxic, *ODD_TEXTS]), (0, toxic[0]), (None, toxic[0])]
     scores = records(score_toxicity(frame(spark, rows), model))
     assert len(scores) == len(rows) and all(0 <= row["score"] <= 1 for row in scores)
