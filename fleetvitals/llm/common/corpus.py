@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetvitals.operators.common.groups import has_group_over, top_per_group
 from fleetvitals.scratch import spilled
@@ -16,10 +17,14 @@ SCHEMAS = {
 
 _DEALT_BYTES = 2 << 20
 _MAX_DEALT_TASKS = 128
+_SIEVE_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with the types and further columns of its files. Declared columns that they lack are null."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    lacking = (field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,33 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", order: tuple[str, ...] = ("
     return spilled(firsts.select("row.*"))
 
 
+def sifted(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose `key` may be among the stored `ids`, and those whose key is not.
+
+    This spares a join with few ids the shuffle of all texts. What is broadcast is a Bloom filter of
+    at most `_SIEVE_WORDS` words; beyond some ten ids per word it lets ever more rows through.
+    """
+
+    def word_and_bits(side: DataFrame) -> tuple[Column, Column]:
+        lot = F.xxhash64(side[key].cast("bigint"))
+        places = (F.shiftright(lot, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return lot.bitwiseAND(_SIEVE_WORDS - 1), first.bitwiseOR(second)
+
+    word, bits = word_and_bits(ids)
+    sieve = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = word_and_bits(rows)
+    passes = (word == sieve["word"]) & (sieve["bits"].bitwiseAND(bits) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def without_ids(rows: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose `key` is not in `rejected`, all columns unchanged. Most of them are not shuffled."""
+    ids = spilled(rejected.select(key))
+    suspect, clear = sifted(rows, ids, key)
+    return clear.unionByName(suspect.join(ids, key, "left_anti"))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a row's `doc_id` falls in one of `folds` stable parts, to hold it out from training."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fleetvitals.llm.common import tokenizing
-from fleetvitals.llm.common.corpus import labelled_sample, one_per_id
+from fleetvitals.llm.common import corpus, tokenizing
+from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, sifted, without_ids
 from fleetvitals.llm.common.tasks import ROW_BITS, text_slices, whole_groups, workspace
 from fleetvitals.llm.common.tiles import overlaps, unite
 from fleetvitals.llm.common.words import bare_words, count_words, counter_of, lower_words, split_at_spaces
 from fleetvitals.sources import files
-from tests.llm.support import ODD_TEXTS, frame, linked_classes, prose, records, shingles
+from tests.llm.support import ODD_TEXTS, by_id, frame, linked_classes, prose, records, shingles
 
 examples = settings(deadline=None, database=None, derandomize=True)
 any_text = st.none() | st.text("ab\0é漢 \t\n\r.", max_size=40) | st.text(max_size=20)
@@ -132,6 +132,14 @@ def test_rows_without_an_id_go_and_the_least_text_stands_for_a_repeated_one(spar
     ]
 
 
+def test_a_sieve_lets_few_other_rows_through_and_a_full_one_changes_no_result(spark, monkeypatch):
+    rows = frame(spark, [(doc_id, "text") for doc_id in (*range(500), None)]).withColumnRenamed("id", "word")
+    ids = spark.range(0, 500, 5).toDF("doc_id")
+    assert [part.count() for part in sifted(rows, ids)] == [100, 401]
+    monkeypatch.setattr(corpus, "_SIEVE_WORDS", 2)
+    assert by_id(without_ids(rows, ids)).keys() == {None, *(doc_id for doc_id in range(500) if doc_id % 5)}
+
+
 def test_a_labelled_sample_is_bounded_and_holds_only_known_labels_of_known_documents(spark):
     labels = spark.createDataFrame([(n, None if n % 2 else 1) for n in range(200)], "doc_id long, toxic int")
     sample = records(labelled_sample(frame(spark, [(n, "text") for n in range(30)]), labels, "toxic", 10))
