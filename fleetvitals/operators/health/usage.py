@@ -1,65 +1,90 @@
 """What each container uses of its database per day, to share out costs."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.numbers import list_sum, megabytes, or_zero, percent, sum_or_zero
 from fleetvitals.operators.common.joins import lookup_join
-from fleetvitals.operators.sessions.activity import distinct_samples, is_active
-from fleetvitals.operators.statements.history import distinct_intervals
-from fleetvitals.operators.statements.snapshots import root_histories, snapshot_begins
-from fleetvitals.sources.schemas import HISTORY, JOB_RUN, SNAPSHOT, TABLESPACE_POLL
+from fleetvitals.operators.sessions.activity import is_active
+from fleetvitals.sources.schemas import (
+    HISTORY,
+    JOB_RUN,
+    ROOT_CON_ID,
+    SAMPLE,
+    SNAPSHOT,
+    STATEMENT_INTERVAL,
+    TABLESPACE_POLL,
+)
 
+TABLES = ("database_polls", "awr_snapshots", "awr_sqlstats", "session_samples", "job_runs", "tablespace_polls")
 DATABASE_DAY = ("db_id", "usage_date")
 _SUMMED = ("elapsed_us", "buffer_gets", "active_samples", "job_run_s")
 
 
+class UsageFacts(NamedTuple):
+    """The keys and measures of the telemetry rows that usage is made of."""
+
+    containers: DataFrame
+    snapshots: DataFrame
+    statements: DataFrame
+    active_samples: DataFrame
+    runs: DataFrame
+    tablespaces: DataFrame
+
+
 def _day(time: str) -> Column:
     return F.col(time).cast("date").alias("usage_date")
 
 
-def _statement_work(database_polls: DataFrame, snapshots: DataFrame, sqlstats: DataFrame) -> DataFrame:
+def usage_facts(
+    database_polls: DataFrame,
+    awr_snapshots: DataFrame,
+    awr_sqlstats: DataFrame,
+    session_samples: DataFrame,
+    job_runs: DataFrame,
+    tablespace_polls: DataFrame,
+) -> UsageFacts:
+    """The facts in these tables, still with their repeats."""
+    size = or_zero(list_sum(F.col("data_files.bytes"))) + or_zero(list_sum(F.col("temp_files.bytes")))
+    return UsageFacts(
+        database_polls.select("db_id", F.inline("containers")).select(*HISTORY, "con_id", "name"),
+        awr_snapshots.select(*SNAPSHOT, _day("begin_interval_time")),
+        awr_sqlstats.select(*STATEMENT_INTERVAL, "elapsed_time_delta", "buffer_gets_delta"),
+        session_samples.filter(is_active()).select(*SAMPLE, "con_name", _day("sample_ts")),
+        job_runs.select(*JOB_RUN, F.col("run_s").alias("job_run_s"), _day("log_date")),
+        tablespace_polls.select(*TABLESPACE_POLL, size.alias("bytes"), _day("polled_at")),
+    )
+
+
+def _statement_work(facts: UsageFacts) -> DataFrame:
     """From the roots' histories, which hold the work of every container exactly once."""
-    roots = lookup_join(snapshot_begins(snapshots), root_histories(database_polls), HISTORY, ["snap_id"], "left_semi")
+    roots = facts.containers.filter(F.col("con_id") == ROOT_CON_ID).select(*HISTORY)
     work = (
-        distinct_intervals(sqlstats, "elapsed_time_delta", "buffer_gets_delta")
-        .join(roots, list(SNAPSHOT))
-        .groupBy("db_id", _day("begin_interval_time"), "con_dbid")
+        facts.statements.join(lookup_join(facts.snapshots, roots, HISTORY, ["snap_id"], "left_semi"), list(SNAPSHOT))
+        .groupBy(*DATABASE_DAY, "con_dbid")
         .agg(F.sum("elapsed_time_delta").alias("elapsed_us"), F.sum("buffer_gets_delta").alias("buffer_gets"))
     )
-    containers = database_polls.select("db_id", F.inline("containers"))
-    names = containers.groupBy("db_id", F.col("dbid").alias("con_dbid")).agg(F.min("name").alias("con_name"))
+    names = facts.containers.groupBy("db_id", F.col("dbid").alias("con_dbid")).agg(F.min("name").alias("con_name"))
     return work.join(names, ["db_id", "con_dbid"], "left").drop("con_dbid")
 
 
-def _storage(tablespace_polls: DataFrame) -> DataFrame:
+def _storage(tablespaces: DataFrame) -> DataFrame:
     """The size of each container's files at its database's last poll of the day."""
-    size = or_zero(list_sum(F.col("data_files.bytes"))) + or_zero(list_sum(F.col("temp_files.bytes")))
-    tablespaces = tablespace_polls.select(*TABLESPACE_POLL, size.alias("bytes")).distinct()
-    polls = tablespaces.groupBy("db_id", _day("polled_at"), "polled_at", "con_name").agg(F.sum("bytes").alias("bytes"))
+    polls = tablespaces.groupBy(*DATABASE_DAY, "polled_at", "con_name").agg(F.sum("bytes").alias("bytes"))
     age = F.rank().over(Window.partitionBy(*DATABASE_DAY).orderBy(F.desc("polled_at")))
     return polls.withColumn("age", age).filter("age = 1").drop("age", "polled_at")
 
 
-def container_daily_usage(
-    database_polls: DataFrame,
-    snapshots: DataFrame,
-    sqlstats: DataFrame,
-    samples: DataFrame,
-    job_runs: DataFrame,
-    tablespace_polls: DataFrame,
-) -> DataFrame:
-    """Per database, day and container: statement time and reads, active samples, scheduler time and storage."""
-    active = distinct_samples(samples.filter(is_active()), "con_name")
-    runs = job_runs.select(*JOB_RUN, _day("log_date"), F.col("run_s").alias("job_run_s")).distinct()
-    sources = [
-        _statement_work(database_polls, snapshots, sqlstats),
-        active.select("db_id", _day("sample_ts"), "con_name", F.lit(1).alias("active_samples")),
-        runs.drop("log_id"),
-        _storage(tablespace_polls),
-    ]
+def container_daily_usage(facts: UsageFacts) -> DataFrame:
+    """Per database, day and container: statement time and reads, active samples, scheduler time and storage.
+
+    The `facts` must hold no row twice.
+    """
+    samples = facts.active_samples.withColumn("active_samples", F.lit(1))
+    sources = _statement_work(facts), samples, facts.runs, _storage(facts.tablespaces)
     usage = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
         .groupBy(*DATABASE_DAY, "con_name")

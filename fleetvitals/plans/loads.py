@@ -11,11 +11,11 @@ from fleetvitals.loads.session_lake import SessionLake
 from fleetvitals.loads.spool_import import SpoolImport
 from fleetvitals.loads.state_history import StateHistory
 from fleetvitals.loads.statement_summary import StatementSummary
+from fleetvitals.loads.usage_ledger import update_usage
 from fleetvitals.loads.workload_history import WorkloadHistory, retentions
 from fleetvitals.operators.health import usage
 from fleetvitals.plans import defaults
 from fleetvitals.scratch import fresh_folder
-from fleetvitals.sources.tables import DailyTable
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -52,14 +52,10 @@ def container_daily_usage(
 ) -> DataFrame:
     """Keep a daily table of what each container uses of its database, to share out costs.
 
-    Days are computed anew from the data folder, which must hold all their rows, late ones included.
-    With `since`, earlier days stay as they are stored, so their telemetry may have been expired.
+    With `since`, earlier days stay as they are stored.
     """
-    names = ("database_polls", "awr_snapshots", "awr_sqlstats", "session_samples", "job_runs", "tablespace_polls")
-    days = usage.container_daily_usage(*read_tables(spark, data_dir, *names))
-    stored = DailyTable(spark, output_dir or fresh_folder(spark, "container-usage"), days.schema, "usage_date")
-    stored.replace_days(days if since is None else days.filter(F.col("usage_date") >= since.date()))
-    return stored.read()
+    tables = {name: read_table(spark, data_dir, name) for name in usage.TABLES}
+    return update_usage(tables, output_dir or fresh_folder(spark, "container-usage"), since and since.date())
 
 
 def history_retention_purge(

@@ -280,11 +280,13 @@ def test_container_daily_usage_is_corrected_by_late_rows(spark, fleet, tmp_path)
         tablespace_polls=named("polled_at data_files", *sizes),
     )
     loads.container_daily_usage(spark, data, f"{tmp_path}/out")
-    usage = loads.container_daily_usage(spark, fleet(job_runs=[dict(run_s=7)]), f"{tmp_path}/out", since=at())
-    assert rows_of(usage) == [
-        (1, at().date(), "APP", 30, 0, 1, 7, 2.0, 75.0),
-        (1, at().date(), None, 10, 0, 0, 0, None, 25.0),
-    ]
+    late = {name: [] for name in SCHEMAS} | {"job_runs": [dict(run_s=7)]}
+    late["awr_sqlstats"] = [dict(con_dbid=11, sql_id="q2", elapsed_time_delta=10)]
+    for folder in (write_tables(tmp_path / "late alone", late), data):
+        assert rows_of(loads.container_daily_usage(spark, folder, f"{tmp_path}/out", since=at())) == [
+            (1, at().date(), "APP", 40, 0, 1, 7, 2.0, 80.0),
+            (1, at().date(), None, 10, 0, 0, 0, None, 20.0),
+        ]
 
 
 def test_a_purge_that_stops_half_way_is_completed_by_the_next(spark, fleet, tmp_path, monkeypatch):
