@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import from_lists
+from fleetvitals.llm.common.corpus import sifted
 from fleetvitals.llm.common.tasks import Batches, Columns, Store, map_batches, whole_groups, workspace
 from fleetvitals.llm.common.tiles import block_share, facing, in_tiles, large_groups, overlaps, tiled, unite
 from fleetvitals.operators.common.graphs import connected_groups
@@ -145,7 +146,9 @@ def link_classes(signatures: DataFrame, contents: DataFrame, similarity: Similar
                 F.first("buckets").alias("buckets"),
             )
         )
-        found = store(_links(store(_leaders(originals, store)), contents, similarity, block_rows, store))
+        items = store(_leaders(originals, store))
+        needed, _ = sifted(contents, items, "id")
+        found = store(_links(items, store(needed), similarity, block_rows, store))
         classes = connected_groups(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
         outcomes = (
             originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
