@@ -36,24 +36,27 @@ _ALIGNED_CELLS = 1 << 15
 class Seeding:
     """Which n-grams of an item are its seeds.
 
-    An n-gram of `words` words is rare if the corpus frequencies of its words multiply to
-    `max_chance` or less, and at most `max_items` items have it. Whatever they are, the `min_seeds`
-    rarest n-grams of an item are seeds too. `filter_words` is the size of the Bloom filter that goes
-    to the executors, in 64-bit words and a power of two; beyond a few seeds per word the scan keeps
-    more passages, with the same result.
+    An n-gram of `words` words is a seed if the corpus frequencies of its words multiply to
+    `max_chance` or less, or to less than one occurrence in the whole corpus. So is the rarest
+    `min_share` of every item's n-grams, since much leaking makes an item's own words common. One
+    that over `max_items` items have is a seed only where the item lacks `min_seeds` others.
+
+    `filter_words` is the size of the Bloom filter that goes to the executors, in 64-bit words and a
+    power of two; beyond a few seeds per word the scan keeps more passages, with the same result.
     """
 
     words: int = 3
     max_chance: float = 1e-9
+    min_share: float = 0.5
     max_items: int = 50
     min_seeds: int = 4
     filter_words: int = 1 << 20
 
 
-def _items(benchmark: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """Each item's `words`, its `grams`, and how surprising each of those would be in the corpus."""
-    counts = count_words(texts, bare_words)
-    surprises = texts.sparkSession.sparkContext.broadcast(np.log((counts.sum() + 1) / (counts + 1)).astype(np.float16))
+def _items(benchmark: DataFrame, counts: np.ndarray, n: int) -> DataFrame:
+    """Each item's `words`, its `grams`, and how surprising each of those is under the corpus's word `counts`."""
+    by_counter = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float16)
+    surprises = benchmark.sparkSession.sparkContext.broadcast(by_counter)
 
     def describe(batch: pa.RecordBatch) -> Columns:
         words = bare_words(batch["text"])
@@ -72,7 +75,7 @@ def _items(benchmark: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     return map_texts(items, describe, schema).filter(F.size("words") >= n)
 
 
-def _seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
+def _seeds(items: DataFrame, corpus_words: float, seeding: Seeding) -> DataFrame:
     """`gram` and `item_id`, with the item's length and the first and last place of the gram in it."""
     grams = (
         items.select("item_id", F.size("words").alias("item_words"), F.posexplode(F.arrays_zip("grams", "surprises")))
@@ -81,7 +84,8 @@ def _seeds(items: DataFrame, seeding: Seeding) -> DataFrame:
     )
     templates = grams.groupBy("gram").agg(F.count("*").alias("shared")).filter(F.col("shared") > seeding.max_items)
     rarest = Window.partitionBy("item_id").orderBy(F.asc_nulls_first("shared"), F.desc("surprise"), "first")
-    rare = F.col("shared").isNull() & (F.col("surprise") >= -np.log(seeding.max_chance))
+    unlikely = F.col("surprise") >= min(-np.log(seeding.max_chance), np.log1p(corpus_words))
+    rare = F.col("shared").isNull() & (unlikely | (F.col("rank") <= seeding.min_share * F.col("item_words")))
     ranked = lookup_join(grams, templates, ["gram"], ["item_id"], "left").withColumn("rank", F.rank().over(rarest))
     return ranked.filter(rare | (F.col("rank") <= seeding.min_seeds)).drop("shared", "surprise", "rank")
 
@@ -216,8 +220,9 @@ def find_leaks(
     """
     texts = one_per_id(texts_of(documents))
     with workspace(documents.sparkSession) as store:
-        items = store(_items(benchmark, texts, seeding.words))
-        seeds = store(_seeds(items, seeding))
+        counts = count_words(texts, bare_words)
+        items = store(_items(benchmark, counts, seeding.words))
+        seeds = store(_seeds(items, counts.sum(), seeding))
         reach = min(items.agg(F.max(F.size("words"))).first()[0] or 0, EXTENSION) * 3 // 2
         passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
         schema = "doc_id long, item_id long, item_words long, score long, begin_word long, end_word long"

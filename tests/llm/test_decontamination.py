@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from fleetvitals.llm import queries
 from fleetvitals.llm.decontamination import (
@@ -66,7 +67,7 @@ def test_exact_edited_and_partial_copies_score_as_a_full_alignment_does(spark):
     long = f"{prose(1, 150_000)} {items[0]}"
     documents = frame(spark, [*enumerate([*texts, *ODD_TEXTS[:4]]), (0, texts[0]), (None, texts[1]), (99, long)])
     benchmark = frame(spark, [*enumerate([*items, *ODD_TEXTS[:4]]), (0, items[0]), (None, items[1])], "item_id")
-    leaks = find_leaks(documents, benchmark, seeding=Seeding(max_chance=1e-6, max_items=3, filter_words=64))
+    leaks = find_leaks(documents, benchmark, seeding=Seeding(max_items=3, filter_words=64))
     assert {(row["doc_id"], row["item_id"]): row["score"] for row in records(leaks)} == expected | {(99, 0): 40}
     verdicts = by_id(contamination_by_document(documents, leaks))
     assert {n for n, row in verdicts.items() if row["contaminated"]} == {99, *range(len(texts) - 3)}
@@ -75,6 +76,13 @@ def test_exact_edited_and_partial_copies_score_as_a_full_alignment_does(spark):
     assert len(verdicts) == len(texts) + 5 and verdicts[len(texts)]["item_id"] is None
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_edited_copies_are_found_in_a_corpus_that_holds_nothing_else(spark, copies):
+    item = prose(1, 40, 10**6)
+    documents = frame(spark, [(seed, edited(item, 8, seed)) for seed in range(copies)])
+    assert find_leaks(documents, frame(spark, [(1, item)], "item_id")).count() == copies
+
+
 def test_a_very_long_item_is_found_whole_or_in_part(spark):
     item = prose(1, 5000, 10**6).split()
     texts = [item, item[3000:3030], item[100:104] + item[4000:4004]]
