@@ -138,7 +138,9 @@ def _select_cues(examples: DataFrame, prior: float, max_cues: int) -> tuple[Cues
 
 def _fit_weights(holders: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     """Coordinate descent on the penalised logistic loss; `holders` lists the examples that have each cue."""
-    penalties = np.maximum((_PAR_EVIDENCE / np.maximum(evidence, 1e-3)) ** 2, _MIN_PENALTY)
+    # A handful of examples cannot give much evidence for anything, so their best cue sets the standard.
+    par = min(_PAR_EVIDENCE, evidence.max(initial=0) / 2)
+    penalties = np.maximum((par / np.maximum(evidence, 1e-3)) ** 2, _MIN_PENALTY)
     weights, logits, bias = np.zeros(len(holders)), np.zeros(len(labels)), -1.0
     strongest_first = np.argsort(-evidence, kind="stable")
     for sweep in range(_SWEEPS):

@@ -9,7 +9,7 @@ import pytest
 from fleetvitals.llm import deobfuscation, queries
 from fleetvitals.llm.common.corpus import read_table
 from fleetvitals.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
-from tests.llm.support import ODD_TEXTS, by_id, frame, records, table
+from tests.llm.support import ODD_TEXTS, by_id, frame, prose, records, table
 
 # Deliberately disguised insults, made up for the test.
 DISGUISES = {
@@ -81,6 +81,13 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.01
 
 
+def test_a_handful_of_examples_is_enough_for_one_insult(spark):
+    documents = frame(spark, [(n, prose(n, 20, 10**6) + " dunce" * (n % 2)) for n in range(12)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(8)], "doc_id long, toxic int")
+    scores = records(score_toxicity(documents, fit_toxicity(documents, labels)))
+    assert all(row["predicted"] == row["doc_id"] % 2 for row in scores)
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     nothing = frame(spark, [])
     model = fit_toxicity(nothing, spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int"))
