@@ -7,19 +7,21 @@ same parameters, and the results are averaged (McDonald, Hall and Mann, 2010). C
 from random parameters drift apart and average badly, so they set out from a briefly trained model.
 """
 
+import math
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import as_lists, mixed, offsets_of, reduce_rows
+from fleetvitals.llm.common.arrays import as_lists, mixed, offsets_of, owners_of, ranges, reduce_rows
 from fleetvitals.llm.common.corpus import one_per_id, texts_of
 from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, summed, text_slices
 from fleetvitals.llm.common.words import split_at_spaces
@@ -76,11 +78,40 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
 
+    def log_total(self, unseen: int) -> float:
+        """The log10 of all smoothed counts, with so many kinds of unseen token."""
+        return math.log10(self.train_tokens + SMOOTHING * (self.distinct_tokens + unseen))
+
+    def with_counts(self, rows: DataFrame) -> DataFrame:
+        """Replace each rare `token` by `n_known` (1 if it was seen, else 0) and the log10 of its smoothed count."""
+        known, smoothed = F.col("count").isNotNull().cast("bigint"), F.coalesce("count", F.lit(0)) + SMOOTHING
+        counted = rows.join(self.rare_counts, "token", "left")
+        return counted.withColumns({"n_known": known, "log_counts": F.log10(smoothed)}).drop("token", "count")
+
+
+class _Terms(NamedTuple):
+    """Per token of some texts: the log10 of its count, unless it is `rare`, and of what its context adds."""
+
+    tokens: np.ndarray
+    offsets: np.ndarray
+    rare: np.ndarray
+    log_counts: np.ndarray
+    lifts: np.ndarray
+
 
 def _stream(symbols: np.ndarray, offsets: np.ndarray, network: LogBilinear) -> np.ndarray:
     return np.insert(symbols, np.repeat(offsets[:-1], network.context), network.start)
 
 
+def _terms(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> _Terms:
+    tokens, offsets = _tokens(texts)
+    places, symbols = vocabulary.look_up(tokens)
+    lifts = network.log_probabilities(_stream(symbols, offsets, network)) - np.log(network.priors[0])[symbols]
+    log_counts, rare = np.zeros(len(tokens)), places < 0
+    log_counts[~rare] = np.log10(vocabulary.counts[places[~rare]] + SMOOTHING)
+    return _Terms(tokens, offsets, rare, log_counts, lifts / np.log(10))
+
+
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
     def counted(parts: list[np.ndarray]) -> Columns:
         return dict(zip(("token", "count"), np.unique(np.concatenate(parts), return_counts=True), strict=True))
@@ -175,40 +206,50 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        vocabulary, network = shared.value
-        tokens, offsets = _tokens(batch["text"])
-        places, symbols = vocabulary.look_up(tokens)
-        lifts = network.log_probabilities(_stream(symbols, offsets, network)) - np.log(network.priors[0])[symbols]
-        log_counts, frequent = np.zeros(len(tokens)), places >= 0
-        log_counts[frequent] = np.log10(vocabulary.counts[places[frequent]] + SMOOTHING)
-        known = reduce_rows(np.add, frequent, offsets)
+        terms = _terms(batch["text"], *shared.value)
+        n_tokens, n_rare = np.diff(terms.offsets), reduce_rows(np.add, terms.rare, terms.offsets)
         return {
             "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "n_known": known,
-            "log_counts": reduce_rows(np.add, log_counts, offsets),
-            "lift": reduce_rows(np.add, lifts, offsets) / np.log(10),
-            "rare": as_lists(tokens[~frequent], np.diff(offsets) - known),
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - n_rare,
+            "log_counts": reduce_rows(np.add, terms.log_counts, terms.offsets),
+            "lift": reduce_rows(np.add, terms.lifts, terms.offsets),
+            "rare": as_lists(terms.tokens[terms.rare], n_rare),
         }
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, lift double, rare array<bigint>"
     scored = spilled(map_texts(one_per_id(texts_of(documents)), score, schema))
-    looked_up = (
-        scored.select("doc_id", F.explode("rare").alias("token"))
-        .join(model.rare_counts, "token", "left")
-        .select(
-            "doc_id",
-            F.col("count").isNotNull().cast("bigint").alias("n_known"),
-            F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING).alias("log_counts"),
-        )
-    )
+    looked_up = model.with_counts(scored.select("doc_id", F.explode("rare").alias("token")))
     parts = scored.drop("rare").unionByName(looked_up, allowMissingColumns=True)
     sums = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-
-    def unigram_score(unseen: int) -> Column:
-        total = model.train_tokens + SMOOTHING * (model.distinct_tokens + unseen)
-        return F.col("log_counts") - F.col("n_tokens") * float(np.log10(total))
-
-    scores = {"base_score": unigram_score(1), "score": unigram_score(_ENDINGS) + F.col("lift")}
+    scores = {
+        "base_score": F.col("log_counts") - F.col("n_tokens") * model.log_total(1),
+        "score": F.col("log_counts") - F.col("n_tokens") * model.log_total(_ENDINGS) + F.col("lift"),
+    }
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return sums.withColumns(scores).withColumn("perplexity", perplexity).drop("log_counts", "lift")
+
+
+def score_tokens(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """`doc_id`, `position` and log10 probability `score` of every token, to see where a text is surprising.
+
+    The scores of a document add up to that of `score_documents`, and odd rows are treated as there.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        terms = _terms(batch["text"], *shared.value)
+        return {
+            "doc_id": batch["doc_id"].take(owners_of(np.diff(terms.offsets))),
+            "position": ranges(0, np.diff(terms.offsets)),
+            "token": pa.array(terms.tokens, mask=~terms.rare),
+            "log_counts": terms.log_counts,
+            "lift": terms.lifts,
+        }
+
+    schema = "doc_id bigint, position bigint, token bigint, log_counts double, lift double"
+    scored = spilled(map_texts(one_per_id(texts_of(documents)), score, schema))
+    looked_up = model.with_counts(scored.dropna())
+    tokens = scored.filter(F.col("token").isNull()).unionByName(looked_up, allowMissingColumns=True)
+    probability = F.col("log_counts") - model.log_total(_ENDINGS) + F.col("lift")
+    return tokens.select("doc_id", "position", probability.alias("score"))

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from fleetvitals.llm import queries
-from fleetvitals.llm.language_model import fit_language_model, score_documents
+from fleetvitals.llm.language_model import fit_language_model, score_documents, score_tokens
 from fleetvitals.llm.log_bilinear import LogBilinear
-from tests.llm.support import ODD_TEXTS, by_id, frame, least_text_per_id, prose, table
+from tests.llm.support import ODD_TEXTS, by_id, frame, least_text_per_id, prose, records, table
 
 
 def tokens(text):
@@ -73,6 +73,17 @@ def test_counts_are_exact_also_for_tokens_that_are_joined_and_word_order_is_lear
     assert scores[0]["score"] == pytest.approx(scores[12]["score"], rel=1e-5)
 
 
+def test_all_tokens_that_can_follow_a_word_share_the_probability_one(spark):
+    training = [prose(seed, 3000, 300) for seed in range(20)]
+    model = fit_language_model(frame(spark, list(enumerate(training))), words=20, broadcast_tokens=100)
+    followed = frame(spark, list(enumerate(f"w1 {word}" for word in {"", *" ".join(training).split()})))
+    scores = records(score_tokens(followed, model))
+    # What little is missing belongs to tokens that training has not seen.
+    assert 0.998 < sum(10 ** row["score"] for row in scores if row["position"] == 1) < 1
+    for doc_id, whole in by_id(score_documents(followed, model)).items():
+        assert whole["score"] == pytest.approx(sum(row["score"] for row in scores if row["doc_id"] == doc_id))
+
+
 def test_held_out_documents_are_likelier_than_under_the_baseline(spark, medium_corpus):
     texts = {row["doc_id"]: row["text"] for row in table(medium_corpus, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
