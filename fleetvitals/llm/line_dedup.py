@@ -27,7 +27,7 @@ from fleetvitals.llm.common.arrays import (
     run_starts,
     sorted_distinct,
 )
-from fleetvitals.llm.common.corpus import one_per_id, texts_of
+from fleetvitals.llm.common.corpus import one_per_id, sifted, texts_of
 from fleetvitals.llm.common.tasks import (
     ROW_BITS,
     Batches,
@@ -169,8 +169,9 @@ def _later_matches(tiles: DataFrame, texts: DataFrame, threshold: float, block_l
     candidates, share = store(_candidates(tiles, threshold)), block_share("size", block_lines, BLOCK_WORDS)
     seats = tiled(candidates, store(large_groups(candidates, "group", share)), "group", _LINE)
     wanted = seats.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "tile", "side")).alias("seats"))
+    needed, _ = sifted(texts, candidates)
     fetched = (
-        texts.join(wanted, "doc_id")
+        needed.join(wanted, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), "seats")
         .select("doc_id", "lines", F.inline("seats"))
         .select(*_LINE, "tile", "side", F.get("lines", "line_no").alias("text"))
