@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import (
@@ -198,7 +198,7 @@ def _all_matches(lines: DataFrame, texts: DataFrame, threshold: float, block_lin
 
 
 def _kept_lines(texts: DataFrame, threshold: float, counters: int, block_lines: int) -> DataFrame:
-    """`doc_id` and the ascending numbers of the lines `kept`, for documents that keep or nearly keep any."""
+    """`doc_id` and the ascending numbers of the lines `kept`, unless all its lines are exact repeats."""
     with workspace(texts.sparkSession) as store:
         lines = store(_first_occurrences(_profiles(texts, threshold, counters)))
         matched = _all_matches(lines, texts, threshold, block_lines, store)
@@ -226,12 +226,18 @@ def remove_repeated_lines(
     documents = one_per_id(documents.drop("n_lines", "n_removed"))
     kept_lines = _kept_lines(texts_of(documents), threshold, counters, block_lines)
     joined = documents.select("doc_id", F.struct("*").alias("row")).join(kept_lines, "doc_id", "left")
-    split = joined.select("row", F.split("row.text", "\n").alias("lines"), F.coalesce("kept", F.array()).alias("kept"))
-    n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint")
-    rest = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.size("kept") < n_lines, rest).otherwise(F.col("row.text"))
-    return split.select(
+    kept, original = F.coalesce("kept", F.array()), F.col("row.text")
+    breaks = F.octet_length(original) - F.octet_length(F.replace(original, F.lit("\n")))
+    n_lines = F.coalesce(breaks + 1, F.lit(0)).cast("bigint")
+
+    def joined_again(lines: Column) -> Column:
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    # Passed as a lambda's argument, the text is split once, and not once per line wherever Spark inlines it.
+    rest = F.transform(F.array(F.split(original, "\n")), joined_again)[0]
+    text = F.when(F.size(kept) < n_lines, rest).otherwise(original)
+    return joined.select(
         *(text.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in documents.columns),
         n_lines.alias("n_lines"),
-        (n_lines - F.size("kept")).alias("n_removed"),
+        (n_lines - F.size(kept)).alias("n_removed"),
     )
