@@ -25,14 +25,23 @@ Store = Callable[[DataFrame], DataFrame]
 # Text is worked on in slices that fit the processor's cache. A row's number in its slice fits ROW_BITS.
 SLICE_BYTES = 1 << 19
 ROW_BITS = 13
+BATCH_BYTES = 4 << 20
 
 _SUM_PARTS = 512
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
-    """Turn each partition's Arrow batches into dictionaries of the columns in `schema`."""
-    ship_library(rows.sparkSession)
+    """Turn each partition's Arrow batches into dictionaries of the columns in `schema`.
+
+    Unless the session says otherwise, batches are kept small from here on. A running task holds
+    several copies of one, outside Spark's heap, and larger ones are no faster.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
