@@ -8,25 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table
+from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, without_ids
 from fleetvitals.llm.common.tokenizing import tokenizer_path
 from fleetvitals.llm.queries import SEQUENCE_END_ID, VOCABULARY
-from fleetvitals.scratch import fresh_folder, spilled
+from fleetvitals.scratch import fresh_folder
 from fleetvitals.sources import files
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop documents by id. The ids are stored first, so that Spark knows whether they are few enough to broadcast."""
-    return docs.join(spilled(rejected.select("doc_id")), "doc_id", "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labelled documents finds toxic.
 
     Null and empty texts stay, as do rows without an id. Rows that share an id go together.
     """
     model = toxicity.fit_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_toxicity(docs, model).filter("predicted = 1"))
+    return without_ids(docs, toxicity.score_toxicity(docs, model).filter("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    return _without(docs, jaccard_join.jaccard_classes(docs).filter(~F.col("kept")))
+    return without_ids(docs, jaccard_join.jaccard_classes(docs).filter(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    return _without(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return without_ids(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
