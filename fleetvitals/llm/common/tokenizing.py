@@ -1,26 +1,38 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from fleetvitals.llm.common.arrays import offsets_of, ranges, reduce_rows
 from fleetvitals.llm.common.words import counter_of, split_at_spaces
 
 # Ids travel between Python and Spark as one binary value per row, in this type.
 ID_TYPE = np.dtype("<u4")
+# The ids of several texts in one array, and their number in each.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 CACHED_WORDS = 1 << 22
 CACHED_IDS = 1 << 24
 _SPACING_PROBE = " It's  one\tof the\r\nfew, 12 (in\n\nall) . "
 
+# A stem is a word's leading run of these Latin and Cyrillic letters, if ASCII punctuation, a digit or nothing follows.
+_STEM_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100), *range(0x410, 0x450)])))
+_STEM_AND_REST = f"^(?P<stem>[{_STEM_LETTERS}]+)(?P<rest>|[[:punct:][:digit:]].*)$"
+_STEM_PROBE = " ".join(f"{sign} a{sign} Th{sign}s" for sign in _STEM_LETTERS + punctuation + digits)
+_STEMS_PER_TEXT = 256
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
@@ -30,8 +42,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array, and their number in each."""
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(rows), ID_TYPE), np.fromiter(map(len, rows), np.int64)
 
@@ -46,8 +57,7 @@ class _WordCache:
         self.pool = np.zeros(CACHED_IDS, ID_TYPE)
         self.used = 0
 
-    def _remember(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
-        ids, counts = _encode(self.tokenizer, words)
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if self.used + len(ids) > len(self.pool):
             self.pool = np.resize(self.pool, self.used + len(ids))
         self.pool[self.used : self.used + len(ids)] = ids
@@ -57,17 +67,59 @@ class _WordCache:
         self.slots[slots] = np.column_stack([hashes, places])[winners]
         return places
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.used >= CACHED_IDS:
-            self.slots[:], self.used = 0, 0
+    def _looked_up(self, texts: pa.Array, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
         words = split_at_spaces(texts)
         hashes = words.hashes.view(np.int64)
         known, places = self.slots.take(counter_of(hashes, CACHED_WORDS), axis=0).T
         missing = np.flatnonzero(known != hashes)
-        new, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        places[missing] = self._remember(new, words.strings(missing[firsts]))[which]
+        if len(missing):
+            new, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            places[missing] = self._remember(new, *encode_new(words.strings(missing[firsts])))[which]
         counts = places & 0xFFFFFFFF
-        return self.pool[ranges(places >> 32, counts)], reduce_rows(np.add, counts, words.offsets)
+        return self.pool.take(ranges(places >> 32, counts)), reduce_rows(np.add, counts, words.offsets)
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        return _encode(self.tokenizer, words.to_pylist())
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        if self.used >= CACHED_IDS:
+            self.slots[:], self.used = 0, 0
+        return self._looked_up(texts, self._encode_words)
+
+
+class _StemCache(_WordCache):
+    """For a byte-level tokenizer that ignores case, splits letters from the rest and marks the ends of words.
+
+    A new word is looked up as its stem in lower case and what follows that, so "Word," and "word."
+    share their work. Stems need no normalising or splitting, and their last ids show where they end,
+    so the tokenizer's model takes many of them as one text.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self.stem_tokenizer = Tokenizer(tokenizer.model)
+        steps = [CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.stem_tokenizer.pre_tokenizer = Sequence(steps)
+        vocabulary, mark = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+
+    def _encode_stems(self, stems: pa.Array) -> Encoded:
+        groups = pa.ListArray.from_arrays([*range(0, len(stems), _STEMS_PER_TEXT), len(stems)], stems)
+        ids, _ = _encode(self.stem_tokenizer, pc.binary_join(groups, " ").to_pylist())
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _encode_parts(self, parts: pa.Array) -> Encoded:
+        is_stem = np.asarray(pc.match_substring_regex(parts, f"^[{_STEM_LETTERS}]+$"))
+        both = self._encode_stems(parts.filter(is_stem)), super()._encode_words(parts.filter(~is_stem))
+        ids, counts = map(np.concatenate, zip(*both, strict=True))
+        rows = np.where(is_stem, np.cumsum(is_stem), is_stem.sum() + np.cumsum(~is_stem)) - 1
+        return ids[ranges(offsets_of(counts)[rows], counts[rows])], counts[rows]
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        parted = pc.binary_join_element_wise(pc.utf8_lower(stems), rests, " ")
+        return self._looked_up(pc.coalesce(parted, words), self._encode_parts)
 
 
 class TextEncoder:
@@ -91,11 +143,19 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> _WordCache | None:
+        """The quickest cache that gives the tokenizer's own ids for the probes."""
         whole, by_word = (_encode(self._tokenizer, texts)[0] for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         keeps_spacing = _encode(self._tokenizer, [" \t\n\v\f\r"])[0].size or not np.array_equal(whole, by_word)
-        return None if keeps_spacing else _WordCache(self._tokenizer)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if keeps_spacing:
+            return None
+        marks_words = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if marks_words and all(self._tokenizer.token_to_id(byte + marks_words) for byte in ByteLevel.alphabet()):
+            cache = _StemCache(self._tokenizer)
+            if np.array_equal(cache.encode(pa.array([_STEM_PROBE]))[0], _encode(self._tokenizer, [_STEM_PROBE])[0]):
+                return cache
+        return _WordCache(self._tokenizer)
+
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts in one array, and their number in each."""
         if self._cache:
             ids, counts = self._cache.encode(texts)

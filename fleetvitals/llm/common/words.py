@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetvitals.llm.common.arrays import GOLDEN_RATIO, mixed, offsets_of, owners_of, ranges, true_runs
+from fleetvitals.llm.common.arrays import GOLDEN_RATIO, as_binaries, mixed, offsets_of, owners_of, ranges, true_runs
 from fleetvitals.llm.common.tasks import Batches, summed, text_slices
 
 # BYTE_MASKS[n] keeps the first n bytes of a little-endian 64-bit integer.
@@ -83,10 +83,9 @@ class Words:
         counts = np.maximum(self.counts - n + 1, self.counts > 0)
         return mixed(rolled[ranges(self.offsets[:-1], counts)]), counts
 
-    def strings(self, chosen: np.ndarray) -> list[str]:
-        raw = self.data.tobytes()
-        bounds = zip(self.starts[chosen].tolist(), self.ends[chosen].tolist(), strict=True)
-        return [raw[start:end].decode() for start, end in bounds]
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        lengths = self.lengths[chosen]
+        return as_binaries(self.data[ranges(self.starts[chosen], lengths)], lengths).view(pa.string())
 
 
 def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from fleetvitals.llm.common import corpus, tokenizing
 from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, sifted, without_ids
@@ -21,6 +22,7 @@ from tests.llm.support import ODD_TEXTS, by_id, frame, linked_classes, prose, re
 examples = settings(deadline=None, database=None, derandomize=True)
 any_text = st.none() | st.text("ab\0é漢 \t\n\r.", max_size=40) | st.text(max_size=20)
 some_texts = st.lists(any_text, min_size=1, max_size=8)
+WORD_PARTS = [*"aZÉßÿЖяİΣ漢1.,'<=_   \n\0\xa0\u0301\u0338", "Word", "'s", "'LL", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def array(texts):
@@ -38,7 +40,7 @@ def test_words_are_split_at_ascii_white_space_and_hash_alike_only_if_equal(texts
     words = split_at_spaces(array(["before", *texts])[1:])
     flat = [word.decode() for text in expected for word in text]
     assert words.counts.tolist() == list(map(len, expected))
-    assert words.strings(np.arange(len(flat))) == flat
+    assert words.strings(np.arange(len(flat))).to_pylist() == flat
     assert same_partition(words.hashes.tolist(), flat)
 
 
@@ -58,7 +60,8 @@ def test_ngrams_stay_within_their_text(texts, n):
 
 def test_bare_words_ignore_case_and_punctuation():
     words = bare_words(array(["“Déjà-VU”, it’s №1… ¿qué? 漢字。end"]))
-    assert words.strings(np.arange(len(words.starts))) == ["déjà", "vu", "it", "s", "№1", "qué", "漢字", "end"]
+    strings = words.strings(np.arange(len(words.starts))).to_pylist()
+    assert strings == ["déjà", "vu", "it", "s", "№1", "qué", "漢字", "end"]
 
 
 def encoded(encoder, texts):
@@ -77,6 +80,20 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, token_ids, t
     assert encoded(encoder, [*texts, *ODD_TEXTS[:-1]]) == [[*token_ids(text), 7] for text in [*texts, *ODD_TEXTS[:-1]]]
 
 
+@examples
+@given(texts=st.lists(st.lists(st.sampled_from(WORD_PARTS), max_size=30).map("".join), min_size=1, max_size=8))
+def test_words_that_share_a_stem_keep_their_own_ids(encoder, token_ids, texts):
+    assert isinstance(encoder._cache, tokenizing._StemCache)
+    assert encoded(encoder, texts) == [[*token_ids(text), 7] for text in texts]
+
+
+def test_stems_are_not_shared_where_the_tokenizer_minds_case(vocabulary_file):
+    tokenizer, text = Tokenizer.from_file(vocabulary_file), "Word, word. WORD"
+    tokenizer.normalizer = NFC()
+    expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    assert encoded(tokenizing.TextEncoder(tokenizer.to_str(), 7), [text]) == [expected]
+
+
 def test_a_word_cache_that_overflows_gives_the_same_ids(encoder, token_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 16)
     monkeypatch.setattr(tokenizing, "CACHED_IDS", 600)
