@@ -3,7 +3,6 @@
 import re
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from fleetvitals.sources import files
 from fleetvitals.sources.delimited import RECORDS_PER_FILE, header_line, read_delimited, record_line, write_delimited
 from fleetvitals.sources.documents import write_documents
 
-_RUN_MARKER = "_RUN_"
 _PART = re.compile(r"part-([0-9]+)\.csv")
 
 # Screens are read by database or host, then by poll and container.
@@ -42,14 +40,6 @@ def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*(F.desc_nulls_last(c[1:]) if c.startswith("-") else F.asc_nulls_last(c) for c in columns))
 
 
-def _claim(spark: SparkSession, output_dir: str, arguments: object) -> None:
-    """Tie the folder to these arguments and inputs, so that sections made with others are never taken as finished."""
-    marker = _RUN_MARKER + sha256(repr(arguments).encode()).hexdigest()[:16]
-    if any(name.startswith(_RUN_MARKER) and name != marker for name in files.names_in(spark, output_dir)):
-        raise ValueError(f"{output_dir} holds the screens of other arguments or older data; choose a new folder")
-    files.make_marker(spark, f"{output_dir}/{marker}")
-
-
 def write_screens(
     spark: SparkSession,
     screens: Mapping[str, Callable[[], DataFrame]],
@@ -62,7 +52,7 @@ def write_screens(
     A section's folder appears only when it is whole. Counts are per `section` and the columns in
     `counted_by`, which maps them to their types; a screen without one of them counts under null.
     """
-    _claim(spark, output_dir, arguments)
+    files.claim_folder(spark, output_dir, arguments)
 
     def finish(name: str) -> DataFrame:
         rows = screens[name]()

@@ -4,11 +4,14 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_RUN_MARKER = "_RUN_"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the fully qualified path in it."""
@@ -71,6 +74,14 @@ def make_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def claim_folder(spark: SparkSession, folder: str, arguments: object) -> None:
+    """Tie the folder to these arguments and inputs, so that results made with others are never taken as finished."""
+    marker = _RUN_MARKER + sha256(repr(arguments).encode()).hexdigest()[:16]
+    if any(name.startswith(_RUN_MARKER) and name != marker for name in names_in(spark, folder)):
+        raise ValueError(f"{folder} holds the results of other arguments or older data; choose a new folder")
+    make_marker(spark, f"{folder}/{marker}")
+
+
 def run_name() -> str:
     """A folder name that no other run has, and that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
