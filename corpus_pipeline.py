@@ -76,8 +76,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next to read.
 
-    A stage's folder appears only when it is whole. Give the same `output_dir` again to resume a run.
+    A stage's folder appears only when it is whole. Give the same `output_dir` again to resume a run;
+    it is refused once the input files have changed.
     """
+    if output_dir:
+        inputs = [files.fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark")]
+        files.claim_folder(spark, output_dir, inputs)
     folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):

@@ -36,6 +36,15 @@ def corpus(medium_corpus, tmp_path_factory):
     return str(folder)
 
 
+def test_a_run_is_not_resumed_with_other_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    pq.write_table(pa.table({"doc_id": [1], "text": ["one"]}), tmp_path / "documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": ["one", "two"]}), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="older data"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, corpus, tmp_path, token_ids, monkeypatch):
     pieces = records(corpus_pipeline.run(spark, corpus, str(tmp_path)))
     documents = read_table(spark, corpus, "documents")
