@@ -86,9 +86,8 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
     """Encode every `text`, end it with `end_id`, and cut it only where it is longer than `capacity`.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and the
-    `ids` as little-endian unsigned 32-bit integers, stored so that texts are encoded once. A null
-    or empty text is the end id alone. Every row counts, also with a null or repeated id. No rows
-    give no pieces, and other columns are ignored.
+    `ids` as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every
+    row counts, also with a null or repeated id. No rows give no pieces, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")
@@ -108,7 +107,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
         }
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return spilled(map_texts(texts_of(documents), cut, schema))
+    return map_texts(texts_of(documents), cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -117,14 +116,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal `length` take their slots in an order that follows from `doc_id` and `start`;
     repeated rows each get a slot. Other columns are carried along, except those named like the two
     new ones. A length that is null or not between 1 and `capacity` is refused.
+
+    The pieces are stored first, so texts are encoded once and the plan fits the rows that fill it.
     """
+    pieces = spilled(pieces.drop("sequence_id", "offset"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces are not between 1 and {capacity} tokens long")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, capacity)))
 
-    whole = pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", F.struct("*").alias("piece"))
+    whole = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RANK_PARTS))
     ranked = fold_preceding(whole, ["length"], ["doc_id", "start"], part, rank=Fold(F.sum, F.lit(1)))
     place = or_zero("rank") - F.col("first_rank")
