@@ -26,9 +26,12 @@ Store = Callable[[DataFrame], DataFrame]
 SLICE_BYTES = 1 << 19
 ROW_BITS = 13
 BATCH_BYTES = 4 << 20
+NARROW_BATCH_ROWS = 1 << 15
 
 _SUM_PARTS = 512
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_NO_BYTE_LIMIT = 2**31 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,6 +109,30 @@ def summed(rows: DataFrame, partial: Callable[[Batches], np.ndarray], size: int)
     return total
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def narrow_batches(spark: SparkSession) -> Iterator[None]:
+    """For steps that run within the block and send Python only a few numbers per row.
+
+    The number of rows bounds such batches. Under a byte limit, Spark would measure every column of
+    a batch again after each row, which costs nearly as much as writing the row.
+    """
+    with _setting(spark, _BATCH_SETTING, _NO_BYTE_LIMIT), _setting(spark, _BATCH_ROWS_SETTING, NARROW_BATCH_ROWS):
+        yield
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function that stores a step's rows as a table in the shared folder, until the block ends.
@@ -113,10 +140,6 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     A lost executor then costs one step at most. Once a step is stored, its shuffle files are
     dropped, so the disk holds one step's at a time. What must outlive the block is `spilled`.
     """
-    before, numbers = spark.conf.get(_SHUFFLE_CLEANUP), count()
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with files.staging_folder(spark, shared_folder(spark)) as folder:
-            yield lambda rows: written(rows, f"{folder}/step-{next(numbers)}")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    numbers = count()
+    with _setting(spark, _SHUFFLE_CLEANUP, True), files.staging_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: written(rows, f"{folder}/step-{next(numbers)}")

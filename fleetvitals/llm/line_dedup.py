@@ -35,6 +35,7 @@ from fleetvitals.llm.common.tasks import (
     Store,
     map_batches,
     map_texts,
+    narrow_batches,
     whole_groups,
     workspace,
 )
@@ -166,7 +167,9 @@ def _later_matches(tiles: DataFrame, texts: DataFrame, threshold: float, block_l
             later = np.tril(similar).any(axis=1)
             yield {name: panel[name].to_numpy()[later] for name in _LINE}
 
-    candidates, share = store(_candidates(tiles, threshold)), block_share("size", block_lines, BLOCK_WORDS)
+    with narrow_batches(tiles.sparkSession):
+        candidates = store(_candidates(tiles, threshold))
+    share = block_share("size", block_lines, BLOCK_WORDS)
     seats = tiled(candidates, store(large_groups(candidates, "group", share)), "group", _LINE)
     wanted = seats.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "tile", "side")).alias("seats"))
     needed, _ = sifted(texts, candidates)

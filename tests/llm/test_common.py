@@ -13,7 +13,15 @@ from tokenizers.normalizers import NFC
 
 from fleetvitals.llm.common import corpus, tokenizing
 from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, sifted, without_ids
-from fleetvitals.llm.common.tasks import ROW_BITS, text_slices, whole_groups, workspace
+from fleetvitals.llm.common.tasks import (
+    NARROW_BATCH_ROWS,
+    ROW_BITS,
+    map_batches,
+    narrow_batches,
+    text_slices,
+    whole_groups,
+    workspace,
+)
 from fleetvitals.llm.common.tiles import overlaps, unite
 from fleetvitals.llm.common.words import bare_words, count_words, counter_of, lower_words, split_at_spaces
 from fleetvitals.sources import files
@@ -168,3 +176,13 @@ def test_a_workspace_removes_its_own_tables(spark):
         stored = store(spark.range(3)).inputFiles()
         assert stored and all(files.exists(spark, path) for path in stored)
     assert not any(files.exists(spark, path) for path in stored)
+
+
+def test_narrow_batches_are_bounded_by_rows_and_a_failure_restores_the_settings(spark):
+    numbers = spark.range(NARROW_BATCH_ROWS + 5, numPartitions=1)
+    sizes = map_batches(numbers, lambda batches: [{"size": list(map(len, batches))}], "size int")
+    before = spark.conf.getAll
+    with pytest.raises(InterruptedError), narrow_batches(spark):
+        assert [row["size"] for row in records(sizes)] == [NARROW_BATCH_ROWS, 5]
+        raise InterruptedError
+    assert spark.conf.getAll == before
