@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ from fleetvitals.llm.common.tasks import (
     Columns,
     Store,
     map_batches,
-    map_texts,
     narrow_batches,
+    text_slices,
     whole_groups,
     workspace,
 )
@@ -72,6 +73,14 @@ def _level(counts: np.ndarray | int) -> np.ndarray:
     return (2 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
+def _lines(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """`doc_id`, `line_no` and `text` of every line. Arrow splits the bytes, which Spark would first decode."""
+    lines = pc.split_pattern(texts["text"], "\n")
+    counts = lines.value_lengths().fill_null(0).to_numpy()
+    columns = [texts["doc_id"].take(owners_of(counts)), pa.array(ranges(0, counts), pa.int32()), lines.flatten()]
+    return pa.record_batch(columns, names=[*_LINE, "text"])
+
+
 def _profiles(texts: DataFrame, threshold: float, counters: int) -> DataFrame:
     """Each line's `size`, `prefix` of tokens, parity bitmaps, and a `fingerprint` of its words in any order."""
     levels = texts.sparkSession.sparkContext.broadcast(_level(count_words(texts, lower_words, counters)))
@@ -95,9 +104,8 @@ def _profiles(texts: DataFrame, threshold: float, counters: int) -> DataFrame:
             "prefix": as_lists(tokens[ranges(offsets[:-1], prefixes)], prefixes),
         }
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     schema = "doc_id long, line_no int, fingerprint long, size int, bitmap_0 long, bitmap_1 long, prefix array<long>"
-    return map_texts(lines, profile, schema)
+    return map_batches(texts, lambda batches: map(profile, text_slices(map(_lines, batches))), schema)
 
 
 def _first_occurrences(profiles: DataFrame) -> DataFrame:
