@@ -2,7 +2,7 @@
 
 An item's seeds are its word n-grams that are unlikely to turn up by chance. One scan keeps the
 passages around possible seeds, a join on the seeds pairs them with items, and Smith-Waterman
-alignment of the words scores each pair.
+alignment of the words scores each pair. Equal items and equal passages are paired and aligned once.
 """
 
 import operator
@@ -30,6 +30,7 @@ EXTENSION = 128
 # Where in a seed's hash the bits lie that it sets in its word of the Bloom filter.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _ALIGNED_CELLS = 1 << 15
+_KEY = "struct<high: long, low: long>"
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,11 @@ class Seeding:
 
     An n-gram of `words` words is a seed if the corpus frequencies of its words multiply to
     `max_chance` or less, or to less than one occurrence in the whole corpus. So is the rarest
-    `min_share` of every item's n-grams, since much leaking makes an item's own words common. One
-    that over `max_items` items have is a seed only where the item lacks `min_seeds` others.
+    `min_share` of every item's n-grams, and `min_seeds` at least, since much leaking makes an item's
+    own words common.
+
+    The join on a seed that over `max_items` different items have is spread over several tasks,
+    with the same result.
 
     `filter_words` is the size of the Bloom filter that goes to the executors, in 64-bit words and a
     power of two; beyond a few seeds per word the scan keeps more passages, with the same result.
@@ -53,8 +57,13 @@ class Seeding:
     filter_words: int = 1 << 20
 
 
+def _key(words: str) -> Column:
+    """128 bits that stand for a list of words."""
+    return F.struct(F.xxhash64(words).alias("high"), F.xxhash64(F.lit(1), words).alias("low"))
+
+
 def _items(benchmark: DataFrame, counts: np.ndarray, n: int) -> DataFrame:
-    """Each item's `words`, its `grams`, and how surprising each of those is under the corpus's word `counts`."""
+    """Each item's `item_key`, `words` and `grams`, and how surprising those are under the corpus's word `counts`."""
     by_counter = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float16)
     surprises = benchmark.sparkSession.sparkContext.broadcast(by_counter)
 
@@ -72,21 +81,23 @@ def _items(benchmark: DataFrame, counts: np.ndarray, n: int) -> DataFrame:
 
     schema = "item_id bigint, words array<bigint>, grams array<bigint>, surprises array<double>"
     items = one_per_id(texts_of(benchmark, "item_id"), "item_id")
-    return map_texts(items, describe, schema).filter(F.size("words") >= n)
+    return map_texts(items, describe, schema).filter(F.size("words") >= n).withColumn("item_key", _key("words"))
 
 
 def _seeds(items: DataFrame, corpus_words: float, seeding: Seeding) -> DataFrame:
-    """`gram` and `item_id`, with the item's length and the first and last place of the gram in it."""
+    """`gram` and `item_key`, the item's length, the gram's first and last place in it, and whether it is `hot`."""
     grams = (
-        items.select("item_id", F.size("words").alias("item_words"), F.posexplode(F.arrays_zip("grams", "surprises")))
-        .groupBy("item_id", "item_words", F.col("col.grams").alias("gram"))
+        items.select("item_key", F.size("words").alias("item_words"), F.posexplode(F.arrays_zip("grams", "surprises")))
+        .groupBy("item_key", "item_words", F.col("col.grams").alias("gram"))
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.max("col.surprises").alias("surprise"))
     )
     templates = grams.groupBy("gram").agg(F.count("*").alias("shared")).filter(F.col("shared") > seeding.max_items)
-    rarest = Window.partitionBy("item_id").orderBy(F.asc_nulls_first("shared"), F.desc("surprise"), "first")
+    marked = lookup_join(grams, templates, ["gram"], ["item_key"], "left")
+    # Ranked apart, so that neither a shared passage nor the item's own words crowd out the other.
+    rarest = Window.partitionBy("item_key", "hot").orderBy(F.desc("surprise"), "first")
+    ranked = marked.withColumn("hot", F.col("shared").isNotNull()).withColumn("rank", F.rank().over(rarest))
     unlikely = F.col("surprise") >= min(-np.log(seeding.max_chance), np.log1p(corpus_words))
-    rare = F.col("shared").isNull() & (unlikely | (F.col("rank") <= seeding.min_share * F.col("item_words")))
-    ranked = lookup_join(grams, templates, ["gram"], ["item_id"], "left").withColumn("rank", F.rank().over(rarest))
+    rare = unlikely | (F.col("rank") <= seeding.min_share * F.col("item_words"))
     return ranked.filter(rare | (F.col("rank") <= seeding.min_seeds)).drop("shared", "surprise", "rank")
 
 
@@ -107,7 +118,7 @@ def _may_be_seeds(grams: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, bloom: np.ndarray, n: int, reach: int) -> DataFrame:
-    """The stretches of text within `reach` words of a possible seed, with the `places` of those `grams`."""
+    """The stretches of text within `reach` words of a possible seed, with the `places` of those `grams` in them."""
     shared_bloom = texts.sparkSession.sparkContext.broadcast(bloom)
 
     def scan(batch: pa.RecordBatch) -> Columns:
@@ -124,38 +135,40 @@ def _passages(texts: DataFrame, bloom: np.ndarray, n: int, reach: int) -> DataFr
             "doc_id": batch["doc_id"].take(owners),
             "passage_begin": begins,
             "passage": as_lists(words.hashes[ranges(words.offsets[owners] + begins, lengths)], lengths),
-            "places": as_lists(places, counts),
+            "places": as_lists(places - np.repeat(begins, counts), counts),
             "grams": as_lists(grams[hits], counts),
         }
 
     schema = "doc_id long, passage_begin int, passage array<long>, places array<int>, grams array<long>"
-    return map_texts(texts, scan, schema)
+    return map_texts(texts, scan, schema).withColumn("passage_key", _key("passage"))
 
 
 def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The `words` of an item around some seeds, beside the `window` of text where those say that it lies.
+    """The `words` of an item around some seeds, beside the `window` of a passage where those say that it lies.
 
     Seeds go together if they put the item in about the same place, give or take half its length.
     """
-    hits = passages.select("doc_id", "passage_begin", F.inline(F.arrays_zip("places", "grams")).alias("place", "gram"))
+    hits = passages.select("passage_key", F.inline(F.arrays_zip("places", "grams")).alias("place", "gram"))
+    salted = lookup_join(hits, seeds.filter("hot"), ["gram"], ["passage_key", "place"])
     band = F.floor((F.col("place") - F.col("first")) / F.least("item_words", F.lit(4 * EXTENSION)))
     windows = (
-        hits.join(seeds, "gram")
-        .groupBy("doc_id", "passage_begin", "item_id", band)
+        hits.join(seeds.filter(~F.col("hot")), "gram")
+        .unionByName(salted)
+        .groupBy("passage_key", "item_key", band)
         .agg(
-            F.expr("greatest(passage_begin, int(min(place - last - item_words DIV 2)))").alias("begin"),
+            F.expr("greatest(0, int(min(place - last - item_words DIV 2)))").alias("begin"),
             F.expr("int(max(place - first + item_words + item_words DIV 2))").alias("end"),
             F.greatest(F.min("first") - EXTENSION, F.lit(0)).alias("item_begin"),
             (F.max("last") + EXTENSION).alias("item_end"),
         )
     )
-    window = F.slice("passage", F.col("begin") - F.col("passage_begin") + 1, F.col("end") - F.col("begin"))
+    window = F.slice("passage", F.col("begin") + 1, F.col("end") - F.col("begin"))
     words = F.slice("words", F.col("item_begin") + 1, F.col("item_end") - F.col("item_begin"))
     return (
-        windows.join(passages, ["doc_id", "passage_begin"])
-        .select("doc_id", "item_id", "item_begin", "item_end", "begin", window.alias("window"))
-        .join(items, "item_id")
-        .select("doc_id", "item_id", "begin", "window", F.size("words").alias("item_words"), words.alias("words"))
+        windows.join(passages, "passage_key")
+        .select("passage_key", "item_key", "item_begin", "item_end", "begin", window.alias("window"))
+        .join(items, "item_key")
+        .select("passage_key", "item_key", "begin", "window", F.size("words").alias("item_words"), words.alias("words"))
     )
 
 
@@ -189,8 +202,8 @@ def _align(batches: Batches) -> Iterator[Columns]:
             items, windows = from_lists(pairs["words"]), from_lists(pairs["window"])
             scores, begins, ends = smith_waterman(padded_rows(*items, fill=-1), padded_rows(*windows, fill=-2))
             yield {
-                "doc_id": pairs["doc_id"],
-                "item_id": pairs["item_id"],
+                "passage_key": pairs["passage_key"],
+                "item_key": pairs["item_key"],
                 "item_words": pairs["item_words"],
                 "score": scores,
                 "begin_word": pairs["begin"].to_numpy() + begins,
@@ -198,6 +211,18 @@ def _align(batches: Batches) -> Iterator[Columns]:
             }
 
 
+def _best_by_ids(matches: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Hand `matches` to all the passages and items with their keys, and keep the best per document and item."""
+    placed = matches.join(passages.select("passage_key", "doc_id", "passage_begin"), "passage_key")
+    placed = placed.withColumns({name: F.col(name) + F.col("passage_begin") for name in ("begin_word", "end_word")})
+    similarity = F.col("score") / (MATCH * F.col("item_words"))
+    alignment = F.struct("score", similarity.alias("similarity"), "begin_word", "end_word")
+    best = F.min_by(alignment, F.struct(-F.col("score"), "begin_word", "end_word")).alias("best")
+    leaks = placed.groupBy("doc_id", "item_key").agg(best)
+    named = lookup_join(leaks, items.select("item_key", "item_id"), ["item_key"], ["doc_id"])
+    return named.select("doc_id", "item_id", "best.*")
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -221,18 +246,18 @@ def find_leaks(
     texts = one_per_id(texts_of(documents))
     with workspace(documents.sparkSession) as store:
         counts = count_words(texts, bare_words)
-        items = store(_items(benchmark, counts, seeding.words))
+        all_items = store(_items(benchmark, counts, seeding.words))
+        items = store(all_items.drop("item_id").dropDuplicates(["item_key"]))
         seeds = store(_seeds(items, counts.sum(), seeding))
         reach = min(items.agg(F.max(F.size("words"))).first()[0] or 0, EXTENSION) * 3 // 2
-        passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
-        schema = "doc_id long, item_id long, item_words long, score long, begin_word long, end_word long"
+        all_passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
+        passages = store(all_passages.drop("doc_id", "passage_begin").dropDuplicates(["passage_key"]))
+        schema = f"passage_key {_KEY}, item_key {_KEY}, item_words long, score long, begin_word long, end_word long"
         aligned = map_batches(_pairs(passages, seeds, items), _align, schema)
         length = F.col("item_words")
         needed = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(sure_words), length)
-        alignment = F.struct("score", (F.col("score") / (MATCH * length)).alias("similarity"), "begin_word", "end_word")
-        best = F.min_by(alignment, F.struct(-F.col("score"), "begin_word", "end_word")).alias("best")
-        leaks = aligned.filter(F.col("score") >= MATCH * needed).groupBy("doc_id", "item_id").agg(best)
-        return spilled(leaks.select("doc_id", "item_id", "best.*"))
+        matches = store(aligned.filter(F.col("score") >= MATCH * needed))
+        return spilled(_best_by_ids(matches, all_passages, all_items))
 
 
 def contamination_by_document(documents: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -83,6 +83,48 @@ def test_edited_copies_are_found_in_a_corpus_that_holds_nothing_else(spark, copi
     assert find_leaks(documents, frame(spark, [(1, item)], "item_id")).count() == copies
 
 
+def full_alignments(texts, items):
+    """The score of every pair of a text and an item that counts as a leak."""
+    scores = {}
+    for doc_id, text in enumerate(map(words, texts)):
+        for item_id, item in enumerate(map(words, items)):
+            if (score := alignment_score(item, text)) >= MATCH * min(max(0.4 * len(item), 8), 20, len(item)):
+                scores[doc_id, item_id] = score
+    return scores
+
+
+def leaks_of(spark, texts, items, column="score"):
+    rows = records(find_leaks(frame(spark, [*enumerate(texts)]), frame(spark, [*enumerate(items)], "item_id")))
+    leaks = {(row["doc_id"], row["item_id"]): row[column] for row in rows}
+    assert len(leaks) == len(rows)
+    return leaks
+
+
+@pytest.mark.parametrize("sharing", [50, 51])
+def test_a_passage_is_found_for_every_item_that_shares_it(spark, sharing):
+    # The passage, the questions and the edits are made up for the test.
+    passage = prose(1, 100, 10**6)
+    items = [f"{passage} {prose(10 + n, 15, 10**6)}" for n in range(sharing)]
+    texts = [passage, passage, edited(passage, 15, 1), " ".join(passage.split()[40:60]), items[7], prose(2, 50)]
+    expected = full_alignments(texts, items)
+    found = leaks_of(spark, texts, items)
+    assert len(found) == len(expected) == 5 * sharing and found == expected
+
+
+def test_parts_of_an_item_are_found_under_each_of_its_many_ids(spark):
+    item = prose(1, 100, 10**6)
+    items = [item] * 50 + [item.upper()]
+    texts = [" ".join(item.split()[first : first + 20]) for first in range(0, 81, 10)]
+    found = leaks_of(spark, texts, items)
+    assert len(found) == len(texts) * len(items) and found == full_alignments(texts, items)
+
+
+def test_equal_passages_keep_their_own_places_in_their_documents(spark):
+    item = prose(1, 20, 10**6)
+    texts = [f"{'before ' * place}{item}{' after' * 200} " * 2 for place in (0, 100, 250)]
+    assert leaks_of(spark, texts, [item], "begin_word") == {(0, 0): 0, (1, 0): 100, (2, 0): 250}
+
+
 def test_a_very_long_item_is_found_whole_or_in_part(spark):
     item = prose(1, 5000, 10**6).split()
     texts = [item, item[3000:3030], item[100:104] + item[4000:4004]]
