@@ -1,8 +1,9 @@
 """Finding benchmark items in training text, also where they were edited: seed, then align.
 
-An item's seeds are its word n-grams that are unlikely to turn up by chance. One scan keeps the
-passages around possible seeds, a join on the seeds pairs them with items, and Smith-Waterman
-alignment of the words scores each pair. Equal items and equal passages are paired and aligned once.
+An item's seeds are all its word n-grams, so what is found in a text does not depend on the rest of
+the corpus. One scan keeps the passages around possible seeds, a join on the seeds pairs them with
+items, and Smith-Waterman alignment of the words scores each pair. Equal items and equal passages
+are paired and aligned once.
 """
 
 import operator
@@ -12,13 +13,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import as_lists, chunks, from_lists, offsets_of, padded_rows, ranges
 from fleetvitals.llm.common.corpus import one_per_id, texts_of
 from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, workspace
-from fleetvitals.llm.common.words import COUNTERS, bare_words, count_words, counter_of
+from fleetvitals.llm.common.words import bare_words, counter_of
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.scratch import spilled
 
@@ -35,12 +36,7 @@ _KEY = "struct<high: long, low: long>"
 
 @dataclass(frozen=True)
 class Seeding:
-    """Which n-grams of an item are its seeds.
-
-    An n-gram of `words` words is a seed if the corpus frequencies of its words multiply to
-    `max_chance` or less, or to less than one occurrence in the whole corpus. So is the rarest
-    `min_share` of every item's n-grams, and `min_seeds` at least, since much leaking makes an item's
-    own words common.
+    """How texts are paired with items: by every n-gram of `words` words that they share, however common.
 
     The join on a seed that over `max_items` different items have is spread over several tasks,
     with the same result.
@@ -50,10 +46,7 @@ class Seeding:
     """
 
     words: int = 3
-    max_chance: float = 1e-9
-    min_share: float = 0.5
     max_items: int = 50
-    min_seeds: int = 4
     filter_words: int = 1 << 20
 
 
@@ -62,43 +55,32 @@ def _key(words: str) -> Column:
     return F.struct(F.xxhash64(words).alias("high"), F.xxhash64(F.lit(1), words).alias("low"))
 
 
-def _items(benchmark: DataFrame, counts: np.ndarray, n: int) -> DataFrame:
-    """Each item's `item_key`, `words` and `grams`, and how surprising those are under the corpus's word `counts`."""
-    by_counter = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float16)
-    surprises = benchmark.sparkSession.sparkContext.broadcast(by_counter)
+def _items(benchmark: DataFrame, n: int) -> DataFrame:
+    """Each item's `words`, their `item_key` and their `grams`."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         words = bare_words(batch["text"])
-        grams, per_item = words.ngrams(n)
-        running = np.pad(np.cumsum(surprises.value[counter_of(words.hashes, COUNTERS)], dtype=np.float64), (1, n))
-        firsts = ranges(words.offsets[:-1], per_item)
         return {
             "item_id": batch["item_id"],
             "words": as_lists(words.hashes, words.counts),
-            "grams": as_lists(grams, per_item),
-            "surprises": as_lists(running[firsts + n] - running[firsts], per_item),
+            "grams": as_lists(*words.ngrams(n)),
         }
 
-    schema = "item_id bigint, words array<bigint>, grams array<bigint>, surprises array<double>"
+    schema = "item_id bigint, words array<bigint>, grams array<bigint>"
     items = one_per_id(texts_of(benchmark, "item_id"), "item_id")
     return map_texts(items, describe, schema).filter(F.size("words") >= n).withColumn("item_key", _key("words"))
 
 
-def _seeds(items: DataFrame, corpus_words: float, seeding: Seeding) -> DataFrame:
+def _seeds(items: DataFrame, max_items: int) -> DataFrame:
     """`gram` and `item_key`, the item's length, the gram's first and last place in it, and whether it is `hot`."""
     grams = (
-        items.select("item_key", F.size("words").alias("item_words"), F.posexplode(F.arrays_zip("grams", "surprises")))
-        .groupBy("item_key", "item_words", F.col("col.grams").alias("gram"))
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.max("col.surprises").alias("surprise"))
+        items.select("item_key", F.size("words").alias("item_words"), F.posexplode("grams").alias("pos", "gram"))
+        .groupBy("item_key", "item_words", "gram")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
     )
-    templates = grams.groupBy("gram").agg(F.count("*").alias("shared")).filter(F.col("shared") > seeding.max_items)
+    templates = grams.groupBy("gram").agg(F.count("*").alias("shared")).filter(F.col("shared") > max_items)
     marked = lookup_join(grams, templates, ["gram"], ["item_key"], "left")
-    # Ranked apart, so that neither a shared passage nor the item's own words crowd out the other.
-    rarest = Window.partitionBy("item_key", "hot").orderBy(F.desc("surprise"), "first")
-    ranked = marked.withColumn("hot", F.col("shared").isNotNull()).withColumn("rank", F.rank().over(rarest))
-    unlikely = F.col("surprise") >= min(-np.log(seeding.max_chance), np.log1p(corpus_words))
-    rare = unlikely | (F.col("rank") <= seeding.min_share * F.col("item_words"))
-    return ranked.filter(rare | (F.col("rank") <= seeding.min_seeds)).drop("shared", "surprise", "rank")
+    return marked.withColumn("hot", F.col("shared").isNotNull()).drop("shared")
 
 
 def _seed_filter(seeds: DataFrame, size: int) -> np.ndarray:
@@ -245,10 +227,9 @@ def find_leaks(
     """
     texts = one_per_id(texts_of(documents))
     with workspace(documents.sparkSession) as store:
-        counts = count_words(texts, bare_words)
-        all_items = store(_items(benchmark, counts, seeding.words))
+        all_items = store(_items(benchmark, seeding.words))
         items = store(all_items.drop("item_id").dropDuplicates(["item_key"]))
-        seeds = store(_seeds(items, counts.sum(), seeding))
+        seeds = store(_seeds(items, seeding.max_items))
         reach = min(items.agg(F.max(F.size("words"))).first()[0] or 0, EXTENSION) * 3 // 2
         all_passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
         passages = store(all_passages.drop("doc_id", "passage_begin").dropDuplicates(["passage_key"]))

@@ -125,6 +125,15 @@ def test_equal_passages_keep_their_own_places_in_their_documents(spark):
     assert leaks_of(spark, texts, [item], "begin_word") == {(0, 0): 0, (1, 0): 100, (2, 0): 250}
 
 
+@pytest.mark.parametrize("others", [10, 2000])
+def test_a_copy_with_only_common_words_in_a_row_is_found_in_a_corpus_of_any_size(spark, others):
+    # Made up for the test: every third word is corrupted, so that only the opening three stay together.
+    item = ["one", "of", "the", *(f"rare{n}" for n in range(37))]
+    copy = " ".join("edit" if place and place % 3 == 0 else word for place, word in enumerate(item))
+    texts, items = [copy, *(f"the one {prose(n, 17)} of" for n in range(others))], [" ".join(item)]
+    assert leaks_of(spark, texts, items) == full_alignments([copy], items) == {(0, 0): 42}
+
+
 def test_a_very_long_item_is_found_whole_or_in_part(spark):
     item = prose(1, 5000, 10**6).split()
     texts = [item, item[3000:3030], item[100:104] + item[4000:4004]]
