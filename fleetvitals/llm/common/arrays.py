@@ -98,3 +98,10 @@ def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Ragged rows as an Arrow binary column that shares their memory."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def from_binaries(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an Arrow binary or string column without nulls, and the offsets of its rows in them."""
+    _, offsets, data = binaries.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(binaries) + 1, 4 * binaries.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

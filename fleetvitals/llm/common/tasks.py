@@ -57,10 +57,10 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(run, fields)
 
 
-def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches into slices with about `size` bytes in their column `text`. No text is cut."""
+def text_slices(batches: Batches, size: int = SLICE_BYTES, column: str = "text") -> Batches:
+    """Cut batches into slices with about `size` bytes in a text or binary `column`. No value is cut."""
     for batch in batches:
-        weights = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + (size >> ROW_BITS)
+        weights = pc.binary_length(batch[column]).fill_null(0).to_numpy() + (size >> ROW_BITS)
         yield from (batch[begin:end] for begin, end in chunks(weights, size))
 
 

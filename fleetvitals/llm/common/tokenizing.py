@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from fleetvitals.llm.common.arrays import offsets_of, ranges, reduce_rows
-from fleetvitals.llm.common.words import counter_of, split_at_spaces
+from fleetvitals.llm.common.words import Words, counter_of, split_at_spaces
 
 # Ids travel between Python and Spark as one binary value per row, in this type.
 ID_TYPE = np.dtype("<u4")
@@ -47,11 +47,10 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     return np.fromiter(chain.from_iterable(rows), ID_TYPE), np.fromiter(map(len, rows), np.int64)
 
 
-class _WordCache:
-    """Encodes texts word by word, and remembers the ids of recent words in a table of fixed size."""
+class IdCache:
+    """Remembers the ids of recent words in a table of fixed size, under a 64-bit hash of each word."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self) -> None:
         # A slot holds a word's hash, and where its ids begin in the pool (high half) and how many they are.
         self.slots = np.zeros((CACHED_WORDS, 2), np.int64)
         self.pool = np.zeros(CACHED_IDS, ID_TYPE)
@@ -67,8 +66,7 @@ class _WordCache:
         self.slots[slots] = np.column_stack([hashes, places])[winners]
         return places
 
-    def _looked_up(self, texts: pa.Array, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
-        words = split_at_spaces(texts)
+    def _looked_up(self, words: Words, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
         hashes = words.hashes.view(np.int64)
         known, places = self.slots.take(counter_of(hashes, CACHED_WORDS), axis=0).T
         missing = np.flatnonzero(known != hashes)
@@ -78,13 +76,25 @@ class _WordCache:
         counts = places & 0xFFFFFFFF
         return self.pool.take(ranges(places >> 32, counts)), reduce_rows(np.add, counts, words.offsets)
 
+    def ids_of(self, words: Words, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
+        """The ids of each text's words, one after the other. `encode_new` gets the words that are not remembered."""
+        if self.used >= CACHED_IDS:
+            self.slots[:], self.used = 0, 0
+        return self._looked_up(words, encode_new)
+
+
+class _WordCache(IdCache):
+    """Encodes texts word by word."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
     def _encode_words(self, words: pa.Array) -> Encoded:
         return _encode(self.tokenizer, words.to_pylist())
 
     def encode(self, texts: pa.Array) -> Encoded:
-        if self.used >= CACHED_IDS:
-            self.slots[:], self.used = 0, 0
-        return self._looked_up(texts, self._encode_words)
+        return self.ids_of(split_at_spaces(texts), self._encode_words)
 
 
 class _StemCache(_WordCache):
@@ -119,7 +129,7 @@ class _StemCache(_WordCache):
     def _encode_words(self, words: pa.Array) -> Encoded:
         stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
         parted = pc.binary_join_element_wise(pc.utf8_lower(stems), rests, " ")
-        return self._looked_up(pc.coalesce(parted, words), self._encode_parts)
+        return self._looked_up(split_at_spaces(pc.coalesce(parted, words)), self._encode_parts)
 
 
 class TextEncoder:

@@ -88,7 +88,7 @@ class Words:
         return as_binaries(self.data[ranges(self.starts[chosen], lengths)], lengths).view(pa.string())
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by a line feed, and their offsets. Null is empty."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
     offsets = offsets_of(pc.binary_length(ended).to_numpy())
@@ -97,7 +97,7 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_at_spaces(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, as they are written."""
-    data, offsets = _utf8(texts)
+    data, offsets = utf8_lines(texts)
     return Words(data, offsets, *true_runs((data != ord(" ")) & (data - ord("\t") > 4)))
 
 
@@ -108,7 +108,7 @@ def lower_words(texts: pa.Array) -> Words:
 
 def bare_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case; ASCII, Latin-1, general and CJK punctuation parts them."""
-    data, offsets = _utf8(pc.utf8_lower(texts))
+    data, offsets = utf8_lines(pc.utf8_lower(texts))
     inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
     inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
     leads = np.flatnonzero(data - 0xE2 < 2)

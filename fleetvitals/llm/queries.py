@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import (
+    best_fit,
+    collocations,
     decontamination,
     embedding_dedup,
     jaccard_join,
@@ -12,6 +14,7 @@ from fleetvitals.llm import (
     packing,
     quality,
     secret_scan,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -20,6 +23,7 @@ from fleetvitals.llm.common.tokenizing import ID_TYPE, tokenizer_path
 from fleetvitals.scratch import fresh_folder
 
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The ids that end a document in token files and in packed sequences.
 FILE_END_ID = 2
 SEQUENCE_END_ID = 1
@@ -115,3 +119,27 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Every document with the number of its near copies by five-word shingles, and the one that stands for them."""
     return jaccard_join.jaccard_classes(read_documents(spark, data_dir), threshold=threshold)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are in the corpus."""
+    vocabularies = (tokenizer_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES)
+    alignments = token_alignment.align_tokens(read_documents(spark, data_dir), *vocabularies)
+    links = token_alignment.score_links(alignments, token_alignment.count_links(alignments))
+    sizes = alignments.select("doc_id", "n_a", "n_b", "n_groups")
+    return sizes.join(links, "doc_id").join(token_alignment.group_digests(alignments), "doc_id")
+
+
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, capacity: int = best_fit.CAPACITY
+) -> DataFrame:
+    """Where every document lies in as few sequences as possible. Only those longer than a sequence are cut."""
+    documents = read_documents(spark, data_dir)
+    pieces = packing.cut_into_pieces(documents, tokenizer_path(VOCABULARY, tokenizer_dir), SEQUENCE_END_ID, capacity)
+    number, checksum = F.floor(F.col("start") / capacity).cast("int").alias("piece"), F.crc32("ids").alias("ids_crc32")
+    return best_fit.pack_best_fit(pieces.select("doc_id", number, "start", "length", checksum), capacity).pieces
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, limit: int = 2000) -> DataFrame:
+    """Each language's phrases of two to four words that hold together best."""
+    return collocations.best_per_language(collocations.mine_collocations(read_documents(spark, data_dir)), limit)

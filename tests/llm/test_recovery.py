@@ -8,7 +8,15 @@ from tests.support import rows_of
 
 @pytest.mark.parametrize(
     "job",
-    [queries.token_file_export, queries.sequence_packing, queries.deduplicated_lines, queries.near_duplicate_documents],
+    [
+        queries.token_file_export,
+        queries.sequence_packing,
+        queries.deduplicated_lines,
+        queries.near_duplicate_documents,
+        queries.tokenizer_alignment,
+        queries.best_fit_packing,
+        queries.phrase_collocations,
+    ],
 )
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, small_corpus, request, job):
     undisturbed = rows_of(job(spark, small_corpus))
