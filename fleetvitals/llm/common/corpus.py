@@ -15,15 +15,22 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_ESSENTIAL = ("doc_id", "item_id", "vec_id", "text", "embedding")
 _DEALT_BYTES = 2 << 20
 _MAX_DEALT_TASKS = 128
 _SIEVE_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the types and further columns of its files. Declared columns that they lack are null."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    lacking = (field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in rows.columns)
+    """A table with the types and further columns of its files, whose declared columns may be named in any case.
+
+    A table without its id, text or embedding is refused. Other declared columns that it lacks are null.
+    """
+    rows, declared = spark.read.parquet(f"{data_dir}/{name}.parquet"), StructType.fromDDL(SCHEMAS[name])
+    rows = rows.toDF(*(column.lower() if column.lower() in declared.names else column for column in rows.columns))
+    lacking = [field for field in declared if field.name not in rows.columns]
+    if essential := [field.name for field in lacking if field.name in _ESSENTIAL]:
+        raise ValueError(f"the table {name} lacks the columns {essential}")
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 
@@ -73,6 +80,11 @@ def sifted(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[DataFr
     return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose `key` is among the stored `ids`. Most of the others are dropped without a shuffle."""
+    return sifted(rows, ids, key)[0].join(ids.select(key), key, "left_semi")
+
+
 def without_ids(rows: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose `key` is not in `rejected`, all columns unchanged. Most of them are not shuffled."""
     ids = spilled(rejected.select(key))

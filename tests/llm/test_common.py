@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import NFC
 
 from fleetvitals.llm.common import corpus, tokenizing
-from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, sifted, without_ids
+from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, read_table, sifted, without_ids
 from fleetvitals.llm.common.tasks import (
     NARROW_BATCH_ROWS,
     ROW_BITS,
@@ -186,3 +186,14 @@ def test_narrow_batches_are_bounded_by_rows_and_a_failure_restores_the_settings(
         assert [row["size"] for row in records(sizes)] == [NARROW_BATCH_ROWS, 5]
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_columns_are_found_in_any_case_and_a_table_without_its_text_is_refused(spark, tmp_path):
+    spark.createDataFrame([(1, "kept", 2)], "DOC_ID long, Text string, Extra int").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    row = read_table(spark, str(tmp_path), "documents").first()
+    assert (row.doc_id, row.text, row.Extra, row.lang) == (1, "kept", 2, None)
+    spark.range(1).toDF("item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    with pytest.raises(ValueError, match="text"):
+        read_table(spark, str(tmp_path), "benchmark")
