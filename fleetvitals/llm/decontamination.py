@@ -1,53 +1,42 @@
 """Finding benchmark items in training text, also where they were edited: seed, then align.
 
-An item's seeds are all its word n-grams, so what is found in a text does not depend on the rest of
-the corpus. One scan keeps the passages around possible seeds, a join on the seeds pairs them with
-items, and Smith-Waterman alignment of the words scores each pair. Equal items and equal passages
-are paired and aligned once.
+One scan finds out which n-grams of the items are rare in the corpus. A second keeps the passages
+around those seeds, a join on them pairs passages with items, and Smith-Waterman alignment of the
+words scores each pair. Equal items and equal passages are paired and aligned once.
 """
 
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import as_lists, chunks, from_lists, offsets_of, padded_rows, ranges
-from fleetvitals.llm.common.corpus import one_per_id, texts_of
-from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, workspace
-from fleetvitals.llm.common.words import bare_words, counter_of
+from fleetvitals.llm.common.arrays import as_lists, chunks, from_lists, padded_rows, ranges
+from fleetvitals.llm.common.bloom import bloom_filter, may_hold
+from fleetvitals.llm.common.corpus import one_per_id, texts_of, with_ids
+from fleetvitals.llm.common.tasks import Batches, Columns, Store, map_batches, map_texts, workspace
+from fleetvitals.llm.common.words import bare_words
+from fleetvitals.llm.rare_seeds import Seeding, choose_seeds, grams_of
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.scratch import spilled
 
 # Alignment scores per word.
 MATCH, MISMATCH, GAP = 2, -1, -1
-# An alignment reaches this many item words beyond its outermost seeds, so a chance seed in a long item is cheap.
-EXTENSION = 128
-
-# Where in a seed's hash the bits lie that it sets in its word of the Bloom filter.
-_FILTER_SHIFTS = (40, 46, 52, 58)
+# A match pays for two gaps, so an alignment never spans more words of a text than this for each of an item.
+_SPREAD = 1 - MATCH // GAP
+# A long item is first aligned only this many words beyond its seeds, so that a chance seed is cheap.
+# If that scores like a run of six words, the whole item is aligned.
+TRIAL_WORDS = 128
+TRIAL_SCORE = 6 * MATCH
+
+# Every n-gram of the corpus asks the Bloom filters, so they get this many times the usual room.
+_FILTER_ROOM = 16
 _ALIGNED_CELLS = 1 << 15
 _KEY = "struct<high: long, low: long>"
-
-
-@dataclass(frozen=True)
-class Seeding:
-    """How texts are paired with items: by every n-gram of `words` words that they share, however common.
-
-    The join on a seed that over `max_items` different items have is spread over several tasks,
-    with the same result.
-
-    `filter_words` is the size of the Bloom filter that goes to the executors, in 64-bit words and a
-    power of two; beyond a few seeds per word the scan keeps more passages, with the same result.
-    """
-
-    words: int = 3
-    max_items: int = 50
-    filter_words: int = 1 << 20
+_CARRIED = {"passage_key": _KEY, "item_key": _KEY, "item_words": "int", "needed": "double", "whole": "boolean"}
 
 
 def _key(words: str) -> Column:
@@ -55,60 +44,36 @@ def _key(words: str) -> Column:
     return F.struct(F.xxhash64(words).alias("high"), F.xxhash64(F.lit(1), words).alias("low"))
 
 
-def _items(benchmark: DataFrame, n: int) -> DataFrame:
-    """Each item's `words`, their `item_key` and their `grams`."""
+def _items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each item's `words`, their number and `item_key`, and the `places`, `lengths` and `grams` of its n-grams."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         words = bare_words(batch["text"])
+        firsts, lengths, grams = grams_of(words, seeding.lengths)
+        counts = np.diff(np.searchsorted(firsts, words.offsets))
         return {
             "item_id": batch["item_id"],
             "words": as_lists(words.hashes, words.counts),
-            "grams": as_lists(*words.ngrams(n)),
+            "places": as_lists(firsts - np.repeat(words.offsets[:-1], counts), counts),
+            "lengths": as_lists(lengths, counts),
+            "grams": as_lists(grams, counts),
         }
 
-    schema = "item_id bigint, words array<bigint>, grams array<bigint>"
-    items = one_per_id(texts_of(benchmark, "item_id"), "item_id")
-    return map_texts(items, describe, schema).filter(F.size("words") >= n).withColumn("item_key", _key("words"))
-
+    schema = "item_id bigint, words array<bigint>, places array<int>, lengths array<int>, grams array<bigint>"
+    items = map_texts(one_per_id(texts_of(benchmark, "item_id"), "item_id"), describe, schema)
+    return items.filter(F.size("grams") > 0).withColumns({"item_key": _key("words"), "item_words": F.size("words")})
 
-def _seeds(items: DataFrame, max_items: int) -> DataFrame:
-    """`gram` and `item_key`, the item's length, the gram's first and last place in it, and whether it is `hot`."""
-    grams = (
-        items.select("item_key", F.size("words").alias("item_words"), F.posexplode("grams").alias("pos", "gram"))
-        .groupBy("item_key", "item_words", "gram")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    )
-    templates = grams.groupBy("gram").agg(F.count("*").alias("shared")).filter(F.col("shared") > max_items)
-    marked = lookup_join(grams, templates, ["gram"], ["item_key"], "left")
-    return marked.withColumn("hot", F.col("shared").isNotNull()).drop("shared")
-
-
-def _seed_filter(seeds: DataFrame, size: int) -> np.ndarray:
-    """A Bloom filter of `size` words, in which a seed sets bits of one word only."""
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))") for shift in _FILTER_SHIFTS)
-    filled = seeds.groupBy(F.col("gram").bitwiseAND(size - 1)).agg(F.bit_or(reduce(Column.bitwiseOR, bits))).toArrow()
-    bloom = np.zeros(size, np.int64)
-    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bloom.view(np.uint64)
-
-
-def _may_be_seeds(grams: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    held = bloom[counter_of(grams, len(bloom))]
-    places = np.flatnonzero(held)
-    bits = reduce(operator.or_, (np.uint64(1) << (grams[places] >> shift & 63) for shift in _FILTER_SHIFTS))
-    return places[held[places] & bits == bits]
 
-
-def _passages(texts: DataFrame, bloom: np.ndarray, n: int, reach: int) -> DataFrame:
+def _passages(texts: DataFrame, known: Broadcast, chosen: Broadcast, seeding: Seeding, reach: int) -> DataFrame:
     """The stretches of text within `reach` words of a possible seed, with the `places` of those `grams` in them."""
-    shared_bloom = texts.sparkSession.sparkContext.broadcast(bloom)
 
     def scan(batch: pa.RecordBatch) -> Columns:
         words = bare_words(batch["text"])
-        grams, per_text = words.ngrams(n)
-        hits, gram_offsets = _may_be_seeds(grams, shared_bloom.value), offsets_of(per_text)
-        owners = np.searchsorted(gram_offsets, hits, "right") - 1
-        places = hits - gram_offsets[owners]
+        hits, _, grams = grams_of(words, seeding.lengths, known.value)
+        seeded = may_hold(chosen.value, grams)
+        hits, grams = hits[seeded], grams[seeded]
+        owners = np.searchsorted(words.offsets, hits, "right") - 1
+        places = hits - words.offsets[owners]
         firsts = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (np.diff(places, prepend=0) > 2 * reach))
         counts, owners = np.diff(firsts, append=len(hits)), owners[firsts]
         begins = np.maximum(places[firsts] - reach, 0)
@@ -118,30 +83,30 @@ def _passages(texts: DataFrame, bloom: np.ndarray, n: int, reach: int) -> DataFr
             "passage_begin": begins,
             "passage": as_lists(words.hashes[ranges(words.offsets[owners] + begins, lengths)], lengths),
             "places": as_lists(places - np.repeat(begins, counts), counts),
-            "grams": as_lists(grams[hits], counts),
+            "grams": as_lists(grams, counts),
         }
 
     schema = "doc_id long, passage_begin int, passage array<long>, places array<int>, grams array<long>"
     return map_texts(texts, scan, schema).withColumn("passage_key", _key("passage"))
 
 
-def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """The `words` of an item around some seeds, beside the `window` of a passage where those say that it lies.
+def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame, extension: int) -> DataFrame:
+    """An item's `words` within `extension` of some seeds, and the `window` of a passage that they could align with.
 
-    Seeds go together if they put the item in about the same place, give or take half its length.
+    Seeds go together if they put the item in about the same place, give or take its length.
     """
     hits = passages.select("passage_key", F.inline(F.arrays_zip("places", "grams")).alias("place", "gram"))
     salted = lookup_join(hits, seeds.filter("hot"), ["gram"], ["passage_key", "place"])
-    band = F.floor((F.col("place") - F.col("first")) / F.least("item_words", F.lit(4 * EXTENSION)))
+    place, first, last = F.col("place"), F.col("first"), F.col("last")
     windows = (
         hits.join(seeds.filter(~F.col("hot")), "gram")
         .unionByName(salted)
-        .groupBy("passage_key", "item_key", band)
+        .groupBy("passage_key", "item_key", F.floor((place - first) / F.least("item_words", F.lit(4 * extension))))
         .agg(
-            F.expr("greatest(0, int(min(place - last - item_words DIV 2)))").alias("begin"),
-            F.expr("int(max(place - first + item_words + item_words DIV 2))").alias("end"),
-            F.greatest(F.min("first") - EXTENSION, F.lit(0)).alias("item_begin"),
-            (F.max("last") + EXTENSION).alias("item_end"),
+            F.greatest(F.min(place - _SPREAD * last), F.lit(0)).alias("begin"),
+            F.max(place + _SPREAD * (F.col("item_words") - first)).alias("end"),
+            F.greatest(F.min(first) - extension, F.lit(0)).alias("item_begin"),
+            (F.max(last) + extension).alias("item_end"),
         )
     )
     window = F.slice("passage", F.col("begin") + 1, F.col("end") - F.col("begin"))
@@ -150,7 +115,8 @@ def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame
         windows.join(passages, "passage_key")
         .select("passage_key", "item_key", "item_begin", "item_end", "begin", window.alias("window"))
         .join(items, "item_key")
-        .select("passage_key", "item_key", "begin", "window", F.size("words").alias("item_words"), words.alias("words"))
+        .withColumns({"words": words, "whole": F.size(words) == F.col("item_words")})
+        .select(*_CARRIED, "begin", "window", "words")
     )
 
 
@@ -184,24 +150,51 @@ def _align(batches: Batches) -> Iterator[Columns]:
             items, windows = from_lists(pairs["words"]), from_lists(pairs["window"])
             scores, begins, ends = smith_waterman(padded_rows(*items, fill=-1), padded_rows(*windows, fill=-2))
             yield {
-                "passage_key": pairs["passage_key"],
-                "item_key": pairs["item_key"],
-                "item_words": pairs["item_words"],
+                **{name: pairs[name] for name in _CARRIED},
                 "score": scores,
                 "begin_word": pairs["begin"].to_numpy() + begins,
                 "end_word": pairs["begin"].to_numpy() + ends,
             }
 
 
-def _best_by_ids(matches: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
-    """Hand `matches` to all the passages and items with their keys, and keep the best per document and item."""
-    placed = matches.join(passages.select("passage_key", "doc_id", "passage_begin"), "passage_key")
-    placed = placed.withColumns({name: F.col(name) + F.col("passage_begin") for name in ("begin_word", "end_word")})
+@dataclass(frozen=True)
+class _Search:
+    """The distinct `items`, with Bloom filters of all their n-grams and of the `chosen` seeds."""
+
+    items: DataFrame
+    known: Broadcast
+    chosen: Broadcast
+    seeding: Seeding
+    store: Store
+
+    def alignments(self, texts: DataFrame, seeds: DataFrame, extension: int) -> DataFrame:
+        """By `doc_id`, the alignments of `whole` items that make a leak, and the promising ones of parts of items."""
+        placed = self.store(_passages(texts, self.known, self.chosen, self.seeding, _SPREAD * extension))
+        passages = self.store(placed.drop("doc_id", "passage_begin").dropDuplicates(["passage_key"]))
+        schema = ", ".join([*map(" ".join, _CARRIED.items()), "score long, begin_word long, end_word long"])
+        aligned = map_batches(_pairs(passages, seeds, self.items, extension), _align, schema)
+        enough = (F.col("score") >= F.col("needed")) | ~F.col("whole") & (F.col("score") >= TRIAL_SCORE)
+        found = self.store(aligned.filter(enough)).join(placed, "passage_key")
+        in_document = ((F.col(name) + F.col("passage_begin")).alias(name) for name in ("begin_word", "end_word"))
+        return found.select("doc_id", "item_key", "item_words", "whole", "score", *in_document)
+
+    def leaks(self, texts: DataFrame, seeds: DataFrame, longest: int) -> DataFrame:
+        """Align around all seeds, and then whole where an item was too long for that."""
+        tried = self.alignments(texts, seeds, min(longest, TRIAL_WORDS))
+        if longest <= TRIAL_WORDS:
+            return tried
+        promising = self.store(tried.filter(~F.col("whole")))
+        their_seeds = self.store(seeds.join(promising, "item_key", "left_semi"))
+        return tried.filter("whole").union(self.alignments(with_ids(texts, promising), their_seeds, longest))
+
+
+def _best_by_ids(leaks: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the best alignment per document and item, and hand it to all the items with that key."""
     similarity = F.col("score") / (MATCH * F.col("item_words"))
     alignment = F.struct("score", similarity.alias("similarity"), "begin_word", "end_word")
     best = F.min_by(alignment, F.struct(-F.col("score"), "begin_word", "end_word")).alias("best")
-    leaks = placed.groupBy("doc_id", "item_key").agg(best)
-    named = lookup_join(leaks, items.select("item_key", "item_id"), ["item_key"], ["doc_id"])
+    by_key = leaks.groupBy("doc_id", "item_key").agg(best)
+    named = lookup_join(by_key, items.select("item_key", "item_id"), ["item_key"], ["doc_id"])
     return named.select("doc_id", "item_id", "best.*")
 
 
@@ -225,20 +218,21 @@ def find_leaks(
     rows that share one the least text counts, and other columns are ignored. If either table is
     empty, so is the result.
     """
-    texts = one_per_id(texts_of(documents))
-    with workspace(documents.sparkSession) as store:
-        all_items = store(_items(benchmark, seeding.words))
+    spark, texts, length = documents.sparkSession, one_per_id(texts_of(documents)), F.col("item_words")
+    stretch = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(sure_words), length)
+    bars = {"needed": (MATCH * stretch).cast("double"), "stretch": F.ceil(stretch).cast("int")}
+
+    def shared_filter(grams: DataFrame, count: int) -> Broadcast:
+        return spark.sparkContext.broadcast(bloom_filter(grams, "gram", _FILTER_ROOM * count, seeding.filter_words))
+
+    with workspace(spark) as store:
+        all_items = store(_items(benchmark, seeding).withColumns(bars))
         items = store(all_items.drop("item_id").dropDuplicates(["item_key"]))
-        seeds = store(_seeds(items, seeding.max_items))
-        reach = min(items.agg(F.max(F.size("words"))).first()[0] or 0, EXTENSION) * 3 // 2
-        all_passages = store(_passages(texts, _seed_filter(seeds, seeding.filter_words), seeding.words, reach))
-        passages = store(all_passages.drop("doc_id", "passage_begin").dropDuplicates(["passage_key"]))
-        schema = f"passage_key {_KEY}, item_key {_KEY}, item_words long, score long, begin_word long, end_word long"
-        aligned = map_batches(_pairs(passages, seeds, items), _align, schema)
-        length = F.col("item_words")
-        needed = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(sure_words), length)
-        matches = store(aligned.filter(F.col("score") >= MATCH * needed))
-        return spilled(_best_by_ids(matches, all_passages, all_items))
+        longest, grams = (number or 1 for number in items.agg(F.max(length), F.sum(F.size("grams"))).first())
+        known = shared_filter(items.select(F.explode("grams").alias("gram")), grams)
+        seeds = choose_seeds(texts, items, known, seeding, store)
+        search = _Search(items, known, shared_filter(seeds, grams), seeding, store)
+        return spilled(_best_by_ids(search.leaks(texts, seeds, longest), all_items))
 
 
 def contamination_by_document(documents: DataFrame, leaks: DataFrame) -> DataFrame:

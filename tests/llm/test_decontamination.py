@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from fleetvitals.llm import queries
+from fleetvitals.llm import decontamination, queries
 from fleetvitals.llm.decontamination import (
     GAP,
     MATCH,
@@ -142,6 +142,51 @@ def test_a_very_long_item_is_found_whole_or_in_part(spark):
     assert {doc_id: (row["score"], row["begin_word"]) for doc_id, row in leaks.items()} == {0: (10_000, 1), 1: (60, 1)}
 
 
+def test_a_long_copy_with_one_seed_is_aligned_to_its_end(spark):
+    # Made up for the test: after the opening words, every third one is corrupted.
+    item = [f"rare{n}" for n in range(600)]
+    copy = " ".join("edit" if place and place % 3 == 0 else word for place, word in enumerate(item))
+    padded = " ".join(f"{word} filler" if place > 2 else word for place, word in enumerate(item[300:350]))
+    texts, items = [copy, padded], [" ".join(item), " ".join(item[300:350])]
+    found = leaks_of(spark, texts, items)
+    assert found.items() <= full_alignments(texts, items).items() and found.keys() == {(0, 0), (1, 0), (1, 1)}
+
+
+def test_a_common_phrase_pairs_nothing_but_a_much_copied_item_is_found(spark, monkeypatch):
+    phrase, pair_up, pairs = "which one of the following is true of the", decontamination._pairs, []
+
+    def counting(*arguments):
+        pairs.append(pair_up(*arguments).count())
+        return pair_up(*arguments)
+
+    def own(name, count):
+        return " ".join(f"{name}x{place}" for place in range(count))
+
+    monkeypatch.setattr(decontamination, "_pairs", counting)
+    items = [f"{own(f'i{n}', 20)} {phrase} {own(f'j{n}', 20)}" for n in range(400)]
+    mirrored = " ".join("edit" if place % 5 == 4 else word for place, word in enumerate(items[7].split()))
+    texts = [f"{own(f'd{n}', 30)} {phrase if n >= 300 else mirrored} {own(f'e{n}', 30)}" for n in range(1100)]
+    assert leaks_of(spark, texts, items).keys() == {(n, 7) for n in range(300)} and pairs == [300]
+
+
+def test_nearly_all_edited_copies_are_found_among_many_items_with_common_phrases(spark):
+    draw = random.Random(1)
+    phrases = [prose(seed, 5, 30) for seed in range(40)]
+
+    def wordy(seed, parts):
+        return " ".join(f"{draw.choice(phrases)} {prose(100 * seed + part, 5, 20_000)}" for part in range(parts))
+
+    items = [wordy(n, 5) for n in range(2100)]
+    copies = [edited(item, 5 + 5 * (n % 3), n) for n, item in enumerate(items)]
+    texts = [f"{wordy(5000 + n, 2)} {copy} {wordy(9000 + n, 2)}" for n, copy in enumerate(copies)]
+    numbers = [[[hash(word) for word in words(text)] for text in side] for side in (items, texts)]
+    full = smith_waterman(np.array(numbers[0]), np.array([row + [0] * (110 - len(row)) for row in numbers[1]]))[0]
+    found = leaks_of(spark, texts, items)
+    for level in range(3):
+        recall = np.mean([found.get((n, n)) == full[n] for n in range(level, len(items), 3) if full[n] >= 40])
+        assert recall >= 0.99
+
+
 def test_the_sample_corpus_loses_exactly_the_documents_that_hold_an_item(spark, medium_corpus):
     items = [" ".join(words(row["text"])) for row in table(medium_corpus, "benchmark")]
     texts = {row["doc_id"]: " ".join(words(row["text"])) for row in table(medium_corpus, "documents")}
