@@ -1,4 +1,4 @@
-"""Restoring words that were disguised by leetspeak, spacing or repetition, as a noisy channel.
+"""Restoring words that were disguised by leetspeak, foreign letters, spacing or repetition, as a noisy channel.
 
 Each character of a suspect word may stand for itself, for a letter that it resembles, or for
 nothing. That makes a lattice, and the Viterbi algorithm finds the path that is cheapest under
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetvitals.llm.common.arrays import chunks, offsets_of, owners_of, ranges, run_starts, true_runs
+from fleetvitals.llm.common.arrays import chunks, offsets_of, owners_of, ranges, reduce_rows, run_starts, true_runs
 from fleetvitals.llm.common.tasks import Batches, summed, text_slices
 
 # The letters that digits and symbols are used for.
@@ -24,6 +24,11 @@ LOOKALIKES = {
     **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g"},
     **{"!": "i", "$": "s", "*": "aeiou", "+": "t", "@": "a", "|": "il"},
 }
+# The Cyrillic and then the Greek letters that look like Latin ones, small or as capitals, and which those are.
+FOREIGN_LETTERS = {
+    **dict(zip("авекмнорстухѕіј", "abekmhopctyxsij", strict=True)),
+    **dict(zip("αβεικνορτυχ", "abeikvoptux", strict=True)),
+}
 # Symbols that may end a word as letters; the others are punctuation there.
 FINAL_SYMBOLS = "$+@"
 # What is put between the letters of a word, besides spaces.
@@ -32,6 +37,7 @@ JOINERS = "-./_~"
 # Costs are negative log-probabilities, in eighths of a nat.
 NAT = 8
 READ_LOOKALIKE = 1 * NAT
+READ_FOREIGN = 3 * NAT
 KEEP_LOOKALIKE = 3 * NAT
 KEEP_SPACING = 2 * NAT
 DROP_SPACING = 0
@@ -39,12 +45,19 @@ DROP_STRETCH = 1
 DROP_JOINER = 2 * NAT
 DROP_DOUBLE = 5 * NAT
 DROP_LOOKALIKE = 7 * NAT
+DROP_SPLIT = 5 * NAT
+DROP_LETTER = 30 * NAT
 
 # The model's alphabet: 0 is the gap between words, then a to z, and other letters share the rest.
 SYMBOLS = 48
 _STATES = SYMBOLS**3
 _LETTER, _DIGIT, _SYMBOL, _FINAL, _JOINER, _SPACE = (1 << bit for bit in range(6))
 _DROPPED = 0x110000
+_LAST_LATIN = 0x24F
+# From this code point on, no character is read as another.
+_LAST_READ = 0x4FF
+# Spaced letters have at most so many spaces and joiners between them.
+_MAX_SPACING = 5
 # Longer runs of characters are no words, and are decoded in pieces of this length.
 _MAX_SPAN = 96
 _STRETCH = 1 << 20
@@ -53,7 +66,7 @@ _PATHS_AT_ONCE = 1 << 19
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By code point: its kind, its symbol, and for ASCII what each of its arcs but the first emits."""
+    """By code point: its kind, its symbol, and up to `_LAST_READ` what each of its arcs but the first emits."""
     letters = np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(1 << 16)])
     kinds = letters.astype(np.uint8) * _LETTER
     members = {_DIGIT: "0123456789", _FINAL: FINAL_SYMBOLS, _JOINER: JOINERS, _SPACE: " "}
@@ -62,9 +75,11 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         kinds[list(map(ord, characters))] |= kind
     symbols = ((27 + np.arange(1 << 16) % (SYMBOLS - 27)) * letters).astype(np.uint8)
     symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    emissions = np.zeros((128, 2 + max(map(len, LOOKALIKES.values()))), np.uint32)
+    emissions = np.zeros((_LAST_READ + 1, 2 + max(map(len, LOOKALIKES.values()))), np.uint32)
     emissions[:, 1] = _DROPPED
-    for character, readings in LOOKALIKES.items():
+    unaccented = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0x80, _LAST_READ)}
+    latin = {character: base for character, base in unaccented.items() if "a" <= base <= "z"}
+    for character, readings in (LOOKALIKES | FOREIGN_LETTERS | latin).items():
         emissions[ord(character), 2 : 2 + len(readings)] = list(map(ord, readings))
     return kinds, symbols, emissions
 
@@ -138,7 +153,41 @@ def _readable_symbols(kinds: np.ndarray, alnum: np.ndarray, stretched: np.ndarra
     return readable
 
 
-def _lattice(codes: np.ndarray) -> _Lattice:
+def _spacing(kinds: np.ndarray, lone: np.ndarray) -> np.ndarray:
+    """The spaces and joiners within each series of three or more `lone` characters."""
+    places = np.flatnonzero(lone)
+    begins, gaps = places[:-1] + 1, np.diff(places) - 1
+    gaps *= gaps <= _MAX_SPACING
+    spaced = reduce_rows(np.logical_and, kinds[ranges(begins, gaps)] & (_JOINER | _SPACE) != 0, offsets_of(gaps))
+    spacing = np.zeros(len(kinds), bool)
+    spacing[ranges(begins, gaps * (spaced & (_before(spaced) | _after(spaced))))] = True
+    return spacing
+
+
+def _splits(codes: np.ndarray, letter: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The spaces that may have been put into a word, because the letters around them read better without.
+
+    Every space between letters could have an arc that drops it. This keeps the few that can win.
+    """
+    symbols = np.pad(_character_tables()[1].take(codes, mode="clip"), 3)
+    spaces = np.flatnonzero((codes == ord(" ")) & _before(letter) & _after(letter))
+    joined = np.zeros(len(spaces), np.int32)
+    for step in range(3):
+        symbol = symbols[spaces + step]
+        joined = (joined * SYMBOLS + symbol) * (symbol != 0)
+    saved, apart = model[joined * SYMBOLS].astype(np.int16), np.zeros_like(joined)
+    for step in range(4, 7):
+        symbol = symbols[spaces + step]
+        joined, apart = joined * SYMBOLS + symbol, apart * SYMBOLS + symbol
+        saved += model[apart]
+        saved -= model[joined]
+        joined, apart = joined % _STATES * (symbol != 0), apart * (symbol != 0)
+    splits = np.zeros(len(codes), bool)
+    splits[spaces[saved > DROP_SPLIT]] = True
+    return splits
+
+
+def _lattice(codes: np.ndarray, model: np.ndarray) -> _Lattice:
     """The lattice of all words that can be read in more than one way, longest first."""
     kind_table, _, emissions = _character_tables()
     kinds = kind_table.take(codes, mode="clip")
@@ -147,13 +196,15 @@ def _lattice(codes: np.ndarray) -> _Lattice:
     third = repeat & _before(repeat)
     stretched = third | _after(third) | _after(third, 2)
     sign = alnum | _readable_symbols(kinds, alnum, stretched)
-    lone = sign & ~_before(alnum) & ~_after(alnum)
-    between_lone = (kinds & (_JOINER | _SPACE) != 0) & _before(lone) & _after(lone)
-    spacing = between_lone & (_before(between_lone, 2) | _after(between_lone, 2))
-    inside = sign | spacing | (kinds & _JOINER != 0) & _before(sign) & _after(sign)
+    spacing, splits = _spacing(kinds, sign & ~_before(alnum) & ~_after(alnum)), _splits(codes, letter, model)
+    inside = sign | spacing | splits | (kinds & _JOINER != 0) & _before(sign) & _after(sign)
     doubtful = inside & (repeat | ~letter)
 
     begins, ends = true_runs(inside)
+    # A letter beyond ASCII may stand for another, unless its whole word is in a script other than Latin.
+    readings, wide = np.count_nonzero(emissions, axis=1), np.flatnonzero(letter & (codes >= 0x80))
+    in_latin = np.logical_or.reduceat(letter & (codes <= _LAST_LATIN), begins)[np.searchsorted(ends, wide, "right")]
+    doubtful[wide[in_latin & (readings.take(codes[wide], mode="clip") > 1)]] = True
     suspects = np.searchsorted(ends, np.flatnonzero(doubtful), "right")
     suspects = suspects[run_starts(suspects)]
     begins, lengths = begins[suspects], (ends - begins)[suspects]
@@ -167,14 +218,14 @@ def _lattice(codes: np.ndarray) -> _Lattice:
     lookalike, repeat, spacing = (sign & ~letter)[places], repeat[places], spacing[places]
     keep = np.select([spacing, lookalike & ~repeat], [KEEP_SPACING, KEEP_LOOKALIKE], 0)
     drop = np.select(
-        [spacing, repeat & stretched[places], repeat, lookalike],
-        [DROP_SPACING, DROP_STRETCH, DROP_DOUBLE, DROP_LOOKALIKE],
+        [spacing, splits[places], repeat & stretched[places], repeat, lookalike, letter[places]],
+        [DROP_SPACING, DROP_SPLIT, DROP_STRETCH, DROP_DOUBLE, DROP_LOOKALIKE, DROP_LETTER],
         DROP_JOINER,
     )
-    choices = np.count_nonzero(emissions, axis=1).take(codes[places], mode="clip")
+    choices = readings.take(codes[places], mode="clip")
     # No letter comes three times in a row, so from the third equal symbol on there are no more readings.
     choices[third[places]] = 1
-    costs = np.stack([keep, drop, np.full(len(places), READ_LOOKALIKE)])
+    costs = np.stack([keep, drop, np.where(lookalike, READ_LOOKALIKE, READ_FOREIGN)])
     return _Lattice(lengths[order], places, codes[places], 1 + choices * doubtful[places], costs)
 
 
@@ -197,7 +248,7 @@ def _viterbi(lattice: _Lattice, firsts: np.ndarray, lengths: np.ndarray, model:
         words, states = words[parents], states[parents]
         at = firsts[words] + step
         emitted, changed = lattice.codes[at], np.flatnonzero(arcs)
-        emitted[changed] = emissions[np.minimum(emitted[changed], 127), arcs[changed]]
+        emitted[changed] = emissions[np.minimum(emitted[changed], _LAST_READ), arcs[changed]]
         symbols, spoken = symbol_table.take(emitted, mode="clip"), emitted != _DROPPED
         grams = states * SYMBOLS + symbols
         costs = costs[parents] + lattice.costs[np.minimum(arcs, 2), at] + model[grams] * spoken
@@ -219,7 +270,7 @@ def _viterbi(lattice: _Lattice, firsts: np.ndarray, lengths: np.ndarray, model:
 
 
 def _restore_in_place(codes: np.ndarray, model: np.ndarray) -> None:
-    lattice = _lattice(np.append(codes, np.uint32(ord("\n"))))
+    lattice = _lattice(np.append(codes, np.uint32(ord("\n"))), model)
     firsts = offsets_of(lattice.lengths)[:-1]
     # Many readings in a row keep many paths alive, so such words are decoded fewer at a time.
     for begin, end in chunks(np.add.reduceat(lattice.arcs**3, firsts), _PATHS_AT_ONCE):

@@ -24,13 +24,21 @@ from fleetvitals.llm.common.arrays import (
     sorted_distinct,
 )
 from fleetvitals.llm.common.corpus import labelled_sample, texts_of
-from fleetvitals.llm.common.tasks import ROW_BITS, Batches, Columns, map_batches, map_texts, text_slices, workspace
+from fleetvitals.llm.common.tasks import (
+    ROW_BITS,
+    Batches,
+    Columns,
+    Store,
+    map_batches,
+    map_texts,
+    text_slices,
+    workspace,
+)
 from fleetvitals.llm.common.words import BYTE_MASKS, Words, bare_words
 from fleetvitals.llm.deobfuscation import fit_character_model, restore
 from fleetvitals.llm.jaccard_join import band_hashes
 
 MAX_EXAMPLES = 20_000
-MAX_CUES = 1024
 PREFIX_BYTES = range(4, 9)
 
 # The G statistic at which a cue pays an L1 penalty of 1. Stronger cues pay less, as in the adaptive lasso.
@@ -114,33 +122,38 @@ def _independent(examples: DataFrame) -> pd.DataFrame:
     return kept[~np.any([kept.assign(hash=column).duplicated(["label", "hash"]) for column in hashes.T], axis=0)]
 
 
-def _select_cues(examples: DataFrame, prior: float, max_cues: int) -> tuple[Cues, np.ndarray, np.ndarray]:
-    """The features that go most clearly with toxic examples, the G statistic of each, and its precision."""
+def _select_cues(examples: DataFrame, prior: float, store: Store) -> tuple[Cues, np.ndarray, np.ndarray, np.ndarray]:
+    """All features that could get a weight, with the G statistic, the precision and the L1 penalty of each.
+
+    A toxic example pulls at a weight with a force below 1, so a feature whose penalty is as large as
+    its number of toxic examples stays at 0. Leaving those out does not change the fit.
+    """
 
     def excess(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (share * F.col("texts")))).otherwise(0)
 
     counted = map_batches(examples, _count_features, "feature bigint, texts bigint, toxic bigint")
     evidence = 2 * (excess(F.col("toxic"), prior) + excess(F.col("texts") - F.col("toxic"), 1 - prior))
-    strongest = (
+    features = store(
         counted.groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .filter((F.col("toxic") >= 2) & (F.col("toxic") > prior * F.col("texts")))
-        .select("feature", evidence.alias("evidence"), (F.col("toxic") / F.col("texts")).alias("precision"))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_cues)
-        .toArrow()
+        .withColumn("evidence", evidence)
     )
-    hashes, *statistics = (column.to_numpy() for column in strongest.columns)
+    # A handful of examples cannot give much evidence for anything, so their best cue sets the standard.
+    par = min(_PAR_EVIDENCE, (features.agg(F.max("evidence")).first()[0] or 0) / 2)
+    penalty = F.greatest((par / F.greatest("evidence", F.lit(1e-3))) ** 2, F.lit(_MIN_PENALTY))
+    possible = features.filter(penalty < F.col("toxic"))
+    table = possible.select("feature", "evidence", F.col("toxic") / F.col("texts"), penalty).toArrow()
+    hashes, *statistics = (column.to_numpy() for column in table.columns)
     order = np.argsort(hashes.view(np.uint64))
     return Cues(hashes.view(np.uint64)[order]), *(values[order] for values in statistics)
 
 
-def _fit_weights(holders: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_weights(
+    holders: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Coordinate descent on the penalised logistic loss; `holders` lists the examples that have each cue."""
-    # A handful of examples cannot give much evidence for anything, so their best cue sets the standard.
-    par = min(_PAR_EVIDENCE, evidence.max(initial=0) / 2)
-    penalties = np.maximum((par / np.maximum(evidence, 1e-3)) ** 2, _MIN_PENALTY)
     weights, logits, bias = np.zeros(len(holders)), np.zeros(len(labels)), -1.0
     strongest_first = np.argsort(-evidence, kind="stable")
     for sweep in range(_SWEEPS):
@@ -156,12 +169,10 @@ def _fit_weights(holders: list[np.ndarray], labels: np.ndarray, evidence: np.nda
     return weights, bias
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn the character model from all texts, and the cues from `labels.toxic` (0 or 1, by `doc_id`).
 
-    The classifier sees at most `max_examples` labelled documents and weighs at most `max_cues` cues.
+    The classifier sees at most `max_examples` labelled documents, and weighs as many cues as they hold.
     Null labels are ignored, a document labelled both ways is toxic, and near copies with equal labels
     count once. Without toxic examples no text is predicted toxic.
     """
@@ -186,12 +197,13 @@ def fit_toxicity(
         sample = store(map_texts(sample, restored, "doc_id bigint, label boolean, text string, likeness array<bigint>"))
         chosen = _independent(sample)
         examples = sample.join(F.broadcast(spark.createDataFrame(pa.table({"doc_id": chosen["doc_id"]}))), "doc_id")
-        cues, evidence, precision = _select_cues(examples, (chosen["label"].sum() + 0.5) / (len(chosen) + 1), max_cues)
+        prior = (chosen["label"].sum() + 0.5) / (len(chosen) + 1)
+        cues, evidence, precision, penalties = _select_cues(examples, prior, store)
         seen = map_texts(examples, observed, "label boolean, cues array<int>").toArrow()
     found, counts = from_lists(seen["cues"].combine_chunks())
     by_cue = owners_of(counts)[np.argsort(found)]
     holders = np.split(by_cue, np.cumsum(np.bincount(found, minlength=len(evidence))))[:-1]
-    weights, bias = _fit_weights(holders, seen["label"].to_numpy().astype(float), evidence)
+    weights, bias = _fit_weights(holders, seen["label"].to_numpy().astype(float), evidence, penalties)
     sure = (evidence >= _SURE_EVIDENCE) & (precision >= _SURE_PRECISION)
     weights[sure] = np.maximum(weights[sure], _SURE_LOGIT - bias)
     return ToxicityModel(characters, Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)

@@ -1,14 +1,21 @@
 """Restoring disguised words, and toxicity on held-out documents."""
 
+import random
+import re
+from functools import cache
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetvitals.llm import deobfuscation, queries
+from fleetvitals.llm.common.arrays import GOLDEN_RATIO
 from fleetvitals.llm.common.corpus import read_table
-from fleetvitals.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
+from fleetvitals.llm.common.tasks import ROW_BITS
+from fleetvitals.llm.common.words import split_at_spaces
+from fleetvitals.llm.toxicity import PREFIX_BYTES, fit_toxicity, restore_texts, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, records, table
 
 # Deliberately disguised insults, made up for the test.
@@ -25,6 +32,13 @@ DISGUISES = {
     "p4th3t1c": "pathetic",
     "disgus-ting": "disgusting",
     "5cuum": "scum",
+    "i  d  i  o  t": "idiot",
+    "m - o - r - o - n": "moron",
+    "id iot": "idiot",
+    "path etic": "pathetic",
+    "ídïót": "idiot",
+    "m\u043er\u043en": "moron",
+    "\u0455tu\u0440\u0456d": "stupid",
 }
 
 
@@ -34,7 +48,7 @@ def model(spark, medium_corpus):
 
 
 def test_disguised_words_are_restored_and_plain_text_is_only_lowered(spark, model):
-    plain = ["The thing, and the other!!", "call 555-0199 or 3.14", "the### and&&& of***", "", "漢字 🙂"]
+    plain = ["The thing, and the other!!", "call 555-0199 or 3.14", "the### and&&& of***", "", "漢字 🙂", "сорок"]
     texts = [*(f"the {word}, and" for word in DISGUISES), *plain, None]
     expected = [*(f"the {word}, and" for word in DISGUISES.values()), *map(str.lower, plain), ""]
     restored = by_id(restore_texts(frame(spark, list(enumerate(texts))), model))
@@ -54,7 +68,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
     random = np.random.default_rng(1)
     words = ["t1" + "".join(random.choice(list("teeh13$"), random.integers(5))) + "n" for _ in range(60)]
     for word, decoded in zip(words, deobfuscation.restore(pa.array(words), model.characters).to_pylist(), strict=True):
-        lattice, paths = deobfuscation._lattice(deobfuscation._code_points(pa.array([word]))[0]), []
+        lattice, paths = deobfuscation._lattice(deobfuscation._code_points(pa.array([word]))[0], model.characters), []
         for arcs in product(*map(range, lattice.arcs)):
             chosen = [(place, arc) for place, arc in enumerate(arcs) if arc != 1]
             text = "".join(chr(emissions[ord(word[place]), arc]) if arc else word[place] for place, arc in chosen)
@@ -88,6 +102,36 @@ def test_a_handful_of_examples_is_enough_for_one_insult(spark):
     assert all(row["predicted"] == row["doc_id"] % 2 for row in scores)
 
 
+def test_hundreds_of_different_insults_are_all_learned(spark):
+    draw = random.Random(1)
+    # Random letters stand in for insults.
+    insults = ["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(500)]
+    rows = [(n, f"{prose(n, 20)} {insults[n // 2 % 500] * (n % 2)}") for n in range(16_000)]
+    documents = frame(spark, rows)
+    labels = documents.filter("doc_id < 13000").selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    scores = records(score_toxicity(documents.filter("doc_id >= 13000"), fit_toxicity(documents, labels)))
+    assert np.mean([row["predicted"] == row["doc_id"] % 2 for row in scores]) >= 0.99
+
+
+def test_the_score_adds_up_the_weights_of_the_distinct_cues(spark, model, medium_corpus):
+    weights = dict(zip(model.cues.hashes.tolist(), model.weights, strict=True))
+
+    @cache
+    def cues_of(word):
+        beginnings = (int.from_bytes(word[:size], "little") for size in PREFIX_BYTES if size <= len(word))
+        whole = int(split_at_spaces(pa.array([word.decode()])).hashes[0])
+        hashes = [whole, *(beginning * int(GOLDEN_RATIO) % 2**64 for beginning in beginnings)]
+        return {value >> ROW_BITS << ROW_BITS for value in hashes}
+
+    documents = read_table(spark, medium_corpus, "documents").filter("n_chars < 600")
+    scores = by_id(score_toxicity(documents, model))
+    for doc_id, row in by_id(restore_texts(documents, model)).items():
+        cues = set().union(*map(cues_of, re.findall(rb"[a-z0-9\x80-\xff]+", row["text"].encode())))
+        logit = model.bias + sum(weights.get(cue, 0) for cue in cues)
+        assert scores[doc_id]["score"] == pytest.approx(1 / (1 + np.exp(-logit)))
+    assert {row["predicted"] for row in scores.values()} == {0, 1}
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     nothing = frame(spark, [])
     model = fit_toxicity(nothing, spark.createDataFrame([(None, 1), (1, None)], "doc_id long, toxic int"))
