@@ -1,20 +1,34 @@
 """Ranking documents by quality with a Bradley-Terry model, and cutting the ranking at a quantile.
 
-A document's strength is linear in features of its text, and the chance that one document is
-preferred to another is the logistic function of the difference of their strengths.
+A document's strength is linear in features of its text: measures of its shape, and the hashed words
+and character n-grams that it contains. The chance that one document is preferred to another is the
+logistic function of the difference of their strengths.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import as_lists, owners_of, reduce_rows, run_starts, sigmoid
+from fleetvitals.llm.common.arrays import (
+    as_lists,
+    chunks,
+    from_lists,
+    mixed,
+    offsets_of,
+    owners_of,
+    reduce_rows,
+    run_starts,
+    sigmoid,
+    sorted_distinct,
+)
 from fleetvitals.llm.common.corpus import labelled_sample, one_per_id, texts_of
 from fleetvitals.llm.common.tasks import ROW_BITS, Columns, map_texts
-from fleetvitals.llm.common.words import Words, split_at_spaces
+from fleetvitals.llm.common.words import Words, bare_words, counter_of, split_at_spaces
 from fleetvitals.scratch import spilled
 
 MAX_EXAMPLES = 20_000
@@ -24,11 +38,16 @@ FEATURES = (
     *("capitals", "digits", "symbols", "punctuation"),
     *("repeated_words", "commonest_word", "repeated_trigrams", "commonest_trigram", "stutter"),
 )
+# Words, and their first and last few bytes, are hashed into so many terms.
+TERMS = 1 << 18
+_AFFIX_BYTES = 3
 
 # A feature's effect may bend at these quantiles of the examples.
 _KNOTS = (0.02, 0.1, 0.5, 0.9, 0.98)
 _RIDGE = 3e-4
-_NEWTON_STEPS = 12
+_NEWTON_STEPS = 15
+_SOLVER_STEPS = 25
+_TERMS_AT_ONCE = 1 << 20
 # Strengths are counted in bins of this width, up to this size, to find their quantiles.
 _BIN_WIDTH = 1 / 256
 _MAX_STRENGTH = 256
@@ -74,9 +93,44 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+class Terms(NamedTuple):
+    """The distinct terms of several texts, and their number in each. A text's terms make a vector of length 1."""
+
+    terms: np.ndarray
+    counts: np.ndarray
+
+    def _parts(self) -> list[tuple[slice, np.ndarray]]:
+        offsets = offsets_of(self.counts)
+        return [(slice(*ends), self.terms[slice(*offsets[list(ends)])]) for ends in chunks(self.counts, _TERMS_AT_ONCE)]
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """The product of each text's vector with the `weights` of all terms."""
+        sums = np.zeros(len(self.counts))
+        for texts, terms in self._parts():
+            sums[texts] = reduce_rows(np.add, weights.take(terms), offsets_of(self.counts[texts]))
+        return sums / np.sqrt(np.maximum(self.counts, 1))
+
+    def per_term(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of the texts' vectors, each times its factor."""
+        scaled, sums = factors / np.sqrt(np.maximum(self.counts, 1)), np.zeros(TERMS)
+        for texts, terms in self._parts():
+            sums += np.bincount(terms, np.repeat(scaled[texts], self.counts[texts]), TERMS)
+        return sums
+
+
+def text_terms(texts: pa.Array) -> Terms:
+    """The terms of each text, whatever its case and punctuation."""
+    words = bare_words(texts)
+    sizes = np.minimum(words.lengths, _AFFIX_BYTES)
+    kinds = words.hashes, mixed(words.bytes_at(words.starts, sizes)), mixed(~words.bytes_at(words.ends - sizes, sizes))
+    keys = np.concatenate([words.owners * TERMS + counter_of(hashes, TERMS) for hashes in kinds])
+    owners, terms = np.divmod(sorted_distinct(keys), TERMS)
+    return Terms(terms.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+
+
 @dataclass(frozen=True)
 class Ranker:
-    """Strength as a piecewise linear function of each feature, which bends at its `knots`."""
+    """Strength as a piecewise linear function of each feature, which bends at its `knots`, plus a weight per term."""
 
     centres: np.ndarray
     spreads: np.ndarray
@@ -87,9 +141,10 @@ class Ranker:
         bends = (np.maximum(features - knots, 0) for knots in self.knots)
         return np.hstack([part / self.spreads for part in (features - self.centres, *bends)])
 
-    def strengths(self, features: np.ndarray) -> np.ndarray:
+    def strengths(self, features: np.ndarray, terms: Terms) -> np.ndarray:
         # Summed row by row, a text gets the very same strength whatever batch it is in.
-        return np.clip((self.basis(features) * self.weights).sum(axis=1), -_MAX_STRENGTH, _MAX_STRENGTH)
+        shape = (self.basis(features) * self.weights[:-TERMS]).sum(axis=1)
+        return np.clip(shape + terms.per_text(self.weights[-TERMS:]), -_MAX_STRENGTH, _MAX_STRENGTH)
 
 
 @dataclass(frozen=True)
@@ -101,34 +156,72 @@ class QualityModel:
     rejected: np.ndarray
 
 
-def _fit(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> QualityModel:
+def _solve(times: Callable, guess: Callable, target: np.ndarray) -> np.ndarray:
+    """Roughly the x with `times(x)` = `target`, by conjugate gradients; `guess` is a cheap stand-in for the inverse."""
+    solution, direction, last_size, first_size = np.zeros_like(target), np.zeros_like(target), 1.0, None
+    for _ in range(_SOLVER_STEPS):
+        guessed = guess(target)
+        size = (target * guessed).sum()
+        first_size = first_size or size
+        if size <= 1e-2 * first_size:
+            break
+        direction, last_size = guessed + size / last_size * direction, size
+        image = times(direction)
+        step = size / (direction * image).sum()
+        solution, target = solution + step * direction, target - step * image
+    return solution
+
+
+def _fit(features: np.ndarray, terms: Terms, winners: np.ndarray, losers: np.ndarray) -> QualityModel:
     """Minimise the logistic loss on the feature differences of the pairs, by Newton's method."""
     seen = features if len(features) else np.zeros((1, len(FEATURES)))
-    weights = np.zeros(len(FEATURES) * (1 + len(_KNOTS)))
-    shape = seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.02), np.quantile(seen, _KNOTS, axis=0)
-    basis = Ranker(*shape, weights).basis(features)
+    weights = np.zeros(len(FEATURES) * (1 + len(_KNOTS)) + TERMS)
+    ranker = Ranker(seen.mean(axis=0), np.maximum(seen.std(axis=0), 0.02), np.quantile(seen, _KNOTS, axis=0), weights)
+    basis, ridge = ranker.basis(features), _RIDGE * max(len(winners), 1)
     differences = basis[winners] - basis[losers]
-    ridge = _RIDGE * max(len(winners), 1)
+
+    def margins(vector: np.ndarray) -> np.ndarray:
+        strengths = basis @ vector[:-TERMS] + terms.per_text(vector[-TERMS:])
+        return strengths[winners] - strengths[losers]
+
+    def summed_differences(factors: np.ndarray) -> np.ndarray:
+        per_text = np.bincount(winners, factors, len(basis)) - np.bincount(losers, factors, len(basis))
+        return np.concatenate([per_text @ basis, terms.per_term(per_text)])
+
+    def newton_step(slope: np.ndarray, bends: np.ndarray) -> np.ndarray:
+        # The few measures of shape are strongly correlated, so their part of the curvature is inverted outright.
+        inverse = np.linalg.inv((differences.T * bends) @ differences + ridge * np.eye(basis.shape[1]))
+        return _solve(
+            lambda vector: summed_differences(bends * margins(vector)) + ridge * vector,
+            lambda vector: np.concatenate([inverse @ vector[:-TERMS], vector[-TERMS:] / ridge]),
+            slope,
+        )
+
     for _ in range(_NEWTON_STEPS):
-        upsets = sigmoid(-(differences @ weights))
-        curvature = (differences.T * (upsets * (1 - upsets))) @ differences + ridge * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curvature, upsets @ differences - ridge * weights)
-    ranker = Ranker(*shape, weights)
-    strengths = ranker.strengths(features)
+        upsets = sigmoid(-margins(weights))
+        slope = summed_differences(upsets) - ridge * weights
+        step = newton_step(slope, upsets * (1 - upsets))
+        weights = weights + step
+        if (slope * step).sum() <= 1e-3 * ridge:
+            break
+    ranker = replace(ranker, weights=weights)
+    strengths = ranker.strengths(features, terms)
     return QualityModel(ranker, np.sort(strengths[np.unique(winners)]), np.sort(strengths[np.unique(losers)]))
 
 
-def _collect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending ids of a bounded sample of documents, with their labels and features."""
+def _collect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, Terms]:
+    """The ascending ids of a bounded sample of documents, with their labels, features and terms."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
         features = as_lists(text_features(batch["text"]).ravel(), np.full(len(batch), len(FEATURES)))
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "features": features}
+        terms = as_lists(*text_terms(batch["text"]))
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "features": features, "terms": terms}
 
-    table = map_texts(sample, describe, "doc_id bigint, label boolean, features array<double>").toArrow()
-    table = table.sort_by("doc_id")
+    schema = "doc_id bigint, label boolean, features array<double>, terms array<int>"
+    table = map_texts(sample, describe, schema).toArrow().sort_by("doc_id")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return table["doc_id"].to_numpy(), table["label"].to_numpy(), features
+    terms = Terms(*from_lists(table["terms"].combine_chunks()))
+    return table["doc_id"].to_numpy(), table["label"].to_numpy(), features, terms
 
 
 def fit_from_preferences(documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
@@ -142,8 +235,8 @@ def fit_from_preferences(documents: DataFrame, preferences: DataFrame, max_pairs
     ends = np.stack([column.to_numpy() for column in chosen.columns])
     named = documents.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(ends)}))
     sample = one_per_id(texts_of(documents)).join(F.broadcast(named), "doc_id").withColumn("label", F.lit(True))
-    ids, _, features = _collect_features(sample)
-    return _fit(features, *np.searchsorted(ids, ends[:, np.isin(ends, ids).all(axis=0)]))
+    ids, _, features, terms = _collect_features(sample)
+    return _fit(features, terms, *np.searchsorted(ids, ends[:, np.isin(ends, ids).all(axis=0)]))
 
 
 def fit_from_labels(
@@ -155,11 +248,11 @@ def fit_from_labels(
     often. Null labels are ignored and a document labelled both ways counts as 1. Unless both labels
     occur there are no pairs, and all documents are equally strong.
     """
-    _, good, features = _collect_features(labelled_sample(documents, labels, "quality", max_examples))
+    _, good, features, terms = _collect_features(labelled_sample(documents, labels, "quality", max_examples))
     random = np.random.default_rng(0)
     sides = np.flatnonzero(good), np.flatnonzero(~good)
     pairs = min(max_pairs, len(sides[0]) * len(sides[1]))
-    return _fit(features, *(random.permutation(np.resize(side, pairs)) for side in sides))
+    return _fit(features, terms, *(random.permutation(np.resize(side, pairs)) for side in sides))
 
 
 def _threshold(strengths: DataFrame, model: QualityModel, quantile: float | None) -> tuple[float, float]:
@@ -193,10 +286,11 @@ def score_quality(documents: DataFrame, model: QualityModel, quantile: float | N
     """
     if quantile is not None and not 0 <= quantile <= 1:
         raise ValueError("quantile must lie between 0 and 1")
-    ranker = model.ranker
+    ranker = documents.sparkSession.sparkContext.broadcast(model.ranker)
 
     def rank(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "strength": ranker.strengths(text_features(batch["text"]))}
+        strengths = ranker.value.strengths(text_features(batch["text"]), text_terms(batch["text"]))
+        return {"doc_id": batch["doc_id"], "strength": strengths}
 
     strengths = spilled(map_texts(texts_of(documents), rank, "doc_id bigint, strength double"))
     threshold, share = _threshold(strengths, model, quantile)

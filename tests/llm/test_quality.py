@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetvitals.llm import queries
+from fleetvitals.llm import quality, queries
 from fleetvitals.llm.quality import FEATURES, fit_from_labels, fit_from_preferences, score_quality, text_features
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, records, table
 
@@ -39,6 +39,37 @@ def test_pairs_teach_the_order_of_unseen_documents_and_the_quantile_cuts_it(grad
     assert [row["predicted"] for row in sorted(scores.values(), key=lambda row: row["score"])] == [0] * 30 + [1] * 70
 
 
+def test_the_fit_and_the_quantile_match_plain_bradley_terry(spark):
+    texts = pa.array([spoiled(number) for number in range(0, 60, 2)])
+    pairs = [(better, worse) for better in range(30) for worse in range(better + 1, 30, 4)] + [(9, 3), (20, 18)]
+    documents = frame(spark, list(enumerate(texts.to_pylist())))
+    model = fit_from_preferences(documents, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
+
+    terms, counts = quality.text_terms(texts)
+    held = np.array([np.isin(np.unique(terms), own) / len(own) ** 0.5 for own in np.split(terms, counts.cumsum()[:-1])])
+    vectors = np.hstack([model.ranker.basis(text_features(texts)), held])
+    differences = np.array([vectors[winner] - vectors[loser] for winner, loser in pairs])
+    weights, ridge = np.zeros(vectors.shape[1]), quality._RIDGE * len(pairs)
+    for _ in range(25):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        curvature = differences.T * upsets * (1 - upsets) @ differences + ridge * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, upsets @ differences - ridge * weights)
+
+    strengths, scores = vectors @ weights, by_id(score_quality(documents, model, quantile=0.4))
+    assert [scores[n]["strength"] for n in range(30)] == pytest.approx(strengths, abs=0.05)
+    assert {n for n in range(30) if not scores[n]["predicted"]} == set(np.argsort(strengths)[:12])
+
+
+def test_texts_of_the_same_shape_are_told_apart_by_their_words(spark):
+    random = np.random.default_rng(1)
+    # Two made-up vocabularies of random letters.
+    vocabularies = random.integers(ord("a"), ord("z") + 1, (2, 3000, 6), np.uint32).view("U6")[..., 0]
+    documents = frame(spark, [(n, " ".join(random.choice(vocabularies[n % 2], 60))) for n in range(1200)])
+    labels = documents.filter("doc_id < 800").selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    scores = records(score_quality(documents, fit_from_labels(documents, labels)))
+    assert np.mean([row["predicted"] == row["doc_id"] % 2 for row in scores if row["doc_id"] >= 800]) >= 0.97
+
+
 def test_odd_rows_are_scored_and_ties_stay_together(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000)]), *[(50, spoiled(0)), (None, spoiled(0))] * 20]
     scores = records(score_quality(frame(spark, rows), model, quantile=0.5))
