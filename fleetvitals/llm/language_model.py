@@ -2,26 +2,32 @@
 
 Every token of the training texts is counted exactly, in a table that grows with the corpus. The
 commonest tokens are symbols of the network. Any other is represented by the symbol of its ending,
-and shares that symbol's probability by its count. Each task trains on its own partition from the
-same parameters, and the results are averaged (McDonald, Hall and Mann, 2010). Copies that set out
-from random parameters drift apart and average badly, so they set out from a briefly trained model.
+and shares that symbol's probability by its count.
+
+Rows are dealt into shards, and ordered there, by their own hash, so the model does not depend on
+files, partitions or cores. In a round, each of several shards trains a copy of the network, and the
+copies are averaged (McDonald, Hall and Mann, 2010). Copies of a raw network drift apart and average
+badly, so the first rounds take few shards and later ones ever more.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import as_lists, mixed, offsets_of, owners_of, ranges, reduce_rows
+from fleetvitals.llm.common.arrays import as_lists, mixed, offsets_of, owners_of, ranges, reduce_rows, run_starts
 from fleetvitals.llm.common.corpus import one_per_id, texts_of
 from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, summed, text_slices
 from fleetvitals.llm.common.words import split_at_spaces
@@ -36,6 +42,9 @@ _ENDINGS = 256
 _ENDING_BYTES = 2
 _END_TOKEN = 0
 _COUNTED_AT_ONCE = 1 << 23
+# Each round of training takes this many times the shards of the one before, on at most so many tasks.
+_ROUND_GROWTH = 8
+_MAX_TASKS = 1 << 16
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,21 +150,44 @@ def _vocabulary(frequent: pa.Table, endings: pd.DataFrame, words: int, min_count
     return Vocabulary(tokens, counts, symbols, ending_symbols), masses[order]
 
 
-def _train_epoch(texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear) -> None:
-    """Train a copy of the network on every partition, and average the copies by the tokens they saw."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
+def _shard_slices(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
+    """A few texts at a time, all of one shard, with its number."""
+    for batch in text_slices(batches):
+        shards = batch["shard"].to_numpy()
+        for begin, end in pairwise([*run_starts(shards), len(shards)]):
+            yield shards[begin], batch["text"][begin:end]
 
-    def train(batches: Batches) -> np.ndarray:
-        vocabulary, own = shared.value[0], copy(shared.value[1])
-        tokenized = (_tokens(batch["text"]) for batch in text_slices(batches))
-        seen = own.train(_stream(vocabulary.look_up(tokens)[1], offsets, own) for tokens, offsets in tokenized)
+
+def _train_round(dealt: DataFrame, shards: range, vocabulary: Broadcast, network: LogBilinear) -> None:
+    """Train a copy of the network on each of the `shards`, and average the copies by the tokens they saw."""
+    shared = dealt.sparkSession.sparkContext.broadcast(network)
+
+    def trained(slices: Iterable[tuple[int, pa.Array]]) -> np.ndarray:
+        own, tokenized = copy(shared.value), (_tokens(texts) for _, texts in slices)
+        seen = own.train(_stream(vocabulary.value.look_up(tokens)[1], offsets, own) for tokens, offsets in tokenized)
         return np.append(own.parameters.ravel(), 1.0) * seen
 
-    total = summed(texts, train, network.parameters.size + 1)
+    def train(batches: Batches) -> np.ndarray:
+        return sum(trained(slices) for _, slices in groupby(_shard_slices(batches), itemgetter(0)))
+
+    chosen = dealt.filter(F.col("shard").between(shards[0], shards[-1]))
+    ordered = chosen.repartitionById(min(len(shards), _MAX_TASKS), "shard").sortWithinPartitions("shard", "lot")
+    total = summed(ordered.drop("lot"), train, network.parameters.size + 1)
     if total[-1]:
         network.parameters = (total[:-1] / total[-1]).astype(np.float32).reshape(network.parameters.shape)
 
 
+def _train(texts: DataFrame, shards: int, epochs: int, vocabulary: Vocabulary, network: LogBilinear) -> None:
+    lot = F.xxhash64("doc_id", "text")
+    dealt = texts.select("text", lot.alias("lot"), F.pmod(lot, F.lit(shards)).cast("int").alias("shard"))
+    shared, size = texts.sparkSession.sparkContext.broadcast(vocabulary), 1
+    for _ in range(epochs):
+        waiting = range(shards)
+        while waiting:
+            _train_round(dealt, waiting[:size], shared, network)
+            waiting, size = waiting[size:], min(size * _ROUND_GROWTH, shards)
+
+
 def fit_language_model(
     documents: DataFrame,
     words: int = 16_000,
@@ -164,18 +196,18 @@ def fit_language_model(
     width: int = 16,
     classes: int = 64,
     epochs: int = 1,
-    warm_up_tokens: int = 1_000_000,
+    shard_tokens: int = 1 << 20,
     broadcast_tokens: int = 1 << 20,
 ) -> LanguageModel:
     """Count and train on every whole `text`. Null is empty, and repeated rows count each time.
 
     Up to `words` tokens that occur `min_count` times get vectors of their own, `width` wide. The
     counts of at most `broadcast_tokens` tokens are sent to the executors; the rest stay in a table
-    that scoring joins. About `warm_up_tokens` tokens set the point from which the `epochs` over all
-    texts start. Without rows, every token is unseen.
+    that scoring joins. Each of the `epochs` passes over all texts, in shards of about `shard_tokens`
+    tokens. Without rows, every token is unseen.
     """
-    texts = texts_of(documents).select("text")
-    partial = map_batches(texts, _count_tokens, "token bigint, count bigint")
+    texts = texts_of(documents)
+    partial = map_batches(texts.select("text"), _count_tokens, "token bigint, count bigint")
     counts = spilled(partial.groupBy("token").agg(F.sum("count").alias("count")))
     level = F.floor(4 * F.log2("count"))
     spectrum = (
@@ -189,9 +221,7 @@ def fit_language_model(
     vocabulary, masses = _vocabulary(counts.filter(~rare).toArrow(), spectrum, words, min_count)
     network = LogBilinear(masses, context, width, classes)
     total, distinct = int(spectrum["total"].sum()), int(spectrum["tokens"].sum())
-    warm_up = texts.sample(min(1.0, warm_up_tokens / max(total, 1)), seed=0).repartition(1)
-    for rows in (warm_up.sortWithinPartitions(F.xxhash64("text")), *[texts] * epochs):
-        _train_epoch(rows, vocabulary, network)
+    _train(texts, -(-total // shard_tokens), epochs, vocabulary, network)
     return LanguageModel(network, vocabulary, counts.filter(rare), total, distinct)
 
 

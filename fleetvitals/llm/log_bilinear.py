@@ -6,7 +6,7 @@ which is also the noise, so an untrained model is the unigram model. Symbols lie
 classes, and P(symbol) = P(class) * P(symbol | class) is normalised exactly by two small softmaxes.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -106,23 +106,30 @@ class LogBilinear:
         _add_rows(to_inputs, stream, to_vectors)
         return gradient
 
+    def _minibatches(self, streams: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The joined streams in pieces of whole noise groups, each after its context, wherever the streams end."""
+        pending, seen, size = np.zeros(0, np.int64), 0, _SMALLEST_STEP
+        for stream in streams:
+            pending = np.concatenate([pending, stream])
+            while len(pending) >= self.context + size:
+                yield pending[: self.context + size]
+                pending, seen = pending[size:], seen + size
+                size = min(max(seen // 32, _SMALLEST_STEP), _LARGEST_STEP) // NOISE_GROUP * NOISE_GROUP
+        if len(pending) > self.context:
+            yield np.append(pending, np.full(-(len(pending) - self.context) % NOISE_GROUP, self.start))
+
     def train(self, streams: Iterable[np.ndarray]) -> int:
         """One AdaGrad pass over all symbols of the streams; returns their number."""
         random, seen = np.random.default_rng(0), 0
         noise_table = np.searchsorted(np.cumsum(self.priors[0]), (np.arange(_NOISE_TABLE) + 0.5) / _NOISE_TABLE)
         self.parameters, squares = self.parameters.copy(), np.ones_like(self.parameters)
-        for stream in streams:
-            filling = np.full(-(len(stream) - self.context) % NOISE_GROUP, self.start)
-            stream = np.concatenate([stream, filling])
-            while len(stream) > self.context:
-                size = min(max(seen // 32, _SMALLEST_STEP), _LARGEST_STEP, len(stream) - self.context)
-                groups = size // NOISE_GROUP
-                noise = noise_table[random.integers(_NOISE_TABLE, size=(groups, NOISE_SAMPLES))]
-                gradient = self.gradient(stream[: groups * NOISE_GROUP + self.context], noise)
-                squares += gradient * gradient
-                gradient *= np.float32(LEARNING_RATE) / np.sqrt(squares)
-                self.parameters += gradient
-                stream, seen = stream[groups * NOISE_GROUP :], seen + groups * NOISE_GROUP
+        for stream in self._minibatches(streams):
+            groups = (len(stream) - self.context) // NOISE_GROUP
+            gradient = self.gradient(stream, noise_table[random.integers(_NOISE_TABLE, size=(groups, NOISE_SAMPLES))])
+            squares += gradient * gradient
+            gradient *= np.float32(LEARNING_RATE) / np.sqrt(squares)
+            self.parameters += gradient
+            seen += groups * NOISE_GROUP
         return seen
 
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:

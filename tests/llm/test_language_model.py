@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fleetvitals.llm import queries
+from fleetvitals.llm import language_model, queries
 from fleetvitals.llm.language_model import fit_language_model, score_documents, score_tokens
 from fleetvitals.llm.log_bilinear import LogBilinear
 from tests.llm.support import ODD_TEXTS, by_id, frame, least_text_per_id, prose, records, table
@@ -84,6 +85,30 @@ def test_all_tokens_that_can_follow_a_word_share_the_probability_one(spark):
         assert whole["score"] == pytest.approx(sum(row["score"] for row in scores if row["doc_id"] == doc_id))
 
 
+def test_scores_do_not_depend_on_the_partitions_and_equal_a_plain_forward_pass(spark):
+    rows = [(seed, prose(seed, 200, 300)) for seed in range(100)]
+    documents = frame(spark, rows)
+    models = [fit_language_model(documents.repartition(n), words=50, shard_tokens=2000) for n in (1, 16)]
+    scores, again = (by_id(score_documents(documents, model)) for model in models)
+    assert [scores[n]["score"] for n in scores] == pytest.approx([again[n]["score"] for n in scores], rel=1e-6)
+
+    vocabulary, network = models[0].vocabulary, models[0].network
+    inputs, positions, symbol_vectors, class_vectors = network._tables(network.parameters.astype(float))
+    counts = Counter(token for _, text in rows for token in tokens(text))
+    masses = network.priors[0] * (counts.total() + 0.1 * (len(counts) + 256))
+    for doc_id, text in rows[:5]:
+        context, total = [network.start] * network.context, 0
+        symbols = vocabulary.look_up(language_model._tokens(pa.array([text]))[0])[1]
+        for token, symbol in zip(tokens(text), symbols, strict=True):
+            prediction = np.append(sum(inputs[before] @ positions[k] for k, before in enumerate(context))[:-1], 1)
+            classes, own = np.exp(class_vectors @ prediction) * network.priors[1], network.class_of[symbol]
+            members = np.exp(symbol_vectors @ prediction) * network.priors[0] * (network.class_of == own)
+            share = (counts[token] + 0.1) / masses[symbol]
+            total += math.log10(classes[own] / classes.sum() * members[symbol] / members.sum() * share)
+            context = [*context[1:], symbol]
+        assert scores[doc_id]["score"] == pytest.approx(total, rel=1e-5)
+
+
 def test_held_out_documents_are_likelier_than_under_the_baseline(spark, medium_corpus):
     texts = {row["doc_id"]: row["text"] for row in table(medium_corpus, "documents")}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
