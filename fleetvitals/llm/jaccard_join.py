@@ -86,8 +86,8 @@ def jaccard_classes(
 
     Words are split at white space and compared in lower case. A text of fewer than `ngram` words has
     one n-gram, and one that is null or has no words links with nothing. Rows without a `doc_id` are
-    left out, and of rows that share one the least text counts. No rows give none, and other columns
-    are ignored.
+    left out, and of rows that share one the least text counts. Long texts are compared whole. No rows
+    give none, and other columns are ignored.
     """
     bands, rows = choose_banding(threshold, recall, max_hashes)
 

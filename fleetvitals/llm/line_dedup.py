@@ -230,7 +230,8 @@ def remove_repeated_lines(
     Returns the documents with their new text, `n_lines` and `n_removed`. Other columns are carried
     along, except those named like the new ones. Blank lines stay, a null text stays null and has no
     lines, and a text that loses all lines becomes empty. Rows without a `doc_id` are left out, and
-    of rows that share one the least text counts. No rows give none.
+    of rows that share one the least text counts. Long texts and lines are compared whole, and no rows
+    give none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")

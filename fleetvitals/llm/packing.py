@@ -145,6 +145,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     """One row per `sequence_id`, with its `ids` and the `doc_ids` and `lengths` of its pieces.
 
     The ids are padded to `capacity`, unless they are a power of two, which batches well as it is.
+    Null and repeated ids are listed like any other, no rows give none, and other columns are ignored.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

@@ -96,7 +96,7 @@ def find_secrets(
 
     Null and empty texts have no candidates, and long ones are searched whole. A null owner or
     repository counts as one of its own. Rows without a `doc_id` are left out, and of rows that share
-    one the least text counts. Other columns are ignored.
+    one the least text counts. No rows give none, and other columns are ignored.
     """
     columns = {"doc_id": "doc_id", "text": "text", "owner": owner, "repository": repository}
     owned = one_per_id(documents.select(*columns.values()).toDF(*columns), order=("text", "owner", "repository"))

@@ -6,6 +6,7 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from fleetvitals.llm import queries
 from fleetvitals.llm.secret_scan import find_secrets, secret_spans
@@ -39,7 +40,7 @@ def base_spans(text):
     return [span for *_, span in sorted(found)]
 
 
-def test_base_spans_equal_those_of_plain_matching_and_no_python_runs(spark, small_corpus, tmp_path):
+def test_base_spans_equal_those_of_plain_matching_and_no_python_runs(spark, small_corpus, tmp_path, monkeypatch):
     draw = random.Random(1)
     texts = [
         *("".join(draw.choices(FRAGMENTS, k=150)) for _ in range(300)),
@@ -51,8 +52,16 @@ def test_base_spans_equal_those_of_plain_matching_and_no_python_runs(spark, smal
         "0123456789abcdef " * 5000,
     ]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
     result = queries.secret_report(spark, str(tmp_path))
-    assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
+    result.write.parquet(str(tmp_path / "result"))
+    assert "regexp_extract_all" in "".join(plans) and not re.search("Python|Pandas|Arrow", "".join(plans))
     report = by_id(result)
     for doc_id, text in enumerate(texts):
         spans, row = base_spans(text), report[doc_id]
