@@ -1,17 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, in
-which it may find labels or benchmark items. All but the last return the columns of the documents.
+which it may find labels or benchmark items. All but the last return the columns of the documents,
+whatever those are called. Every stage reads texts whole, however long, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, without_ids
+from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, texts_of, with_ids, without_ids
 from fleetvitals.llm.common.tokenizing import tokenizer_path
 from fleetvitals.llm.queries import SEQUENCE_END_ID, VOCABULARY
-from fleetvitals.scratch import fresh_folder
+from fleetvitals.scratch import fresh_folder, spilled
 from fleetvitals.sources import files
 
 
@@ -37,22 +38,45 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 
 
+def _shortened(spark: SparkSession, texts: DataFrame, sf_dir: str) -> DataFrame:
+    """`doc_id`, `text` and `original` of the texts that are a document of the folder with some lines removed."""
+    originals = one_per_id(texts_of(read_documents(spark, sf_dir))).toDF("doc_id", "original")
+    now, before = (rows.select("doc_id", F.xxhash64(rows.columns[1]).alias("hash")) for rows in (texts, originals))
+    changed = spilled(now.join(before, ["doc_id", "hash"], "left_anti"))
+    both = with_ids(texts, changed).join(with_ids(originals, changed), "doc_id")
+    new_lines = F.array_except(F.split("text", "\n"), F.split("original", "\n"))
+    return spilled(both.filter((F.size(new_lines) == 0) & F.col("text").rlike(r"\S")))
+
+
+def _without_near_copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    return without_ids(docs, jaccard_join.jaccard_classes(texts).filter(~F.col("kept")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the least id. Texts without words all stay.
 
-    Rows that share an id count as one, and rows without an id go.
+    Removing repeated lines leaves of a near copy only its edited lines, which resemble nothing. So
+    documents that lost lines are first compared as they were, and then all as they are. Rows that
+    share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    return without_ids(docs, jaccard_join.jaccard_classes(docs).filter(~F.col("kept")))
+    shortened = _shortened(spark, texts_of(docs), sf_dir)
+    if not shortened.isEmpty():
+        as_they_were = without_ids(texts_of(docs), shortened).union(shortened.select("doc_id", "original"))
+        docs = _without_near_copies(docs, as_they_were)
+    return _without_near_copies(docs, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that copy one of the folder's benchmark items. Null and empty texts stay.
+    """Drop documents that copy one of the folder's benchmark items, or did so before they lost lines.
 
-    Rows that share an id count as one, and rows without an id go.
+    Null and empty texts stay. Rows that share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    return without_ids(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    shortened = _shortened(spark, texts_of(docs), sf_dir)
+    both_versions = shortened.select("doc_id", F.concat_ws("\n", "original", "text"))
+    searched = without_ids(texts_of(docs), shortened).union(both_versions)
+    return without_ids(docs, decontamination.find_leaks(searched, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
