@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from fleetvitals.llm.common.corpus import read_table
+from fleetvitals.scratch import written
 from tests.llm.support import CLASHING, ODD_TEXTS, edited, frame, prose, records, table
 
 TOXIC, ORIGINAL, COPY, QUOTING, REWRAPPED, LEAKING, CLEAN = range(10_001, 10_008)
@@ -65,6 +66,21 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, corpus, tm
     assert corpus_pipeline.run(spark, corpus, str(tmp_path)).count() == len(pieces)
 
 
+def test_what_line_removal_leaves_of_a_near_copy_or_of_a_leak_is_dropped(spark, tmp_path):
+    lines, item = [prose(seed, 10, 10**6) for seed in range(60)], [prose(seed, 10, 10**6) for seed in range(100, 104)]
+    copy = [edited(line, 3, number) if number % 20 == 0 else line for number, line in enumerate(lines)]
+    # Each of three clean documents has one line of the item, so the leak keeps only the fourth.
+    quoting = [[line, prose(200 + number, 50, 10**6)] for number, line in enumerate(item[:3])]
+    texts = ["\n".join(text) for text in (lines, copy, *quoting, [*item, OWN_LINE], [lines[0], prose(7, 90)])]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [" ".join(item)]}), tmp_path / "benchmark.parquet")
+    docs, kept = read_table(spark, str(tmp_path), "documents"), []
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        docs = written(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
+        kept.append(sorted(row["doc_id"] for row in records(docs)))
+    assert kept == [[0, 1, 2, 3, 4, 5, 6], [0, 2, 3, 4, 5, 6], [0, 2, 3, 4, 6]]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_extra_columns_and_empty_tables(spark, small_corpus, name, stage):
     odd = frame(spark, [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, "without an id")])
