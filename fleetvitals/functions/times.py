@@ -17,10 +17,14 @@ _TIME_PARTS = r"^(\d\d)(\d\d)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d).*"
 _PART_GROUPS = {"yyyy": "$1$2", "yy": "$2", "MM": "$3", "dd": "$4", "HH": "$5", "mm": "$6", "ss": "$7"}
 
 
+def as_utc(value: datetime) -> datetime:
+    """A time on the UTC clock, without a zone. A naive `value` is taken as UTC."""
+    return value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
+
+
 def moment(value: datetime) -> Column:
-    """A literal time. A naive `value` is taken as UTC."""
-    utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
-    return F.lit(utc.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A literal time on the UTC clock."""
+    return F.lit(as_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def exact_seconds(start: Column, end: Column) -> Column:

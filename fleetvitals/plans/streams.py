@@ -4,11 +4,13 @@ Each works through the files that have arrived and returns its table. With `ever
 "1 minute", it keeps running and looks for new files that often.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.scratch import fresh_folder
 from fleetvitals.sources.telemetry import read_table, stream_table
-from fleetvitals.streaming import alerts, redo, sessions
+from fleetvitals.streaming import alerts, final, redo, sessions
 
 
 def stream_wait_state(
@@ -103,3 +105,42 @@ def stream_failed_job_alerts(
     polls = read_table(spark, data_dir, "database_polls")
     folder = output_dir or fresh_folder(spark, "job-alerts")
     return alerts.failed_job_alerts(runs, polls, folder, late_limit).run(every)
+
+
+def stream_blocking_notices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    delay_s: float = final.SAMPLE_DELAY.total_seconds(),
+) -> DataFrame:
+    """One notice when a blocker begins to hold others up, and one when that is over. None is ever taken back."""
+    samples = stream_table(spark, data_dir, "session_samples")
+    folder = output_dir or fresh_folder(spark, "blocking-notices")
+    return final.blocking_notices(samples, folder, timedelta(seconds=delay_s)).run(every)
+
+
+def stream_closed_wait_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    delay_s: float = final.SAMPLE_DELAY.total_seconds(),
+) -> DataFrame:
+    """Final five-minute totals of non-idle waits. Samples sent more than `delay_s` late become corrections."""
+    samples = stream_table(spark, data_dir, "session_samples")
+    folder = output_dir or fresh_folder(spark, "closed-waits")
+    return final.closed_wait_windows(samples, folder, timedelta(seconds=delay_s)).run(every)
+
+
+def stream_closed_archive_hours(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    delay_s: float = final.LOG_DELAY.total_seconds(),
+) -> DataFrame:
+    """Final hourly totals of redo logs. Records collected more than `delay_s` late become corrections."""
+    logs = stream_table(spark, data_dir, "archived_logs")
+    folder = output_dir or fresh_folder(spark, "closed-redo")
+    return final.closed_redo_hours(logs, folder, timedelta(seconds=delay_s)).run(every)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep a table current as telemetry files arrive.
 
-Results do not depend on how rows are split into batches, on their order, or on repeats. By default
-no row is ever too late. Jobs that need every sample to recognise a repeat or a partner therefore keep
-their rows in tables by day, not in stream state. The others remember only the keys of the few rows
-that they report. A `late_limit` such as "48 hours" ignores later rows and lets those keys expire.
+Results do not depend on how rows are split into batches, or on repeats. Most jobs take rows in any
+order, and by default no row is ever too late. Those that need every sample to recognise a repeat or a
+partner therefore keep their rows in tables by hour, not in stream state. A `late_limit` such as
+"48 hours" ignores later rows. The jobs in `final` never correct a row instead, and set late ones aside.
 """

@@ -1,4 +1,10 @@
-"""Streams that raise each alert exactly once. They remember only what has raised one."""
+"""Streams that raise each alert exactly once.
+
+Stream state knows only the alerts of the last hour, which spares most repeats any further work. A
+repeat that comes later than that is recognised by the stored alerts of its own day.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +15,11 @@ from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.hosts.mounts import ALERT_PERCENT, LISTING, fill_level, is_watched, line_fields, listings
 from fleetvitals.operators.scheduler.runs import has_failed
 from fleetvitals.sources.schemas import JOB_RUN, SCHEDULER_JOB
-from fleetvitals.streaming.runtime import StreamJob, appending, first_arrivals
+from fleetvitals.streaming.runtime import StreamJob, appending_once, first_arrivals, without_recent_repeats
+
+
+def _fresh(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
+    return first_arrivals(rows, keys, time, late_limit) if late_limit else without_recent_repeats(rows, keys)
 
 
 def mount_alerts(
@@ -27,8 +37,8 @@ def mount_alerts(
         .withColumn("mounted_on", F.explode(F.array_distinct("full.mounted_on")))
         .select(*LISTING, "mounted_on", F.array_max(same_mount["use_pct"]).alias("use_pct"))
     )
-    once = first_arrivals(alerts, [*LISTING, "mounted_on"], "captured_at", late_limit)
-    return appending(once, folder)
+    keys = [*LISTING, "mounted_on"]
+    return appending_once(_fresh(alerts, keys, "captured_at", late_limit), keys, "captured_at", folder)
 
 
 def failed_job_alerts(
@@ -41,6 +51,7 @@ def failed_job_alerts(
     names = latest_polls(database_polls).select("db_id", "db_unique_name")
     jobs = latest_entries(database_polls, "scheduler_jobs").groupBy(*SCHEDULER_JOB)
     next_runs = jobs.agg(F.max("next_run_date").alias("next_run_date"))
-    named = lookup_join(first_arrivals(failed, JOB_RUN, "log_date", late_limit), names, ["db_id"], ["log_id"], "left")
+    named = lookup_join(_fresh(failed, JOB_RUN, "log_date", late_limit), names, ["db_id"], ["log_id"], "left")
     alerts = lookup_join(named, next_runs, SCHEDULER_JOB, ["log_id"], "left")
-    return appending(alerts.select(*JOB_RUN, "db_unique_name", *details, "first_error_line", "next_run_date"), folder)
+    shown = alerts.select(*JOB_RUN, "db_unique_name", *details, "first_error_line", "next_run_date")
+    return appending_once(shown, JOB_RUN, "log_date", folder)

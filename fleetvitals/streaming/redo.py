@@ -7,8 +7,8 @@ from fleetvitals.functions.numbers import sum_or_zero
 from fleetvitals.functions.times import slot_start
 from fleetvitals.operators.protection.redo import thread_progress
 from fleetvitals.sources.schemas import REDO_LOG, REDO_THREAD
-from fleetvitals.sources.tables import BATCH, KeyedTable
-from fleetvitals.streaming.runtime import StreamJob, batchwise, kept_by_day, upserting
+from fleetvitals.sources.tables import KeyedTable
+from fleetvitals.streaming.runtime import StreamJob, batchwise, kept_by_hour, upserting
 
 THREAD_HOUR = (*REDO_THREAD, "hour_start")
 
@@ -26,7 +26,7 @@ def hourly_redo(archived_logs: DataFrame, folder: str) -> StreamJob:
     """Number and volume of redo logs per thread and hour.
 
     A later record can raise a log's size, which a running sum cannot take back. So the logs are kept
-    in a table by day instead of in stream state, and a batch sums the hours that it touches again.
+    in a table by hour instead of in stream state, and a batch sums the hours that it touches again.
     """
     spark, switched = archived_logs.sparkSession, F.col("first_time")
     records = archived_logs.filter(switched.isNotNull()).select(
@@ -35,9 +35,8 @@ def hourly_redo(archived_logs: DataFrame, folder: str) -> StreamJob:
     hours = KeyedTable(spark, f"{folder}/table", _hourly_totals(records).schema, THREAD_HOUR)
 
     def store(batch: DataFrame, number: int) -> None:
-        logs = kept_by_day(_sized_logs(batch), number, f"{folder}/logs", "hour_start")
-        touched = logs.filter(F.col(BATCH) == number).select(*THREAD_HOUR).distinct()
-        hours.upsert(_hourly_totals(logs).join(touched, list(THREAD_HOUR)), number)
+        logs = kept_by_hour(_sized_logs(batch), number, f"{folder}/logs", "hour_start")
+        hours.upsert(_hourly_totals(logs), number)
 
     return batchwise(records, hours, folder, store)
 

@@ -1,20 +1,27 @@
 """Starting streams and giving them sinks that survive a restart without losing or doubling rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetvitals.functions.times import from_micros, to_instant, to_micros
+from fleetvitals.functions.times import slot_number, to_instant
+from fleetvitals.scratch import written
+from fleetvitals.sources import files
 from fleetvitals.sources.tables import BATCH, AppendTable, KeyedTable
 
+log = logging.getLogger(__name__)
+
 Table = AppendTable | KeyedTable
 
-_EVENT_TIME = "event_time"
+EVENT_TIME = "event_time"
+# For how long after its arrival the stream state knows a key. Most repeats follow within minutes.
+KEY_MEMORY = "1 hour"
 
 # State lives on disk rather than on the heap, and a batch uploads only its changes.
 STATE_DEFAULTS = {
@@ -67,12 +74,31 @@ class StreamJob:
         return self.result()
 
 
+def run_side_by_side(jobs: Iterable[StreamJob], every: str | None = None) -> None:
+    """Run several streams until all have stopped, or stop them all when one fails."""
+    with ExitStack() as running:
+        queries = {}
+        for job in jobs:
+            queries[job.folder] = job.start(every)
+            running.callback(queries[job.folder].stop)
+        reported = dict.fromkeys(queries, -1)
+        while queries:
+            for folder, query in list(queries.items()):
+                if query.awaitTermination(5):
+                    del queries[folder]
+                for progress in query.recentProgress:
+                    overtaken = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                    if overtaken and progress.batchId > reported[folder]:
+                        reported[folder] = progress.batchId
+                        log.warning("%s ignored rows of batch %d that came out of order", folder, progress.batchId)
+
+
 def first_arrivals(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
     """Let each key through once. With a `late_limit`, a key is forgotten that much after its `time`."""
-    timed = rows.withColumn(_EVENT_TIME, to_instant(F.col(time)))
+    timed = rows.withColumn(EVENT_TIME, to_instant(F.col(time)))
     if late_limit is not None:
-        timed = timed.withWatermark(_EVENT_TIME, late_limit)
-    return timed.dropDuplicates([_EVENT_TIME, *(key for key in keys if key != time)]).drop(_EVENT_TIME)
+        timed = timed.withWatermark(EVENT_TIME, late_limit)
+    return timed.dropDuplicates([EVENT_TIME, *(key for key in keys if key != time)]).drop(EVENT_TIME)
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
@@ -82,23 +108,55 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def kept_by_day(batch: DataFrame, number: int, path: str, time: str) -> DataFrame:
-    """File a batch's rows under their days, and return all filed rows within the batch's span of `time`.
+def without_recent_repeats(rows: DataFrame, keys: Sequence[str], memory: str = KEY_MEMORY) -> DataFrame:
+    """Drop the repeats that arrive within `memory` of a key's first row, and then forget the key.
+
+    The watermark follows the time of arrival, so no row is ever too late, and the state does not grow.
+    """
+    arrived = rows.withColumn(EVENT_TIME, F.current_timestamp()).withWatermark(EVENT_TIME, memory)
+    return arrived.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
+
+
+def appending_once(rows: DataFrame, keys: Sequence[str], time: str, folder: str) -> StreamJob:
+    """Append each key's first row to a table by the day of its `time`, which its repeats must share.
+
+    The table is its own memory: a batch is compared with the stored keys of the days that it touches.
+    """
+    dated = rows.withColumn("day", F.col(time).cast("date"))
+    table = AppendTable(rows.sparkSession, f"{folder}/table", dated.schema, "day")
+
+    def store(batch: DataFrame, number: int) -> None:
+        seen = Observation()
+        with files.staging_folder(table.spark, folder) as draft:
+            arrived = written(batch.observe(seen, F.collect_set("day").alias("days")), draft)
+            if days := seen.get["days"]:
+                stored = table.read().filter(F.col("day").isin([str(day) for day in days]))
+                table.append(arrived.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"), number)
+
+    return replace(batchwise(dated, table, folder, store), result=lambda: table.read().drop("day"))
+
+
+def kept_by_hour(batch: DataFrame, number: int, path: str, time: str) -> DataFrame:
+    """File a batch's rows under their hours, and return all filed rows that share `db_id` and `time` with one.
 
-    Rows kept like this need no stream state, however late their partners or repeats come, and a batch
-    reads only the days that it touches. Each row has the number of the `batch` that brought it. A
-    batch that is run again files its rows twice, so what is computed from them must ignore repeats.
+    Rows kept like this need no stream state, however late their partners or repeats come. A batch opens
+    only the hours that it touches, and drops the other databases and times before anything is shuffled
+    again. Each row has the number of the `batch` that brought it. A batch that is run again files its
+    rows twice, so what is computed from them must ignore repeats.
     """
     spark, seen = batch.sparkSession, Observation()
-    rows = batch.withColumns({BATCH: F.lit(number).cast("bigint"), "day": F.col(time).cast("date")})
-    micros = to_micros(F.col(time))
-    span = F.collect_set("day").alias("days"), F.min(micros).alias("first"), F.max(micros).alias("last")
-    rows.observe(seen, *span).write.mode("append").partitionBy("day").parquet(path)
-    days = [f"{path}/day={day}" for day in seen.get["days"]]
-    if not days:
+    rows = batch.withColumns({BATCH: F.lit(number).cast("bigint"), "hour": slot_number(F.col(time))})
+    span = F.collect_set("hour").alias("hours"), F.min("db_id").alias("least"), F.max("db_id").alias("greatest")
+    # Every task has a few late rows of many hours, which would each become a tiny file.
+    gathered = rows.observe(seen, *span).hint("rebalance", "hour").sortWithinPartitions("hour", "db_id")
+    gathered.write.mode("append").partitionBy("hour").parquet(path)
+    hours = [f"{path}/hour={hour}" for hour in seen.get["hours"]]
+    if not hours:
         return rows.limit(0)
-    stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*days)
-    return stored.filter(F.col(time).between(*(from_micros(F.lit(seen.get[end])) for end in ("first", "last"))))
+    stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*hours)
+    nearby = stored.filter(F.col("db_id").between(seen.get["least"], seen.get["greatest"]))
+    touched = nearby.filter(F.col(BATCH) == number).select("db_id", time).distinct()
+    return nearby.join(touched, touched.columns, "left_semi")
 
 
 def batchwise(updates: DataFrame, table: Table, folder: str, store: Callable[[DataFrame, int], None]) -> StreamJob:

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import slot_number, slot_start
@@ -13,9 +13,10 @@ from fleetvitals.operators.sessions.resources import INSTANCE_POLL, view_rows
 from fleetvitals.scratch import checkpointed
 from fleetvitals.sources.schemas import SAMPLE, SESSION
 from fleetvitals.sources.tables import BATCH, AppendTable, KeyedTable
-from fleetvitals.streaming.runtime import StreamJob, batchwise, first_arrivals, kept_by_day, upserting
+from fleetvitals.streaming.runtime import StreamJob, batchwise, first_arrivals, kept_by_hour, upserting
 
 WAIT_WINDOW = ("window_start", "db_id", "inst_id", "event", "wait_class")
+WAIT_LENGTH = timedelta(minutes=5)
 BLOCKER = ("db_id", "blocker_inst_id", "blocker_sid")
 EPISODE_PAUSE = timedelta(minutes=15)
 
@@ -30,11 +31,11 @@ def _window_totals(waits: DataFrame) -> DataFrame:
 
 
 def wait_windows(
-    samples: DataFrame, folder: str, late_limit: str | None = None, length: timedelta = timedelta(minutes=5)
+    samples: DataFrame, folder: str, late_limit: str | None = None, length: timedelta = WAIT_LENGTH
 ) -> StreamJob:
     """Totals of non-idle waits per window, instance and event. A late sample corrects its own window.
 
-    The waits are kept in a table by day, and a batch sums the windows that it touches again.
+    The waits are kept in a table by hour, and a batch sums the windows that it touches again.
     """
     window_start = slot_start(F.col("sample_ts"), length).alias("window_start")
     waits = samples.filter(is_not_idle()).select(
@@ -43,13 +44,18 @@ def wait_windows(
     windows = KeyedTable(samples.sparkSession, f"{folder}/table", _window_totals(waits).schema, WAIT_WINDOW)
 
     def store(batch: DataFrame, number: int) -> None:
-        kept = kept_by_day(batch, number, f"{folder}/waits", "window_start")
-        touched = kept.filter(F.col(BATCH) == number).select("window_start", "db_id").distinct()
-        windows.upsert(_window_totals(kept.select(*waits.columns)).join(touched, touched.columns), number)
+        kept = kept_by_hour(batch, number, f"{folder}/waits", "window_start")
+        windows.upsert(_window_totals(kept.select(*waits.columns)), number)
 
     return batchwise(_not_too_late(waits, late_limit), windows, folder, store)
 
 
+def waiter_columns() -> list[Column | str]:
+    """What episodes are made of: a sample's key, its blocker and its wait."""
+    blocker = blocker_instance().alias("blocker_inst_id"), F.col("blocking_session").alias("blocker_sid")
+    return [*SAMPLE, *blocker, "seconds_in_wait"]
+
+
 def _episode_fragments(waiters: DataFrame, pause: timedelta) -> DataFrame:
     """One row per blocker and slot as long as the `pause`, within which an episode cannot break."""
     return (
@@ -93,12 +99,7 @@ def blocking_episodes(
     Spark's session windows emit an episode only once it can no longer change. Merging into the table
     instead shows open episodes at once, and lets a late sample join two stored ones.
     """
-    blocked = samples.filter(is_blocked()).select(
-        *SAMPLE,
-        blocker_instance().alias("blocker_inst_id"),
-        F.col("blocking_session").alias("blocker_sid"),
-        "seconds_in_wait",
-    )
+    blocked = samples.filter(is_blocked()).select(*waiter_columns())
     table = KeyedTable(samples.sparkSession, f"{folder}/table", _episode_fragments(blocked, pause).schema, BLOCKER)
 
     def store(waiters: DataFrame, number: int) -> None:
@@ -111,7 +112,7 @@ def blocking_episodes(
 def undo_matches(samples: DataFrame, resources: DataFrame, folder: str, late_limit: str | None = None) -> StreamJob:
     """Samples matched with their open transactions, whichever of the two arrives first.
 
-    Both are kept in a table by day. A match belongs to the first batch by which both had arrived.
+    Both are kept in a table by hour. A match belongs to the first batch by which both had arrived.
     """
     described, undo = ["serial_no", "username", "status", "sql_id"], ["used_urec", "used_ublk"]
     sessions = samples.select(*SAMPLE, "saddr", *described)
@@ -120,7 +121,7 @@ def undo_matches(samples: DataFrame, resources: DataFrame, folder: str, late_lim
     matches = AppendTable(samples.sparkSession, f"{folder}/table", arrivals.select(*SAMPLE, *undo, *described).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        kept, is_sample = kept_by_day(batch, number, f"{folder}/arrivals", "sample_ts"), F.col("sid").isNotNull()
+        kept, is_sample = kept_by_hour(batch, number, f"{folder}/arrivals", "sample_ts"), F.col("sid").isNotNull()
         transactions = kept.filter(~is_sample).groupBy(*opened.columns).agg(F.min(BATCH).alias("opened_in"))
         pairs = kept.filter(is_sample).select(*sessions.columns, BATCH).join(transactions, [*INSTANCE_POLL, "saddr"])
         dated = pairs.groupBy(*matches.schema.names).agg(F.min(F.greatest(BATCH, "opened_in")).alias(BATCH))

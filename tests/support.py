@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetvitals.sources.schemas import SCHEMAS
+from fleetvitals.streaming.runtime import StreamJob
 
 MORNING = datetime(2025, 3, 10, 8)
 
@@ -148,3 +150,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def state_rows_after(job: StreamJob) -> int:
+    """Run a stream to the end of its input, and count the rows that its state then holds."""
+    with settings(job.spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = job.start()
+    query.awaitTermination()
+    return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, with the filters of its scans in full."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,6 +1,7 @@
 """Streams give the result of one pass over all rows, however the rows arrive."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,9 @@ from fleetvitals.plans import streams
 from fleetvitals.sources.tables import AppendTable, KeyedTable
 from fleetvitals.sources.telemetry import stream_table
 from fleetvitals.specifications import specification
-from fleetvitals.streaming import redo, sessions
-from fleetvitals.streaming.runtime import STATE_DEFAULTS
-from tests.support import Stopped, assert_matches_sql, at, rows_of, settings, write_tables
+from fleetvitals.streaming import alerts, redo, sessions
+from fleetvitals.streaming.runtime import STATE_DEFAULTS, without_recent_repeats
+from tests.support import Stopped, assert_matches_sql, at, rows_of, settings, state_rows_after, write_tables
 
 STREAMED = {
     streams.stream_wait_state: ["session_samples"],
@@ -73,17 +74,42 @@ def test_a_batch_that_is_cut_off_counts_once(spark, odd_rows, tmp_path, monkeypa
     ],
 )
 def test_old_samples_take_no_stream_state_and_are_not_read_again(spark, tmp_path, job, tables, kept):
-    for day in (0, 1):
+    # The last batch has a row on either side of the hours that came before.
+    for hours in ([0], [1], [-1, 2]):
         sample, opened = dict(wait_class="Commit"), dict(view_name="transaction", addr="A1")
         rows = {"session_samples": sample, "session_resources": opened}
-        fleet = write_tables(tmp_path, {name: [rows[name] | dict(sample_ts=at(days=day))] for name in tables})
+        arrived = {name: [rows[name] | dict(sample_ts=at(hours=hour)) for hour in hours] for name in tables}
+        fleet = write_tables(tmp_path, arrived)
         stream = job(*(stream_table(spark, fleet, name) for name in tables), f"{tmp_path}/out")
         query = stream.start()
         query.awaitTermination()
-        assert query.lastProgress.numInputRows == len(tables) and not query.lastProgress.stateOperators
-        assert stream.result().count() == day + 1
-        # Reading this day again would now fail.
-        (tmp_path / "out" / kept / f"day={at(days=day).date()}" / "damaged.parquet").write_text("made up")
+        assert query.lastProgress.numInputRows == len(tables) * len(hours) and not query.lastProgress.stateOperators
+        filed = list((tmp_path / "out" / kept).glob("hour=*"))
+        assert stream.result().count() == len(filed)
+        # Reading one of these hours again would now fail.
+        for hour in filed:
+            (hour / "damaged.parquet").write_text("made up")
+    assert len(filed) == 4
+
+
+def test_a_late_sample_redoes_only_the_window_of_its_own_database(spark, tmp_path):
+    waits = [dict(db_id=db_id, sample_ts=at(minute), wait_class="Commit") for db_id in (1, 2, 3) for minute in (0, 5)]
+    for arrived in (waits, [waits[0] | dict(sid=2), waits[5] | dict(sid=2)]):
+        streams.stream_wait_state(spark, write_tables(tmp_path, {"session_samples": arrived}), f"{tmp_path}/out")
+    redone = spark.read.parquet(f"{tmp_path}/out/table/batch=1")
+    assert rows_of(redone, "db_id", "window_start", "samples") == [(1, at(0), 2), (3, at(5), 2)]
+
+
+def test_an_alert_that_the_state_has_forgotten_is_still_not_raised_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "without_recent_repeats", partial(without_recent_repeats, memory="1 millisecond"))
+    remembered = []
+    for days in ([0, 0, 1, 2], [400], [0, -30]):
+        listings = [dict(captured_at=at(days=day), output_text="a 1G 1G 0 99% /a") for day in days]
+        outputs = stream_table(spark, write_tables(tmp_path, {"host_outputs": listings}), "host_outputs")
+        job = alerts.mount_alerts(outputs, f"{tmp_path}/out")
+        remembered.append(state_rows_after(job))
+    assert remembered == [3, 1, 2]
+    assert rows_of(job.result(), "captured_at") == [(at(days=day),) for day in (-30, 0, 1, 2, 400)]
 
 
 def test_a_table_that_is_ahead_of_the_saved_progress_is_an_error(spark, tmp_path):
