@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
-from fleetvitals.functions.text import short_host
-from fleetvitals.operators.common.joins import lookup_join
+from fleetvitals.operators.hosts.inventory import on_hosts_of
 from fleetvitals.operators.sessions import activity, resources
 from fleetvitals.operators.sessions.combined import session_lines
 from fleetvitals.operators.sessions.polls import PollChoice
@@ -75,10 +74,7 @@ class _Run(NamedTuple):
         return in_reading_order(name, rows) if self.ordered else rows
 
     def _on_their_hosts(self, rows: DataFrame) -> DataFrame:
-        host = short_host(F.col("host_name")).alias("short_host")
-        used = narrowed(catalog.database_overview(self.spark, self.data_dir), self.databases).select(host).distinct()
-        listed = lookup_join(rows.select("*", host), used, ["short_host"], ["captured_at"], "left_semi")
-        return listed.select(*rows.columns)
+        return on_hosts_of(rows, narrowed(catalog.database_overview(self.spark, self.data_dir), self.databases))
 
 
 def storage_overview_run(
