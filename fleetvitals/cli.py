@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
@@ -35,7 +36,7 @@ def _arguments(job: Callable) -> list[inspect.Parameter]:
 
 def _is_required(argument: inspect.Parameter) -> bool:
     """Whether it has no default, or only an example time or statement, which would silently mislead."""
-    is_example = isinstance(argument.default, str | datetime) and argument.default in vars(defaults).values()
+    is_example = isinstance(argument.default, str | tuple | datetime) and argument.default in vars(defaults).values()
     return argument.default is argument.empty or is_example
 
 
@@ -51,6 +52,8 @@ def _option_kind(annotation: object) -> dict[str, object]:
         return _option_kind(next(member for member in members if member is not NoneType))
     if origin is Sequence:
         return {"nargs": "+", "type": members[0]}
+    if origin is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     if origin is Literal:
         return {"choices": members}
     if annotation is bool:
@@ -93,7 +96,8 @@ def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> No
     except ValueError as error:
         parser.error(str(error))
     if options.save is None:
-        in_reading_order(name, rows).show(options.show, truncate=False)
+        # A user's query has an order of its own.
+        (rows if "query" in given else in_reading_order(name, rows)).show(options.show, truncate=False)
     elif options.format == "text":
         write_delimited(rows, options.save)
     else:

@@ -9,6 +9,7 @@ from datetime import datetime
 AS_OF = datetime(2025, 3, 11, 12)
 YESTERDAY = datetime(2025, 3, 10, 12)
 PURGE_TIME = datetime(2025, 3, 18)
+RESTORE_TARGET = datetime(2025, 3, 11)
 
 SCHEDULE_START = datetime(2025, 3, 8)
 JOB_TRAINING_END = datetime(2025, 3, 8, 12)
@@ -24,3 +25,7 @@ DAY_BEFORE = "2025/03/09 08.00"
 SERVICE_BEGIN, SERVICE_END = "2025/03/10 06.00", "2025/03/10 22.00"
 THREE_DAYS_AGO, NOW = "2025/03/08 12.00", "2025/03/11 12.00"
 WATCHED_STATEMENT = "21fyzwpj6gkjm"
+
+# A search for everything, and two that would go wrong if arguments were pasted into the query's text.
+SEARCH_FRAGMENTS = ("", "o''clock", "%' OR 'a'='a")
+SEARCH_SINCE = datetime(2025, 3, 10)
