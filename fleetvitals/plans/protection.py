@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.operators.protection import backups, recovery, redo
+from fleetvitals.operators.protection import backups, recovery, redo, restores
 from fleetvitals.plans import defaults
+from fleetvitals.reports.screens import replace_screens
+from fleetvitals.scratch import fresh_folder, spilled
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -70,3 +72,16 @@ def recovery_area_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def flashback_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether flashback is on and how far back it reaches, per instance."""
     return recovery.flashback_status(read_table(spark, data_dir, "database_polls"))
+
+
+def restore_readiness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: datetime = defaults.RESTORE_TARGET
+) -> DataFrame:
+    """Whether each database could be restored to `target`. The backups and logs that this takes are written out."""
+    polls, jobs, logs = read_tables(spark, data_dir, "database_polls", "backup_jobs", "archived_logs")
+    chains = spilled(restores.backups_to_restore(jobs, target))
+    needed = spilled(restores.logs_to_apply(logs, chains, target))
+    steps, missing = restores.in_restore_order(chains), restores.missing_logs(logs, needed)
+    plan = {"backups": steps, "needed_logs": needed, "missing_logs": missing}
+    written = replace_screens(spark, plan, output_dir or fresh_folder(spark, "restore-plans"))
+    return restores.restore_verdicts(polls, *written.values())
