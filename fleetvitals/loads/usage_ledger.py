@@ -1,36 +1,98 @@
 """The daily usage of every container, kept up to date however its telemetry is split over runs."""
 
-from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
+from fleetvitals.loads.arrivals import Arrivals
+from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.health import usage
-from fleetvitals.sources.tables import AppendTable, DailyTable
+from fleetvitals.scratch import spilled_with
+from fleetvitals.sources import files
+from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.sources.tables import AppendTable, DailyTable, distinct_days
+from fleetvitals.sources.telemetry import read_table
 
+_SUMMED_MARKER = "_SUMMED"
 
-def _with_earlier(name: str, facts: DataFrame, folder: str, since: date | None) -> DataFrame:
-    """Store the facts that are new, and return all that are stored; of dated ones only those `since` a day."""
-    day = "usage_date" if "usage_date" in facts.columns else None
-    wanted = F.col(day) >= since if day and since else F.lit(True)
-    table = AppendTable(facts.sparkSession, f"{folder}/facts/{name}", facts.schema, day)
-    table.append(facts.filter(wanted).subtract(table.read().filter(wanted)))
-    return table.read().filter(wanted)
 
+class _Facts(AppendTable):
+    """The facts of one telemetry table, each once and if possible by day. A marker shows that a batch is summed."""
 
-def update_usage(tables: Mapping[str, DataFrame], folder: str, since: date | None = None) -> DataFrame:
-    """Bring the table `usage` in `folder` up to date with some telemetry tables, and return it.
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, name: str):
+        self.source = usage.SOURCES[name]
+        schema = usage.facts_of(self.source, read_table(spark, data_dir, self.source)).schema
+        day = next((column for column in schema.names if column.endswith("_date")), None)
+        super().__init__(spark, f"{folder}/facts/{name}", schema, day)
+        self.arrivals = Arrivals(spark, data_dir, self.source, self.path)
 
-    The few columns that usage is made of are kept under `facts`, each row once. Days are summed again
-    from there, so a run may bring late rows alone, or all rows again. Days before `since` stay as they are.
+    def add(self, rows: DataFrame) -> None:
+        facts, stored = usage.facts_of(self.source, rows), self.read()
+        if self.day_column and self.batches():
+            facts, seen = spilled_with(facts, days=F.collect_set(F.col(self.day_column).cast("string")))
+            stored = stored.filter(F.col(self.day_column).isin(list(seen["days"])))
+        self.append(facts.subtract(stored))
+
+    def unsummed(self) -> list[str]:
+        """The folders of the batches that have come since the last marker."""
+        folders = []
+        for folder in map(self._folder, reversed(self.batches())):
+            if files.exists(self.spark, f"{folder}/{_SUMMED_MARKER}"):
+                break
+            folders.append(folder)
+        return folders
+
+    def news(self) -> DataFrame:
+        return self._scan(self.unsummed())
+
+    def mark_summed(self) -> None:
+        for folder in self.unsummed()[:1]:
+            files.make_marker(self.spark, f"{folder}/{_SUMMED_MARKER}")
+
+
+def _within(rows: DataFrame, *columns: str) -> Column:
+    """Whether the columns lie in the ranges that `rows` span, which a scan can use to skip files."""
+    bounds = rows.agg(*(F.array(F.min(column), F.max(column)) for column in columns)).first()
+    conditions = (F.col(column).between(*ends) for column, ends in zip(columns, bounds, strict=True))
+    return reduce(lambda one, other: one & other, conditions)
+
+
+def _touched_days(new: usage.UsageFacts, snapshots: DataFrame) -> list[date]:
+    """The days of the new facts. A statement has its snapshot's, and a new container all those of its database."""
+    of_statements = snapshots.join(new.statements.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "left_semi")
+    renamed = new.containers.select("db_id").distinct()
+    of_containers = lookup_join(snapshots, renamed, ["db_id"], ["snap_id"], "left_semi")
+    dated = (rows for rows in (*new, of_statements, of_containers) if "usage_date" in rows.columns)
+    return distinct_days(reduce(DataFrame.union, (rows.select("usage_date") for rows in dated)), "usage_date")
+
+
+def update_usage(spark: SparkSession, data_dir: str, folder: str, since: date | None = None) -> DataFrame:
+    """Bring the table `usage` in `folder` up to date with the files of `data_dir` that it has not seen, and return it.
+
+    The few columns that usage is made of are kept under `facts`, each row once, so files may bring
+    late rows alone, or all rows again. Only the days that new facts touch are summed and written
+    again. Days before `since` stay as they are, until a run without that limit.
     """
-    spark = tables["database_polls"].sparkSession
-    arrived = usage.usage_facts(**tables)._asdict()
-    stored = run_together(spark, (partial(_with_earlier, *named, folder, since) for named in arrived.items()))
-    days = usage.container_daily_usage(usage.UsageFacts(*stored))
-    table = DailyTable(spark, f"{folder}/usage", days.schema, "usage_date")
-    table.replace_days(days)
+
+    def loaded(name: str) -> _Facts:
+        facts = _Facts(spark, folder, data_dir, name)
+        facts.arrivals.load(facts.add)
+        return facts
+
+    tables = run_together(spark, (partial(loaded, name) for name in usage.UsageFacts._fields))
+    stored = usage.UsageFacts(*(facts.read() for facts in tables))
+    touched = _touched_days(usage.UsageFacts(*(facts.news() for facts in tables)), stored.snapshots)
+    days = [day for day in touched if since is None or day >= since]
+    table = DailyTable(spark, f"{folder}/usage", usage.container_daily_usage(stored).schema, "usage_date")
+    if days:
+        on_days = F.col("usage_date").isin(days)
+        chosen = usage.UsageFacts(*(rows.filter(on_days) if "usage_date" in rows.columns else rows for rows in stored))
+        chosen = chosen._replace(statements=chosen.statements.filter(_within(chosen.snapshots, "db_id", "snap_id")))
+        table.replace_days(usage.container_daily_usage(chosen), days)
+    if days == touched:
+        for facts in tables:
+            facts.mark_summed()
     return table.read()

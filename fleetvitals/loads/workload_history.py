@@ -1,20 +1,21 @@
 """The stored workload history, and the purge of what has outlived its container's retention."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.concurrency import run_together
 from fleetvitals.functions.times import exact_seconds, moment
-from fleetvitals.operators.common.groups import latest_entries
+from fleetvitals.operators.common.groups import latest_entries, latest_polls
 from fleetvitals.operators.common.joins import lookup_join
 from fleetvitals.operators.statements.snapshots import snapshot_spans
 from fleetvitals.scratch import spilled
-from fleetvitals.sources.schemas import HISTORY, SCHEMAS, SNAPSHOT, STATEMENT_INTERVAL
-from fleetvitals.sources.tables import DailyTable, distinct_days
+from fleetvitals.sources.schemas import CATALOG_POLL, HISTORY, SCHEMAS, SNAPSHOT, STATEMENT_INTERVAL
+from fleetvitals.sources.tables import AppendTable, DailyTable, distinct_days
 
 
 def retentions(database_polls: DataFrame) -> DataFrame:
@@ -32,6 +33,17 @@ def purge_limits(snapshots: DataFrame, database_polls: DataFrame, as_of: datetim
     return expired.groupBy(*HISTORY).agg(F.max("snap_id").alias("purged_through"))
 
 
+def _is_purged() -> Column:
+    return (F.col("snap_id") <= F.col("purged_through")).eqNullSafe(True)
+
+
+def _append_new(table: AppendTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key is not stored, and write nothing if there are none."""
+    new = spilled(rows.join(table.read(), list(keys), "left_anti"))
+    if not new.isEmpty():
+        table.append(new)
+
+
 class _HistoryTable(DailyTable):
     """One telemetry table's distinct rows, filed under the day of their `time`."""
 
@@ -39,15 +51,15 @@ class _HistoryTable(DailyTable):
         super().__init__(spark, f"{folder}/{name}", StructType.fromDDL(f"{SCHEMAS[name]}, day date"), "day")
         self.keys, self.time = list(keys), time
 
-    def add(self, rows: DataFrame) -> None:
-        dated = rows.withColumn("day", F.col(self.time).cast("date"))
+    def add(self, rows: DataFrame, limits: DataFrame) -> None:
+        unexpired = lookup_join(rows, limits, HISTORY, self.keys, "left").filter(~_is_purged())
+        dated = unexpired.withColumn("day", F.col(self.time).cast("date")).select(*self.schema.names)
         days = distinct_days(dated.join(self.read(), self.keys, "left_anti"), "day")
         if days:
             self.replace_days(dated.filter(F.col("day").isin(days)).unionByName(self.read_days(days)).distinct())
 
     def purge(self, limits: DataFrame) -> None:
-        marked = lookup_join(self.read(), limits, HISTORY, self.keys, "left")
-        expired = (F.col("snap_id") <= F.col("purged_through")).eqNullSafe(True)
+        marked, expired = lookup_join(self.read(), limits, HISTORY, self.keys, "left"), _is_purged()
         days = distinct_days(marked.filter(expired), "day")
         if days:
             self.replace_days(marked.filter(F.col("day").isin(days) & ~expired), days)
@@ -61,25 +73,47 @@ class _HistoryTable(DailyTable):
 
 
 class WorkloadHistory:
-    """The tables `awr_snapshots` and `awr_sqlstats` in one folder. A change rewrites only the days that it touches."""
+    """The tables `awr_snapshots` and `awr_sqlstats` in one folder. A change rewrites only the days that it touches.
+
+    The folder also keeps the retention settings, and how far each history has been purged. So a purge
+    needs nothing else, and rows that it removed are not stored again when they are delivered again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.snapshots = _HistoryTable(spark, folder, "awr_snapshots", SNAPSHOT, "end_interval_time")
         self.sqlstats = _HistoryTable(spark, folder, "awr_sqlstats", STATEMENT_INTERVAL, "shipped_at")
-
-    def add(self, snapshots: DataFrame, sqlstats: DataFrame) -> None:
-        """Store the rows that are not stored yet."""
-        additions = partial(self.snapshots.add, snapshots), partial(self.sqlstats.add, sqlstats)
+        polls = StructType.fromDDL(SCHEMAS["database_polls"])
+        settings = StructType([polls[name] for name in (*CATALOG_POLL, "containers", "snapshot_controls")])
+        self._settings = AppendTable(spark, f"{folder}/settings", settings)
+        purges = StructType.fromDDL("db_id bigint, dbid bigint, purged_through bigint")
+        self._purges = AppendTable(spark, f"{folder}/purges", purges)
+
+    def retentions(self) -> DataFrame:
+        return retentions(self._settings.read())
+
+    def limits(self) -> DataFrame:
+        """For each history that has lost rows, the snapshot that it is `purged_through`."""
+        return self._purges.read().groupBy(*HISTORY).agg(F.max("purged_through").alias("purged_through"))
+
+    def add(self, database_polls: DataFrame, snapshots: DataFrame, sqlstats: DataFrame) -> None:
+        """Store the latest retention settings, and the rows that are neither stored nor purged."""
+        settings = latest_polls(database_polls.select(*self._settings.schema.names))
+        additions = (
+            partial(_append_new, self._settings, settings, CATALOG_POLL),
+            partial(self.snapshots.add, snapshots, self.limits()),
+            partial(self.sqlstats.add, sqlstats, self.limits()),
+        )
         run_together(snapshots.sparkSession, additions)
 
-    def purge(self, database_polls: DataFrame, as_of: datetime) -> DataFrame:
-        """Delete each history's rows up to its greatest expired snapshot, and return those limits.
+    def purge(self, as_of: datetime) -> DataFrame:
+        """Delete each history's rows up to its greatest expired snapshot, and return the `limits`.
 
-        The snapshots go last. They define the limits, so a rerun after a stop finds the same ones.
+        The limits are stored first, so any later purge completes one that stopped.
         """
-        limits = spilled(purge_limits(self.snapshots.read(), database_polls, as_of))
-        self.sqlstats.purge(limits)
-        self.snapshots.purge(limits)
+        expired = purge_limits(self.snapshots.read(), self._settings.read(), as_of)
+        _append_new(self._purges, expired, expired.columns)
+        limits = self.limits()
+        run_together(limits.sparkSession, (partial(table.purge, limits) for table in (self.sqlstats, self.snapshots)))
         return limits
 
     def account(self, snapshots: DataFrame, sqlstats: DataFrame, *settings: DataFrame) -> DataFrame:

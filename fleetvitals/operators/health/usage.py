@@ -19,7 +19,15 @@ from fleetvitals.sources.schemas import (
     TABLESPACE_POLL,
 )
 
-TABLES = ("database_polls", "awr_snapshots", "awr_sqlstats", "session_samples", "job_runs", "tablespace_polls")
+# The telemetry table from which each kind of fact comes.
+SOURCES = {
+    "containers": "database_polls",
+    "snapshots": "awr_snapshots",
+    "statements": "awr_sqlstats",
+    "active_samples": "session_samples",
+    "runs": "job_runs",
+    "tablespaces": "tablespace_polls",
+}
 DATABASE_DAY = ("db_id", "usage_date")
 _SUMMED = ("elapsed_us", "buffer_gets", "active_samples", "job_run_s")
 
@@ -39,24 +47,24 @@ def _day(time: str) -> Column:
     return F.col(time).cast("date").alias("usage_date")
 
 
-def usage_facts(
-    database_polls: DataFrame,
-    awr_snapshots: DataFrame,
-    awr_sqlstats: DataFrame,
-    session_samples: DataFrame,
-    job_runs: DataFrame,
-    tablespace_polls: DataFrame,
-) -> UsageFacts:
-    """The facts in these tables, still with their repeats."""
-    size = or_zero(list_sum(F.col("data_files.bytes"))) + or_zero(list_sum(F.col("temp_files.bytes")))
-    return UsageFacts(
-        database_polls.select("db_id", F.inline("containers")).select(*HISTORY, "con_id", "name"),
-        awr_snapshots.select(*SNAPSHOT, _day("begin_interval_time")),
-        awr_sqlstats.select(*STATEMENT_INTERVAL, "elapsed_time_delta", "buffer_gets_delta"),
-        session_samples.filter(is_active()).select(*SAMPLE, "con_name", _day("sample_ts")),
-        job_runs.select(*JOB_RUN, F.col("run_s").alias("job_run_s"), _day("log_date")),
-        tablespace_polls.select(*TABLESPACE_POLL, size.alias("bytes"), _day("polled_at")),
-    )
+def facts_of(table: str, rows: DataFrame) -> DataFrame:
+    """The facts in some rows of one of the `SOURCES`, still with their repeats."""
+    match table:
+        case "database_polls":
+            return rows.select("db_id", F.inline("containers")).select(*HISTORY, "con_id", "name")
+        case "awr_snapshots":
+            return rows.select(*SNAPSHOT, _day("begin_interval_time"))
+        case "awr_sqlstats":
+            shipped = F.col("shipped_at").cast("date").alias("shipped_date")
+            return rows.select(*STATEMENT_INTERVAL, "elapsed_time_delta", "buffer_gets_delta", shipped)
+        case "session_samples":
+            return rows.filter(is_active()).select(*SAMPLE, "con_name", _day("sample_ts"))
+        case "job_runs":
+            return rows.select(*JOB_RUN, F.col("run_s").alias("job_run_s"), _day("log_date"))
+        case "tablespace_polls":
+            size = or_zero(list_sum(F.col("data_files.bytes"))) + or_zero(list_sum(F.col("temp_files.bytes")))
+            return rows.select(*TABLESPACE_POLL, size.alias("bytes"), _day("polled_at"))
+    raise ValueError(f"usage is not made of {table}")
 
 
 def _statement_work(facts: UsageFacts) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetvitals.loads.backup_register import BackupRegister
 from fleetvitals.loads.catalog_import import CatalogImport
@@ -12,10 +11,10 @@ from fleetvitals.loads.spool_import import SpoolImport
 from fleetvitals.loads.state_history import StateHistory
 from fleetvitals.loads.statement_summary import StatementSummary
 from fleetvitals.loads.usage_ledger import update_usage
-from fleetvitals.loads.workload_history import WorkloadHistory, retentions
-from fleetvitals.operators.health import usage
+from fleetvitals.loads.workload_history import WorkloadHistory
 from fleetvitals.plans import defaults
 from fleetvitals.scratch import fresh_folder
+from fleetvitals.sources import files
 from fleetvitals.sources.telemetry import read_table, read_tables
 
 
@@ -54,8 +53,7 @@ def container_daily_usage(
 
     With `since`, earlier days stay as they are stored.
     """
-    tables = {name: read_table(spark, data_dir, name) for name in usage.TABLES}
-    return update_usage(tables, output_dir or fresh_folder(spark, "container-usage"), since and since.date())
+    return update_usage(spark, data_dir, output_dir or fresh_folder(spark, "container-usage"), since and since.date())
 
 
 def history_retention_purge(
@@ -64,9 +62,16 @@ def history_retention_purge(
     """Store the workload history in `output_dir`, and purge there what has outlived its container's retention."""
     polls, *rows = read_tables(spark, data_dir, "database_polls", "awr_snapshots", "awr_sqlstats")
     history = WorkloadHistory(spark, output_dir or fresh_folder(spark, "workload-history"))
-    history.add(*rows)
-    limits = history.purge(polls, as_of)
-    return history.account(*rows, retentions(polls), limits)
+    history.add(polls, *rows)
+    limits = history.purge(as_of)
+    return history.account(*rows, history.retentions(), limits)
+
+
+def purge_stored_history(spark: SparkSession, history_dir: str, as_of: datetime) -> DataFrame:
+    """Purge a folder that `history_retention_purge` filled, without any input; return how far each history is gone."""
+    if not files.exists(spark, f"{history_dir}/settings"):
+        raise ValueError(f"{history_dir} holds no workload history with retention settings")
+    return WorkloadHistory(spark, history_dir).purge(as_of)
 
 
 def import_spool_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -19,8 +20,9 @@ from fleetvitals.plans import (
     storage,
 )
 from fleetvitals.sources.schemas import SCHEMAS
+from fleetvitals.sources.tables import DailyTable
 from fleetvitals.sources.telemetry import read_tables
-from tests.support import Stopped, at, rows_of, stop, write_tables
+from tests.support import Stopped, at, files_under, rows_of, stop, write_tables
 
 MB = 1 << 20
 SECOND = 1_000_000
@@ -289,6 +291,31 @@ def test_container_daily_usage_is_corrected_by_late_rows(spark, fleet, tmp_path)
         ]
 
 
+def test_usage_opens_only_new_files_and_rewrites_only_the_days_that_they_touch(spark, fleet, tmp_path, monkeypatch):
+    def rewritten_after(**late):
+        before = set(tmp_path.glob("out/usage/batch=*/usage_date=*"))
+        rows = rows_of(loads.container_daily_usage(spark, write_tables(Path(data), late), f"{tmp_path}/out"))
+        days = set(tmp_path.glob("out/usage/batch=*/usage_date=*")) - before
+        return sorted(int(day.name[-2:]) for day in days), [(row[2], row[3], row[6]) for row in rows]
+
+    data = fleet(
+        database_polls=[dict(containers=[ROOT])],
+        awr_snapshots=[dict(snap_id=day, begin_interval_time=at(days=day)) for day in (0, 1)],
+        job_runs=[dict(log_id=day, log_date=at(days=day), run_s=1) for day in (0, 1, 2)],
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(DailyTable, "replace_days", stop)
+        rewritten_after()
+    unchanged = ("APP", 0, 1)
+    assert rewritten_after() == ([10, 11, 12], [unchanged] * 3)
+    statement = dict(snap_id=1, con_dbid=11, elapsed_time_delta=5)
+    assert rewritten_after(awr_sqlstats=[statement]) == ([11], [unchanged, unchanged, (None, 5, 0), unchanged])
+    named_later = dict(polled_at=at(1), containers=[ROOT, dict(con_id=3, dbid=11, name="APP")])
+    assert rewritten_after(database_polls=[named_later]) == ([10, 11], [unchanged, ("APP", 5, 1), unchanged])
+    stored = files_under(tmp_path / "out")
+    assert rewritten_after()[0] == [] and files_under(tmp_path / "out") == stored
+
+
 def test_a_purge_that_stops_half_way_is_completed_by_the_next(spark, fleet, tmp_path, monkeypatch):
     control = dict(con_id=1, retention_s=int(timedelta(days=2).total_seconds()))
     data = fleet(
@@ -298,15 +325,58 @@ def test_a_purge_that_stops_half_way_is_completed_by_the_next(spark, fleet, tmp_
     )
     polls, *rows = read_tables(spark, data, "database_polls", "awr_snapshots", "awr_sqlstats")
     history = WorkloadHistory(spark, f"{tmp_path}/out")
-    history.add(*rows)
+    history.add(polls, *rows)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(history.snapshots, "replace_days", stop)
-        history.purge(polls, at(days=4))
+        history.purge(at(days=4))
     assert (history.snapshots.read().count(), history.sqlstats.read().count()) == (6, 4)
     purged = loads.history_retention_purge(spark, data, f"{tmp_path}/out", as_of=at(days=6))
     assert rows_of(purged) == [(1, 10, 172_800, 3, 2, 1, 3, 2), (1, 11, None, None, 0, 3, 0, 0)]
     assert rows_of(history.sqlstats.read(), "snap_id") == [(4,), (5,)]
-    assert history.purge(polls, at(days=6)).isEmpty() and len(history.snapshots.superseded_folders()) == 2
+    assert len(history.snapshots.superseded_folders()) == 2
+
+    stored = files_under(tmp_path / "out")
+    assert rows_of(loads.purge_stored_history(spark, f"{tmp_path}/out", at(days=6))) == [(1, 10, 3)]
+    assert rows_of(loads.history_retention_purge(spark, data, f"{tmp_path}/out", as_of=at())) == rows_of(purged)
+    assert files_under(tmp_path / "out") == stored
+    assert rows_of(loads.purge_stored_history(spark, f"{tmp_path}/out", at(days=7))) == [(1, 10, 4)]
+    assert rows_of(history.sqlstats.read(), "snap_id") == [(5,)]
+    with pytest.raises(ValueError, match="no workload history"):
+        loads.purge_stored_history(spark, data, at(days=7))
+
+
+def test_a_restore_plan_names_its_backups_in_order_and_the_logs_that_are_missing(spark, fleet, tmp_path):
+    def job(db_id, number, kind, start, level=1, **more):
+        known = dict(input_type=kind, status="COMPLETED", start_time=at(start), end_time=at(start + 5))
+        return dict(db_id=db_id, session_recid=number, set_details=[dict(incremental_level=level)], **known | more)
+
+    jobs = [
+        *(job(1, 1, "DB FULL", 0), job(1, 2, "DB INCR", 0, level=0), job(1, 4, "DB INCR", 10)),
+        *(job(1, 3, "DB INCR", 20), job(1, 5, "DB INCR", 58), job(1, 6, "DB FULL", 30)),
+        job(1, 6, "DB FULL", 30, status="FAILED", collected_at=at(99)),
+        *(job(2, 1, "DB FULL", 0), job(2, 2, "DB INCR", 10), job(3, 1, "DB FULL", 55), job(4, 1, "DB INCR", 0)),
+    ]
+    logs = [(1, 1, 7, at(9), "YES"), (1, 1, 8, at(20), "YES"), (1, 1, 11, at(40), "YES"), (1, 1, 12, at(60), "NO")]
+    logs += [(1, 2, 5, at(30), "YES"), (1, 2, 6, at(61), "NO"), (2, 1, 1, at(-5), "YES"), (3, 1, 1, at(70), "YES")]
+    data = fleet(
+        database_polls=[dict(db_id=db_id) for db_id in (1, 2, 3, 4)],
+        backup_jobs=jobs * 2,
+        archived_logs=named("db_id thread_no sequence_no first_time archived", *logs) * 2,
+    )
+    assert rows_of(protection.restore_readiness(spark, data, f"{tmp_path}/out", target=at(60))) == [
+        (1, at(0), 3, at(20), 6, 3, "redo_gap"),
+        (2, at(0), 1, at(0), 1, 0, "ready"),
+        (3, at(55), 1, at(55), 0, 0, "no_redo"),
+        (4, None, 0, None, 0, 0, "no_backup"),
+    ]
+
+    def plan(name, columns):
+        records = (tmp_path / "out" / name / "part-00000.csv").read_text().splitlines()[1:]
+        return sorted(" ".join(record.split("|")[:columns]) for record in records)
+
+    assert plan("backups", 3) == ["1 1 2", "1 2 4", "1 3 3", "2 1 1", "3 1 1"]
+    assert plan("needed_logs", 4) == ["1 1 8 12", "1 2 5 5", "2 1 1 1"]
+    assert plan("missing_logs", 4) == ["1 1 12 12", "1 1 9 10"]
 
 
 def test_current_screens_show_the_newest_poll_and_are_replaced_by_the_next(spark, fleet, tmp_path):
