@@ -3,7 +3,7 @@
 The counts are laid out as for estimating a language model on disk (Heafield et al., 2013). In
 prefix order a phrase follows its beginnings and is followed by what extends it to the right. In
 suffix order, with the words reversed, the same holds for its endings and for the left. The streams
-of all lengths are walked in lockstep, with one cursor each, so no count is ever looked up by a hash.
+of all lengths are walked in lockstep, with one cursor each, which needs no table of counts in memory.
 A stream is cut into even ranges, wherever that falls, and each range is walked by a task of its own.
 """
 

@@ -30,7 +30,7 @@ SEQUENCE_END_ID = 1
 
 
 def _with_held_out(scores: DataFrame, held_out: Column) -> DataFrame:
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    return scores.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), *scores.columns[1:])
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
@@ -95,8 +95,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_held_out(quality.score_quality(documents, model), held_out)
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in every document, and which look live. A source is an owner, a document a repository."""
+def secret_report(spark: SparkSession, data_dir: str, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """The credentials in every document, and which look live, by the columns that name its owner and repository."""
 
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -105,7 +105,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     documents = read_documents(spark, data_dir)
-    findings = secret_scan.find_secrets(documents, owner="source", repository="doc_id")
+    findings = secret_scan.find_secrets(documents, owner, repository)
     return secret_scan.secret_spans(documents, findings).select(
         "doc_id",
         *(count(rule.kind) for rule in secret_scan.BASE_RULES),
