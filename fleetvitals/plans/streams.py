@@ -107,6 +107,11 @@ def stream_failed_job_alerts(
     return alerts.failed_job_alerts(runs, polls, folder, late_limit).run(every)
 
 
+def _whole_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Files that piled up or were copied may be listed in any order. Within one batch, none overtakes another."""
+    return stream_table(spark, data_dir, name, files_per_batch=None)
+
+
 def stream_blocking_notices(
     spark: SparkSession,
     data_dir: str,
@@ -115,7 +120,7 @@ def stream_blocking_notices(
     delay_s: float = final.SAMPLE_DELAY.total_seconds(),
 ) -> DataFrame:
     """One notice when a blocker begins to hold others up, and one when that is over. None is ever taken back."""
-    samples = stream_table(spark, data_dir, "session_samples")
+    samples = _whole_backlog(spark, data_dir, "session_samples")
     folder = output_dir or fresh_folder(spark, "blocking-notices")
     return final.blocking_notices(samples, folder, timedelta(seconds=delay_s)).run(every)
 
@@ -128,7 +133,7 @@ def stream_closed_wait_windows(
     delay_s: float = final.SAMPLE_DELAY.total_seconds(),
 ) -> DataFrame:
     """Final five-minute totals of non-idle waits. Samples sent more than `delay_s` late become corrections."""
-    samples = stream_table(spark, data_dir, "session_samples")
+    samples = _whole_backlog(spark, data_dir, "session_samples")
     folder = output_dir or fresh_folder(spark, "closed-waits")
     return final.closed_wait_windows(samples, folder, timedelta(seconds=delay_s)).run(every)
 
@@ -141,6 +146,6 @@ def stream_closed_archive_hours(
     delay_s: float = final.LOG_DELAY.total_seconds(),
 ) -> DataFrame:
     """Final hourly totals of redo logs. Records collected more than `delay_s` late become corrections."""
-    logs = stream_table(spark, data_dir, "archived_logs")
+    logs = _whole_backlog(spark, data_dir, "archived_logs")
     folder = output_dir or fresh_folder(spark, "closed-redo")
     return final.closed_redo_hours(logs, folder, timedelta(seconds=delay_s)).run(every)

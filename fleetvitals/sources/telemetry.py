@@ -21,13 +21,14 @@ def read_tables(
     return [narrowed(read_table(spark, data_dir, name), databases) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """One Parquet table as a stream of its files, present and future."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 10_000) -> DataFrame:
+    """One Parquet table as a stream of its files, present and future. With None, a batch takes all that wait."""
     path = f"{data_dir}/{name}.parquet"
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern for it alone.
         path = f"{files.literal_path(data_dir)}/{name}[.]parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
 
 
 def narrowed(rows: DataFrame, databases: Sequence[int] | None = None, container: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -118,22 +118,33 @@ def without_recent_repeats(rows: DataFrame, keys: Sequence[str], memory: str = K
 
 
 def appending_once(rows: DataFrame, keys: Sequence[str], time: str, folder: str) -> StreamJob:
-    """Append each key's first row to a table by the day of its `time`, which its repeats must share.
+    """Append each key's first row to a Parquet table by the day of its `time`, which its repeats must share.
 
-    The table is its own memory: a batch is compared with the stored keys of the days that it touches.
+    The table is its own memory: a batch is compared with the stored keys of the days that it touches,
+    and adds to each of them by one rename. So a batch that is run again adds only what is still missing.
     """
+    spark, path = rows.sparkSession, f"{folder}/table"
     dated = rows.withColumn("day", F.col(time).cast("date"))
-    table = AppendTable(rows.sparkSession, f"{folder}/table", dated.schema, "day")
 
-    def store(batch: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, _number: int) -> None:
         seen = Observation()
-        with files.staging_folder(table.spark, folder) as draft:
-            arrived = written(batch.observe(seen, F.collect_set("day").alias("days")), draft)
-            if days := seen.get["days"]:
-                stored = table.read().filter(F.col("day").isin([str(day) for day in days]))
-                table.append(arrived.dropDuplicates(list(keys)).join(stored, list(keys), "left_anti"), number)
+        with files.staging_folder(spark, folder) as draft:
+            arrived = batch.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
+            new = written(arrived, f"{draft}/arrived").dropDuplicates(list(keys))
+            days = [f"day={day}" for day in seen.get["days"]]
+            if known := [f"{path}/{day}" for day in days if files.exists(spark, f"{path}/{day}")]:
+                stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*known)
+                new = new.join(stored, list(keys), "left_anti").select(*dated.columns)
+            if days:
+                new.write.partitionBy("day").parquet(f"{draft}/new")
+            for day in set(days).intersection(files.names_in(spark, f"{draft}/new")):
+                files.publish(spark, f"{draft}/new/{day}", f"{path}/{day}/added={files.run_name()}")
+
+    def contents() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    return replace(batchwise(dated, table, folder, store), result=lambda: table.read().drop("day"))
+    files.make_folder(spark, path)
+    return StreamJob(spark, folder, dated.writeStream.foreachBatch(store), contents)
 
 
 def kept_by_hour(batch: DataFrame, number: int, path: str, time: str) -> DataFrame:
@@ -147,9 +158,11 @@ def kept_by_hour(batch: DataFrame, number: int, path: str, time: str) -> DataFra
     spark, seen = batch.sparkSession, Observation()
     rows = batch.withColumns({BATCH: F.lit(number).cast("bigint"), "hour": slot_number(F.col(time))})
     span = F.collect_set("hour").alias("hours"), F.min("db_id").alias("least"), F.max("db_id").alias("greatest")
-    # Every task has a few late rows of many hours, which would each become a tiny file.
-    gathered = rows.observe(seen, *span).hint("rebalance", "hour").sortWithinPartitions("hour", "db_id")
-    gathered.write.mode("append").partitionBy("hour").parquet(path)
+    gathered = rows.observe(seen, *span)
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        # Each task's few late rows would become many tiny files. Only adaptive execution can split the current hour.
+        gathered = gathered.hint("rebalance", "hour")
+    gathered.sortWithinPartitions("hour", "db_id").write.mode("append").partitionBy("hour").parquet(path)
     hours = [f"{path}/hour={hour}" for hour in seen.get["hours"]]
     if not hours:
         return rows.limit(0)
