@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
 
+from fleetvitals.functions.pictures import number_text
 from fleetvitals.functions.text import replace_each
 
+# The pictures of fractions. A single execution may take only microseconds.
+_HUNDREDTHS = "999,999,999,999,999,999,990.99"
+_MICROSECONDS = "999,999,999,999,990.999999"
+
 
 @dataclass(frozen=True)
 class Section:
@@ -31,7 +36,7 @@ class Section:
 def _cell(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, DoubleType):
-        value = value.try_cast("decimal(38, 6)")
+        value = number_text(value, _MICROSECONDS if field.name.endswith("_s_per_exec") else _HUNDREDTHS)
     return F.coalesce(value.cast("string"), F.lit(""))
 
 

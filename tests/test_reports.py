@@ -134,7 +134,7 @@ def test_activity_of_one_container(spark, fleet, tmp_path):
     ((path, page),) = files_under(tmp_path / "with space").items()
     assert path == "Reports/ASH/1/ashrpt_inst_1_NEW_250310_0800_1200.html"
     ([row],) = tables_in(page).values()
-    assert (row["event"], row["pct_activity"]) == ("log <sync>", "100.000000")
+    assert (row["event"], row["pct_activity"]) == ("log <sync>", "100.00")
 
 
 @pytest.mark.parametrize(
@@ -195,7 +195,7 @@ def test_complete_pages_have_all_their_sections(spark, fleet, tmp_path):
     assert column("AWR_DIFF", "Periods", "instances") == ["1", "2"]
     assert column("AWR_DIFF_GLOBAL", "Statements that took less time", "change_us") == ["-1400", "-200"]
     assert column("AWR_DIFF_GLOBAL", "Statements that took more time", "sql_id") == []
-    assert column("ASH", "Activity by session", "pct") == ["50.000000", "50.000000"]
+    assert column("ASH", "Activity by session", "pct") == ["50.00", "50.00"]
     assert column("ASH_GLOBAL", "Activity by session", "session") == ["1:1,1", "2:1,1"]
     missing = spark.read.csv(f"{tmp_path}/Missing/PAGES/AWR_GLOBAL/*", sep="|", header=True)
     assert rows_of(missing, "con_name", "outcome") == [("NEW", "no_snapshot")]
