@@ -1,9 +1,10 @@
 """The screens of the menus, and printing them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from inspect import signature
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,23 @@ from fleetvitals.reports.printing import print_screens
 from fleetvitals.scratch import fresh_folder
 from fleetvitals.sources.telemetry import narrowed
 
-_JOBS = jobs_of(catalog, hosts, protection, scheduler, sessions, statements, storage)
-SCREENS = {name: _JOBS[name] for name in LAYOUTS}
+
+class Screen(NamedTuple):
+    """A job that only reads. Of the options that all screens are given, it takes those that it knows."""
+
+    job: Callable[..., DataFrame]
+
+    def rows(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+        known = signature(self.job).parameters
+        return self.job(spark, data_dir, **{name: value for name, value in options.items() if name in known})
+
+
+READING_JOBS = {
+    name: Screen(job)
+    for name, job in jobs_of(catalog, hosts, protection, scheduler, sessions, statements, storage).items()
+    if "output_dir" not in signature(job).parameters
+}
+SCREENS = {name: READING_JOBS[name] for name in LAYOUTS}
 DAILY_SCREENS = ("active_sessions", "tablespace_utilization", "failed_job_runs")
 
 
@@ -55,8 +71,7 @@ def screen_printing(
         raise ValueError(f"the screens {list(screens)} must be some of {list(SCREENS)}")
 
     def chosen(name: str) -> DataFrame:
-        job, options = SCREENS[name], {"as_of": as_of, "latest": latest}
-        rows = job(spark, data_dir, **{key: options[key] for key in options.keys() & signature(job).parameters.keys()})
+        rows = SCREENS[name].rows(spark, data_dir, as_of=as_of, latest=latest)
         if "db_id" in rows.columns:
             return narrowed(rows, databases, container if "con_name" in rows.columns else None)
         if databases is None:

@@ -11,9 +11,18 @@ from fleetvitals.scratch import fresh_folder
 from fleetvitals.sql.fleet import STATEMENT_SEARCH, fleet_catalog
 
 
-def run_sql(spark: SparkSession, data_dir: str, query: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a query over the tables, screens and reports, in which `:name` stands for one of the `arguments`."""
-    return fleet_catalog(spark, data_dir).query(query, **(arguments or {}))
+def run_sql(
+    spark: SparkSession,
+    data_dir: str,
+    query: str,
+    arguments: Mapping[str, object] | None = None,
+    as_of: datetime = defaults.AS_OF,
+) -> DataFrame:
+    """Run a query over the tables, screens and reports, in which `:name` stands for one of the `arguments`.
+
+    Screens of the last few days look back from `as_of`.
+    """
+    return fleet_catalog(spark, data_dir, as_of).query(query, **(arguments or {}))
 
 
 def user_sql_run(
@@ -38,5 +47,4 @@ def answer_report_requests(
     `requests` is the path of a Parquet table, or of a .csv file with a header.
     """
     rows = spark.read.csv(requests, header=True) if requests.endswith(".csv") else spark.read.parquet(requests)
-    folder = output_dir or fresh_folder(spark, "answers")
-    return answer_requests(fleet_catalog(spark, data_dir), rows, folder).summary()
+    return answer_requests(rows, data_dir, output_dir or fresh_folder(spark, "answers")).summary()

@@ -113,6 +113,10 @@ LAYOUTS = {
         pictures=_each("999,999,999,999,999,999", "size_bytes", "used_bytes", "avail_bytes"),
     ),
     "mount_point_alerts": Layout("Nearly full file systems", _HOST_LISTING, ("-use_pct", "mounted_on")),
+    "host_overview": Layout("Host", ("host_name",)),
+    "database_inventory": Layout("Registered databases", _HOST_LISTING, ("entry_name",)),
+    "cluster_members": Layout("Cluster members", ("host_name", "db_unique_name"), ("node_position",)),
+    "backup_status": Layout("Backup status", _DATABASE, ("start_time",), pictures={"output_mb": "99999999999"}),
     "backup_report": Layout(
         "Backups",
         _DATABASE,

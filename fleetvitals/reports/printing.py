@@ -123,8 +123,8 @@ def _printed_text(rows: DataFrame, layout: Layout, widths: Mapping[str, int], ro
     numeric, last = {c.name for c in rows.schema if isinstance(c.dataType, NumericType)}, list(widths)[-1]
 
     def aligned(name: str) -> Column:
-        cell = _on_one_line(F.col("cells")[name])
-        padding = F.repeat(F.lit(" "), widths[name] - F.length(F.col("cells")[name]))
+        cell = F.col("cells")[name]
+        padding = F.repeat(F.lit(" "), widths[name] - F.length(cell))
         return F.concat(padding, cell) if name in numeric else cell if name == last else F.concat(cell, padding)
 
     names = ((str.rjust if name in numeric else str.ljust)(name.upper(), width) for name, width in widths.items())
@@ -136,7 +136,7 @@ def _printed_text(rows: DataFrame, layout: Layout, widths: Mapping[str, int], ro
         "",
         F.when(F.col("opens_group") & ~opens_file, "\n"),
         F.when(opens_file | opens_listing, F.array(title, F.when(~opens_listing, "   (continued)"), F.lit(headings))),
-        F.concat_ws("|", *map(aligned, widths)),
+        _on_one_line(F.concat_ws("|", *map(aligned, widths))),
         F.lit("\n"),
     )
 

@@ -20,15 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
-from fleetvitals.functions.times import HOUR
+from fleetvitals.functions.times import HOUR, from_micros, to_micros
 from fleetvitals.operators.statements.snapshots import LABEL_INSTANCE
 from fleetvitals.reports.advisor import Findings
-from fleetvitals.scratch import spilled_with
+from fleetvitals.scratch import spilled, spilled_with
 from fleetvitals.sources import files
 from fleetvitals.sources.tables import AppendTable, KeyedTable
+from fleetvitals.sources.telemetry import read_table
 from fleetvitals.sql.catalog import Catalog
+from fleetvitals.sql.fleet import fleet_catalog
 
 REQUEST = ("request_key", "request")
+NO_ROWS = "no_rows"
+# A request for more snapshots or hours than this, which is over ten years, is taken for a typing error.
+MAX_INTERVAL = 100_000
 _REQUIRED = ("report", "db_id", "begin_time")
 
 
@@ -98,7 +103,9 @@ def understood(requests: DataFrame) -> DataFrame:
         return (F.col("request")[column] if column in present else F.lit(None)).cast("string")
 
     report, begin = given("report"), _time(given("begin_time"))
-    intervals = F.coalesce(given("interval"), F.lit("1")).try_cast("smallint")
+    number = F.coalesce(given("interval"), F.lit("1")).try_cast("bigint")
+    intervals = F.when(number.between(1, MAX_INTERVAL), number)
+    end = F.nvl2(given("end_time"), _time(given("end_time")), begin + intervals * F.lit(HOUR))
     lists = _instances(given("instances")), _instances(given("baseline_instances"))
     firsts = [F.get(instances, 0) for instances in lists]
     arguments = {
@@ -106,9 +113,9 @@ def understood(requests: DataFrame) -> DataFrame:
         "db_id": given("db_id").try_cast("bigint"),
         "container": given("con_name"),
         "begin_time": begin,
-        "end_time": F.nvl2(given("end_time"), _time(given("end_time")), begin + intervals * F.lit(HOUR)),
+        "end_time": end,
         "baseline_time": _time(given("baseline_time")),
-        "intervals": intervals.cast("bigint"),
+        "intervals": intervals,
         "statement": given("sql_id"),
         "instances": lists[0],
         "baseline_instances": lists[1],
@@ -117,12 +124,13 @@ def understood(requests: DataFrame) -> DataFrame:
         "findings": F.coalesce(given("findings"), F.lit("both")),
     }
     needs_baseline = report.endswith("diff_report") | given("baseline_time").isNotNull()
+    in_order = (end > begin) & (end - begin <= F.lit(MAX_INTERVAL * HOUR))
     several = (report == "awr_diff_report") & (F.greatest(*map(F.array_size, lists)) > 1)
     demands = {
         "unknown_report": report.isin(*REPORTS),
         "bad_database": arguments["db_id"].isNotNull(),
-        "bad_interval": intervals >= 1,
-        "bad_time": (arguments["end_time"] > begin) & (~needs_baseline | arguments["baseline_time"].isNotNull()),
+        "bad_interval": intervals.isNotNull(),
+        "bad_time": in_order & (~needs_baseline | arguments["baseline_time"].isNotNull()),
         "bad_instances": F.concat(*lists).isNotNull() & ~several,
         "no_statement": (report != "awr_sql_report") | given("sql_id").isNotNull(),
         "bad_findings": arguments["findings"].isin(*get_args(Findings)),
@@ -134,29 +142,56 @@ def understood(requests: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["request_key"]).withColumns({**arguments, "reason": reason})
 
 
-def _lateral(requests: str, function: str, arguments: str, columns: str) -> str:
-    return f"SELECT {columns} FROM {requests} AS r, LATERAL {function}(db_id, container, {arguments}) AS answer"
+def _lateral(function: str, arguments: str, columns: str) -> str:
+    return f"SELECT {columns} FROM asked AS r, LATERAL {function}(db_id, container, {arguments}) AS answer"
 
 
-def _answer(catalog: Catalog, requests: DataFrame, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+def _narrowed_catalog(asked: DataFrame, data_dir: str) -> Catalog:
+    """The catalog with the requests as `asked`, and its two largest tables cut down to their databases and times."""
+    spark, ends = asked.sparkSession, (to_micros(F.min("begin_time")), to_micros(F.max("end_time")))
+    least, greatest, *micros = asked.agg(F.min("db_id"), F.max("db_id"), *ends).first()
+    within = F.col("sample_ts").between(*(from_micros(F.lit(end).cast("bigint")) for end in micros))
+
+    def narrowed(name: str, condition: Column) -> DataFrame:
+        rows = read_table(spark, data_dir, name).filter(F.col("db_id").between(least, greatest) & condition)
+        return rows.join(asked.select("db_id").distinct(), "db_id", "left_semi")
+
+    large = {"session_samples": within, "awr_sqlstats": F.lit(True)}
+    catalog = fleet_catalog(spark, data_dir)
+    for name, condition in large.items():
+        catalog.add(name, partial(narrowed, name, condition))
+    catalog.add("asked", asked)
+    return catalog
+
+
+def _reasons(left: DataFrame, data_dir: str, report: _Report) -> DataFrame:
+    """Why each of these requests has no rows."""
+    if not report.periods:
+        return left.select(*REQUEST, F.lit(NO_ROWS).alias("reason"))
+    catalog = fleet_catalog(left.sparkSession, data_dir)
+    catalog.add("asked", left)
+    # Of several containers, one that has its snapshots shows that they are not what is missing.
+    outcome = "r.request_key, nullif(max(outcome), 'ok') AS outcome"
+    periods = (_lateral("report_period", arguments, outcome) + " GROUP BY 1" for arguments in report.periods)
+    outcomes = catalog.query(" UNION ALL ".join(periods)).groupBy("request_key").agg(F.max("outcome").alias("lack"))
+    return left.join(outcomes, "request_key").select(*REQUEST, F.coalesce("lack", F.lit(NO_ROWS)).alias("reason"))
+
+
+def _answer(requests: DataFrame, data_dir: str, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Answer the requests for one report that have no answer yet. Return all their answers, and those still without."""
     own, report = requests.filter(F.col("report") == name), REPORTS[name]
     keys = AppendTable(requests.sparkSession, f"{folder}/{name}", own.select("request_key").schema)
-    catalog.add(f"asked_{name}", own.join(keys.read().distinct(), "request_key", "left_anti"))
-    rows = catalog.query(_lateral(f"asked_{name}", name, report.arguments, "r.request_key, r.request, answer.*"))
-    table = AppendTable(requests.sparkSession, keys.path, rows.schema)
-    table.append(rows)
 
-    left = own.join(keys.read().distinct(), "request_key", "left_anti")
-    reason = F.lit("no_rows")
-    if report.periods:
-        catalog.add(f"left_{name}", left)
-        # Of several containers, one that has its snapshots shows that they are not what is missing.
-        outcome = "r.request_key, nullif(max(outcome), 'ok') AS outcome"
-        periods = (_lateral(f"left_{name}", "report_period", own, outcome) + " GROUP BY 1" for own in report.periods)
-        outcomes = catalog.query(" UNION ALL ".join(periods)).groupBy("request_key").agg(F.max("outcome").alias("lack"))
-        left, reason = left.join(outcomes, "request_key"), F.coalesce("lack", reason)
-    return table.read().join(own, "request_key", "left_semi"), left.select(*REQUEST, reason.alias("reason"))
+    def without_answer() -> DataFrame:
+        return spilled(own.join(keys.read().distinct(), "request_key", "left_anti"))
+
+    asked = without_answer()
+    query = _lateral(name, report.arguments, "r.request_key, r.request, answer.*")
+    rows = _narrowed_catalog(asked, data_dir).query(query)
+    table = AppendTable(requests.sparkSession, keys.path, rows.schema)
+    if not asked.isEmpty():
+        table.append(rows)
+    return table.read().join(own, "request_key", "left_semi"), _reasons(without_answer(), data_dir, report)
 
 
 def _listed(reasons: DataFrame, path: str) -> DataFrame:
@@ -170,8 +205,8 @@ def _listed(reasons: DataFrame, path: str) -> DataFrame:
     return compared.select(*reasons.columns).dropna(subset="reason")
 
 
-def answer_requests(catalog: Catalog, requests: DataFrame, folder: str) -> Answers:
-    """Answer `requests` from the catalog's tables, into one table per report under `folder`.
+def answer_requests(requests: DataFrame, data_dir: str, folder: str) -> Answers:
+    """Answer `requests` from the tables in `data_dir`, into one table per report under `folder`.
 
     Requests that differ in any column are each answered in full, however they overlap; equal arguments
     are computed once. Those that cannot be understood are listed in `rejected`, and those whose report
@@ -183,7 +218,7 @@ def answer_requests(catalog: Catalog, requests: DataFrame, folder: str) -> Answe
     checked, seen = spilled_with(understood(requests), reports=F.collect_set(F.when(valid, F.col("report"))))
     files.claim_folder(spark, folder, requests.dtypes)
     names = sorted(seen["reports"])
-    results = run_together(spark, (partial(_answer, catalog, checked.filter(valid), folder, name) for name in names))
+    results = run_together(spark, (partial(_answer, checked.filter(valid), data_dir, folder, name) for name in names))
     listed = checked.select(*REQUEST, "reason")
     reasons = reduce(DataFrame.union, (left for _, left in results), listed.filter(valid))
     merged = reasons.groupBy("request_key").agg(F.first("request").alias("request"), F.max("reason").alias("reason"))

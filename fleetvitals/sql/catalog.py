@@ -66,7 +66,7 @@ class Catalog:
         with self._defining:
             for name in dict.fromkeys(re.findall(r"\w+", text.lower())):
                 if name in self._views:
-                    self._views[name](self).createTempView(name)
+                    self._views[name](self).createOrReplaceTempView(name)
                     del self._views[name]
             for name in dict.fromkeys(re.findall(r"(\w+)`?\s*(?:\(|--|/\*)", text.lower())):
                 if name in self._functions:
@@ -80,13 +80,16 @@ class Catalog:
         self._define(name)
         return self.spark.table(name)
 
-    def add(self, name: str, rows: DataFrame) -> None:
-        """Let queries read `rows`, which may come from the caller's session, as the view `name`."""
-        # A union belongs to the session of its first side, which here has no rows and is optimized away.
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in rows.schema)
-        with self._defining:
-            self.spark.range(1).select(*nulls).limit(0).union(rows).createOrReplaceTempView(name)
-            self._views.pop(name.lower(), None)
+    def add(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
+        """Let later queries read `rows` as the view `name`. They may be of any session, or be made on first use."""
+
+        def view(_: Catalog) -> DataFrame:
+            given = rows() if callable(rows) else rows
+            # A union belongs to the session of its first side, which here has no rows and is optimized away.
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in given.schema)
+            return self.spark.range(1).select(*nulls).limit(0).union(given)
+
+        self._views[name.lower()] = view
 
     def query(self, text: str, /, **arguments: object) -> DataFrame:
         """Run one query, in which `:name` stands for the value of that argument.

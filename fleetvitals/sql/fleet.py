@@ -1,11 +1,12 @@
 """Everything that SQL can ask about a data folder."""
 
-from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.plans.menu import SCREENS
+from fleetvitals.plans import defaults
+from fleetvitals.plans.menu import READING_JOBS
 from fleetvitals.sources.schemas import SCHEMAS
 from fleetvitals.sources.telemetry import read_table
 from fleetvitals.sql import report_functions
@@ -48,12 +49,17 @@ STATEMENT_SEARCH = """
 """
 
 
-def fleet_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The folder's tables and the menu screens as views, and the reports and asking screens as table functions."""
+def fleet_catalog(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> Catalog:
+    """The folder's tables, screens and analyses as views, and the reports and asking screens as table functions.
 
-    def view(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[Catalog], DataFrame]:
-        return lambda catalog: job(catalog.spark, data_dir)
+    Screens that look back over some days, such as `failed_job_runs`, do so from `as_of`.
+    """
 
-    jobs = {name: partial(read_table, name=name) for name in SCHEMAS} | SCREENS
-    views = {name: view(job) for name, job in jobs.items()}
+    def table(name: str, catalog: Catalog) -> DataFrame:
+        return read_table(catalog.spark, data_dir, name)
+
+    def screen(name: str, catalog: Catalog) -> DataFrame:
+        return READING_JOBS[name].rows(catalog.spark, data_dir, as_of=as_of)
+
+    views = {name: partial(table, name) for name in SCHEMAS} | {name: partial(screen, name) for name in READING_JOBS}
     return Catalog(spark, views | report_functions.VIEWS, SCREEN_FUNCTIONS | report_functions.FUNCTIONS)

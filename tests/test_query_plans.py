@@ -12,7 +12,14 @@ from fleetvitals.reports.periods import HISTORY_TABLES, report_periods
 from fleetvitals.sources.telemetry import narrowed, read_table, read_tables
 from tests.support import MORNING, settings
 
-READ_ONLY = {name: job for name, job in all_jobs().items() if "output_dir" not in inspect.signature(job).parameters}
+
+def only_reads_the_data_folder(job):
+    parameters = inspect.signature(job).parameters
+    required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+    return "output_dir" not in parameters and required == ["spark", "data_dir"]
+
+
+READ_ONLY = {name: job for name, job in all_jobs().items() if only_reads_the_data_folder(job)}
 
 
 @pytest.fixture

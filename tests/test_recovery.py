@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark import TaskContext
 
-from fleetvitals.plans import loads, reports, sessions
+from fleetvitals.plans import loads, menu, reports, sessions
 from fleetvitals.sources import documents
 from fleetvitals.specifications import specification
 from tests.support import assert_matches_sql, files_under
@@ -19,6 +19,7 @@ from tests.support import assert_matches_sql, files_under
         reports.ash_global_report,
         loads.session_lake_load,
         loads.awr_history_merge,
+        menu.screen_printing,
     ],
 )
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, medium_fleet, lost_shuffles, job):

@@ -38,7 +38,7 @@ def standing_answers(spark, odd_data, odd_rows, tmp_path_factory):
     databases = {row["db_id"] for name in ("database_polls", "session_samples") for row in odd_rows[name]}
     asked = [dict(report=name, db_id=db_id, **STANDING[name]) for name in REPORTS for db_id in databases]
     folder = str(tmp_path_factory.mktemp("answers"))
-    return answer_requests(fleet_catalog(spark, odd_data), requests(spark, asked * 2), folder)
+    return answer_requests(requests(spark, asked * 2), odd_data, folder)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -75,7 +75,7 @@ def test_requests_that_cannot_be_understood_get_a_reason(spark):
         *((dict(db_id=db_id), "bad_database") for db_id in ("one", None)),
         *((dict(interval=interval), "bad_interval") for interval in (0, "two", 10**12)),
         *(({column: time}, "bad_time") for time in times for column in ("begin_time", "baseline_time")),
-        (dict(end_time=good["begin_time"]), "bad_time"),
+        *((dict(end_time=time), "bad_time") for time in (good["begin_time"], "9999/12/31 00.00")),
         *((dict(instances=instances), "bad_instances") for instances in ("1,2", "1;2", "9" * 12)),
         (dict(report="awr_sql_report"), "no_statement"),
         (dict(findings="all"), "bad_findings"),
@@ -123,5 +123,5 @@ def test_unanswered_requests_are_listed_and_a_rerun_answers_only_those(spark, tm
 
 
 def test_no_requests_give_no_answers(spark, tmp_path):
-    answers = answer_requests(fleet_catalog(spark, str(tmp_path)), requests(spark, []), f"{tmp_path}/out")
+    answers = answer_requests(requests(spark, []), str(tmp_path), f"{tmp_path}/out")
     assert answers.reports == {} and answers.summary().isEmpty()

@@ -92,8 +92,10 @@ def test_arguments_reach_the_scans_through_screens_and_functions(spark, small_fl
     assert "GreaterThanOrEqual(sample_ts,2025-03-10T08:00)" in plan
 
 
-def test_the_command_line_keeps_a_querys_order(spark, tmp_path, capsys):
-    fleet = write_tables(tmp_path, {"job_runs": [dict(log_id=number) for number in (101, 303, 202)]})
-    query = "SELECT log_id FROM job_runs WHERE log_id > :least ORDER BY log_id DESC"
-    cli.main(["run_sql", "--data-dir", fleet, "--query", query, "--arguments", '{"least": 101}'])
+def test_the_command_line_takes_the_present_and_keeps_a_querys_order(spark, tmp_path, capsys):
+    days = {101: -20, 303: -20, 202: -20, 404: -30}
+    runs = [dict(log_id=log_id, log_date=at(days=day), status="FAILED") for log_id, day in days.items()]
+    fleet = ["--data-dir", write_tables(tmp_path, {"job_runs": runs}), "--as-of", at(days=-20).isoformat()]
+    query = "SELECT log_id FROM failed_job_runs WHERE log_id > :least ORDER BY log_id DESC"
+    cli.main(["run_sql", *fleet, "--query", query, "--arguments", '{"least": 101}'])
     assert [cell.strip() for cell in capsys.readouterr().out.split("|")[1::2]] == ["log_id", "303", "202"]
