@@ -75,8 +75,11 @@ def _cores(members: DataFrame, large: DataFrame, contents: DataFrame, similarity
                 yield {"id": near["id"], "copies": near["copies"], "core": near["leader"]}
 
     crowd = top_per_group(members.select("id", "copies", "leader").join(large, "leader"), ["id"], ["leader"], 1, "rank")
-    # Every block of a crowd gets the same sample, and so finds the same centre.
-    sample = top_per_group(crowd, ["leader"], [F.xxhash64("id")], _CENTRE_SAMPLE, "draw")
+    # Every block of a crowd gets the same sample, and so finds the same centre. Each draw is the least of
+    # its own share of the crowd, so no task gets a whole crowd's candidates.
+    lot = F.xxhash64("id", "leader")
+    draws = crowd.groupBy("leader", "blocks", F.pmod(lot, F.lit(_CENTRE_SAMPLE)).alias("draw"))
+    sample = draws.agg(F.min_by("id", lot).alias("id"))
     seats = crowd.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).unionByName(
         sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))), allowMissingColumns=True
     )
