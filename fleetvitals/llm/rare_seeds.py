@@ -21,8 +21,10 @@ from fleetvitals.llm.common.tasks import Batches, Columns, Store, map_batches, t
 from fleetvitals.llm.common.words import Words, bare_words
 from fleetvitals.operators.common.joins import lookup_join
 
-# In a stretch without a rare n-gram, those are seeds that occur at most so many times as often as its rarest.
+# In a stretch of common n-grams, those are seeds that occur at most so many times as often as its rarest.
 _NEARLY_RAREST = 4
+# What an edited word takes from an alignment, in matching words.
+_EDIT_COST = 0.5
 _COUNTED_AT_ONCE = 1 << 20
 
 
@@ -32,7 +34,7 @@ class Seeding:
 
     At each word of an item, the seed is the shortest n-gram of the rising `lengths` that the corpus has
     in at most `max_contexts` different surroundings of `context_words` words on each side. A stretch
-    that is long enough to be a leak, and all of whose shortest n-grams are common, gets its rarest ones.
+    whose common n-grams alone would be enough for a leak also gets the rarest of those.
     So no verbatim leak is ever missed, and an edited one only if it keeps no seed.
 
     The last two change only the cost. The join on a seed that over `max_items` different items have
@@ -108,14 +110,21 @@ def _corpus_counts(texts: DataFrame, known: Broadcast, seeding: Seeding) -> Data
 
 
 def _rarest_of_stretches(common: DataFrame, longest_stretch: int) -> DataFrame:
-    """Of the `common` shortest n-grams, those that are nearly the rarest in a stretch made of such only."""
-    along = Window.partitionBy("item_key").orderBy("place")
-    span = F.greatest(F.col("stretch") - F.col("length") + 1, F.lit(1))
-    coming = F.collect_list(F.struct("place", "gram", "occurrences")).over(along.rowsBetween(0, longest_stretch))
-    stretches = common.withColumn("grams", F.slice(coming, 1, span))
-    whole = stretches.filter(F.get("grams", span - 1)["place"] == F.col("place") + span - 1)
+    """Of the `common` shortest n-grams, the nearly rarest in each stretch where those alone could make a leak.
+
+    That is what many copies leave behind if each is edited in its own way, as when a task's numbers vary.
+    """
+    along, place, length = Window.partitionBy("item_key").orderBy("place"), F.col("place"), F.col("length")
+    step = F.coalesce(place - F.lag(place).over(along), F.lit(0))
+    gained = common.withColumn("gain", F.least(step, length) - _EDIT_COST * F.greatest(step - length, F.lit(0)))
+    coming = F.collect_list(F.struct("place", "gram", "occurrences", "worth"))
+    chains = gained.withColumn("worth", F.sum("gain").over(along))
+    chains = chains.withColumn("grams", coming.over(along.rowsBetween(0, 2 * longest_stretch)))
+    enough = F.transform("grams.worth", lambda worth: length + worth - F.col("worth") >= F.col("stretch"))
+    stretches = chains.withColumn("grams", F.slice("grams", 1, F.array_position(enough, True).cast("int")))
     bar = _NEARLY_RAREST * F.array_min("grams.occurrences")
-    return whole.select("item_key", "item_words", F.inline(F.filter("grams", lambda gram: gram["occurrences"] <= bar)))
+    rarest = F.inline(F.filter("grams", lambda gram: gram["occurrences"] <= bar))
+    return stretches.select("item_key", "item_words", rarest).drop("occurrences", "worth")
 
 
 def choose_seeds(texts: DataFrame, items: DataFrame, known: Broadcast, seeding: Seeding, store: Store) -> DataFrame:
@@ -131,7 +140,7 @@ def choose_seeds(texts: DataFrame, items: DataFrame, known: Broadcast, seeding:
     common = grams.filter(~F.col("rare") & (F.col("length") == min(seeding.lengths)))
     rarest = _rarest_of_stretches(common, items.agg(F.max("stretch")).first()[0] or 0)
     seeds = store(
-        rare.unionByName(rarest.drop("occurrences"))
+        rare.unionByName(rarest)
         .groupBy("item_key", "item_words", "gram")
         .agg(F.min("place").alias("first"), F.max("place").alias("last"))
     )

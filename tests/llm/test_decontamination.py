@@ -152,7 +152,7 @@ def test_a_long_copy_with_one_seed_is_aligned_to_its_end(spark):
     assert found.items() <= full_alignments(texts, items).items() and found.keys() == {(0, 0), (1, 0), (1, 1)}
 
 
-def test_a_common_phrase_pairs_nothing_but_a_much_copied_item_is_found(spark, monkeypatch):
+def test_a_common_phrase_does_not_pair_every_item_but_much_copied_items_are_found(spark, monkeypatch):
     phrase, pair_up, pairs = "which one of the following is true of the", decontamination._pairs, []
 
     def counting(*arguments):
@@ -164,9 +164,16 @@ def test_a_common_phrase_pairs_nothing_but_a_much_copied_item_is_found(spark, mo
 
     monkeypatch.setattr(decontamination, "_pairs", counting)
     items = [f"{own(f'i{n}', 20)} {phrase} {own(f'j{n}', 20)}" for n in range(400)]
-    mirrored = " ".join("edit" if place % 5 == 4 else word for place, word in enumerate(items[7].split()))
-    texts = [f"{own(f'd{n}', 30)} {phrase if n >= 300 else mirrored} {own(f'e{n}', 30)}" for n in range(1100)]
-    assert leaks_of(spark, texts, items).keys() == {(n, 7) for n in range(300)} and pairs == [300]
+
+    def insert(n):
+        """Item 0 with the same edits in every copy, item 1 with new words in the same places, or only the phrase."""
+        new, copied = ["edit", f"edit{n}", None][min(n // 200, 2)], items[n // 200].split()
+        return " ".join(new if place % 4 == 3 else word for place, word in enumerate(copied)) if new else phrase
+
+    texts = [f"{own(f'd{n}', 30)} {insert(n)} {own(f'e{n}', 30)}" for n in range(1200)]
+    assert leaks_of(spark, texts, items).keys() == {(n, n // 200) for n in range(400)}
+    # The phrase is a seed only of item 1, whose own words are nearly as common.
+    assert pairs == [len(texts)]
 
 
 def test_nearly_all_edited_copies_are_found_among_many_items_with_common_phrases(spark):
