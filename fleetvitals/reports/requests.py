@@ -77,8 +77,9 @@ class Answers(NamedTuple):
         """Every request once, with its `outcome` and the number of its `answer_rows`."""
         counted = (rows.groupBy(*REQUEST, F.lit("answered")).count() for rows in self.reports.values())
         others = (rows.select(*REQUEST, "reason", F.lit(0).cast("bigint")) for rows in (self.unanswered, self.rejected))
-        rows = reduce(DataFrame.union, [*counted, *others]).toDF(*REQUEST, "outcome", "answer_rows")
-        return rows.select("request.*", "outcome", "answer_rows")
+        added = ("outcome", "answer_rows")
+        rows = reduce(DataFrame.union, [*counted, *others]).toDF(*REQUEST, *added)
+        return rows.withColumn("request", F.col("request").dropFields(*added)).select("request.*", *added)
 
 
 def _time(text: Column) -> Column:
