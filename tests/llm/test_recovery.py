@@ -13,6 +13,8 @@ from tests.support import rows_of
         queries.sequence_packing,
         queries.deduplicated_lines,
         queries.near_duplicate_documents,
+        queries.embedding_near_duplicates,
+        queries.secret_report,
         queries.benchmark_contamination,
         queries.tokenizer_alignment,
         queries.best_fit_packing,
