@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import as_lists, mixed, offsets_of, owners_of, ranges, reduce_rows, run_starts
 from fleetvitals.llm.common.corpus import one_per_id, texts_of
-from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, summed, text_slices
+from fleetvitals.llm.common.tasks import Batches, Columns, map_batches, map_texts, summed, text_slices, workspace
 from fleetvitals.llm.common.words import split_at_spaces
 from fleetvitals.llm.log_bilinear import LogBilinear
 from fleetvitals.scratch import spilled
@@ -42,8 +42,10 @@ _ENDINGS = 256
 _ENDING_BYTES = 2
 _END_TOKEN = 0
 _COUNTED_AT_ONCE = 1 << 23
-# Each round of training takes this many times the shards of the one before, on at most so many tasks.
+# Each round of training takes this many times the shards of the one before.
 _ROUND_GROWTH = 8
+# A task sends on the sum of its copies, so it takes several shards once all cores are busy. Only the cost changes.
+_SHARDS_PER_TASK = 8
 _MAX_TASKS = 1 << 16
 
 
@@ -171,7 +173,9 @@ def _train_round(dealt: DataFrame, shards: range, vocabulary: Broadcast, network
         return sum(trained(slices) for _, slices in groupby(_shard_slices(batches), itemgetter(0)))
 
     chosen = dealt.filter(F.col("shard").between(shards[0], shards[-1]))
-    ordered = chosen.repartitionById(min(len(shards), _MAX_TASKS), "shard").sortWithinPartitions("shard", "lot")
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, len(shards) // _SHARDS_PER_TASK), len(shards), _MAX_TASKS)
+    ordered = chosen.repartitionById(tasks, "shard").sortWithinPartitions("shard", "lot")
     total = summed(ordered.drop("lot"), train, network.parameters.size + 1)
     if total[-1]:
         network.parameters = (total[:-1] / total[-1]).astype(np.float32).reshape(network.parameters.shape)
@@ -221,7 +225,8 @@ def fit_language_model(
     vocabulary, masses = _vocabulary(counts.filter(~rare).toArrow(), spectrum, words, min_count)
     network = LogBilinear(masses, context, width, classes)
     total, distinct = int(spectrum["total"].sum()), int(spectrum["tokens"].sum())
-    _train(texts, -(-total // shard_tokens), epochs, vocabulary, network)
+    with workspace(texts.sparkSession):
+        _train(texts, -(-total // shard_tokens), epochs, vocabulary, network)
     return LanguageModel(network, vocabulary, counts.filter(rare), total, distinct)
 
 
