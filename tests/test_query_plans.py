@@ -20,12 +20,13 @@ def only_reads_the_data_folder(job):
 
 
 READ_ONLY = {name: job for name, job in all_jobs().items() if only_reads_the_data_folder(job)}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
 def explained(spark, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with settings(spark, NO_BROADCASTS):
             rows.explain("formatted")
         return capsys.readouterr().out
 
@@ -34,7 +35,9 @@ def explained(spark, capsys):
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_job_needs_a_broadcast_a_cross_join_python_or_a_single_task(spark, small_fleet, explained, name):
-    plan = explained(READ_ONLY[name](spark, small_fleet))
+    # A job with a session of its own copies the settings when it is called.
+    with settings(spark, NO_BROADCASTS):
+        plan = explained(READ_ONLY[name](spark, small_fleet))
     assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas|InArrow", plan)
     # Merging one fixed-size sketch per task is the only step that may end in a single task.
     assert "SinglePartition" not in plan or name == "approx_heavy_statements"
