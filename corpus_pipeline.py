@@ -5,11 +5,12 @@ which it may find labels or benchmark items. All but the last return the columns
 whatever those are called. Every stage reads texts whole, however long, and gives no rows for none.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
 from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, texts_of, with_ids, without_ids
+from fleetvitals.llm.common.tasks import workspace
 from fleetvitals.llm.common.tokenizing import tokenizer_path
 from fleetvitals.llm.queries import SEQUENCE_END_ID, VOCABULARY
 from fleetvitals.scratch import fresh_folder, spilled
@@ -38,14 +39,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 
 
-def _shortened(spark: SparkSession, texts: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `text` and `original` of the texts that are a document of the folder with some lines removed."""
+def _shortened(spark: SparkSession, texts: DataFrame, sf_dir: str, version: Column) -> DataFrame:
+    """The texts that are a document of the folder with some lines removed, as a `version` of `text` and `original`."""
     originals = one_per_id(texts_of(read_documents(spark, sf_dir))).toDF("doc_id", "original")
     now, before = (rows.select("doc_id", F.xxhash64(rows.columns[1]).alias("hash")) for rows in (texts, originals))
-    changed = spilled(now.join(before, ["doc_id", "hash"], "left_anti"))
-    both = with_ids(texts, changed).join(with_ids(originals, changed), "doc_id")
     new_lines = F.array_except(F.split("text", "\n"), F.split("original", "\n"))
-    return spilled(both.filter((F.size(new_lines) == 0) & F.col("text").rlike(r"\S")))
+    with workspace(spark) as store:
+        changed = store(now.join(before, ["doc_id", "hash"], "left_anti"))
+        both = with_ids(texts, changed).join(with_ids(originals, changed), "doc_id")
+        shortened = both.filter((F.size(new_lines) == 0) & F.col("text").rlike(r"\S"))
+        return spilled(shortened.select("doc_id", version.alias("text")))
 
 
 def _without_near_copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -60,10 +63,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    shortened = _shortened(spark, texts_of(docs), sf_dir)
+    shortened = _shortened(spark, texts_of(docs), sf_dir, F.col("original"))
     if not shortened.isEmpty():
-        as_they_were = without_ids(texts_of(docs), shortened).union(shortened.select("doc_id", "original"))
-        docs = _without_near_copies(docs, as_they_were)
+        docs = _without_near_copies(docs, without_ids(texts_of(docs), shortened).union(shortened))
     return _without_near_copies(docs, docs)
 
 
@@ -73,9 +75,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay. Rows that share an id count as one, and rows without an id go.
     """
     docs = one_per_id(docs)
-    shortened = _shortened(spark, texts_of(docs), sf_dir)
-    both_versions = shortened.select("doc_id", F.concat_ws("\n", "original", "text"))
-    searched = without_ids(texts_of(docs), shortened).union(both_versions)
+    shortened = _shortened(spark, texts_of(docs), sf_dir, F.concat_ws("\n", "original", "text"))
+    searched = without_ids(texts_of(docs), shortened).union(shortened)
     return without_ids(docs, decontamination.find_leaks(searched, read_table(spark, sf_dir, "benchmark")))
 
 
