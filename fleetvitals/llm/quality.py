@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.common.arrays import (
+    as_binaries,
     as_lists,
     chunks,
-    from_lists,
+    from_binaries,
     mixed,
     offsets_of,
     owners_of,
@@ -38,8 +39,8 @@ FEATURES = (
     *("capitals", "digits", "symbols", "punctuation"),
     *("repeated_words", "commonest_word", "repeated_trigrams", "commonest_trigram", "stutter"),
 )
-# Words, and their first and last few bytes, are hashed into so many terms.
-TERMS = 1 << 18
+# Words, and their first and last few bytes, are hashed into so many terms. A term fits two bytes.
+TERMS = 1 << 16
 _AFFIX_BYTES = 3
 
 # A feature's effect may bend at these quantiles of the examples.
@@ -125,7 +126,7 @@ def text_terms(texts: pa.Array) -> Terms:
     kinds = words.hashes, mixed(words.bytes_at(words.starts, sizes)), mixed(~words.bytes_at(words.ends - sizes, sizes))
     keys = np.concatenate([words.owners * TERMS + counter_of(hashes, TERMS) for hashes in kinds])
     owners, terms = np.divmod(sorted_distinct(keys), TERMS)
-    return Terms(terms.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+    return Terms(terms.astype(np.uint16), np.bincount(owners, minlength=len(texts)))
 
 
 @dataclass(frozen=True)
@@ -214,13 +215,14 @@ def _collect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.nda
 
     def describe(batch: pa.RecordBatch) -> Columns:
         features = as_lists(text_features(batch["text"]).ravel(), np.full(len(batch), len(FEATURES)))
-        terms = as_lists(*text_terms(batch["text"]))
+        terms = as_binaries(*text_terms(batch["text"]))
         return {"doc_id": batch["doc_id"], "label": batch["label"], "features": features, "terms": terms}
 
-    schema = "doc_id bigint, label boolean, features array<double>, terms array<int>"
+    schema = "doc_id bigint, label boolean, features array<double>, terms binary"
     table = map_texts(sample, describe, schema).toArrow().sort_by("doc_id")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    terms = Terms(*from_lists(table["terms"].combine_chunks()))
+    data, offsets = from_binaries(table["terms"].combine_chunks())
+    terms = Terms(data.view(np.uint16), np.diff(offsets) // 2)
     return table["doc_id"].to_numpy(), table["label"].to_numpy(), features, terms
 
 
