@@ -3,7 +3,8 @@
 A row is timely if it was sent within a `delay` of its own time. The fleet's clock is the latest time
 of any timely row. Files arrive in the order in which they were sent, so everything timely from before
 the clock minus the delay is there: that is the watermark, and Spark forgets whatever it has passed.
-Rows that are not timely never change a result. They go to a table of corrections, each once.
+Rows that are not timely never change a result, nor do timely ones whose file the watermark has overtaken.
+Both go to a table of corrections, each once, so every row is counted in one place or the other.
 """
 
 from datetime import timedelta
@@ -16,7 +17,8 @@ from fleetvitals.functions.numbers import or_zero
 from fleetvitals.functions.times import from_micros, slot_start, to_instant, to_micros
 from fleetvitals.operators.sessions.activity import is_blocked, is_not_idle, wait_totals
 from fleetvitals.sources.schemas import REDO_LOG, REDO_THREAD, SAMPLE
-from fleetvitals.streaming.runtime import EVENT_TIME, StreamJob, appending, appending_once, run_side_by_side
+from fleetvitals.streaming.admission import TIMELY, WANTED, Gate
+from fleetvitals.streaming.runtime import EVENT_TIME, StreamJob, appending, run_side_by_side
 from fleetvitals.streaming.sessions import BLOCKER, EPISODE_PAUSE, WAIT_LENGTH, WAIT_WINDOW, waiter_columns
 
 SAMPLE_DELAY = timedelta(minutes=10)
@@ -29,30 +31,33 @@ _TICKS = 1000
 
 
 class FinalStream(NamedTuple):
-    """The stream of final `rows` and that of the `corrections`. Each has its own table and saved progress."""
+    """The stream of final `rows`, and the one before it that sets `corrections` aside. Each saves its own progress."""
 
     rows: StreamJob
     corrections: StreamJob
 
     def run(self, every: str | None = None) -> DataFrame:
-        """Run both until they stop, and return the final rows."""
-        run_side_by_side(self, every)
-        return self.rows.result()
+        """Run both `every` so often, or else one after the other to the end of the input. Return the final rows."""
+        if every:
+            run_side_by_side(self, every)
+            return self.rows.result()
+        self.corrections.start().awaitTermination()
+        return self.rows.run()
 
 
-def _is_timely(time: str, sent: str, delay: timedelta) -> Column:
-    return (F.col(sent) - F.col(time)).between(timedelta(), delay)
+def _flags(time: str, sent: str, delay: timedelta, wanted: Column) -> list[Column]:
+    return [(F.col(sent) - F.col(time)).between(timedelta(), delay).alias(TIMELY), wanted.alias(WANTED)]
 
 
 def _duration(length: timedelta) -> str:
     return f"{length // _MICROSECOND} microseconds"
 
 
-def _clocked(rows: DataFrame, time: Column, delay: timedelta, wanted: Column) -> DataFrame:
-    """The `wanted` rows, under a watermark that all rows move."""
+def _clocked(rows: DataFrame, time: Column, delay: timedelta) -> DataFrame:
+    """The wanted rows, under a watermark that follows the gate's clock."""
     timed = rows.withColumn(EVENT_TIME, time).withWatermark(EVENT_TIME, _duration(delay))
     # Spark would apply a filter that does not mention the event time before it takes the watermark.
-    return timed.filter(wanted | F.col(EVENT_TIME).isNull())
+    return timed.filter(F.col(WANTED) | F.col(EVENT_TIME).isNull())
 
 
 def _window_start(name: str) -> Column:
@@ -71,14 +76,14 @@ def blocking_notices(
     that, one that lasts for the `pause`. The long ones merge into the episode, and swallow every probe
     but those of its first poll. So Spark emits those by themselves, as soon as the watermark passes them.
     """
-    timely, blocked = _is_timely("sample_ts", "shipped_at", delay), F.col("blocker_sid").isNotNull()
-    kinds = F.when(blocked, F.lit([False, True])).otherwise(F.lit([False]))
-    doubled = samples.filter(timely).select(*waiter_columns()).withColumn("lasts", F.explode(kinds))
+    flagged = samples.select(*waiter_columns(), "shipped_at", *_flags("sample_ts", "shipped_at", delay, is_blocked()))
+    gate = Gate(flagged, SAMPLE, "sample_ts", delay, folder)
+    doubled = gate.admitted().withColumn("lasts", F.explode(F.lit([False, True])))
     lasts = F.col("lasts")
     tick = F.try_multiply(to_micros(F.col("sample_ts")), F.lit(_TICKS)) + F.when(lasts, 3).otherwise(1)
     gap = F.when(lasts, _duration(pause * _TICKS + _MICROSECOND)).otherwise(_duration(_MICROSECOND))
     windows = (
-        _clocked(doubled, F.timestamp_micros(tick), delay * _TICKS, blocked)
+        _clocked(doubled, F.timestamp_micros(tick), delay * _TICKS)
         .dropDuplicates([EVENT_TIME, "db_id", "inst_id", "sid"])
         .groupBy(*BLOCKER, F.session_window(EVENT_TIME, gap))
         .agg(
@@ -89,11 +94,7 @@ def blocking_notices(
             F.max("seconds_in_wait").alias("max_wait_s"),
         )
     )
-    late = samples.filter(is_blocked() & ~timely).select(*waiter_columns(), "shipped_at")
-    return FinalStream(
-        appending(windows.drop("session_window"), folder),
-        appending_once(late, SAMPLE, "sample_ts", f"{folder}/corrections"),
-    )
+    return FinalStream(appending(windows.drop("session_window"), folder), gate.job())
 
 
 def closed_wait_windows(
@@ -104,21 +105,19 @@ def closed_wait_windows(
     The corrections are the other non-idle samples with their `window_start`. No sample is in both, so
     adding them to a closed window gives its totals over all samples.
     """
-    timely, subject = _is_timely("sample_ts", "shipped_at", delay), WAIT_WINDOW[1:]
     columns = [*SAMPLE, "event", "wait_class", "seconds_in_wait", "wait_time"]
+    window_start = slot_start(F.col("sample_ts"), length).alias("window_start")
+    flags = _flags("sample_ts", "shipped_at", delay, is_not_idle())
+    gate = Gate(samples.select(window_start, *columns, "shipped_at", *flags), SAMPLE, "sample_ts", delay, folder)
     windows = (
-        _clocked(samples.filter(timely).select(*columns), to_instant(F.col("sample_ts")), delay, is_not_idle())
+        _clocked(gate.admitted(), to_instant(F.col("sample_ts")), delay)
         .select(*columns, F.window(EVENT_TIME, _duration(length)))
         .dropDuplicates(["window", *SAMPLE])
-        .groupBy("window", *subject)
+        .groupBy("window", *WAIT_WINDOW[1:])
         .agg(F.count("*").alias("samples"), *wait_totals())
     )
-    window_start = slot_start(F.col("sample_ts"), length).alias("window_start")
-    late = samples.filter(is_not_idle() & ~timely).select(window_start, *columns, "shipped_at")
-    return FinalStream(
-        appending(windows.select(_window_start("window_start"), *windows.columns[1:]), folder),
-        appending_once(late, SAMPLE, "sample_ts", f"{folder}/corrections"),
-    )
+    totals = windows.select(_window_start("window_start"), *windows.columns[1:])
+    return FinalStream(appending(totals, folder), gate.job())
 
 
 def closed_redo_hours(archived_logs: DataFrame, folder: str, delay: timedelta = LOG_DELAY) -> FinalStream:
@@ -127,17 +126,15 @@ def closed_redo_hours(archived_logs: DataFrame, folder: str, delay: timedelta =
     The corrections are the logs and sizes that other records name. A log is collected again whenever
     its state changes, so a closed hour may have counted it already.
     """
-    timely, log = _is_timely("first_time", "collected_at", delay), [*REDO_LOG, "first_time"]
-    records = archived_logs.withColumn("log_bytes", or_zero("log_bytes"))
+    log, flags = [*REDO_LOG, "first_time"], _flags("first_time", "collected_at", delay, F.lit(True))
+    records = archived_logs.select(*log, or_zero("log_bytes").alias("log_bytes"), *flags)
+    gate = Gate(records, [*log, "log_bytes"], "first_time", delay, folder)
     hours = (
-        _clocked(records.filter(timely), to_instant(F.col("first_time")), delay, F.lit(True))
+        _clocked(gate.admitted(), to_instant(F.col("first_time")), delay)
         .groupBy(F.window(EVENT_TIME, "1 hour"), *log)
         .agg(F.max("log_bytes").alias("log_bytes"))
         .groupBy("window", *REDO_THREAD)
         .agg(F.count("*").alias("switches"), F.sum("log_bytes").alias("redo_bytes"))
     )
-    late = records.filter(~timely).select(*log, "log_bytes")
-    return FinalStream(
-        appending(hours.select(*REDO_THREAD, _window_start("hour_start"), "switches", "redo_bytes"), folder),
-        appending_once(late, late.columns, "first_time", f"{folder}/corrections"),
-    )
+    totals = hours.select(*REDO_THREAD, _window_start("hour_start"), "switches", "redo_bytes")
+    return FinalStream(appending(totals, folder), gate.job())

@@ -1,6 +1,5 @@
 """Starting streams and giving them sinks that survive a restart without losing or doubling rows."""
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -9,14 +8,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetvitals.functions.times import slot_number, to_instant
 from fleetvitals.scratch import written
 from fleetvitals.sources import files
 from fleetvitals.sources.tables import BATCH, AppendTable, KeyedTable
 
-log = logging.getLogger(__name__)
-
 Table = AppendTable | KeyedTable
 
 EVENT_TIME = "event_time"
@@ -77,20 +75,12 @@ class StreamJob:
 def run_side_by_side(jobs: Iterable[StreamJob], every: str | None = None) -> None:
     """Run several streams until all have stopped, or stop them all when one fails."""
     with ExitStack() as running:
-        queries = {}
+        queries = []
         for job in jobs:
-            queries[job.folder] = job.start(every)
-            running.callback(queries[job.folder].stop)
-        reported = dict.fromkeys(queries, -1)
+            queries.append(job.start(every))
+            running.callback(queries[-1].stop)
         while queries:
-            for folder, query in list(queries.items()):
-                if query.awaitTermination(5):
-                    del queries[folder]
-                for progress in query.recentProgress:
-                    overtaken = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                    if overtaken and progress.batchId > reported[folder]:
-                        reported[folder] = progress.batchId
-                        log.warning("%s ignored rows of batch %d that came out of order", folder, progress.batchId)
+            queries = [query for query in queries if not query.awaitTermination(5)]
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], time: str, late_limit: str | None) -> DataFrame:
@@ -117,34 +107,42 @@ def without_recent_repeats(rows: DataFrame, keys: Sequence[str], memory: str = K
     return arrived.dropDuplicatesWithinWatermark(list(keys)).drop(EVENT_TIME)
 
 
-def appending_once(rows: DataFrame, keys: Sequence[str], time: str, folder: str) -> StreamJob:
-    """Append each key's first row to a Parquet table by the day of its `time`, which its repeats must share.
+class OnceTable:
+    """A Parquet table `<folder>/table` of each key's first row, by the day of its `time`, which repeats must share.
 
-    The table is its own memory: a batch is compared with the stored keys of the days that it touches,
-    and adds to each of them by one rename. So a batch that is run again adds only what is still missing.
+    The table is its own memory: new rows are compared with the stored keys of the days that they touch,
+    and added to each of them by one rename. So rows that are added again add only what is still missing.
     """
-    spark, path = rows.sparkSession, f"{folder}/table"
-    dated = rows.withColumn("day", F.col(time).cast("date"))
 
-    def store(batch: DataFrame, _number: int) -> None:
-        seen = Observation()
-        with files.staging_folder(spark, folder) as draft:
-            arrived = batch.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
-            new = written(arrived, f"{draft}/arrived").dropDuplicates(list(keys))
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], time: str):
+        self.spark, self.folder, self.path = spark, folder, f"{folder}/table"
+        self.schema, self.keys, self.time = schema, list(keys), time
+        files.make_folder(spark, self.path)
+
+    def add(self, rows: DataFrame) -> None:
+        spark, path, seen = self.spark, self.path, Observation()
+        dated = rows.select(*self.schema.names, F.col(self.time).cast("date").alias("day"))
+        with files.staging_folder(spark, self.folder) as draft:
+            arrived = dated.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"))
+            new = written(arrived, f"{draft}/arrived").dropDuplicates(self.keys)
             days = [f"day={day}" for day in seen.get["days"]]
             if known := [f"{path}/{day}" for day in days if files.exists(spark, f"{path}/{day}")]:
-                stored = spark.read.schema(rows.schema).option("basePath", path).parquet(*known)
-                new = new.join(stored, list(keys), "left_anti").select(*dated.columns)
+                stored = spark.read.schema(self.schema).option("basePath", path).parquet(*known)
+                new = new.join(stored, self.keys, "left_anti").select(*dated.columns)
             if days:
                 new.write.partitionBy("day").parquet(f"{draft}/new")
             for day in set(days).intersection(files.names_in(spark, f"{draft}/new")):
                 files.publish(spark, f"{draft}/new/{day}", f"{path}/{day}/added={files.run_name()}")
 
-    def contents() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    files.make_folder(spark, path)
-    return StreamJob(spark, folder, dated.writeStream.foreachBatch(store), contents)
+
+def appending_once(rows: DataFrame, keys: Sequence[str], time: str, folder: str) -> StreamJob:
+    """Append each key's first row to a `OnceTable`."""
+    table = OnceTable(rows.sparkSession, folder, rows.schema, keys, time)
+    writer = rows.writeStream.foreachBatch(lambda batch, _number: table.add(batch))
+    return StreamJob(rows.sparkSession, folder, writer, table.read)
 
 
 def kept_by_hour(batch: DataFrame, number: int, path: str, time: str) -> DataFrame:

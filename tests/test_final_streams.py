@@ -1,16 +1,20 @@
 """Streams with final rows emit each once and exactly when it is due, forget it then, and set late rows aside."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from time import monotonic, sleep
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetvitals.plans import streams
+from fleetvitals.sources import files
 from fleetvitals.sources.telemetry import stream_table
 from fleetvitals.specifications import specification
 from fleetvitals.streaming import final
 from tests.odd_fleet import TICK
-from tests.support import assert_matches_sql, at, rows_of, settings, state_rows_after, write_tables
+from tests.support import assert_matches_sql, at, rows_of, settings, state_rows_after, stop, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -63,11 +67,11 @@ def test_notices_are_never_taken_back_or_doubled_by_a_batch_that_is_run_again(sp
         notices = streams.stream_blocking_notices(spark, fleet, f"{tmp_path}/out")
         assert assert_matches_sql(notices, fleet, specification("stream_blocking_notices")) > len(seen)
         assert seen <= (seen := set(rows_of(notices)))
-        # The stream now looks as if it had stopped between writing its last batch and noting that.
-        commits = tmp_path / "out/progress/commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for path in (commits / str(last), commits / f".{last}.crc"):
-            path.unlink(missing_ok=True)
+        # Both streams now look as if they had stopped between writing their last batch and noting that.
+        for commits in (tmp_path / "out/progress/commits", tmp_path / "out/corrections/progress/commits"):
+            last = max(int(path.name) for path in commits.glob("[0-9]*"))
+            for path in (commits / str(last), commits / f".{last}.crc"):
+                path.unlink(missing_ok=True)
 
 
 def test_closed_episodes_are_forgotten(spark, tmp_path):
@@ -76,22 +80,36 @@ def test_closed_episodes_are_forgotten(spark, tmp_path):
         blockers = range(20 * hour, 20 * hour + 20)
         polls = [sample(at(m, hours=hour), sid=n, blocking_session=n) for m in (0, 5, 55) for n in blockers]
         samples = stream_table(spark, write_tables(tmp_path, {"session_samples": polls}), "session_samples")
-        job = final.blocking_notices(samples, f"{tmp_path}/out").rows
+        job, gate = final.blocking_notices(samples, f"{tmp_path}/out")
+        gate.run()
         remembered.append(state_rows_after(job))
         assert job.result().count() == 40 + 80 * hour
     assert remembered[0] == remembered[1] == remembered[2] > 0
 
 
+def assert_corrections_complete_the_windows(stream, fleet):
+    windows = stream.rows.result()
+    late = stream.corrections.result().selectExpr(*windows.columns[:5], "1", "seconds_in_wait", "wait_time")
+    totals = windows.union(late).groupBy(*windows.columns[:5]).sum(*windows.columns[5:]).toDF(*windows.columns)
+    assert late.count() and windows.count() and assert_matches_sql(totals, fleet, specification("stream_wait_state"))
+
+
 def test_closed_windows_and_their_corrections_add_up_to_the_totals_of_all_samples(spark, tmp_path):
     rows = [*drawn_samples(), sample(at(days=1))]
     for first in range(0, len(rows), 100):
         fleet = write_tables(tmp_path, {"session_samples": rows[first : first + 100]})
         stream = final.closed_wait_windows(stream_table(spark, fleet, "session_samples"), f"{tmp_path}/out")
         assert assert_matches_sql(stream.run(), fleet, specification("stream_closed_wait_windows"))
-    windows = stream.rows.result()
-    late = stream.corrections.result().selectExpr(*windows.columns[:5], "1", "seconds_in_wait", "wait_time")
-    totals = windows.union(late).groupBy(*windows.columns[:5]).sum(*windows.columns[5:]).toDF(*windows.columns)
-    assert late.count() and assert_matches_sql(totals, fleet, specification("stream_wait_state"))
+    assert_corrections_complete_the_windows(stream, fleet)
+
+
+def test_they_also_add_up_if_files_come_in_any_order_and_again(spark, tmp_path):
+    rows = drawn_samples()
+    for part in (rows[60:150], rows[:90] + rows[220:], rows[120:260] + rows[:30], [*rows, sample(at(days=1))]):
+        fleet = write_tables(tmp_path, {"session_samples": part})
+        stream = final.closed_wait_windows(stream_table(spark, fleet, "session_samples"), f"{tmp_path}/out")
+        stream.run()
+    assert_corrections_complete_the_windows(stream, fleet)
 
 
 def test_an_hour_of_redo_closes_once_and_later_records_become_corrections(spark, tmp_path):
@@ -109,7 +127,43 @@ def test_an_hour_of_redo_closes_once_and_later_records_become_corrections(spark,
     assert hours_after(record(3, 59, 91, 7), record(3, 59, 95, 7)) == ([(at(0), 2, 25)], [(3, 7)])
 
 
-def test_timely_rows_in_a_file_that_was_held_back_are_reported(spark, tmp_path, caplog):
-    for rows in ([sample(at(60))], [waiter(at(0))]):
-        streams.stream_blocking_notices(spark, write_tables(tmp_path, {"session_samples": rows}), f"{tmp_path}/out")
+def notices_and_corrections(spark, folder, *rows):
+    samples = stream_table(spark, write_tables(folder, {"session_samples": list(rows)}), "session_samples")
+    stream = final.blocking_notices(samples, f"{folder}/out")
+    notices = rows_of(stream.run(), "episode_start", "notice", "waiter_samples")
+    return notices, rows_of(stream.corrections.result(), "sample_ts", "sid")
+
+
+def test_timely_rows_in_a_file_that_was_held_back_become_corrections_unless_they_were_counted(spark, tmp_path, caplog):
+    first = [(at(0), "closed", 1), (at(0), "opened", 1)]
+    assert notices_and_corrections(spark, tmp_path, waiter(at(0)), sample(at(60))) == (first, [])
+    held_back = waiter(at(0)), waiter(at(0), 2), waiter(at(50) - TICK), waiter(at(50)), sample(at(61))
+    notices, corrections = notices_and_corrections(spark, tmp_path, *held_back)
+    assert notices == [*first, (at(50), "opened", 1)]
+    assert corrections == [(at(0), 2), (at(50) - TICK, 1)]
     assert "out of order" in caplog.text
+
+
+def test_a_stop_between_correcting_and_admitting_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    publish = files.publish
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(files, "publish", lambda *given: (stop if "/admitted/" in given[-1] else publish)(*given))
+        notices_and_corrections(spark, tmp_path, waiter(at(0)), waiter(at(0), 2, late=timedelta(hours=1)))
+    assert notices_and_corrections(spark, tmp_path, sample(at(11))) == ([(at(0), "opened", 1)], [(at(0), 2)])
+
+
+def test_a_running_stream_gives_notice_of_a_file_that_arrives(spark, tmp_path):
+    samples = stream_table(spark, write_tables(tmp_path, {"session_samples": [waiter(at(0))]}), "session_samples")
+    stream, deadline = final.blocking_notices(samples, f"{tmp_path}/out"), monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream.run, "200 milliseconds")
+        try:
+            while len(spark.streams.active) < 2 and not running.done():
+                sleep(0.1)
+            write_tables(tmp_path, {"session_samples": [sample(at(11))]})
+            while stream.rows.result().isEmpty() and not running.done() and monotonic() < deadline:
+                sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "episode_start", "notice") == [(at(0), "opened")]
