@@ -1,9 +1,10 @@
 """Running NumPy code on the executors, in pieces of bounded size, and storing what it returns."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import chain, count
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -34,6 +35,11 @@ _BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _NO_BYTE_LIMIT = 2**31 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session and setting: how many open blocks need it changed, and its value before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_replaced: dict[tuple[SparkSession, str], str | None] = {}
+_changing = Lock()
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn each partition's Arrow batches into dictionaries of the columns in `schema`.
@@ -111,15 +117,23 @@ def summed(rows: DataFrame, partial: Callable[[Batches], np.ndarray], size: int)
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a setting for a block. Jobs may overlap in any order, so only the last one to end puts it back."""
+    key = spark, name
+    with _changing:
+        _replaced.setdefault(key, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _holders[key] += 1
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _changing:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                if (before := _replaced.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -197,3 +198,15 @@ def test_columns_are_found_in_any_case_and_a_table_without_its_text_is_refused(s
     spark.range(1).toDF("item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
     with pytest.raises(ValueError, match="text"):
         read_table(spark, str(tmp_path), "benchmark")
+
+
+@pytest.mark.parametrize("block", [narrow_batches, workspace])
+def test_jobs_that_overlap_keep_their_settings_and_leave_none_behind(spark, block):
+    before = spark.conf.getAll
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(block(spark))
+        second.enter_context(block(spark))
+        during = spark.conf.getAll
+        first.close()
+        assert spark.conf.getAll == during != before
+    assert spark.conf.getAll == before

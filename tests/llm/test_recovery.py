@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from fleetvitals.llm import queries
 from tests.support import rows_of
 
@@ -19,9 +20,17 @@ from tests.support import rows_of
         queries.tokenizer_alignment,
         queries.best_fit_packing,
         queries.phrase_collocations,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, small_corpus, request, job):
     undisturbed = rows_of(job(spark, small_corpus))
     lost = request.getfixturevalue("lost_shuffles")
     assert rows_of(job(spark, small_corpus)) == undisturbed and lost
+
+
+@pytest.mark.parametrize("job", [queries.toxicity_scores, queries.quality_scores, queries.language_model_scores])
+def test_a_model_that_loses_shuffle_output_while_it_learns_gives_the_same_scores(spark, small_corpus, request, job):
+    undisturbed = [pytest.approx(row, rel=1e-6) for row in rows_of(job(spark, small_corpus))]
+    lost = request.getfixturevalue("lost_shuffles")
+    assert rows_of(job(spark, small_corpus)) == undisturbed and lost
