@@ -116,6 +116,19 @@ def test_odd_rows_are_all_packed(spark, vocabulary_file, token_ids):
     assert sequences_of(placed, 64) and {piece["row"] for piece in placed} == {"extra"}
 
 
+def test_documents_can_be_read_back_from_sequences_that_went_through_exchanges(spark, vocabulary_file, token_ids):
+    texts = {doc_id: prose(doc_id, doc_id % 19) for doc_id in range(300)}
+    pieces = packing.cut_into_pieces(frame(spark, list(texts.items())), vocabulary_file, 1, 100)
+    packed = best_fit.pack_best_fit(pieces, 100, partition_pieces=40)
+    sequences, found = records(packing.assemble_sequences(packed.pieces, 0, 100)), []
+    for sequence in sequences:
+        *parts, padding = np.split(np.frombuffer(sequence["ids"], "<u4"), np.cumsum(sequence["lengths"]))
+        found += zip(sequence["doc_ids"], map(list, parts), strict=True)
+        assert not padding.any()
+    assert sorted(found) == [(doc_id, [*token_ids(text), 1]) for doc_id, text in texts.items()]
+    assert len(sequences) == packed.sequences and not packed.certificates.filter("exchange > 0").isEmpty()
+
+
 def test_no_rows_give_none_and_wrong_lengths_are_refused(spark):
     packed = best_fit.pack_best_fit(pieces_of(spark, []))
     assert (packed.pieces.count(), packed.certificates.count(), packed.sequences, packed.lower_bound) == (0, 0, 0, 0)
