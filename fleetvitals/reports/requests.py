@@ -155,7 +155,8 @@ def _narrowed_catalog(asked: DataFrame, data_dir: str) -> Catalog:
 
     def narrowed(name: str, condition: Column) -> DataFrame:
         rows = read_table(spark, data_dir, name).filter(F.col("db_id").between(least, greatest) & condition)
-        return rows.join(asked.select("db_id").distinct(), "db_id", "left_semi")
+        # Unless it is stored, the list of databases is taken to grow with the requests, and soon costs a shuffle.
+        return rows.join(spilled(asked.select("db_id").distinct()), "db_id", "left_semi")
 
     large = {"session_samples": within, "awr_sqlstats": F.lit(True)}
     catalog = fleet_catalog(spark, data_dir)

@@ -57,16 +57,25 @@ def report_containers(catalog: Catalog) -> DataFrame:
 
 
 def statement_intervals(catalog: Catalog) -> DataFrame:
-    """Each row of the workload history once."""
-    return distinct_intervals(catalog["awr_sqlstats"], *MEASURES.values())
+    """Each row of the workload history once. One shuffle by snapshot serves both that and the join to periods."""
+    return distinct_intervals(catalog["awr_sqlstats"].repartition(*HISTORY, "snap_id"), *MEASURES.values())
+
+
+def _active_by_hour(catalog: Catalog) -> DataFrame:
+    return catalog["session_samples"].filter(is_active()).withColumn("hour", F.date_trunc("hour", "sample_ts"))
+
+
+def active_hours(catalog: Catalog) -> DataFrame:
+    """Each `hour` in which a database had an active session."""
+    return _active_by_hour(catalog).select("db_id", "hour").distinct()
 
 
 def session_hours(catalog: Catalog) -> DataFrame:
     """The distinct `times` within an `hour` at which a session was seen in one wait. A `salt` spreads a busy hour."""
-    active = catalog["session_samples"].filter(is_active())
-    hours = active.groupBy(*SESSION, "con_name", *WAIT, F.date_trunc("hour", "sample_ts").alias("hour"))
-    salt = F.pmod(F.hash(*SESSION), F.lit(LOOKUP_COPIES))
-    return hours.agg(F.collect_set("sample_ts").alias("times")).withColumn("salt", salt)
+    salted = _active_by_hour(catalog).withColumn("salt", F.pmod(F.hash(*SESSION), F.lit(LOOKUP_COPIES)))
+    # One shuffle serves both the grouping and the join to ranges.
+    hours = salted.repartition("db_id", "hour", "salt").groupBy(*SESSION, "con_name", *WAIT, "hour", "salt")
+    return hours.agg(F.collect_set("sample_ts").alias("times"))
 
 
 def advisor_reports(catalog: Catalog) -> DataFrame:
@@ -75,7 +84,15 @@ def advisor_reports(catalog: Catalog) -> DataFrame:
     return tasks.groupBy("db_id", "task_name").agg(F.max("report").alias("report"))
 
 
-_SHARED = (snapshot_times, begin_snapshots, report_containers, statement_intervals, session_hours, advisor_reports)
+_SHARED = (
+    snapshot_times,
+    begin_snapshots,
+    report_containers,
+    statement_intervals,
+    active_hours,
+    session_hours,
+    advisor_reports,
+)
 VIEWS = {view.__name__: view for view in _SHARED}
 
 
@@ -111,6 +128,11 @@ def _file(*parts: str, extension: str = "html") -> str:
     return f"any_value(concat_ws('_', {', '.join(parts)}) || '.{extension}') AS file_name"
 
 
+def _distinct_count(column: str) -> str:
+    """For a column with few values. Several count(DISTINCT) would each shuffle a copy of the rows."""
+    return f"bigint(size(collect_set({column})))"
+
+
 def _comparison(prefix: str, baseline: str, current: str, instance: str) -> str:
     """The statements of two periods side by side. Each has a list of instances, which if empty means all."""
     sides = f", inline(array(named_struct('side', 1, 'since', baseline_time, 'chosen', {baseline}), "
@@ -145,9 +167,10 @@ def _activity(subject: str, counts: str, *name: str) -> str:
             FROM (
                 SELECT *, size(filter(times, time -> time >= begin_time AND time < end_time)) AS seen
                 FROM (SELECT db_id, container, begin_time, end_time, hour, salt
-                      FROM (SELECT db_id, container, begin_time, end_time)
-                      LATERAL VIEW explode(sequence(date_trunc('hour', begin_time),
-                          date_trunc('hour', greatest(begin_time, end_time)), INTERVAL 1 HOUR)) AS hour
+                      FROM (SELECT * FROM (SELECT db_id, container, begin_time, end_time)
+                            LATERAL VIEW explode(sequence(date_trunc('hour', begin_time),
+                                date_trunc('hour', greatest(begin_time, end_time)), INTERVAL 1 HOUR)) AS hour)
+                      JOIN active_hours USING (db_id, hour)
                       LATERAL VIEW explode(sequence(0, {LOOKUP_COPIES - 1})) AS salt)
                 JOIN session_hours USING (db_id, hour, salt)
                 WHERE {subject} IS NOT NULL AND (container IS NULL OR con_name = container)
@@ -186,7 +209,8 @@ FUNCTIONS = {
                try_divide(100D * elapsed_us, sum(elapsed_us) OVER (PARTITION BY dbid, con_name)) AS pct_elapsed,
                file_name
         FROM (SELECT db_id, dbid, con_name, sql_id, begin_snap, end_snap,
-                     count(DISTINCT instance_number) AS instance_count, count(DISTINCT plan_hash_value) AS plan_count,
+                     {_distinct_count("instance_number")} AS instance_count,
+                     {_distinct_count("plan_hash_value")} AS plan_count,
                      {_TOTALS}, {_file("'awr_global_rac'", "db_unique_name", "con_name", _label())}
               FROM {_work(_periods())} GROUP BY db_id, dbid, con_name, sql_id, begin_snap, end_snap)""",
     ),
@@ -221,7 +245,7 @@ FUNCTIONS = {
         f"{_WHERE_AND_WHEN}, end_time TIMESTAMP_NTZ",
         _activity(
             "con_name",
-            "count(DISTINCT inst_id) AS instance_count, count(DISTINCT inst_id, sid, serial_no) AS sessions",
+            f"{_distinct_count('inst_id')} AS instance_count, count(DISTINCT inst_id, sid, serial_no) AS sessions",
             *("'ashrpt_global'", "con_name"),
         ),
     ),

@@ -9,7 +9,7 @@ from fleetvitals.plans.sql import answer_report_requests
 from fleetvitals.reports.requests import REPORTS, REQUEST, answer_requests, understood
 from fleetvitals.specifications import specification
 from fleetvitals.sql.fleet import fleet_catalog
-from tests.support import assert_matches_sql, at, plan_of, rows_of, write_tables
+from tests.support import assert_matches_sql, at, plan_of, rows_of, settings, write_tables
 
 COLUMNS = "report db_id con_name begin_time interval end_time sql_id baseline_time instances findings".split()
 DAY = dict(begin_time=defaults.WORKING_DAY, interval=defaults.WORKING_DAY_SNAPSHOTS)
@@ -60,6 +60,21 @@ def test_a_lateral_join_answers_all_rows_by_joins_on_equal_keys(spark, small_fle
         assert answers.select("log_id").distinct().count() > 1
 
 
+@pytest.mark.parametrize(
+    ("call", "column"),
+    [
+        ("awr_global_report(db_id, con_name, log_date)", "plan_hash_value"),
+        ("awr_diff_report(db_id, con_name, log_date, log_date - INTERVAL 1 DAY)", "elapsed_time_delta"),
+        ("ash_global_report(db_id, con_name, log_date - INTERVAL 1 DAY, log_date)", "(?:sample_ts|times)"),
+    ],
+)
+def test_a_lateral_join_shuffles_the_large_table_once(spark, small_fleet, call, column):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(fleet_catalog(spark, small_fleet).query(f"SELECT a.* FROM job_runs, LATERAL {call} AS a"))
+    (shuffle,) = re.findall(rf"\) Exchange\nInput .*\b{column}#.*", plan)
+    assert "times#" not in shuffle
+
+
 def test_one_call_reads_only_its_database(spark, small_fleet):
     query = "SELECT * FROM awr_instance_report(:db, NULL, :since, intervals => 2)"
     pushed = re.findall("PushedFilters.*", plan_of(fleet_catalog(spark, small_fleet).query(query, db=7, since=at())))
