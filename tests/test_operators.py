@@ -42,6 +42,25 @@ def test_the_first_instance_fills_the_elapsed_list_unless_each_gets_its_own(spar
     assert rows_of(resources.high_elapsed_sql(*inputs, 1, per_instance=True), *shown[:2]) == [(1, 1), (2, 1)]
 
 
+def test_transactions_fill_the_elapsed_list_under_their_own_session_only(spark):
+    running = dict(username="u", sql_id="q1", sql_child_number=0)
+    places = [("APP", 1, 1, "A1"), ("APP", 1, 2, "A2"), ("CRM", 1, 3, "A3"), ("CRM", 2, 2, "A2")]
+    rows = [running | dict(con_name=name, inst_id=i, sid=sid, saddr=saddr) for name, i, sid, saddr in places]
+    cached = [dict(con_name=name, inst_id=i, child_number=0) for name in ("APP", "CRM") for i in (1, 2)]
+    undo = [("A2", None, 1), ("A2", 9, 1), ("A2", 7, 1), ("A2", 5, 1), ("A2", 5, 2), ("A3", 4, 1), (None, 1, 1)]
+    opened = [dict(view_name="transaction", addr=addr, used_urec=n, used_ublk=blocks) for addr, n, blocks in undo]
+    samples, used = table(spark, "session_samples", *rows * 2), table(spark, "session_resources", *opened * 2)
+    listed = resources.high_elapsed_sql(samples, table(spark, "sql_cursors", *cached), used, 4)
+    assert rows_of(listed, "con_name", "list_rank", "sid", "used_urec") == [
+        ("APP", 1, 1, None),
+        ("APP", 2, 2, 5),
+        ("APP", 3, 2, 5),
+        ("APP", 4, 2, 7),
+        ("CRM", 1, 3, 4),
+        ("CRM", 2, 2, None),
+    ]
+
+
 def test_a_deadlock_across_instances(spark):
     waits = [(2, 5, 1, 9), (1, 9, None, 10), (1, 10, 2, 5), (1, 3, 2, 5), (1, 4, None, 3), (1, 7, None, 99)]
     columns = ("inst_id", "sid", "blocking_instance", "blocking_session")

@@ -93,6 +93,11 @@ def test_the_elapsed_list_is_cut_after_one_shuffle_of_the_samples(spark, small_f
     assert len(shuffles_of(before_the_cut, "username")) == 1
 
 
+def test_the_elapsed_list_stays_in_place_once_it_is_cut(spark, small_fleet, explained):
+    plan = explained(sessions.high_elapsed_sql(spark, small_fleet))
+    assert len(shuffles_of(plan, "username")) == 2
+
+
 def test_the_execution_history_is_shuffled_once(spark, small_fleet, explained):
     assert len(shuffles_of(explained(statements.sql_exec_history(spark, small_fleet)), "sql_id")) == 1
 
