@@ -200,15 +200,17 @@ def current_session_screens(
     *polled, cursors, polls = read_tables(spark, data_dir, *names, databases=databases)
     chosen = PollChoice(since, as_of, latest=since is None).rows(*polled)
     samples, used = run_together(spark, (partial(spilled, rows) for rows in chosen))
+    # Both grow with the fleet but look small on disk, so each screen would broadcast them through the driver.
+    joined, used = samples.hint("merge"), used.hint("merge")
     menu = {
         "active_sessions": activity.active_sessions(samples),
         "blocking_sessions": activity.blocking_sessions(samples),
         "wait_state": activity.wait_state(samples),
-        "top_cpu_sessions": resources.top_cpu_sessions(samples, used, polls),
-        "temp_sessions": resources.temp_sessions(samples, used, polls),
-        "undo_sessions": resources.undo_sessions(samples, used),
-        "high_elapsed_sql": resources.high_elapsed_sql(samples, cursors, used),
-        "parallel_sessions": resources.parallel_sessions(samples, used),
+        "top_cpu_sessions": resources.top_cpu_sessions(joined, used, polls),
+        "temp_sessions": resources.temp_sessions(joined, used, polls),
+        "undo_sessions": resources.undo_sessions(joined, used),
+        "high_elapsed_sql": resources.high_elapsed_sql(joined, cursors, used),
+        "parallel_sessions": resources.parallel_sessions(joined, used),
     }
     shown = {name: narrowed(rows, container=container) for name, rows in menu.items()}
     screens = replace_screens(spark, shown, output_dir or fresh_folder(spark, "session-screens"))

@@ -101,3 +101,16 @@ def test_the_performance_menu_sifts_samples_before_it_shuffles_them(spark, small
             sifted = r"\busername#.*\nCondition : .*might_contain\(.*xxhash64\(db_id#\d+L, sample_ts#"
             assert re.search(sifted, plans.pop())
         assert spark.conf.getAll == before
+
+
+def test_current_screens_broadcast_no_sessions_resources_or_cursors(spark, small_fleet, tmp_path, monkeypatch):
+    plans = []
+
+    def explain_and_replace(session, shown, folder):
+        plans.extend(map(plan_of, shown.values()))
+        return screens.replace_screens(session, shown, folder)
+
+    monkeypatch.setattr(overviews, "replace_screens", explain_and_replace)
+    overviews.current_session_screens(spark, small_fleet, str(tmp_path))
+    assert len(plans) == 8
+    assert not re.findall(r"\) BroadcastExchange\nInput .*\b(?:sample_ts|sql_id)#", "\n".join(plans))
