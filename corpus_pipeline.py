@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import decontamination, jaccard_join, line_dedup, packing, toxicity
-from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, texts_of, with_ids, without_ids
+from fleetvitals.llm.common.corpus import one_per_id, read_documents, read_table, sifted, texts_of, without_ids
 from fleetvitals.llm.common.tasks import workspace
 from fleetvitals.llm.common.tokenizing import tokenizer_path
 from fleetvitals.llm.queries import SEQUENCE_END_ID, VOCABULARY
 from fleetvitals.scratch import fresh_folder, spilled
 from fleetvitals.sources import files
 
+# Packing comes last, when the shuffles before it have grown the executors' heaps, so Python has less room.
+_WORD_CACHE_SHARE = 1 / 8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labelled documents finds toxic.
@@ -46,13 +49,13 @@ def _shortened(spark: SparkSession, texts: DataFrame, sf_dir: str, version: Colu
     new_lines = F.array_except(F.split("text", "\n"), F.split("original", "\n"))
     with workspace(spark) as store:
         changed = store(now.join(before, ["doc_id", "hash"], "left_anti"))
-        both = with_ids(texts, changed).join(with_ids(originals, changed), "doc_id")
+        both = sifted(texts, changed)[0].join(sifted(originals, changed)[0], "doc_id").filter("text != original")
         shortened = both.filter((F.size(new_lines) == 0) & F.col("text").rlike(r"\S"))
         return spilled(shortened.select("doc_id", version.alias("text")))
 
 
 def _without_near_copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    return without_ids(docs, jaccard_join.jaccard_classes(texts).filter(~F.col("kept")))
+    return without_ids(docs, jaccard_join.jaccard_classes(texts, unique_ids=True).filter(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone. `packing.assemble_sequences` joins the pieces.
     """
-    pieces = packing.cut_into_pieces(docs, tokenizer_path(VOCABULARY), SEQUENCE_END_ID)
+    pieces = packing.cut_into_pieces(docs, tokenizer_path(VOCABULARY), SEQUENCE_END_ID, cache_share=_WORD_CACHE_SHARE)
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.operators.common.groups import has_group_over, top_per_group
-from fleetvitals.scratch import spilled
+from fleetvitals.scratch import spilled, spilled_with
 from fleetvitals.sources import files
 
 SCHEMAS = {
@@ -86,8 +86,14 @@ def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def without_ids(rows: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows whose `key` is not in `rejected`, all columns unchanged. Most of them are not shuffled."""
-    ids = spilled(rejected.select(key))
+    """The rows whose `key` is not in `rejected`, all columns unchanged. Most of them are not shuffled.
+
+    Ids that take no more room than their Bloom filter are broadcast in its place. Every step that
+    reads the result then scans `rows` once, and has the driver build one table for it.
+    """
+    ids, counts = spilled_with(rejected.select(key), ids=F.count("*"))
+    if counts["ids"] <= _SIEVE_WORDS // 2:
+        return rows.join(F.broadcast(ids), rows[key] == ids[key], "left_anti")
     suspect, clear = sifted(rows, ids, key)
     return clear.unionByName(suspect.join(ids, key, "left_anti"))
 

@@ -131,6 +131,19 @@ def _links(items: DataFrame, contents: DataFrame, similarity: Similarity, block_
     return reduce(DataFrame.union, parts, _tile_links(tiled(members, large, "leader", ["id"]), contents, similarity))
 
 
+def _outcomes(originals: DataFrame, found: DataFrame, classes: DataFrame) -> DataFrame:
+    """`n_links` and `class_id` by `fingerprint`. One aggregate gathers them, so none of the three is broadcast."""
+    facts = (
+        originals.select("id", "fingerprint", (F.col("copies") - 1).alias("links"))
+        .unionByName(found.select("id", "links"), allowMissingColumns=True)
+        .unionByName(classes.withColumnRenamed("node", "id"), allowMissingColumns=True)
+    )
+    gathered = facts.groupBy("id").agg(
+        F.max("fingerprint").alias("fingerprint"), F.sum("links").alias("n_links"), F.min("leader").alias("leader")
+    )
+    return gathered.select("fingerprint", "n_links", F.coalesce("leader", "id").alias("class_id"))
+
+
 def link_classes(signatures: DataFrame, contents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """Return `id`, `n_links` and `class_id`, the least id that links lead to, for every row of `signatures`.
 
@@ -153,15 +166,7 @@ def link_classes(signatures: DataFrame, contents: DataFrame, similarity: Similar
         needed, _ = sifted(contents, items, "id")
         found = store(_links(items, store(needed), similarity, block_rows, store))
         classes = connected_groups(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-        outcomes = (
-            originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-            .join(classes.withColumnRenamed("node", "id"), "id", "left")
-            .select(
-                "fingerprint",
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.coalesce("leader", "id").alias("class_id"),
-            )
-        )
+        outcomes = _outcomes(originals, found, classes)
         linked = comparable.join(outcomes, "fingerprint").select("id", "n_links", "class_id")
         alone = signatures.filter(F.col("fingerprint").isNull()).select("id", F.lit(0), "id")
         return spilled(linked.union(alone))

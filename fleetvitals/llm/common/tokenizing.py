@@ -48,12 +48,16 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
 
 
 class IdCache:
-    """Remembers the ids of recent words in a table of fixed size, under a 64-bit hash of each word."""
+    """Remembers the ids of recent words in a table of fixed size, under a 64-bit hash of each word.
 
-    def __init__(self) -> None:
+    In full it takes 128 MB. With a smaller `share` of that, more words are encoded again.
+    """
+
+    def __init__(self, share: float = 1) -> None:
+        words, self.room = (max(int(share * full), 1) for full in (CACHED_WORDS, CACHED_IDS))
         # A slot holds a word's hash, and where its ids begin in the pool (high half) and how many they are.
-        self.slots = np.zeros((CACHED_WORDS, 2), np.int64)
-        self.pool = np.zeros(CACHED_IDS, ID_TYPE)
+        self.slots = np.zeros((1 << words.bit_length() - 1, 2), np.int64)
+        self.pool = np.zeros(self.room, ID_TYPE)
         self.used = 0
 
     def _remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -62,13 +66,13 @@ class IdCache:
         self.pool[self.used : self.used + len(ids)] = ids
         places = (self.used + offsets_of(counts)[:-1]) << 32 | counts
         self.used += len(ids)
-        slots, winners = np.unique(counter_of(hashes, CACHED_WORDS), return_index=True)
+        slots, winners = np.unique(counter_of(hashes, len(self.slots)), return_index=True)
         self.slots[slots] = np.column_stack([hashes, places])[winners]
         return places
 
     def _looked_up(self, words: Words, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
         hashes = words.hashes.view(np.int64)
-        known, places = self.slots.take(counter_of(hashes, CACHED_WORDS), axis=0).T
+        known, places = self.slots.take(counter_of(hashes, len(self.slots)), axis=0).T
         missing = np.flatnonzero(known != hashes)
         if len(missing):
             new, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
@@ -78,7 +82,7 @@ class IdCache:
 
     def ids_of(self, words: Words, encode_new: Callable[[pa.Array], Encoded]) -> Encoded:
         """The ids of each text's words, one after the other. `encode_new` gets the words that are not remembered."""
-        if self.used >= CACHED_IDS:
+        if self.used >= self.room:
             self.slots[:], self.used = 0, 0
         return self._looked_up(words, encode_new)
 
@@ -86,8 +90,8 @@ class IdCache:
 class _WordCache(IdCache):
     """Encodes texts word by word."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer, share: float = 1) -> None:
+        super().__init__(share)
         self.tokenizer = tokenizer
 
     def _encode_words(self, words: pa.Array) -> Encoded:
@@ -105,8 +109,8 @@ class _StemCache(_WordCache):
     so the tokenizer's model takes many of them as one text.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, share: float = 1) -> None:
+        super().__init__(tokenizer, share)
         self.stem_tokenizer = Tokenizer(tokenizer.model)
         steps = [CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)]
         self.stem_tokenizer.pre_tokenizer = Sequence(steps)
@@ -136,11 +140,11 @@ class TextEncoder:
     """Encodes whole texts, without added special tokens, and ends each with `end_id`. Null is empty.
 
     Where the tokenizer drops white space, a text's ids are those of its words one after the other,
-    so each executor encodes a word once instead of at every occurrence.
+    so each executor encodes a word once instead of at every occurrence. `cache_share` sizes its `IdCache`.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
-        self.definition, self.end_id = definition, end_id
+    def __init__(self, definition: str, end_id: int, cache_share: float = 1) -> None:
+        self.definition, self.end_id, self.cache_share = definition, end_id, cache_share
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -160,10 +164,10 @@ class TextEncoder:
             return None
         marks_words = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if marks_words and all(self._tokenizer.token_to_id(byte + marks_words) for byte in ByteLevel.alphabet()):
-            cache = _StemCache(self._tokenizer)
+            cache = _StemCache(self._tokenizer, self.cache_share)
             if np.array_equal(cache.encode(pa.array([_STEM_PROBE]))[0], _encode(self._tokenizer, [_STEM_PROBE])[0]):
                 return cache
-        return _WordCache(self._tokenizer)
+        return _WordCache(self._tokenizer, self.cache_share)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts in one array, and their number in each."""
@@ -174,6 +178,7 @@ class TextEncoder:
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
 
-def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
+def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, cache_share: float = 1) -> Broadcast:
     """A `TextEncoder` for the executors, which need not have the vocabulary file themselves."""
-    return spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    return spark.sparkContext.broadcast(TextEncoder(definition, end_id, cache_share))

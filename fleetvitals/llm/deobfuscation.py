@@ -101,6 +101,12 @@ def _after(values: np.ndarray, steps: int = 1) -> np.ndarray:
     return np.concatenate([values, np.zeros(steps, values.dtype)])[steps:]
 
 
+def _smoothed(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chances of the symbols `seen` after some contexts, given their chances after the `shorter` contexts."""
+    novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1).astype(np.float32)
+    return (seen + novelty * shorter) / (seen.sum(axis=-1, keepdims=True) + novelty)
+
+
 def fit_character_model(documents: DataFrame) -> np.ndarray:
     """The cost of each symbol after each three, within words, from all texts, with Witten-Bell smoothing."""
 
@@ -116,15 +122,16 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
             np.add.at(counts, grams, 1)
         return counts
 
-    counts = summed(documents.select("text"), count, _STATES * SYMBOLS).astype(np.float32)
+    counts = summed(documents.select("text"), count, _STATES * SYMBOLS, np.float32)
     # A gap after a gap is the same gap, so it is neither counted nor charged for.
     counts[0] = 0
     chances = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for order in (1, 2, 3, 4):
-        seen = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-        novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1).astype(np.float32)
-        chances = (seen + novelty * chances) / (seen.sum(axis=-1, keepdims=True) + novelty)
-    costs = np.rint(-NAT * np.log(np.maximum(chances.ravel(), 1e-7))).astype(np.uint8)
+    for order in (1, 2, 3):
+        chances = _smoothed(counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0), chances)
+    # The 4-grams are taken by their first symbol, so the driver holds no further copy of all the counts.
+    costs = np.empty(len(counts), np.uint8)
+    for seen, part in zip(counts.reshape([SYMBOLS] * 4), costs.reshape(SYMBOLS, -1), strict=True):
+        part[:] = np.rint(-NAT * np.log(np.maximum(_smoothed(seen, chances).ravel(), 1e-7)))
     costs[0] = 0
     return costs
 

@@ -76,6 +76,7 @@ def jaccard_classes(
     recall: float = 0.9999,
     max_hashes: int = 192,
     block_rows: int = BLOCK_ROWS,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of `threshold` or more.
 
@@ -87,7 +88,8 @@ def jaccard_classes(
     Words are split at white space and compared in lower case. A text of fewer than `ngram` words has
     one n-gram, and one that is null or has no words links with nothing. Rows without a `doc_id` are
     left out, and of rows that share one the least text counts. Long texts are compared whole. No rows
-    give none, and other columns are ignored.
+    give none, and other columns are ignored. `unique_ids` promises that no id is null or repeated,
+    which saves the pass that looks for such rows.
     """
     bands, rows = choose_banding(threshold, recall, max_hashes)
 
@@ -102,6 +104,7 @@ def jaccard_classes(
             "buckets": as_lists(band_hashes(shingles, counts, bands, rows).ravel(), bands * (counts > 0)),
         }
 
-    texts, similarity = one_per_id(texts_of(documents)), _ShingleJaccard(ngram, threshold)
+    texts = texts_of(documents) if unique_ids else one_per_id(texts_of(documents))
+    similarity = _ShingleJaccard(ngram, threshold)
     classes = link_classes(map_texts(texts, sign, SIGNATURE), texts.toDF("id", "content"), similarity, block_rows)
     return classes.toDF("doc_id", "n_links", "class_id").withColumn("kept", F.col("doc_id") == F.col("class_id"))

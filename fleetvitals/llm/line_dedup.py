@@ -62,6 +62,7 @@ _PARTS_PER_BLOCK = 16
 
 # A token is a word's frequency level followed by bits of its hash, so tokens sort from rare to common.
 _LEVEL_BITS = 7
+_LEVEL_PARTS = 64
 _TOKEN_BITS = 64 - ROW_BITS
 _HASH_BITS = _TOKEN_BITS - _LEVEL_BITS
 _LINE = ["doc_id", "line_no"]
@@ -73,6 +74,12 @@ def _level(counts: np.ndarray | int) -> np.ndarray:
     return (2 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
+def _word_levels(texts: DataFrame, counters: int) -> np.ndarray:
+    """The level of every word counter. They are converted in parts, so the driver holds the counts only once."""
+    parts = np.array_split(count_words(texts, lower_words, counters), _LEVEL_PARTS)
+    return np.concatenate([_level(part) for part in parts])
+
+
 def _lines(texts: pa.RecordBatch) -> pa.RecordBatch:
     """`doc_id`, `line_no` and `text` of every line. Arrow splits the bytes, which Spark would first decode."""
     lines = pc.split_pattern(texts["text"], "\n")
@@ -83,7 +90,7 @@ def _lines(texts: pa.RecordBatch) -> pa.RecordBatch:
 
 def _profiles(texts: DataFrame, threshold: float, counters: int) -> DataFrame:
     """Each line's `size`, `prefix` of tokens, parity bitmaps, and a `fingerprint` of its words in any order."""
-    levels = texts.sparkSession.sparkContext.broadcast(_level(count_words(texts, lower_words, counters)))
+    levels = texts.sparkSession.sparkContext.broadcast(_word_levels(texts, counters))
 
     def profile(batch: pa.RecordBatch) -> Columns:
         words = lower_words(batch["text"])

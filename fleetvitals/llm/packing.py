@@ -82,16 +82,19 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY, cache_share: float = 1
+) -> DataFrame:
     """Encode every `text`, end it with `end_id`, and cut it only where it is longer than `capacity`.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and the
     `ids` as little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every
     row counts, also with a null or repeated id. No rows give no pieces, and other columns are ignored.
+    A `cache_share` below 1 trades time for the memory of the word cache, and never changes the result.
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")
-    encoder = shared_encoder(documents.sparkSession, tokenizer_file, end_id)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file, end_id, cache_share)
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, counts = encoder.value.encode(batch["text"])

@@ -14,15 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.common.arrays import (
-    GOLDEN_RATIO,
-    as_lists,
-    from_lists,
-    owners_of,
-    run_starts,
-    sigmoid,
-    sorted_distinct,
-)
+from fleetvitals.llm.common.arrays import GOLDEN_RATIO, as_lists, from_lists, run_starts, sigmoid, sorted_distinct
 from fleetvitals.llm.common.corpus import labelled_sample, texts_of
 from fleetvitals.llm.common.tasks import (
     ROW_BITS,
@@ -199,11 +191,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
         examples = sample.join(F.broadcast(spark.createDataFrame(pa.table({"doc_id": chosen["doc_id"]}))), "doc_id")
         prior = (chosen["label"].sum() + 0.5) / (len(chosen) + 1)
         cues, evidence, precision, penalties = _select_cues(examples, prior, store)
-        seen = map_texts(examples, observed, "label boolean, cues array<int>").toArrow()
-    found, counts = from_lists(seen["cues"].combine_chunks())
-    by_cue = owners_of(counts)[np.argsort(found)]
+        seen = map_texts(examples, observed, "label boolean, cues array<int>")
+        verdicts, cue_lists = (column.combine_chunks() for column in seen.toArrow().columns)
+    found, counts = from_lists(cue_lists)
+    # The examples hold millions of cues, so they are numbered in the narrowest type.
+    by_cue = np.repeat(np.arange(len(counts), dtype=np.min_scalar_type(len(counts))), counts)[np.argsort(found)]
     holders = np.split(by_cue, np.cumsum(np.bincount(found, minlength=len(evidence))))[:-1]
-    weights, bias = _fit_weights(holders, seen["label"].to_numpy().astype(float), evidence, penalties)
+    weights, bias = _fit_weights(holders, np.asarray(verdicts).astype(float), evidence, penalties)
     sure = (evidence >= _SURE_EVIDENCE) & (precision >= _SURE_PRECISION)
     weights[sure] = np.maximum(weights[sure], _SURE_LOGIT - bias)
     return ToxicityModel(characters, Cues(cues.hashes[weights > 0]), weights[weights > 0], bias)

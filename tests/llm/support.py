@@ -1,6 +1,7 @@
 """Made-up texts, and plain versions of what the operators compute."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import pyarrow as pa
@@ -58,6 +59,16 @@ def by_id(rows, key="doc_id"):
     return {row[key]: row for row in found}
 
 
+def peak_bytes(work):
+    """The most that Python and NumPy hold at once in this process for `work`."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

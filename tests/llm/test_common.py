@@ -27,6 +27,7 @@ from fleetvitals.llm.common.tiles import overlaps, unite
 from fleetvitals.llm.common.words import bare_words, count_words, counter_of, lower_words, split_at_spaces
 from fleetvitals.sources import files
 from tests.llm.support import ODD_TEXTS, by_id, frame, linked_classes, prose, records, shingles
+from tests.support import plan_of
 
 examples = settings(deadline=None, database=None, derandomize=True)
 any_text = st.none() | st.text("ab\0é漢 \t\n\r.", max_size=40) | st.text(max_size=20)
@@ -111,6 +112,13 @@ def test_a_word_cache_that_overflows_gives_the_same_ids(encoder, token_ids, monk
         assert encoded(small, [text]) == [[*token_ids(text), 7]]
 
 
+def test_a_share_of_the_word_cache_takes_that_share_of_memory_and_gives_the_same_ids(encoder, token_ids):
+    small = tokenizing.TextEncoder(encoder.definition, 7, cache_share=1e-5)
+    assert small._cache.slots.nbytes + 4 * small._cache.room <= 1e-5 * (128 << 20)
+    for text in (*(prose(seed, 30 * seed) for seed in range(12)), *ODD_TEXTS):
+        assert encoded(small, [text]) == [[*token_ids(text), 7]]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizing.tokenizer_path("byte_bpe_50k.json"))
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in ODD_TEXTS]
@@ -166,6 +174,14 @@ def test_a_sieve_lets_few_other_rows_through_and_a_full_one_changes_no_result(sp
     assert by_id(without_ids(rows, ids)).keys() == {None, *(doc_id for doc_id in range(500) if doc_id % 5)}
 
 
+def test_few_rejected_ids_cost_one_scan_one_broadcast_and_no_shuffle(spark):
+    rows = spark.range(6).selectExpr("'text' AS text", "nullif(id, 5) AS doc_id")
+    left = without_ids(rows, frame(spark, [(1, "a"), (1, "b"), (3, "c"), (None, "d")]))
+    assert left.columns == rows.columns
+    assert re.findall(r"\) (Range|\w*Exchange)\b", plan_of(left)) == ["Range", "BroadcastExchange"]
+    assert by_id(left).keys() == {0, 2, 4, None}
+
+
 def test_a_labelled_sample_is_bounded_and_holds_only_known_labels_of_known_documents(spark):
     labels = spark.createDataFrame([(n, None if n % 2 else 1) for n in range(200)], "doc_id long, toxic int")
     sample = records(labelled_sample(frame(spark, [(n, "text") for n in range(30)]), labels, "toxic", 10))
